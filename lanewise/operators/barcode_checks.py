@@ -1,0 +1,90 @@
+"""Barcodes that were entered wrongly, or that are too alike to share a lane."""
+
+from itertools import combinations, pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lanewise.functions.barcodes import COLLISION_DISTANCE, clean_barcode, mismatches, reverse_complement
+from lanewise.operators.distributed.joins import skew_join
+from lanewise.operators.distributed.materialize import checkpoint
+from lanewise.operators.lanes import LANE_KEY
+from lanewise.operators.lineage import flow_cell_links
+from lanewise.sources.catalog import Catalog
+
+# The blocks of a barcode that two candidates must have in common. More blocks mean more signatures per barcode
+# and fewer false candidates.
+_KEPT_BLOCKS = 3
+
+
+def _entered_barcodes() -> dict[str, Column]:
+    return {"i7": clean_barcode("used_i7_sequence"), "i5": clean_barcode("used_i5_sequence")}
+
+
+def index_mismatches(runs: DataFrame) -> DataFrame:
+    """The runs whose entered barcodes differ from their registered index, with the likely slip as ``finding``."""
+    registered = {f"registered_{end}": clean_barcode(f"library_index.{end}_sequence") for end in ("i7", "i5")}
+    i5_is_reversed = F.col("i5") == reverse_complement("registered_i5")
+    finding = (
+        F.when(F.expr("i7 = '' and i5 = ''"), "not_entered")
+        .when(F.expr("i7 = registered_i7") & i5_is_reversed, "i5_reverse_complement")
+        .when(F.expr("i7 = registered_i5 and i5 = registered_i7"), "swapped")
+        .otherwise("different")
+    )
+    return (
+        runs.where("library_index.i7_sequence is not null")
+        .withColumns(_entered_barcodes() | registered)
+        .where("i7 != registered_i7 or i5 != registered_i5")
+        .select("run_idx", finding.alias("finding"))
+    )
+
+
+def index_collisions(catalog: Catalog, max_distance: int = COLLISION_DISTANCE) -> DataFrame:
+    """Every pair of runs on one lane whose barcodes differ in at most ``max_distance`` positions."""
+    barcoded = catalog.runs.withColumns(_entered_barcodes()).where("lane is not null and i7 != ''")
+    runs = checkpoint(skew_join(barcoded.select("run_idx", "lane", "i7", "i5"), flow_cell_links(catalog), "run_idx"))
+    pairs = _close_barcodes(runs.drop("run_idx").distinct(), max_distance)
+    for side in "ab":
+        owners = runs.withColumnsRenamed({name: f"{name}_{side}" for name in ("run_idx", "i7", "i5")})
+        pairs = skew_join(pairs, owners, [*LANE_KEY, f"i7_{side}", f"i5_{side}"])
+    return pairs.where("i7_a != i7_b or i5_a != i5_b or run_idx_a < run_idx_b").selectExpr(
+        "run_group_idx", "least(run_idx_a, run_idx_b) as run_a", "greatest(run_idx_a, run_idx_b) as run_b", "lane", "distance"
+    )
+
+
+def _close_barcodes(barcodes: DataFrame, max_distance: int) -> DataFrame:
+    """Each unordered pair of a lane's distinct barcodes within the distance, every barcode with itself included.
+
+    Barcodes are compared over their common length, so each is first cut to every pair of lengths found on its
+    lane. It is then divided into blocks. Mismatches can spoil at most ``max_distance`` blocks, so two close
+    barcodes share at least one signature that leaves out that many. Only barcodes that share one are compared.
+    """
+    shaped = barcodes.withColumn("shape", F.expr("struct(length(i7) as i7, length(i5) as i5)"))
+    lane_shapes = shaped.select(*LANE_KEY, F.col("shape").alias("partner_shape")).distinct()
+    signed = (
+        skew_join(shaped, lane_shapes, LANE_KEY)
+        .withColumn("common", F.expr("left(i7, partner_shape.i7) || left(i5, partner_shape.i5)"))
+        .withColumn("signature", F.explode(_signatures("common", max_distance)))
+    )
+    first = signed.selectExpr(
+        *LANE_KEY, "signature", "shape as shape_a", "partner_shape as shape_b", "i7 as i7_a", "i5 as i5_a"
+    )
+    second = signed.selectExpr(
+        *LANE_KEY, "signature", "partner_shape as shape_a", "shape as shape_b", "i7 as i7_b", "i5 as i5_b"
+    )
+    return (
+        skew_join(first, second, [*LANE_KEY, "signature", "shape_a", "shape_b"])
+        .where("i7_a < i7_b or i7_a = i7_b and i5_a <= i5_b")
+        .withColumn("distance", mismatches("i7_a", "i7_b") + mismatches("i5_a", "i5_b"))
+        .where(F.col("distance") <= max_distance)
+        .select(*LANE_KEY, "i7_a", "i5_a", "i7_b", "i5_b", "distance")
+        .distinct()
+    )
+
+
+def _signatures(text: str, max_distance: int) -> Column:
+    n_blocks = _KEPT_BLOCKS + max_distance
+    edges = [f"int(length({text}) * {block} div {n_blocks})" for block in range(n_blocks + 1)]
+    blocks = [f"substr({text}, {start} + 1, {end} - {start})" for start, end in pairwise(edges)]
+    choices = (f"xxhash64({choice}, {', '.join(kept)})" for choice, kept in enumerate(combinations(blocks, _KEPT_BLOCKS)))
+    return F.expr(f"array({', '.join(choices)})")

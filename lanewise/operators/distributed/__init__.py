@@ -1,0 +1 @@
+"""Joins, ranks, lists and graph searches that stay parallel when one key holds much of the data."""

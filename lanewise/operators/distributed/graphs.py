@@ -1,0 +1,125 @@
+"""Reachability and components of graphs given as edges ``src`` and ``dst`` between 64-bit ids.
+
+Each search runs until it is complete, in a number of passes that grows with the logarithm of the graph's size.
+Every pass ends in a written table, so a lost executor costs one pass at most.
+"""
+
+from collections.abc import Iterator
+from functools import reduce
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lanewise.operators.distributed import subgraphs
+from lanewise.operators.distributed.joins import skew_join
+from lanewise.operators.distributed.materialize import write_out
+
+# The most edges that a task works on in memory at one time.
+TASK_EDGES = 500_000
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """Every pair of different nodes of which ``src`` reaches ``dst``, with the fewest steps as ``depth``.
+
+    Once all paths of up to n steps are known, any of up to 2n steps is one of exactly n followed by a known one.
+    """
+    paths = write_out(edges.where("src != dst").selectExpr("src", "dst", "1 as depth").distinct())
+    newest, reach = paths, 1
+    while not (longest := newest.where(F.col("depth") == reach)).isEmpty():
+        onward = paths.withColumnRenamed("src", "via")
+        newest = write_out(
+            skew_join(longest.selectExpr("src", "dst as via"), onward, "via")
+            .where("src != dst")
+            .groupBy("src", "dst")
+            .agg((F.min("depth") + reach).alias("depth"))
+            .join(paths, ["src", "dst"], "left_anti")
+        )
+        paths, reach = paths.unionByName(newest), 2 * reach
+    return paths
+
+
+def connected_components(edges: DataFrame, *, task_edges: int = TASK_EDGES) -> DataFrame:
+    """Each ``node`` of the edges, taken without direction, with one node of its component as ``component``.
+
+    In each pass, tasks find the components of the edges that they hold and name each after a random member.
+    A node that two tasks name differently links these names, which makes a smaller graph for the next pass.
+    """
+    passes = []
+    while not passes or not edges.isEmpty():
+        names = write_out(_name_locally(edges, task_edges, seed=len(passes)))
+        luckiest = F.min_by("component", F.xxhash64(F.lit(len(passes)), "component"))
+        chosen = names.groupBy("node").agg(luckiest.alias("chosen"))
+        passes.append(chosen.withColumnRenamed("chosen", "component"))
+        links = names.join(chosen, "node").selectExpr("chosen as src", "component as node").distinct()
+        links = skew_join(links, chosen, "node").selectExpr("src", "chosen as dst")
+        edges = write_out(links.where("src != dst").distinct())
+    return reduce(_rename_components, reversed(passes))
+
+
+def _name_locally(edges: DataFrame, task_edges: int, seed: int) -> DataFrame:
+    def name_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return map(subgraphs.name_components, subgraphs.in_chunks(batches, task_edges))
+
+    lots = {f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
+    spread = edges.select("src", "dst").hint("rebalance", "src").withColumns(lots)
+    return spread.mapInPandas(name_components, "node bigint, component bigint")
+
+
+def _rename_components(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    renamed = skew_join(earlier, later.selectExpr("node as component", "component as merged"), "component", "left")
+    return renamed.selectExpr("node", "coalesce(merged, component) as component")
+
+
+def circles(edges: DataFrame, *, task_edges: int = TASK_EDGES) -> DataFrame:
+    """Each ``node`` on a cycle, with one node of its strongly connected component as ``circle``; loops don't count.
+
+    Connected components of up to ``task_edges`` edges are searched inside tasks. Larger ones are cut apart along
+    edges that cannot lie on a cycle, until none is left. The pairs that reach each other are never listed.
+    """
+    found = []
+    edges = write_out(edges.where("src != dst").select("src", "dst").distinct())
+    while True:
+        components = connected_components(edges, task_edges=task_edges).withColumnRenamed("node", "src")
+        edges = write_out(skew_join(edges, components, "src"))
+        large = edges.groupBy("component").count().where(F.col("count") > task_edges)
+        found.append(_search_in_tasks(skew_join(edges, large, "component", "left_anti")))
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        settled, edges = _cut_apart(write_out(skew_join(edges, large, "component", "left_semi").select("src", "dst")))
+        found.append(settled)
+
+
+def _search_in_tasks(edges: DataFrame) -> DataFrame:
+    by_component = edges.repartition("component").sortWithinPartitions("component")
+    return by_component.mapInPandas(subgraphs.find_circles, "node bigint, circle bigint")
+
+
+def _cut_apart(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return some complete circles and the edges that may lie on others.
+
+    All nodes of a circle reach the same nodes and are reached by the same, so they agree on the luckiest of
+    either kind. An edge whose ends disagree is on no cycle. Where the two are one node, that is its circle.
+    """
+    ahead = _luckiest_reachable(edges).withColumnRenamed("luckiest", "ahead")
+    behind = _luckiest_reachable(edges.selectExpr("dst as src", "src as dst")).withColumnRenamed("luckiest", "behind")
+    views = ahead.join(behind, "node")
+    viewed = skew_join(edges, views.withColumnRenamed("node", "src"), "src")
+    kept = write_out(skew_join(viewed, views.withColumnRenamed("node", "dst"), ["dst", "ahead", "behind"], "left_semi"))
+    settled = kept.where("ahead = behind").selectExpr("src as node", "ahead as circle").distinct()
+    return settled, kept.where("ahead != behind").select("src", "dst")
+
+
+def _luckiest_reachable(edges: DataFrame) -> DataFrame:
+    """For each ``node``, the node of smallest hash among itself and all that it reaches, as ``luckiest``.
+
+    A node learns from its successors and from the luckiest node that it knows, which lets news skip along chains.
+    """
+    known = edges.selectExpr("explode(array(src, dst)) as node").distinct().withColumn("luckiest", F.col("node"))
+    while True:
+        asks = edges.unionByName(known.selectExpr("node as src", "luckiest as dst"))
+        answers = skew_join(asks, known.withColumnRenamed("node", "dst"), "dst")
+        best = answers.groupBy(F.col("src").alias("node")).agg(F.expr("min_by(luckiest, xxhash64(luckiest)) as luckiest"))
+        before, known = known, write_out(best)
+        if known.join(before, ["node", "luckiest"], "left_anti").isEmpty():
+            return known

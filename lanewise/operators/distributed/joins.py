@@ -1,0 +1,36 @@
+"""Joins that hold up when one key carries a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join whose hot keys adaptive execution is always able to split over many tasks.
+
+    Spark splits a skewed partition only if both inputs come straight from a shuffle and no later step relies
+    on the join's partitioning. A neighbouring join or aggregate on the same key breaks that condition without
+    notice. Joining on a hash of the key as well gives this join a partitioning that nothing else shares. A side
+    that Spark measures to be small is still broadcast.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    key_hash = F.xxhash64(*keys)
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (left, right))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def candidate_prefixes(names: DataFrame, prefixes: DataFrame, within: str, name: str, prefix: str) -> DataFrame:
+    """Repeat each row of ``names`` with the start of its name at every length that a prefix in its group has.
+
+    An equi-join of the result on ``within`` and ``prefix`` finds the names that start with each prefix. The work
+    grows with the number of different lengths, not with the number of pairs in a group.
+    """
+    lengths = prefixes.groupBy(within).agg(F.collect_set(F.length(prefix)).alias("_lengths"))
+    return (
+        skew_join(names, lengths, within)
+        .withColumn("_length", F.explode("_lengths"))
+        .where(F.col("_length") <= F.length(name))
+        .withColumn(prefix, F.left(name, "_length"))
+        .drop("_lengths", "_length")
+    )

@@ -1,0 +1,23 @@
+"""Computing a DataFrame once, into the shared folder, where it outlives any executor."""
+
+from pyspark.sql import DataFrame
+
+from lanewise.sources.folders import literal, scratch_folder, shared_folder
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows that several later steps read. This is the cheaper of the two ways."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def write_out(rows: DataFrame) -> DataFrame:
+    """Compute rows into a Parquet table, so that later plans also know their true size.
+
+    A checkpoint keeps the size estimate of its plan. In a loop of joins those estimates multiply without
+    end, and a table that is in fact small is never broadcast.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal(path))

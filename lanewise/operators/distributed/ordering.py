@@ -1,0 +1,98 @@
+"""Running totals, ranks and medians within groups of any size.
+
+A window function sorts a whole group in one task. Here a group is cut into slices that follow its order.
+Each slice is sorted on its own, and only the slices' subtotals ever meet.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lanewise.functions import ColumnOrName, as_column
+from lanewise.operators.distributed.joins import skew_join
+from lanewise.operators.distributed.materialize import checkpoint
+
+
+def running_total(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnOrName],
+    weight: ColumnOrName,
+    *,
+    slice_by: Column | None = None,
+) -> DataFrame:
+    """Add ``running_total``, the sum of ``weight`` up to and including each row, and ``group_total``.
+
+    ``order`` must tell all rows of a group apart; group keys and weights must not be null. ``slice_by`` is a
+    value that never falls along the order and that few rows of a group share; ``rows`` is then read twice.
+    Without it, Spark's range partitioning cuts slices of even size, which are fixed by a checkpoint.
+    """
+    if not group:
+        return running_total(rows.withColumn("_all", F.lit(0)), ["_all"], order, weight, slice_by=slice_by).drop("_all")
+    if slice_by is None:
+        sliced = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    else:
+        sliced = rows.withColumn("_slice", slice_by)
+
+    slice_key = [*group, "_slice"]
+    slices = Window.partitionBy(*group)
+    offsets = (
+        sliced.groupBy(*slice_key)
+        .agg(F.sum(weight).alias("_subtotal"))
+        .select(
+            *slice_key,
+            (F.sum("_subtotal").over(slices.orderBy("_slice")) - F.col("_subtotal")).alias("_offset"),
+            F.sum("_subtotal").over(slices).alias("group_total"),
+        )
+    )
+    so_far = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        sliced.join(offsets, slice_key)
+        .withColumn("running_total", F.col("_offset") + F.sum(weight).over(so_far))
+        .drop("_slice", "_offset")
+    )
+
+
+def number_rows(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[ColumnOrName],
+    name: str,
+    *,
+    slice_by: Column | None = None,
+) -> DataFrame:
+    """Number the rows of each group from 1. The arguments are those of :func:`running_total`."""
+    counted = running_total(rows, group, order, F.lit(1), slice_by=slice_by)
+    return counted.withColumnRenamed("running_total", name).drop("group_total")
+
+
+def rank_rows(
+    rows: DataFrame, group: Sequence[str], value: ColumnOrName, name: str, *, descending: bool = False
+) -> DataFrame:
+    """Add 1 plus the number of the group's rows that come strictly before each row; null is the lowest value.
+
+    Ties are counted before anything is sorted, so a value that very many rows share is no burden.
+    """
+    # Inside a struct, null equals null when the ranks are joined back.
+    keyed = checkpoint(rows.withColumn("_value", F.struct(value)))
+    ties = keyed.groupBy(*group, "_value").agg(F.count("*").alias("_ties"))
+    order = F.desc("_value") if descending else F.asc("_value")
+    ranks = running_total(ties, group, [order], "_ties").select(
+        *group, "_value", F.expr("running_total - _ties + 1").alias(name)
+    )
+    return skew_join(keyed, ranks, [*group, "_value"]).drop("_value")
+
+
+def exact_median(rows: DataFrame, group: Sequence[str], value: ColumnOrName, name: str) -> DataFrame:
+    """Each group's exact median of a non-null value, as a double, with its number of rows as ``n_values``.
+
+    Rows are counted per value first, so a group reaches its task as a histogram. Use it for measures on a fixed
+    scale, such as quality points or fragment lengths, whose histogram does not grow with the number of rows.
+    """
+    histogram = rows.groupBy(*group, as_column(value).alias("_value")).agg(F.count("*").alias("_count"))
+    whole_group = Window.partitionBy(*group)
+    middle = histogram.withColumns(
+        {"_upto": F.sum("_count").over(whole_group.orderBy("_value")), "n_values": F.sum("_count").over(whole_group)}
+    ).where("2 * _upto >= n_values and 2 * (_upto - _count) <= n_values")
+    return middle.groupBy(*group, "n_values").agg(F.avg(F.col("_value").cast("double")).alias(name))

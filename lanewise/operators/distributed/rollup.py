@@ -1,0 +1,99 @@
+"""Grouping that yields totals and ordered lists of distinct values in one pass."""
+
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lanewise.functions import ColumnOrName, as_column
+from lanewise.functions.text import comma_list
+
+
+class Measure(NamedTuple):
+    """A value and an aggregate that can be applied to its own results: ``F.sum``, ``F.min`` or ``F.max``."""
+
+    combine: Callable[[ColumnOrName], Column]
+    value: ColumnOrName
+
+
+class OrderedList(NamedTuple):
+    """A comma-separated list of the distinct non-null texts in ``value``.
+
+    Each text is placed by its ``section`` (text), then its smallest ``position`` (a whole number, null being
+    smallest), then its ``tiebreak`` (a whole number), then the text itself. Section and tiebreak are optional
+    and should be parts of the text, so that they add no rows.
+    """
+
+    value: ColumnOrName
+    position: ColumnOrName
+    section: ColumnOrName | None = None
+    tiebreak: ColumnOrName | None = None
+
+
+def roll_up(
+    rows: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, Measure] | None = None,
+    lists: Mapping[str, OrderedList] | None = None,
+) -> DataFrame:
+    """One row per key, with each measure, each list (null without values) and its length as ``<list>_size``.
+
+    Every list is reduced to one row per text before anything is collected. However many rows a key has, no task
+    holds more of them than the finished lists contain.
+    """
+    measures = measures or {}
+    if not lists:
+        return rows.groupBy(*keys).agg(*(combine(value).alias(name) for name, (combine, value) in measures.items()))
+
+    # Each row becomes one entry per list, plus entry 0, which carries the measures and keeps the key alive.
+    parts = [OrderedList(F.lit(""), F.lit(0)), *lists.values()]
+    entries = rows.select("*", F.posexplode(F.array(*map(_entry, parts))).alias("_part", "_entry"))
+    carries_measures = F.col("_part") == 0
+    texts = (
+        entries.where("_entry.value is not null")
+        .groupBy(*keys, "_part", *(F.col(f"_entry.{f}").alias(f"_{f}") for f in ("section", "tiebreak", "value")))
+        .agg(
+            F.expr("if(bool_or(_entry.position is null), null, min(_entry.position)) as _position"),
+            *(
+                combine(F.when(carries_measures, as_column(value))).alias(name)
+                for name, (combine, value) in measures.items()
+            ),
+        )
+    )
+    placed_text = F.struct("_section", "_position", "_tiebreak", "_value")
+    collected = texts.groupBy(*keys).agg(
+        *(combine(name).alias(name) for name, (combine, _) in measures.items()),
+        *(
+            F.collect_list(F.when(F.col("_part") == part, placed_text)).alias(name)
+            for part, name in enumerate(lists, start=1)
+        ),
+    )
+    ordered = collected.withColumns({name: F.array_distinct(F.sort_array(name)["_value"]) for name in lists})
+    sizes = {f"{name}_size": F.size(name).cast("bigint") for name in lists}
+    return ordered.withColumns({name: comma_list(name) for name in lists} | sizes)
+
+
+def combine_again(measures: Mapping[str, Measure]) -> dict[str, Measure]:
+    """The measures that roll the results of ``measures`` up to a coarser key."""
+    return {name: Measure(measure.combine, name) for name, measure in measures.items()}
+
+
+def distinct_of_each(rows: DataFrame, keys: Sequence[str], *column_sets: Sequence[str]) -> DataFrame:
+    """Per key, the distinct values of each set of columns, on rows of their own that are null in the other sets.
+
+    One further grouping can then count and sum several things once each, from a single pass over ``rows``.
+    """
+    columns = [column for column_set in column_sets for column in column_set]
+    sets = [[*keys, *column_set] for column_set in column_sets]
+    return rows.groupingSets(sets, *keys, *columns).count().drop("count")
+
+
+def _entry(part: OrderedList) -> Column:
+    types = OrderedList(value="string", position="bigint", section="string", tiebreak="bigint")
+    return F.struct(
+        *(
+            (F.lit(None) if column is None else as_column(column)).cast(kind).alias(field)
+            for field, column, kind in zip(OrderedList._fields, part, types, strict=True)
+        )
+    )

@@ -1,0 +1,78 @@
+"""What a task does in memory with its bounded share of a graph."""
+
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
+
+import numpy as np
+import pandas as pd
+
+_ROWS_PER_FRAME = 10_000
+
+
+def in_chunks(batches: Iterable[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """The rows of the batches in frames of ``size`` rows; the last may be shorter."""
+    held, n_held = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_held += len(batch)
+        while n_held >= size:
+            rows = pd.concat(held)
+            yield rows.iloc[:size]
+            held, n_held = [rows.iloc[size:]], n_held - size
+    if n_held:
+        yield pd.concat(held)
+
+
+def name_components(edges: pd.DataFrame) -> pd.DataFrame:
+    """Each node of the edges with the node of its component that has the smallest lot."""
+    ends = np.concatenate([edges["src"], edges["dst"]])
+    nodes, first_seen, positions = np.unique(ends, return_index=True, return_inverse=True)
+    by_lot = np.argsort(np.concatenate([edges["src_lot"], edges["dst_lot"]])[first_seen])
+    nodes = nodes[by_lot]
+    src, dst = np.argsort(by_lot)[positions].reshape(2, -1)
+
+    root = np.arange(len(nodes))
+    while (root[src] != root[dst]).any():
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while (root != root[root]).any():
+            root = root[root]
+    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+
+
+def find_circles(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The nodes on cycles with their circles, from edges that come sorted by connected component."""
+    edges = (edge for batch in batches for edge in batch[["component", "src", "dst"]].to_numpy().tolist())
+    members = (row for _, component in groupby(edges, itemgetter(0)) for row in _circles(component))
+    for rows in batched(members, _ROWS_PER_FRAME):
+        yield pd.DataFrame(rows, columns=["node", "circle"])
+
+
+def _circles(edges: Iterable[list[int]]) -> Iterator[tuple[int, int]]:
+    """Kosaraju's method: search backward from each node, the last to finish in a forward search first."""
+    forward, backward = defaultdict(list), defaultdict(list)
+    for _, src, dst in edges:
+        forward[src].append(dst)
+        backward[dst].append(src)
+    seen = set()
+    finished = [node for start in forward for node in _finish_order(forward, start, seen)]
+    seen.clear()
+    for start in reversed(finished):
+        members = list(_finish_order(backward, start, seen))
+        if len(members) > 1:
+            yield from ((member, start) for member in members)
+
+
+def _finish_order(neighbours: dict[int, list[int]], start: int, seen: set[int]) -> Iterator[int]:
+    if start in seen:
+        return
+    seen.add(start)
+    stack = [(start, iter(neighbours.get(start, ())))]
+    while stack:
+        following = next((node for node in stack[-1][1] if node not in seen), None)
+        if following is None:
+            yield stack.pop()[0]
+        else:
+            seen.add(following)
+            stack.append((following, iter(neighbours.get(following, ()))))

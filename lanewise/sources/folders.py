@@ -1,0 +1,77 @@
+"""Folders on whichever file system the cluster uses, reached through Spark's own Hadoop settings."""
+
+import re
+import tempfile
+import uuid
+from contextlib import AbstractContextManager
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from lanewise.session import settings_unless_set
+
+
+class FileEntry(NamedTuple):
+    """A file and its length in bytes."""
+
+    path: str
+    size: int
+
+    @property
+    def name(self) -> str:
+        """The last piece of the path."""
+        return self.path.rpartition("/")[2]
+
+
+def literal(path: str) -> str:
+    """Escape a path or name so that a glob pattern takes every character of it literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
+def find_files(spark: SparkSession, pattern: str) -> list[FileEntry]:
+    """The files that match a glob pattern, in name order, hidden and empty ones included."""
+    file_system, path = _locate(spark, pattern)
+    matches = file_system.globStatus(path) or []
+    return sorted(FileEntry(match.getPath().toString(), match.getLen()) for match in matches if match.isFile())
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if it exists."""
+    file_system, target = _locate(spark, path)
+    file_system.create(target, False).close()
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have readers list many folders with two tasks per core, where Spark would start one per folder."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return settings_unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    A local session without that setting gets a temporary folder. A cluster without it is an error.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured is None and not runs_in_one_process(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="lanewise-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path inside the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path objects for a path. PySpark has no wrapper for them."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
