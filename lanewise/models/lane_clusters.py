@@ -18,7 +18,8 @@ def cluster_lanes(lane_summary: DataFrame, clusters: int = 4, seed: int = 0) ->
     """
     is_possible = " and ".join(f"{share} between 0 and 1" for share in PROFILE)
     lanes = checkpoint(lane_summary.where(is_possible).select(*LANE_KEY, *PROFILE))
-    if lanes.isEmpty():
+    # Spark's k-means fails unless it has two different points.
+    if not lanes.selectExpr(" or ".join(f"min({share}) < max({share})" for share in PROFILE)).first()[0]:
         return lanes.selectExpr(*LANE_KEY, "1 as cluster_no")
     stages = [
         VectorAssembler(inputCols=list(PROFILE), outputCol="profile"),

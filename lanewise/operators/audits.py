@@ -13,7 +13,7 @@ from lanewise.functions.quality import QUALITY_COUNTS, SCORES_AND_MATES, STANDAR
 from lanewise.operators import lineage
 from lanewise.operators.distributed.joins import skew_join
 from lanewise.operators.distributed.materialize import checkpoint
-from lanewise.operators.distributed.rollup import Measure, distinct_of_each, roll_up
+from lanewise.operators.distributed.rollup import Measure, distinct_of_each, drop_copies, roll_up
 from lanewise.operators.libraries import grade, quality_measures
 from lanewise.operators.lineage import LIBRARY_KEY
 from lanewise.operators.manifests import SAMPLE_KEY, manifest_locations, named_records
@@ -109,12 +109,9 @@ def _result_faults() -> dict[str, Column]:
 def faulty_results(results: DataFrame) -> DataFrame:
     """The results with missing or impossible counters, each once and whole, with the list of its ``faults``."""
     faults = F.array_compact(F.array(*(F.when(applies, fault) for fault, applies in _result_faults().items())))
-    return (
-        results.withColumns({f"totalbases_{mate}": quality.mate_bases(mate) for mate in (1, 2)})
-        .select(*results.columns, faults.alias("faults"))
-        .where("size(faults) > 0")
-        .dropDuplicates(["seq_idx"])
-    )
+    apportioned = results.withColumns({f"totalbases_{mate}": quality.mate_bases(mate) for mate in (1, 2)})
+    checked = apportioned.select(*results.columns, faults.alias("faults"))
+    return drop_copies(checked.where("size(faults) > 0"), ["seq_idx"])
 
 
 def report_gaps(catalog: Catalog) -> DataFrame:

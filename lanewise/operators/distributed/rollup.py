@@ -79,6 +79,15 @@ def combine_again(measures: Mapping[str, Measure]) -> dict[str, Measure]:
     return {name: Measure(measure.combine, name) for name, measure in measures.items()}
 
 
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, from a table or stream whose rows are copies wherever they agree on the key."""
+    if rows.isStreaming:
+        return rows.dropDuplicates(list(key))
+    # On a table, dropDuplicates runs the same aggregate, but makes a later exceptAll fail inside Spark.
+    others = (F.expr(f"first(`{name}`) as `{name}`") for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*others)
+
+
 def distinct_of_each(rows: DataFrame, keys: Sequence[str], *column_sets: Sequence[str]) -> DataFrame:
     """Per key, the distinct values of each set of columns, on rows of their own that are null in the other sets.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.rollup import OrderedList, roll_up
+from lanewise.operators.distributed.rollup import OrderedList, drop_copies, roll_up
 from lanewise.sources.catalog import Catalog
 
 PREPARED = "prepared"
@@ -101,9 +101,9 @@ def final_deposits(results: DataFrame) -> DataFrame:
     """One row per distinct result and final directory, from a table or a stream of results."""
     if results.isStreaming:
         # A stream remembers its keys for good, so it keeps the shortest.
-        return final_entries(results.dropDuplicates(["seq_idx"]))
+        return final_entries(drop_copies(results, ["seq_idx"]))
     # With every text column in the key, the rest are of fixed width and Spark can hash instead of sort.
-    return final_entries(results).dropDuplicates(["seq_idx", "readlength", *PATH_KEY])
+    return drop_copies(final_entries(results), ["seq_idx", "readlength", *PATH_KEY])
 
 
 def flow_cell_links(catalog: Catalog) -> DataFrame:
@@ -133,7 +133,7 @@ def usable_results(catalog: Catalog) -> DataFrame:
 
 def flow_cell_results(catalog: Catalog) -> DataFrame:
     """The usable results once per run group, however many directories hold them."""
-    results = final_entries(catalog.seq_results).drop(*PATH_KEY).dropDuplicates(["seq_idx"])
+    results = drop_copies(final_entries(catalog.seq_results).drop(*PATH_KEY), ["seq_idx"])
     return skew_join(results, _usable_runs(catalog), "run_idx")
 
 

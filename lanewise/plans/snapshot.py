@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators.audits import column_profile
 from lanewise.sources.catalog import Catalog
-from lanewise.sources.commits import last_commit, new_commit
+from lanewise.sources.commits import finished_commits, new_commit
 from lanewise.sources.database import Database, read_catalog
 from lanewise.sources.folders import literal
 from lanewise.sources.schemas import CATALOG_SCHEMAS
@@ -39,6 +39,7 @@ def extract_snapshot(spark: SparkSession, database: Database, output: str) -> Da
     return write_snapshot(read_catalog(spark, database), output)
 
 
-def latest_snapshot(spark: SparkSession, output: str) -> str:
-    """The folder of the last complete snapshot, to be given to ``Catalog.read``."""
-    return last_commit(spark, output).path
+def open_catalog(spark: SparkSession, folder: str) -> Catalog:
+    """The last complete snapshot in a folder of snapshots, or else the checked tables of the folder itself."""
+    snapshots = finished_commits(spark, folder)
+    return Catalog.read(spark, snapshots[-1].path) if snapshots else Catalog.read(spark, folder, verify=True)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.functions.quality import QUALITY_RATES, mate_bases
 from lanewise.functions.times import is_before
 from lanewise.operators import groups, libraries, lineage, report
+from lanewise.operators.distributed.rollup import drop_copies
 from lanewise.operators.lineage import LIBRARY_KEY, sequenced_facts
 from lanewise.plans import export
 from lanewise.sources.catalog import Catalog
@@ -54,7 +55,7 @@ def run_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def apportion_bases(spark: SparkSession, folder: str) -> DataFrame:
     """Each result's bases split between its mates in proportion to their read lengths."""
-    results = read_table(spark, folder, "seq_results").dropDuplicates(["seq_idx"])
+    results = drop_copies(read_table(spark, folder, "seq_results"), ["seq_idx"])
     return results.select("seq_idx", *(mate_bases(mate).alias(f"totalbases_{mate}") for mate in (1, 2)))
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.sources.folders import find_files, literal
-from lanewise.sources.schemas import BINARY_FILE_SCHEMA
 from lanewise.sources.tables import BATCH_BYTES
 
 MANIFEST_PREFIX = "LIMS"
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_manifest_folder(
     spark: SparkSession, folder: str, prefix: str = MANIFEST_PREFIX, *, first_only: bool = False
@@ -31,7 +32,7 @@ def stream_manifest_folder(
     spark: SparkSession, folder: str, prefix: str = MANIFEST_PREFIX, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The non-empty files with ``prefix`` as they appear. Each must be moved into the folder complete."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     reader = reader.options(pathGlobFilter=f"{literal(prefix)}*", maxBytesPerTrigger=batch_bytes)
     return _as_text(reader.load(literal(folder)))
 

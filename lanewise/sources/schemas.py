@@ -135,9 +135,6 @@ REPORT_SCHEMA: Schema = {
     "rawdata_path_array": "string",
 }
 
-# What Spark's reader of whole files returns.
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 _INTEGER_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
 
 
