@@ -13,8 +13,6 @@ from lanewise.functions import ColumnOrName, as_column
 
 BASES_PER_GB = 10**9
 
-_EXACT = "decimal(30,4)"
-
 
 def whole(count: ColumnOrName) -> Column:
     """A 64-bit count as a decimal, so that sums and products of it cannot overflow."""
@@ -27,9 +25,9 @@ def gigabases(bases: ColumnOrName) -> Column:
 
 
 def percentage(count: ColumnOrName, total: ColumnOrName, places: int) -> Column:
-    """``100 * count / total``, cut toward zero at ``places`` (at most 4); null if the total is 0."""
-    scaled = (whole(count) * 10 ** (places + 2)).cast(_EXACT)
-    divisor = as_column(total).cast(_EXACT)
+    """``100 * count / total``, cut toward zero at ``places``; null if the total, of up to four decimals, is 0."""
+    scaled = whole(count) * 10 ** (places + 2)
+    divisor = as_column(total).cast("decimal(30,4)")
     steps = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor)
     return steps.cast("decimal(30,0)") * F.lit(Decimal(1).scaleb(-places))
 

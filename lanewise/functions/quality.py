@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lanewise.functions import ColumnOrName, as_column
-from lanewise.functions.numbers import percentage, whole
+from lanewise.functions.numbers import whole
 from lanewise.functions.text import UNKNOWN, is_blank
 
 # The verdicts as printed in the reports: pass and fail.
@@ -73,17 +73,6 @@ def mate_bases(mate: int) -> Column:
     return F.expr(f"try_cast({units} + round({five_places}, 4) as decimal(24,4))")
 
 
-def quality_rate(score: int, mate: int, is_paired: ColumnOrName) -> Column:
-    """One rate from summed counts and ``totalbases_1`` and ``totalbases_2``, cut at one place.
-
-    Single-end runs have no R2 bases, so their R2 counts are set against the R1 bases.
-    """
-    bases = F.col("totalbases_1")
-    if mate == 2:
-        bases = F.when(as_column(is_paired), F.col("totalbases_2")).otherwise(bases)
-    return percentage(count_name(score, mate), bases, places=1)
-
-
 def missed_marks(is_paired: ColumnOrName, marks: PassMarks = STANDARD_MARKS) -> Column:
     """The required marks that the rate columns miss, like ``q30_r1,q20_r2``; a null rate misses."""
     labels = []

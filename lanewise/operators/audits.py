@@ -12,7 +12,7 @@ from lanewise.functions.numbers import sum_or_zero
 from lanewise.functions.quality import QUALITY_COUNTS, SCORES_AND_MATES, STANDARD_MARKS, PassMarks, count_name
 from lanewise.operators import lineage
 from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.materialize import checkpoint
+from lanewise.operators.distributed.materialize import checkpoint, with_costly_columns
 from lanewise.operators.distributed.rollup import Measure, distinct_of_each, drop_copies, roll_up
 from lanewise.operators.libraries import grade, quality_measures
 from lanewise.operators.lineage import LIBRARY_KEY
@@ -108,10 +108,11 @@ def _result_faults() -> dict[str, Column]:
 
 def faulty_results(results: DataFrame) -> DataFrame:
     """The results with missing or impossible counters, each once and whole, with the list of its ``faults``."""
-    faults = F.array_compact(F.array(*(F.when(applies, fault) for fault, applies in _result_faults().items())))
+    tests = _result_faults()
     apportioned = results.withColumns({f"totalbases_{mate}": quality.mate_bases(mate) for mate in (1, 2)})
-    checked = apportioned.select(*results.columns, faults.alias("faults"))
-    return drop_copies(checked.where("size(faults) > 0"), ["seq_idx"])
+    faulty = drop_copies(with_costly_columns(apportioned, tests).where(" or ".join(tests)), ["seq_idx"])
+    faults = F.array_compact(F.array(*(F.when(F.col(fault), fault) for fault in tests)))
+    return faulty.select(*results.columns, faults.alias("faults"))
 
 
 def report_gaps(catalog: Catalog) -> DataFrame:

@@ -1,20 +1,20 @@
 """Barcodes that were entered wrongly, or that are too alike to share a lane."""
 
-from itertools import combinations, pairwise
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.functions.barcodes import COLLISION_DISTANCE, clean_barcode, mismatches, reverse_complement
-from lanewise.operators.distributed.joins import skew_join
+from lanewise.operators.distributed.joins import salted_join, skew_join
 from lanewise.operators.distributed.materialize import checkpoint
 from lanewise.operators.lanes import LANE_KEY
 from lanewise.operators.lineage import flow_cell_links
 from lanewise.sources.catalog import Catalog
 
-# The blocks of a barcode that two candidates must have in common. More blocks mean more signatures per barcode
-# and fewer false candidates.
-_KEPT_BLOCKS = 3
+# How many blocks of a barcode two candidates must have in common, by the number of barcodes on their lane from which
+# that applies. More blocks mean more signatures per barcode and fewer false candidates.
+KEPT_BLOCKS = {0: 1, 500: 3, 2_000_000: 6}
 
 
 def _entered_barcodes() -> dict[str, Column]:
@@ -43,7 +43,11 @@ def index_collisions(catalog: Catalog, max_distance: int = COLLISION_DISTANCE) -
     """Every pair of runs on one lane whose barcodes differ in at most ``max_distance`` positions."""
     barcoded = catalog.runs.withColumns(_entered_barcodes()).where("lane is not null and i7 != ''")
     runs = checkpoint(skew_join(barcoded.select("run_idx", "lane", "i7", "i5"), flow_cell_links(catalog), "run_idx"))
-    pairs = _close_barcodes(runs.drop("run_idx").distinct(), max_distance)
+    barcodes = runs.groupBy(*LANE_KEY, "i7", "i5").count()
+    reused = barcodes.where("count > 1").selectExpr(
+        *LANE_KEY, "i7 as i7_a", "i5 as i5_a", "i7 as i7_b", "i5 as i5_b", "0 as distance"
+    )
+    pairs = reused.unionByName(_close_barcodes(barcodes.drop("count"), max_distance))
     for side in "ab":
         owners = runs.withColumnsRenamed({name: f"{name}_{side}" for name in ("run_idx", "i7", "i5")})
         pairs = skew_join(pairs, owners, [*LANE_KEY, f"i7_{side}", f"i5_{side}"])
@@ -53,38 +57,56 @@ def index_collisions(catalog: Catalog, max_distance: int = COLLISION_DISTANCE) -
 
 
 def _close_barcodes(barcodes: DataFrame, max_distance: int) -> DataFrame:
-    """Each unordered pair of a lane's distinct barcodes within the distance, every barcode with itself included.
+    """Each unordered pair of a lane's different barcodes within the distance.
 
-    Barcodes are compared over their common length, so each is first cut to every pair of lengths found on its
-    lane. It is then divided into blocks. Mismatches can spoil at most ``max_distance`` blocks, so two close
-    barcodes share at least one signature that leaves out that many. Only barcodes that share one are compared.
+    Barcodes are compared over their common length, so each is first cut to every pair of lengths (shape) found on its
+    lane. It is then divided into blocks. Mismatches can spoil at most ``max_distance`` blocks, so two close barcodes
+    share at least one signature that leaves out that many. Only barcodes that share one are compared.
     """
     shaped = barcodes.withColumn("shape", F.expr("struct(length(i7) as i7, length(i5) as i5)"))
-    lane_shapes = shaped.select(*LANE_KEY, F.col("shape").alias("partner_shape")).distinct()
+    lanes = shaped.groupBy(*LANE_KEY).agg(F.collect_set("shape").alias("shapes"), F.count("*").alias("n_barcodes"))
     signed = (
-        skew_join(shaped, lane_shapes, LANE_KEY)
-        .withColumn("common", F.expr("left(i7, partner_shape.i7) || left(i5, partner_shape.i5)"))
-        .withColumn("signature", F.explode(_signatures("common", max_distance)))
-    )
-    first = signed.selectExpr(
-        *LANE_KEY, "signature", "shape as shape_a", "partner_shape as shape_b", "i7 as i7_a", "i5 as i5_a"
-    )
-    second = signed.selectExpr(
-        *LANE_KEY, "signature", "partner_shape as shape_a", "shape as shape_b", "i7 as i7_b", "i5 as i5_b"
+        salted_join(shaped, lanes, LANE_KEY, "n_barcodes")
+        .withColumn("other", F.explode("shapes"))
+        .withColumn("common", F.expr("left(i7, other.i7) || left(i5, other.i5)"))
+        .select("*", F.inline(_block_choices(max_distance)))
+        .withColumn("kept", _without_blocks("common", max_distance))
     )
+
+    def side(name: str, smaller: str, larger: str) -> DataFrame:
+        signature = f"xxhash64({smaller}, {larger}, left_out, kept) as signature"
+        own = (f"{column} as {column}_{name}" for column in ("i7", "i5", "common"))
+        return signed.where(f"{smaller} <= {larger}").selectExpr(*LANE_KEY, signature, *own)
+
+    # Edit distance is never above the number of mismatches, and Spark computes it much faster.
+    may_be_close = f"levenshtein(common_a, common_b, {max_distance}) >= 0"
+    in_order = " < ".join(f"(length(i7_{end}), length(i5_{end}), i7_{end} || i5_{end})" for end in "ab")
     return (
-        skew_join(first, second, [*LANE_KEY, "signature", "shape_a", "shape_b"])
-        .where("i7_a < i7_b or i7_a = i7_b and i5_a <= i5_b")
+        skew_join(side("a", "shape", "other"), side("b", "other", "shape"), ["signature", *LANE_KEY])
+        .where(f"{in_order} and {may_be_close}")
+        .select(*LANE_KEY, "i7_a", "i5_a", "i7_b", "i5_b")
+        .distinct()
         .withColumn("distance", mismatches("i7_a", "i7_b") + mismatches("i5_a", "i5_b"))
         .where(F.col("distance") <= max_distance)
-        .select(*LANE_KEY, "i7_a", "i5_a", "i7_b", "i5_b", "distance")
-        .distinct()
     )
 
 
-def _signatures(text: str, max_distance: int) -> Column:
-    n_blocks = _KEPT_BLOCKS + max_distance
-    edges = [f"int(length({text}) * {block} div {n_blocks})" for block in range(n_blocks + 1)]
-    blocks = [f"substr({text}, {start} + 1, {end} - {start})" for start, end in pairwise(edges)]
-    choices = (f"xxhash64({choice}, {', '.join(kept)})" for choice, kept in enumerate(combinations(blocks, _KEPT_BLOCKS)))
-    return F.expr(f"array({', '.join(choices)})")
+def _block_choices(max_distance: int) -> Column:
+    """For a lane with ``n_barcodes``, every way to leave out blocks, as ``n_blocks`` and the ``left_out`` numbers."""
+    cases = []
+    for lane_size, kept in sorted(KEPT_BLOCKS.items(), reverse=True):
+        n_blocks = kept + max_distance
+        choices = (
+            f"struct({n_blocks} as n_blocks, cast(array({', '.join(map(str, blocks))}) as array<int>) as left_out)"
+            for blocks in combinations(range(n_blocks), max_distance)
+        )
+        cases.append(f"when n_barcodes >= {lane_size} then array({', '.join(choices)})")
+    return F.expr(f"case {' '.join(cases)} end")
+
+
+def _without_blocks(text: str, n_left_out: int) -> Column:
+    kept = text
+    for choice in reversed(range(n_left_out)):
+        start, end = (f"length({text}) * (left_out[{choice}] + {step}) div n_blocks" for step in (0, 1))
+        kept = f"overlay({kept}, '', {start} + 1, {end} - {start})"
+    return F.expr(kept)

@@ -5,6 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.operators.distributed.materialize import checkpoint
+from lanewise.session import task_count
+
+# Every key outside this many of the heaviest has less than this fraction of the whole weight.
+SALTED_KEYS = 64
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always able to split over many tasks.
@@ -20,17 +26,34 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def salted_join(left: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
+    """An inner join with one ``lookup`` row per key, which deals the rows of the heaviest keys out over all tasks.
+
+    Adaptive execution judges a partition by its bytes, so it overlooks a hot key whose rows are small now but will be
+    multiplied next. ``weight`` is the column of ``lookup`` that tells how much work each key brings.
+    """
+    lookup = checkpoint(lookup)
+    key_hash, tasks = F.xxhash64(*on), task_count(left.sparkSession)
+    heaviest = lookup.where(F.col(weight) >= tasks).orderBy(F.desc(weight)).select(key_hash).take(SALTED_KEYS)
+    salts = F.when(key_hash.isin([row[0] for row in heaviest]), tasks).otherwise(1)
+    left = left.withColumn("_salt", F.pmod(F.hash(*left.columns), salts))
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return skew_join(left, lookup, [*on, "_salt"]).drop("_salt")
+
+
 def candidate_prefixes(names: DataFrame, prefixes: DataFrame, within: str, name: str, prefix: str) -> DataFrame:
-    """Repeat each row of ``names`` with the start of its name at every length that a prefix in its group has.
+    """Repeat each row of ``names`` with the start of its name at every length that a prefix may match.
 
-    An equi-join of the result on ``within`` and ``prefix`` finds the names that start with each prefix. The work
-    grows with the number of different lengths, not with the number of pairs in a group.
+    Those are the lengths of the group's non-empty prefixes with the same first character. An equi-join of the result
+    on ``within`` and ``prefix`` finds the names that start with each prefix. The work grows with the number of
+    different lengths, not with the number of pairs in a group.
     """
-    lengths = prefixes.groupBy(within).agg(F.collect_set(F.length(prefix)).alias("_lengths"))
+    lengths = prefixes.groupBy(within, F.substring(prefix, 1, 1).alias("_initial")).agg(
+        F.collect_set(F.length(prefix)).alias("_lengths"), F.count("*").alias("_prefixes")
+    )
     return (
-        skew_join(names, lengths, within)
+        salted_join(names.withColumn("_initial", F.substring(name, 1, 1)), lengths, [within, "_initial"], "_prefixes")
         .withColumn("_length", F.explode("_lengths"))
         .where(F.col("_length") <= F.length(name))
-        .withColumn(prefix, F.left(name, "_length"))
-        .drop("_lengths", "_length")
+        .select(*names.columns, F.left(name, "_length").alias(prefix))
     )

@@ -1,6 +1,9 @@
-"""Computing a DataFrame once, into the shared folder, where it outlives any executor."""
+"""Computing things once. Whole DataFrames go into the shared folder, where they outlive any executor."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lanewise.sources.folders import literal, scratch_folder, shared_folder
 
@@ -21,3 +24,12 @@ def write_out(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal(path))
+
+
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns that are evaluated once per row, however many filters test them later.
+
+    Spark moves a filter ahead of a projection by copying the projected expression into every use. It leaves the output
+    of a generator alone, so the columns come from one that yields a single row.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))

@@ -18,17 +18,16 @@ class Measure(NamedTuple):
 
 
 class OrderedList(NamedTuple):
-    """A comma-separated list of the distinct non-null texts in ``value``.
+    """A comma-separated list of the distinct non-null values of a column.
 
-    Each text is placed by its ``section`` (text), then its smallest ``position`` (a whole number, null being
-    smallest), then its ``tiebreak`` (a whole number), then the text itself. Section and tiebreak are optional
-    and should be parts of the text, so that they add no rows.
+    Each value is placed by its smallest ``position``, null being smallest, and ties go by the value. Parts of the
+    value that sort ``before`` or ``after`` the position can be named as well.
     """
 
     value: ColumnOrName
     position: ColumnOrName
-    section: ColumnOrName | None = None
-    tiebreak: ColumnOrName | None = None
+    before: Sequence[str] = ()
+    after: Sequence[str] = ()
 
 
 def roll_up(
@@ -39,39 +38,35 @@ def roll_up(
 ) -> DataFrame:
     """One row per key, with each measure, each list (null without values) and its length as ``<list>_size``.
 
-    Every list is reduced to one row per text before anything is collected. However many rows a key has, no task
-    holds more of them than the finished lists contain.
+    A key's rows are reduced to one per combination of listed values before anything is collected. What a task holds
+    for a key therefore depends on the length of its finished lists, and not on its number of rows.
     """
     measures = measures or {}
     if not lists:
-        return rows.groupBy(*keys).agg(*(combine(value).alias(name) for name, (combine, value) in measures.items()))
-
-    # Each row becomes one entry per list, plus entry 0, which carries the measures and keeps the key alive.
-    parts = [OrderedList(F.lit(""), F.lit(0)), *lists.values()]
-    entries = rows.select("*", F.posexplode(F.array(*map(_entry, parts))).alias("_part", "_entry"))
-    carries_measures = F.col("_part") == 0
-    texts = (
-        entries.where("_entry.value is not null")
-        .groupBy(*keys, "_part", *(F.col(f"_entry.{f}").alias(f"_{f}") for f in ("section", "tiebreak", "value")))
-        .agg(
-            F.expr("if(bool_or(_entry.position is null), null, min(_entry.position)) as _position"),
-            *(
-                combine(F.when(carries_measures, as_column(value))).alias(name)
-                for name, (combine, value) in measures.items()
-            ),
-        )
-    )
-    placed_text = F.struct("_section", "_position", "_tiebreak", "_value")
-    collected = texts.groupBy(*keys).agg(
-        *(combine(name).alias(name) for name, (combine, _) in measures.items()),
-        *(
-            F.collect_list(F.when(F.col("_part") == part, placed_text)).alias(name)
-            for part, name in enumerate(lists, start=1)
-        ),
+        return rows.groupBy(*keys).agg(*_aggregates(measures))
+
+    values = {name: as_column(listed.value) for name, listed in lists.items()}
+    parts = [part for listed in lists.values() for part in (*listed.before, *listed.after)]
+    positions = (_smallest(listed.position).alias(f"{name}_at") for name, listed in lists.items())
+    combinations = rows.withColumns(values).groupBy(*keys, *parts, *lists).agg(*positions, *_aggregates(measures))
+
+    entries = (F.struct(*listed.before, f"{name}_at", *listed.after, name).alias(name) for name, listed in lists.items())
+    collected = combinations.groupBy(*keys).agg(
+        F.collect_list(F.struct(*entries)).alias("_entries"), *_aggregates(combine_again(measures))
     )
-    ordered = collected.withColumns({name: F.array_distinct(F.sort_array(name)["_value"]) for name in lists})
+    # Besides the nulls, array_except drops every repeat of a value, and it keeps the order.
+    ordered = {name: F.expr(f"array_except(sort_array(_entries.{name}).{name}, array(null))") for name in lists}
     sizes = {f"{name}_size": F.size(name).cast("bigint") for name in lists}
-    return ordered.withColumns({name: comma_list(name) for name in lists} | sizes)
+    texts = {name: comma_list(F.col(name).cast("array<string>")) for name in lists}
+    return collected.withColumns(ordered).withColumns(texts | sizes).drop("_entries")
+
+
+def _aggregates(measures: Mapping[str, Measure]) -> list[Column]:
+    return [combine(value).alias(name) for name, (combine, value) in measures.items()]
+
+
+def _smallest(position: ColumnOrName) -> Column:
+    return F.when(F.count(position) == F.count("*"), F.min(position))
 
 
 def combine_again(measures: Mapping[str, Measure]) -> dict[str, Measure]:
@@ -96,13 +91,3 @@ def distinct_of_each(rows: DataFrame, keys: Sequence[str], *column_sets: Sequenc
     columns = [column for column_set in column_sets for column in column_set]
     sets = [[*keys, *column_set] for column_set in column_sets]
     return rows.groupingSets(sets, *keys, *columns).count().drop("count")
-
-
-def _entry(part: OrderedList) -> Column:
-    types = OrderedList(value="string", position="bigint", section="string", tiebreak="bigint")
-    return F.struct(
-        *(
-            (F.lit(None) if column is None else as_column(column)).cast(kind).alias(field)
-            for field, column, kind in zip(OrderedList._fields, part, types, strict=True)
-        )
-    )

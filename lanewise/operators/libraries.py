@@ -71,12 +71,12 @@ def _kit_and_length_lists() -> dict[str, OrderedList]:
 def _lane_list() -> dict[str, OrderedList]:
     mates = F.when(is_blank("r2_report_path"), ": R1 ").otherwise(": R1 R2")
     label = F.concat("flow_cell_id", F.lit(" Lane"), F.col("lane").cast("string"), mates)
-    return {"fastqc_array": OrderedList(label, position="run_group_idx", tiebreak="lane")}
+    return {"fastqc_array": OrderedList(label, position="run_group_idx", after=["lane"])}
 
 
 def _location_list() -> dict[str, OrderedList]:
     location = F.concat("server_ip", F.lit(":"), "rawdata_path")
-    return {"rawdata_path_array": OrderedList(location, section="server_ip", position="rawdata_path_idx")}
+    return {"rawdata_path_array": OrderedList(location, before=["server_ip"], position="rawdata_path_idx")}
 
 
 def _with_printed_amounts(totals: DataFrame) -> DataFrame:
@@ -99,11 +99,13 @@ def grade(totals: DataFrame, marks: PassMarks = STANDARD_MARKS, is_paired: Colum
     if is_paired is None:
         is_paired = F.expr("first_paired_run_group <=> first_run_group")
     rates = {
-        quality.rate_name(score, mate): quality.quality_rate(score, mate, "is_paired")
+        quality.rate_name(score, mate): percentage(quality.count_name(score, mate), f"r{mate}_bases", places=1)
         for score, mate in quality.SCORES_AND_MATES
     }
     return (
         totals.withColumn("is_paired", is_paired)
+        # Single-end runs have no R2 bases, so their R2 counts are set against the R1 bases.
+        .withColumns({"r1_bases": F.col("totalbases_1"), "r2_bases": F.expr("if(is_paired, totalbases_2, totalbases_1)")})
         .withColumns(rates)
         .withColumn("missed_marks", quality.missed_marks("is_paired", marks))
         .withColumns(

@@ -29,6 +29,9 @@ RESULT_COLUMNS = ["seq_idx", "run_group_idx", *PATH_KEY, "run_idx", "lane", "rea
 # What joins a library to its samples: its own id on the prepared route, its sample's id on the ready-made route.
 _SAMPLE_LINK = ["route", "link_idx"]
 
+_IS_FINAL = "entry.is_final = 1 and entry.rawdata_path_idx is not null"
+_ENTRY_PATH = [f"entry.{column}" for column in PATH_KEY]
+
 
 def _library_route() -> Column:
     return F.expr(f"case is_pure when 0 then '{PREPARED}' when 1 then '{READY_MADE}' end")
@@ -91,19 +94,19 @@ def analysis_routes(catalog: Catalog) -> DataFrame:
 
 
 def final_entries(results: DataFrame) -> DataFrame:
-    """Results with their ``rawdata`` list replaced by one row for each directory that holds final data."""
-    final = "filter(rawdata, entry -> entry.is_final = 1 and entry.rawdata_path_idx is not null)"
-    paths = f"transform({final}, entry -> struct(entry.rawdata_path_idx, entry.server_ip, entry.rawdata_path))"
-    return results.select("*", F.inline(F.array_distinct(F.expr(paths))).alias(*PATH_KEY)).drop("rawdata")
+    """Results with their ``rawdata`` list replaced by one row for each of its entries that holds final data."""
+    entries = results.withColumn("entry", F.explode("rawdata")).where(_IS_FINAL)
+    return entries.selectExpr("*", *_ENTRY_PATH).drop("rawdata", "entry")
 
 
 def final_deposits(results: DataFrame) -> DataFrame:
     """One row per distinct result and final directory, from a table or a stream of results."""
-    if results.isStreaming:
-        # A stream remembers its keys for good, so it keeps the shortest.
-        return final_entries(drop_copies(results, ["seq_idx"]))
-    # With every text column in the key, the rest are of fixed width and Spark can hash instead of sort.
-    return drop_copies(final_entries(results), ["seq_idx", "readlength", *PATH_KEY])
+    if not results.isStreaming:
+        # With every text column in the key, the rest are of fixed width and Spark can hash instead of sort.
+        return drop_copies(final_entries(results), ["seq_idx", "readlength", *PATH_KEY])
+    # A stream remembers its keys for good, so it keeps the shortest and drops repeated entries within each row.
+    paths = f"transform(filter(rawdata, entry -> {_IS_FINAL}), entry -> struct({', '.join(_ENTRY_PATH)}))"
+    return drop_copies(results, ["seq_idx"]).selectExpr("*", f"inline(array_distinct({paths}))").drop("rawdata")
 
 
 def flow_cell_links(catalog: Catalog) -> DataFrame:

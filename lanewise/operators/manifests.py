@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.csv_text import cell_text, csv_cells, csv_records
 from lanewise.functions.paths import is_safe_folder_name, location_path
+from lanewise.operators.distributed.materialize import with_costly_columns
 from lanewise.sources.manifests import MANIFEST_PREFIX
 
 # The headers of the two required columns: the sample id and its locations.
@@ -37,20 +38,13 @@ def parse_manifests(files: DataFrame, prefix: str = MANIFEST_PREFIX, *, sub_head
         )
     )
     is_readable = "id_at > 0 and locations_at > 0"
-    records = (
-        split.selectExpr(
-            "manifest_name", "id_at", "locations_at", f"posexplode(if({is_readable}, records, array(null))) as (at, record)"
-        )
-        # Only the split into records needs the whole file. Its records are spread out for all further work.
-        .hint("rebalance")
-        .withColumn("cells", csv_cells("record"))
-        .select(
-            "manifest_name",
-            F.expr(f"if({is_readable}, at + 1, 0) as row_no"),
-            cell_text(F.expr("get(cells, id_at - 1)")).alias("sample_id"),
-            cell_text(F.expr("get(cells, locations_at - 1)")).alias("locations"),
-        )
-    )
+    numbered = f"posexplode(if({is_readable}, records, array(null))) as (at, record)"
+    cells = {"sample_id": "get(cells, id_at - 1)", "locations": "get(cells, locations_at - 1)"}
+    # Only the split into records needs the whole file. Its records are spread out for all further work.
+    spread = split.selectExpr("manifest_name", "id_at", "locations_at", numbered).hint("rebalance")
+    records = with_costly_columns(
+        spread.withColumn("cells", csv_cells("record")), {name: cell_text(F.expr(cell)) for name, cell in cells.items()}
+    ).selectExpr("manifest_name", f"if({is_readable}, at + 1, 0) as row_no", *cells)
     fault = (
         F.when(F.col("row_no") == 0, "missing_column")
         .when(F.isnull("sample_id"), "missing_id")
