@@ -9,6 +9,10 @@ from lanewise.functions import ColumnOrName, as_column
 
 COMPRESSED_SUFFIX = ".gz"
 
+# How the names of the two mates' read files end.
+R1_ENDING = "_1.fq.gz"
+R2_ENDING = "_2.fq.gz"
+
 
 @dataclass(frozen=True)
 class Remote:

@@ -31,7 +31,9 @@ def examples(catalog: Catalog) -> DataFrame:
             (F.col("qc_result") == FAILED).alias("has_failed"),
         )
     )
-    species = service_descriptors(catalog.analysis_groups).select("analysis_group_idx", category("species").alias("species"))
+    species = service_descriptors(catalog.analysis_groups).select(
+        "analysis_group_idx", category("species").alias("species")
+    )
     described = skew_join(judged, library_features(catalog.libraries), "library_idx")
     return skew_join(described, species, "analysis_group_idx", "left")
 

@@ -21,7 +21,9 @@ def examples(catalog: Catalog) -> DataFrame:
     A run on several flow cells or booked on several libraries is described by the lowest mode and library id.
     """
     results = lineage.final_entries(catalog.seq_results.where("totalbases > 0"))
-    results = results.selectExpr("seq_idx", "run_idx", "measured_at", f"totalbases / {BASES_PER_GB} as real_gb").distinct()
+    results = results.selectExpr(
+        "seq_idx", "run_idx", "measured_at", f"totalbases / {BASES_PER_GB} as real_gb"
+    ).distinct()
     modes = lineage.sound_flow_cell_links(catalog).groupBy("run_idx").agg(F.min("read_mode").alias("read_mode"))
     libraries = catalog.analyses.where("is_pure = 0").groupBy("run_idx").agg(F.min("library_idx").alias("library_idx"))
     runs = (

@@ -49,7 +49,8 @@ def column_profile(catalog: Catalog) -> DataFrame:
 
     def counts(name: str, kind: str) -> str:
         blanks = f"count_if(trim(`{name}`) = '')" if kind == "string" else "bigint(null)"
-        return f"struct('{name}' as column_name, count(*) as n_rows, count(*) - count(`{name}`) as n_null, {blanks} as n_blank)"
+        nulls = f"count_if(`{name}` is null)"
+        return f"struct('{name}' as column_name, count(*) as n_rows, {nulls} as n_null, {blanks} as n_blank)"
 
     return _union(
         catalog.table(table)
@@ -77,7 +78,9 @@ def broken_links(catalog: Catalog) -> DataFrame:
     )
     # A row of no weight for every link keeps those of empty tables in the result.
     link_names = [f"{table}.{link}" for table, columns in LINKS.items() for link in columns]
-    weightless = followed.sparkSession.range(1).select(F.explode(F.lit(link_names)).alias("link_name"), F.lit(0).alias("n"))
+    weightless = followed.sparkSession.range(1).select(
+        F.explode(F.lit(link_names)).alias("link_name"), F.lit(0).alias("n")
+    )
     return (
         followed.unionByName(weightless, allowMissingColumns=True)
         .groupBy("link_name")
@@ -228,5 +231,7 @@ def manifest_differences(parsed: DataFrame, catalog: Catalog) -> DataFrame:
     names = catalog.libraries.selectExpr("library_name as sample_id", "true as is_known").distinct()
     return skew_join(one_sided, names, "sample_id", "left").selectExpr(
         *location_key,
-        "case when in_catalog then 'not_in_manifest' when is_known then 'not_in_catalog' else 'unknown_sample' end as finding",
+        """case when in_catalog then 'not_in_manifest'
+                when is_known then 'not_in_catalog'
+                else 'unknown_sample' end as finding""",
     )

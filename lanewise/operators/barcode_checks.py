@@ -52,7 +52,11 @@ def index_collisions(catalog: Catalog, max_distance: int = COLLISION_DISTANCE) -
         owners = runs.withColumnsRenamed({name: f"{name}_{side}" for name in ("run_idx", "i7", "i5")})
         pairs = skew_join(pairs, owners, [*LANE_KEY, f"i7_{side}", f"i5_{side}"])
     return pairs.where("i7_a != i7_b or i5_a != i5_b or run_idx_a < run_idx_b").selectExpr(
-        "run_group_idx", "least(run_idx_a, run_idx_b) as run_a", "greatest(run_idx_a, run_idx_b) as run_b", "lane", "distance"
+        "run_group_idx",
+        "least(run_idx_a, run_idx_b) as run_a",
+        "greatest(run_idx_a, run_idx_b) as run_b",
+        "lane",
+        "distance",
     )
 
 

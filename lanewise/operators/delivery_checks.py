@@ -1,0 +1,124 @@
+"""What to look at before a delivery goes out, and what to put right after one has."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lanewise.functions.paths import R1_ENDING, R2_ENDING
+from lanewise.functions.quality import PASSED, STANDARD_MARKS, PassMarks, canonical_read_mode, is_paired_end
+from lanewise.functions.text import is_blank
+from lanewise.operators.distributed.joins import candidate_prefixes, skew_join
+from lanewise.operators.distributed.materialize import checkpoint
+from lanewise.operators.distributed.rollup import OrderedList, roll_up
+from lanewise.operators.groups import is_conflict, resolve_groups
+from lanewise.operators.libraries import library_quality
+from lanewise.operators.lineage import LIBRARY_KEY, sequenced_facts
+from lanewise.operators.report import delivery_lines, libraries_due, reportable_groups
+from lanewise.operators.storage import current_files
+from lanewise.sources.catalog import Catalog
+
+# The statuses of a delivery line whose data has left the lab: done and sending.
+SENT_STATUSES = ("완료", "전송중")
+
+
+def _requested_groups(requests: DataFrame, catalog: Catalog) -> DataFrame:
+    served = resolve_groups(requests, catalog.analysis_groups).where("outcome = 'ok'")
+    return served.groupBy("analysis_group_idx").agg(F.max("requested_at").alias("last_requested_at"))
+
+
+def _delivered_facts(catalog: Catalog) -> DataFrame:
+    due = libraries_due(reportable_groups(catalog), catalog.delivery_details)
+    return skew_join(sequenced_facts(catalog), due, LIBRARY_KEY, "left_semi")
+
+
+def empty_groups(requests: DataFrame, catalog: Catalog) -> DataFrame:
+    """The requested jobs that an export would skip, found without computing any report.
+
+    The ``reason`` is the first of ``unknown_group``, ``conflict``, ``no_delivery`` and ``no_lines`` that applies.
+    """
+    jobs = catalog.analysis_groups.withColumn("is_conflict", is_conflict())
+    deliveries = catalog.delivery_details.selectExpr("auto_delivery_group_idx", "true as has_lines").distinct()
+    requested = _requested_groups(requests, catalog).join(jobs, "analysis_group_idx", "left")
+    reason = """case when is_conflict is null then 'unknown_group'
+                     when is_conflict then 'conflict'
+                     when auto_delivery_group_idx is null then 'no_delivery'
+                     when has_lines is null then 'no_lines' end as reason"""
+    judged = skew_join(requested, deliveries, "auto_delivery_group_idx", "left")
+    return judged.selectExpr("analysis_group_idx", reason).where("reason is not null")
+
+
+def stale_reports(requests: DataFrame, catalog: Catalog) -> DataFrame:
+    """The jobs whose report has gained results since it was last requested, so that the customer's copy is old."""
+    return (
+        skew_join(_delivered_facts(catalog), _requested_groups(requests, catalog), "analysis_group_idx")
+        .where("loaded_at > last_requested_at")
+        .groupBy("analysis_group_idx", "last_requested_at")
+        .agg(
+            F.max("loaded_at").alias("last_loaded_at"),
+            F.count_distinct("library_idx").alias("n_libraries"),
+            F.count_distinct("seq_idx").alias("n_new_results"),
+        )
+    )
+
+
+def premature_deliveries(catalog: Catalog, marks: PassMarks = STANDARD_MARKS) -> DataFrame:
+    """The lines that are sent or being sent although their library has ``failed_qc`` or has ``no_verdict``."""
+    sent = catalog.delivery_details.where(F.col("status").isin(*SENT_STATUSES))
+    lines = delivery_lines(catalog.analysis_groups, sent).groupBy(*LIBRARY_KEY, "status").count()
+    return (
+        lines.join(library_quality(sequenced_facts(catalog), marks=marks), LIBRARY_KEY, "left")
+        .where(~F.col("qc_result").eqNullSafe(PASSED))
+        .selectExpr(*LIBRARY_KEY, "status", "nvl2(qc_result, 'failed_qc', 'no_verdict') as finding", "count as n_lines")
+    )
+
+
+def read_mode_mismatches(catalog: Catalog) -> DataFrame:
+    """The results and bases of each library that were sequenced in a mode which none of its lines ordered.
+
+    Spellings of one mode are equal. A blank mode, ordered or sequenced, is not judged.
+    """
+
+    def with_mode(rows: DataFrame, column: str) -> DataFrame:
+        return rows.where(~is_blank(column)).withColumn("read_mode", canonical_read_mode(column))
+
+    ordered = delivery_lines(catalog.analysis_groups, with_mode(catalog.delivery_details, "request_read"))
+    orders = roll_up(ordered, LIBRARY_KEY, lists={"ordered_modes": OrderedList("read_mode", position=F.lit(0))})
+    keys = [*LIBRARY_KEY, "read_mode"]
+    return (
+        with_mode(sequenced_facts(catalog), "read_mode")
+        .select(*keys, "seq_idx", "totalbases")
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.count("*").alias("n_results"), F.sum("totalbases").alias("totalbases"))
+        .join(orders, LIBRARY_KEY)
+        .where("find_in_set(read_mode, ordered_modes) = 0")
+        .select(*keys, "ordered_modes", "n_results", "totalbases")
+    )
+
+
+def missing_read_files(catalog: Catalog, sightings: DataFrame) -> DataFrame:
+    """The mates for which a directory named in a report holds no read file of the library, or only empty ones.
+
+    A library's files start with its name and an underscore. R2 is expected where any of the results is paired-end.
+    """
+    expected = checkpoint(
+        _delivered_facts(catalog)
+        .selectExpr(*LIBRARY_KEY, "rawdata_path as dir_path", "library_name || '_' as start", "read_mode")
+        .dropna(subset=["dir_path", "start"])
+        .withColumn("mate", F.explode(F.sequence(F.lit(1), F.when(is_paired_end("read_mode"), 2).otherwise(1))))
+        .drop("read_mode")
+        .distinct()
+    )
+    name = F.col("file_name")
+    mate = F.when(name.endswith(R1_ENDING), 1).when(name.endswith(R2_ENDING), 2)
+    files = current_files(sightings.where(mate.isNotNull())).withColumn("mate", mate)
+    match = ["dir_path", "start", "mate"]
+    found = (
+        candidate_prefixes(files, expected, "dir_path", "file_name", "start")
+        .groupBy(*match)
+        .agg(F.expr("bool_and(size_bytes <=> 0) as is_empty"))
+    )
+    return (
+        skew_join(expected, found, match, "left")
+        .where("is_empty is not false")
+        .selectExpr(*LIBRARY_KEY, "dir_path", "mate", "if(is_empty, 'empty', 'absent') as finding")
+    )

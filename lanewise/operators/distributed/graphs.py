@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from lanewise.operators.distributed import subgraphs
 from lanewise.operators.distributed.joins import skew_join
 from lanewise.operators.distributed.materialize import write_out
+from lanewise.session import send_with_tasks
+
+send_with_tasks(subgraphs)
 
 # The most edges that a task works on in memory at one time.
 TASK_EDGES = 500_000
@@ -119,7 +122,9 @@ def _luckiest_reachable(edges: DataFrame) -> DataFrame:
     while True:
         asks = edges.unionByName(known.selectExpr("node as src", "luckiest as dst"))
         answers = skew_join(asks, known.withColumnRenamed("node", "dst"), "dst")
-        best = answers.groupBy(F.col("src").alias("node")).agg(F.expr("min_by(luckiest, xxhash64(luckiest)) as luckiest"))
+        best = answers.groupBy(F.col("src").alias("node")).agg(
+            F.expr("min_by(luckiest, xxhash64(luckiest)) as luckiest")
+        )
         before, known = known, write_out(best)
         if known.join(before, ["node", "luckiest"], "left_anti").isEmpty():
             return known

@@ -14,7 +14,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_out(rows: DataFrame) -> DataFrame:
+def write_out(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows into a Parquet table, so that later plans also know their true size.
 
     A checkpoint keeps the size estimate of its plan. In a loop of joins those estimates multiply without
@@ -22,7 +22,7 @@ def write_out(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(literal(path))
 
 

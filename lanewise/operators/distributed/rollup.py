@@ -50,7 +50,9 @@ def roll_up(
     positions = (_smallest(listed.position).alias(f"{name}_at") for name, listed in lists.items())
     combinations = rows.withColumns(values).groupBy(*keys, *parts, *lists).agg(*positions, *_aggregates(measures))
 
-    entries = (F.struct(*listed.before, f"{name}_at", *listed.after, name).alias(name) for name, listed in lists.items())
+    entries = (
+        F.struct(*listed.before, f"{name}_at", *listed.after, name).alias(name) for name, listed in lists.items()
+    )
     collected = combinations.groupBy(*keys).agg(
         F.collect_list(F.struct(*entries)).alias("_entries"), *_aggregates(combine_again(measures))
     )

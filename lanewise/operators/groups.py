@@ -49,7 +49,9 @@ def service_descriptors(analysis_groups: DataFrame) -> DataFrame:
 
 def _with_customer_class(analysis_groups: DataFrame) -> DataFrame:
     classes = F.expr(f"filter(contacts, entry -> entry.relation_customer = '{CUSTOMER_RELATION}').customer_class")
-    listed = analysis_groups.withColumn("class_list", comma_list(F.sort_array(F.array_distinct(F.array_compact(classes)))))
+    listed = analysis_groups.withColumn(
+        "class_list", comma_list(F.sort_array(F.array_distinct(F.array_compact(classes))))
+    )
     capitals = ascii_upper("class_list")
     return listed.withColumn("customer_class", or_unknown(*(F.when(capitals.contains(c), c) for c in CUSTOMER_CLASSES)))
 

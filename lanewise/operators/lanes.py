@@ -45,7 +45,9 @@ def pool_balance(results: DataFrame) -> DataFrame:
     )
     # In steps of 0.0001 Gb the planned amounts are whole numbers, so the shares can be compared by exact products.
     runs = runs.withColumn("planned", whole(F.col("planned_output") * 10_000))
-    lanes = runs.groupBy(*LANE_KEY).agg(F.sum("planned").alias("lane_planned"), F.sum(whole("bases")).alias("lane_bases"))
+    lanes = runs.groupBy(*LANE_KEY).agg(
+        F.sum("planned").alias("lane_planned"), F.sum(whole("bases")).alias("lane_bases")
+    )
     has_bases = F.col("lane_bases") > 0
     return skew_join(runs, lanes, LANE_KEY).select(
         "run_group_idx",

@@ -105,7 +105,9 @@ def grade(totals: DataFrame, marks: PassMarks = STANDARD_MARKS, is_paired: Colum
     return (
         totals.withColumn("is_paired", is_paired)
         # Single-end runs have no R2 bases, so their R2 counts are set against the R1 bases.
-        .withColumns({"r1_bases": F.col("totalbases_1"), "r2_bases": F.expr("if(is_paired, totalbases_2, totalbases_1)")})
+        .withColumns(
+            {"r1_bases": F.col("totalbases_1"), "r2_bases": F.expr("if(is_paired, totalbases_2, totalbases_1)")}
+        )
         .withColumns(rates)
         .withColumn("missed_marks", quality.missed_marks("is_paired", marks))
         .withColumns(
@@ -140,7 +142,9 @@ def library_quality(facts: DataFrame, *carried: str, marks: PassMarks = STANDARD
 
 def kits_and_lengths(facts: DataFrame) -> DataFrame:
     """Each library's kits in the order of their indexes, and its read lengths in the order of their results."""
-    return roll_up(facts, LIBRARY_KEY, lists=_kit_and_length_lists()).select(*LIBRARY_KEY, "kit_array", "readlength_array")
+    return roll_up(facts, LIBRARY_KEY, lists=_kit_and_length_lists()).select(
+        *LIBRARY_KEY, "kit_array", "readlength_array"
+    )
 
 
 def lane_labels(facts: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.csv_text import cell_text, csv_cells, csv_records
 from lanewise.functions.paths import is_safe_folder_name, location_path
-from lanewise.operators.distributed.materialize import with_costly_columns
+from lanewise.operators.distributed.joins import skew_join
+from lanewise.operators.distributed.materialize import checkpoint, with_costly_columns
 from lanewise.sources.manifests import MANIFEST_PREFIX
 
 # The headers of the two required columns: the sample id and its locations.
@@ -84,6 +85,33 @@ def manifest_rejects(parsed: DataFrame) -> DataFrame:
     return records.unionByName(entries, allowMissingColumns=True)
 
 
+def folder_overview(files: DataFrame, prefix: str = MANIFEST_PREFIX) -> DataFrame:
+    """Each file's ``state`` (``ignored``, ``unreadable`` or ``usable``) and its records, locations and rejects.
+
+    A manifest with the same text as one of a smaller name names the smallest in ``copy_of``: planning both would fetch
+    every file twice.
+    """
+    parsed = checkpoint(parse_manifests(files, prefix))
+    findings = (
+        parsed.selectExpr("manifest_name", "if(row_no = 0, 'unreadable', 'n_records') as finding")
+        .unionByName(manifest_locations(parsed).selectExpr("manifest_name", "'n_locations' as finding"))
+        .unionByName(manifest_rejects(parsed).selectExpr("manifest_name", "'n_rejects' as finding"))
+    )
+    counted = ["n_records", "n_locations", "n_rejects"]
+    counts = findings.groupBy("manifest_name").pivot("finding", ["unreadable", *counted]).count()
+
+    digest = F.when(F.col("manifest_name").startswith(prefix), F.sha2("csv_text", 256))
+    digests = checkpoint(files.select("manifest_name", digest.alias("digest")))
+    originals = digests.groupBy("digest").agg(F.min("manifest_name").alias("original"))
+    state = "case when digest is null then 'ignored' when unreadable > 0 then 'unreadable' else 'usable' end as state"
+    return (
+        skew_join(digests, originals, "digest", "left")
+        .join(counts, "manifest_name", "left")
+        .selectExpr("manifest_name", state, *counted, "nullif(original, manifest_name) as copy_of")
+        .fillna(0)
+    )
+
+
 def entry_order() -> Column:
     """A location's ``row_no`` and ``pos`` as one number that sorts like the pair."""
     return F.expr("shiftleft(bigint(row_no), 32) + pos")

@@ -75,10 +75,11 @@ def sample_families(catalog: Catalog) -> DataFrame:
         .groupBy("library_idx")
         .agg(F.sum("n_samples").alias("n_samples"))
     )
-    members = write_out(
-        libraries.join(components, "library_idx", "left").withColumn("component", F.coalesce("component", "library_idx"))
-    )
+    members = libraries.join(components, "library_idx", "left")
+    members = write_out(members.withColumn("component", F.coalesce("component", "library_idx")))
     families = members.groupBy("component").agg(
-        F.min("library_idx").alias("family_idx"), F.count("*").alias("n_libraries"), F.sum("n_samples").alias("n_samples")
+        F.min("library_idx").alias("family_idx"),
+        F.count("*").alias("n_libraries"),
+        F.sum("n_samples").alias("n_samples"),
     )
     return skew_join(members.drop("n_samples"), families, "component").drop("component")

@@ -7,7 +7,6 @@ packed best-fit in order of decreasing size, and the lanes left less than half f
 
 from decimal import Decimal
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +14,18 @@ from pyspark.sql import functions as F
 from lanewise.functions.barcodes import COLLISION_DISTANCE, clean_barcode
 from lanewise.functions.numbers import BASES_PER_GB, gigabases
 from lanewise.functions.quality import canonical_read_mode
+from lanewise.operators import lane_packing
 from lanewise.operators.distributed.joins import skew_join
 from lanewise.operators.distributed.materialize import checkpoint
 from lanewise.operators.distributed.ordering import number_rows
 from lanewise.operators.fulfilment import missing_output
 from lanewise.operators.lineage import LIBRARY_KEY, bookings
 from lanewise.operators.report import delivery_lines
+from lanewise.session import send_with_tasks
 from lanewise.sources.catalog import Catalog
 
+send_with_tasks(lane_packing)
+
 LANE_GB = Decimal(120)
 POOL_SIZE = 2_000
 
@@ -93,27 +96,8 @@ def _pack_pools(pieces: DataFrame, capacity: int, pool_size: int) -> DataFrame:
     """Deal the pieces into pools of about ``pool_size``, keeping each lane's together, and pack every pool."""
 
     def pack(pool: pd.DataFrame) -> pd.DataFrame:
-        return _best_fit(pool[_DEMAND], capacity)
+        return lane_packing.best_fit(pool[_DEMAND], capacity, COLLISION_DISTANCE)
 
     pool_counts = pieces.groupBy("read_mode").agg(F.ceil(F.count("*") / pool_size).alias("n_pools"))
     pooled = skew_join(pieces, pool_counts, "read_mode").withColumn("pool", F.expr("pmod(xxhash64(opener), n_pools)"))
     return pooled.groupBy("read_mode", "pool").applyInPandas(pack, _PACKED)
-
-
-def _best_fit(pool: pd.DataFrame, capacity: int) -> pd.DataFrame:
-    """Put each piece, largest first, into the fullest lane that has room for it and holds no colliding barcode."""
-    pool = pool.sort_values(["bases", "library_idx"], ascending=[False, True])
-    letters = np.hstack([pool[end].to_numpy(dtype=str)[:, None].view(np.uint32) for end in ("i7", "i5")])
-    is_letter = letters != 0
-    lane_of = np.arange(len(pool))
-    room = np.zeros(len(pool), dtype=np.int64)
-    for piece, bases in enumerate(pool["bases"]):
-        distance = ((letters[:piece] != letters[piece]) & is_letter[:piece] & is_letter[piece]).sum(axis=1)
-        fits = room >= bases
-        fits[lane_of[:piece][distance <= COLLISION_DISTANCE]] = False
-        if fits.any():
-            lane_of[piece] = np.where(fits, room, capacity).argmin()
-        else:
-            room[piece] = capacity
-        room[lane_of[piece]] -= bases
-    return pool.assign(opener=pool["library_idx"].to_numpy()[lane_of], lane_bases=capacity - room[lane_of])

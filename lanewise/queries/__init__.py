@@ -9,14 +9,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.queries import catalog, predictions, projects, reports, sequencing, storage, streams, transfers
+from lanewise.queries import (
+    catalog,
+    deliveries,
+    predictions,
+    projects,
+    reports,
+    sequencing,
+    storage,
+    streams,
+    transfers,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query of this package by name."""
     return {
         name: function
-        for module in (reports, transfers, catalog, storage, sequencing, projects, predictions, streams)
+        for module in (reports, transfers, deliveries, catalog, storage, sequencing, projects, predictions, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -3,7 +3,8 @@ WITH links (link_name, id, is_found) AS (
            analysis_group_idx IN (SELECT analysis_group_idx FROM analysis_groups) FROM analyses
     UNION ALL SELECT 'delivery_details.auto_delivery_group_idx', auto_delivery_group_idx,
            auto_delivery_group_idx IN (SELECT auto_delivery_group_idx FROM analysis_groups) FROM delivery_details
-    UNION ALL SELECT 'analyses.library_idx', library_idx, library_idx IN (SELECT library_idx FROM libraries) FROM analyses
+    UNION ALL SELECT 'analyses.library_idx', library_idx, library_idx IN (SELECT library_idx FROM libraries)
+           FROM analyses
     UNION ALL SELECT 'samples.library_idx', library_idx, library_idx IN (SELECT library_idx FROM libraries) FROM samples
     UNION ALL SELECT 'delivery_details.library_idx', library_idx,
            library_idx IN (SELECT library_idx FROM libraries) FROM delivery_details

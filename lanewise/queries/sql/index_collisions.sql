@@ -1,6 +1,7 @@
 -- uses: run_barcodes
 WITH pooled AS (
-    SELECT DISTINCT run_group_idx, lane, run_idx, i7, i5 FROM run_barcodes JOIN run_run_group USING (run_idx) WHERE i7 != ''
+    SELECT DISTINCT run_group_idx, lane, run_idx, i7, i5 FROM run_barcodes JOIN run_run_group USING (run_idx)
+    WHERE i7 != ''
 ), pairs AS (
     SELECT run_group_idx, a.run_idx AS run_a, b.run_idx AS run_b, lane,
            (hamming('.' || left(a.i7, length(b.i7)), '.' || left(b.i7, length(a.i7)))

@@ -8,7 +8,8 @@ WITH totals AS (
                       bases // 1000000, uncalled * 100000 // nullif(bases, 0)] AS amounts
     FROM totals JOIN libraries USING (library_idx)
 ), printed AS (
-    SELECT *, [if(x <= -5, '-', '') || format('{:,}.{:02d}', ((abs(x) + 5) // 1000)::BIGINT, ((abs(x) + 5) // 10 % 100)::INT)
+    SELECT *, [if(x <= -5, '-', '')
+               || format('{:,}.{:02d}', ((abs(x) + 5) // 1000)::BIGINT, ((abs(x) + 5) // 10 % 100)::INT)
                FOR x IN amounts] AS texts
     FROM thousandths
 )

@@ -5,6 +5,7 @@ WITH accumulated AS (
     FROM sequenced_facts JOIN libraries USING (library_idx)
     WHERE measured_at IS NOT NULL AND totalbases IS NOT NULL AND library_output > 0
 )
-SELECT analysis_group_idx, library_idx, min(measured_at) AS reached_at, arg_min(bases, measured_at)::BIGINT AS bases_then
+SELECT analysis_group_idx, library_idx, min(measured_at) AS reached_at,
+       arg_min(bases, measured_at)::BIGINT AS bases_then
 FROM accumulated WHERE bases >= (library_output::DECIMAL(28, 4) * 1000000000)::HUGEINT
 GROUP BY analysis_group_idx, library_idx

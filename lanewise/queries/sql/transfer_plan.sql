@@ -7,6 +7,7 @@ SELECT manifest_name, block_no, 1 AS step_no, sample_id, 'directory' AS action,
        './' || sample_id AS destination
 FROM blocks
 UNION ALL
-SELECT manifest_name, block_no, 1 + row_number() OVER (PARTITION BY manifest_name, block_no ORDER BY row_no, pos)::INTEGER,
+SELECT manifest_name, block_no, 1 + row_number() OVER (PARTITION BY manifest_name, block_no ORDER BY row_no,
+       pos)::INTEGER,
        sample_id, 'copy', 'analyst@store.example:' || dir_path || '/' || sample_id || '*.gz', './' || sample_id
 FROM blocks JOIN manifest_locations USING (manifest_name, sample_id)

@@ -21,6 +21,11 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     return manifests.parse_manifests(read_table(spark, folder, "manifest_files"))
 
 
+def manifest_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Which files of the download folder would be planned, how much each holds, and which are second downloads."""
+    return manifests.folder_overview(read_table(spark, folder, "manifest_files"))
+
+
 def manifest_records(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered records of every manifest: a sample id and its locations."""
     return manifests.manifest_records(_parsed(spark, folder))

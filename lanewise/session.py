@@ -2,7 +2,9 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from types import ModuleType
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -21,6 +23,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def send_with_tasks(module: ModuleType) -> None:
+    """Have a module's functions travel inside the tasks that call them, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(module)
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that keeps the whole cluster busy."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

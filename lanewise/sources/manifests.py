@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.sources.folders import find_files, literal
-from lanewise.sources.tables import BATCH_BYTES
+from lanewise.sources.tables import BATCH_BYTES, file_stream
 
 MANIFEST_PREFIX = "LIMS"
 
@@ -32,9 +32,8 @@ def stream_manifest_folder(
     spark: SparkSession, folder: str, prefix: str = MANIFEST_PREFIX, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """The non-empty files with ``prefix`` as they appear. Each must be moved into the folder complete."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(pathGlobFilter=f"{literal(prefix)}*", maxBytesPerTrigger=batch_bytes)
-    return _as_text(reader.load(literal(folder)))
+    reader = file_stream(spark, batch_bytes).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return _as_text(reader.option("pathGlobFilter", f"{literal(prefix)}*").load(literal(folder)))
 
 
 def _as_text(files: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Input tables kept as ``<folder>/<name>.parquet``, each a single file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from lanewise.sources.folders import literal
 from lanewise.sources.schemas import TABLE_SCHEMAS, conform, ddl
@@ -19,8 +20,14 @@ def read_table(spark: SparkSession, folder: str, name: str, *, verify: bool = Fa
     return spark.read.schema(ddl(TABLE_SCHEMAS[name])).parquet(path)
 
 
+def file_stream(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataStreamReader:
+    """A reader of all files that it has not seen, in micro-batches of about ``batch_bytes`` or of one file."""
+    # Left to itself, Spark ignores a file that was last modified over a week before the newest one.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, *, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """Follow a table as files are added to it, in micro-batches of about ``batch_bytes`` or one file."""
+    """Follow a table, with its declared schema, as files are added to it."""
     # The braces make the path a pattern. A stream takes a single file only in that form.
     pattern = f"{literal(folder)}/{{{name}.parquet}}"
-    return spark.readStream.schema(ddl(TABLE_SCHEMAS[name])).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return file_stream(spark, batch_bytes).schema(ddl(TABLE_SCHEMAS[name])).parquet(pattern)

@@ -53,7 +53,10 @@ class ExportRequests(StreamJob):
         self._demand.append(served.select("analysis_group_idx", "request_id", "requested_at").distinct(), batch_id)
 
     def result(self) -> DataFrame:
-        demand = self._demand.read().groupBy("analysis_group_idx").agg(
-            F.count_distinct("request_id").alias("n_requests"), F.max("requested_at").alias("last_requested_at")
+        demand = (
+            self._demand.read()
+            .groupBy("analysis_group_idx")
+            .agg(F.count_distinct("request_id").alias("n_requests"), F.max("requested_at").alias("last_requested_at"))
         )
-        return self.folder.status.read().select("analysis_group_idx", "outcome", "n_rows").join(demand, "analysis_group_idx")
+        status = self.folder.status.read().select("analysis_group_idx", "outcome", "n_rows")
+        return status.join(demand, "analysis_group_idx")

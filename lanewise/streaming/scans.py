@@ -3,13 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lanewise.functions.paths import R1_ENDING, R2_ENDING
 from lanewise.operators.distributed.joins import skew_join
 from lanewise.operators.distributed.materialize import write_out
 from lanewise.streaming.job import AggregateJob, StreamJob
 
-R1_ENDING = "_1.fq.gz"
-R2_ENDING = "_2.fq.gz"
-
 
 class MatePairs(AggregateJob):
     """When the R1 and R2 files of each name were first written, and whether they came within an hour of each other."""
@@ -62,7 +60,9 @@ class UploadSessions(StreamJob):
         stored = self._sessions.read_or_empty(new_spans)
         stored = skew_join(stored, writes.select("dir_path").distinct(), "dir_path", "left_semi")
         spans = new_spans.selectExpr(*key, "ended_at", "true as is_new")
-        spans = write_out(self._touched_sessions(spans.unionByName(stored.selectExpr(*key, "ended_at", "false as is_new"))))
+        spans = write_out(
+            self._touched_sessions(spans.unionByName(stored.selectExpr(*key, "ended_at", "false as is_new")))
+        )
 
         slots = spans.select(
             "dir_path", "session", F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at"))).alias("slot")
@@ -77,7 +77,9 @@ class UploadSessions(StreamJob):
             )
         )
         absorbed = spans.where("not is_new and started_at != session").select(*key)
-        self._sessions.upsert(sessions.unionByName(absorbed, allowMissingColumns=True), delete_where=F.isnull("ended_at"))
+        self._sessions.upsert(
+            sessions.unionByName(absorbed, allowMissingColumns=True), delete_where=F.isnull("ended_at")
+        )
 
     def result(self) -> DataFrame:
         return self._sessions.read()

@@ -102,7 +102,9 @@ class Lab:
         return idx
 
     def result(
-        self, run: int, bases: int | None = 200, counts: Sequence = (90, 90, 95, 95), lengths: Sequence = (150, 150), **columns
+        self, run: int, bases: int | None = 200, counts: Sequence = (90, 90, 95, 95), lengths: Sequence = (
+            150, 150
+        ), **columns
     ) -> dict:
         """A result of a run. ``counts`` are the Q30 bases of R1 and R2 and then the Q20 bases."""
         defaults = {"seq_idx": next(self._ids), "totalreads": 100, "n_count": 0, "rawdata": [directory()]}

@@ -1,7 +1,6 @@
 """The Spark session and the sample tables that the tests share."""
 
 import os
-from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -21,7 +20,6 @@ def spark() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving time exposes any step that reads the lab's times as zoned.
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -28,7 +28,10 @@ def test_manifests_are_planned(spark, tmp_path, command):
     (tmp_path / "in" / "LIMS.csv").write_text("대상정보,데이터\n-\nS1,h:/a\n", encoding="utf-8")
     remote = ["--user", "u", "--host", "store.example", "--suffix", ""]
     main([command, "--manifests", f"{tmp_path}/in", *remote, "--output", f"{tmp_path}/out"])
-    assert rows_of(TransferFolder(spark, f"{tmp_path}/out").plan.read(), "source") == [(None,), ("u@store.example:/a/S1*",)]
+    assert rows_of(TransferFolder(spark, f"{tmp_path}/out").plan.read(), "source") == [
+        (None,),
+        ("u@store.example:/a/S1*",),
+    ]
 
 
 def test_passed_libraries_are_planned(tables, tmp_path, capsys):

@@ -61,7 +61,9 @@ def test_prefix_candidates_grow_with_the_lengths_and_not_with_the_pairs(spark):
 
 def test_running_totals(spark, skewed):
     totals = running_total(frame(spark, "g int, n int, v int", skewed), ["g"], ["n"], "v")
-    found = by_group([(g, n, (upto, total)) for g, n, upto, total in rows_of(totals, "g", "n", "running_total", "group_total")])
+    found = by_group(
+        [(g, n, (upto, total)) for g, n, upto, total in rows_of(totals, "g", "n", "running_total", "group_total")]
+    )
     assert found == {g: [(upto, sum(values)) for upto in accumulate(values)] for g, values in by_group(skewed).items()}
 
 
@@ -80,13 +82,22 @@ def test_ranks(spark, skewed, group, descending):
 def test_medians(spark, skewed):
     rows = [*skewed, (90, 0, 1), (91, 0, 1), (91, 0, 2), *((92, 0, v) for v in (1, 1, 5, 9))]
     medians = exact_median(frame(spark, "g int, n int, v int", rows), ["g"], "v", "median")
-    assert rows_of(medians) == sorted((g, len(values), statistics.median(values)) for g, values in by_group(rows).items())
+    assert rows_of(medians) == sorted(
+        (g, len(values), statistics.median(values)) for g, values in by_group(rows).items()
+    )
 
 
 def test_lists_and_totals_come_from_one_grouping(spark, skewed):
     rows = [*skewed, (90, 1, None)]
-    rolled = roll_up(frame(spark, "g int, n int, v int", rows), ["g"], {"rows": Measure(F.sum, F.lit(1))}, {"vs": OrderedList("v", "n")})
-    expected = [(g, len(vs), ",".join(map(str, dict.fromkeys(vs))), len(set(vs))) for g, vs in sorted(by_group(skewed).items())]
+    rolled = roll_up(
+        frame(spark, "g int, n int, v int", rows),
+        ["g"],
+        {"rows": Measure(F.sum, F.lit(1))},
+        {"vs": OrderedList("v", "n")},
+    )
+    expected = [
+        (g, len(vs), ",".join(map(str, dict.fromkeys(vs))), len(set(vs))) for g, vs in sorted(by_group(skewed).items())
+    ]
     assert rows_of(rolled, "g", "rows", "vs", "vs_size") == [*expected, (90, 1, None, 0)]
 
 
@@ -130,7 +141,9 @@ def test_shortest_paths(spark):
 @pytest.mark.parametrize("task_edges", [2, graphs.TASK_EDGES])
 def test_connected_components(spark, task_edges):
     expected = set(map(frozenset, distances(tangle() + [edge[::-1] for edge in tangle()]).values()))
-    assert classes(graphs.connected_components(frame(spark, "src bigint, dst bigint", tangle()), task_edges=task_edges)) == expected
+    assert classes(
+        graphs.connected_components(frame(spark, "src bigint, dst bigint", tangle()), task_edges=task_edges)
+    ) == expected
 
 
 @pytest.mark.parametrize("task_edges", [20, graphs.TASK_EDGES])

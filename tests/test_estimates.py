@@ -39,7 +39,9 @@ def test_distinct_libraries_are_estimated_for_every_subtotal(spark, lab_folder):
             FROM ({sql.statement("sequenced_facts")}) WHERE server_ip IS NOT NULL AND measured_at IS NOT NULL
             GROUP BY CUBE (server_ip, month) ORDER BY ALL NULLS FIRST"""
     )
-    for found, true in zip(rows_of(storage.approx_distinct_libraries(spark, lab_folder)), exact.fetchall(), strict=True):
+    for found, true in zip(
+        rows_of(storage.approx_distinct_libraries(spark, lab_folder)), exact.fetchall(), strict=True
+    ):
         assert found[:3] == true[:3] and abs(found[3] - true[3]) <= max(2, 0.05 * true[3])
 
 

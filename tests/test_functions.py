@@ -75,13 +75,22 @@ def test_mate_bases_equal_exact_fractions(spark):
 
 
 def test_read_modes(spark):
-    modes = {"pe150": "PE150", "100PE": "PE100", "28+90 Pe": "PE28x90", "se75 ": "SE75", " ": "unknown", None: "unknown"}
+    modes = {
+        "pe150": "PE150",
+        "100PE": "PE100",
+        "28+90 Pe": "PE28x90",
+        "se75 ": "SE75",
+        " ": "unknown",
+        None: "unknown",
+    }
     assert_maps(spark, "x string", quality.canonical_read_mode("x"), modes)
     assert_maps(spark, "x string", quality.is_paired_end("x"), {"100Pe": True, "P E": False, None: False})
 
 
 def test_barcodes(spark):
-    assert_maps(spark, "x string", barcodes.reverse_complement(barcodes.clean_barcode("x")), {" aacNg": "CNGTT", None: ""})
+    assert_maps(
+        spark, "x string", barcodes.reverse_complement(barcodes.clean_barcode("x")), {" aacNg": "CNGTT", None: ""}
+    )
     distances = {("ACGT", "ACGA"): 1, ("ACGTTT", "TCG"): 1, ("", "ACG"): 0, ("", ""): 0, ("ACGT", "CGTA"): 4}
     assert_maps(spark, "x string, y string", barcodes.mismatches("x", "y"), distances)
 
@@ -115,4 +124,8 @@ def test_csv_splitting_undoes_the_standard_writer(spark):
 def test_csv_splitting_copes_with_stray_quotes_and_huge_cells(spark):
     huge = 'a"\n' * 200_000
     cases = ['5" disk,b\nc,d', '"' + huge.replace('"', '""') + '",b', "a," * 50_000 + "a"]
-    assert evaluate(spark, "x string", split_csv(), cases) == [[['5" disk', "b"], ["c", "d"]], [[huge, "b"]], [["a"] * 50_001]]
+    assert evaluate(spark, "x string", split_csv(), cases) == [
+        [['5" disk', "b"], ["c", "d"]],
+        [[huge, "b"]],
+        [["a"] * 50_001],
+    ]

@@ -64,12 +64,22 @@ def test_lanes_are_shared_only_where_that_is_safe(spark):
         ("SE75", 6, "GGGGGG", "", 1),
     ]
     lanes = checked_lanes(top_up.pack_lanes(frame(spark, DEMAND_COLUMNS, demands), Decimal(10)), demands, Decimal(10))
-    assert sorted(sorted(row.library_idx for row in rows) for rows in lanes.values()) == [[1], [1], [1, 2], [3], [4], [5], [6]]
+    assert sorted(sorted(row.library_idx for row in rows) for rows in lanes.values()) == [
+        [1],
+        [1],
+        [1, 2],
+        [3],
+        [4],
+        [5],
+        [6],
+    ]
 
 
 def test_packing_in_many_pools_stays_close_to_the_fewest_lanes(spark):
     dice = random.Random(0)
-    demands = [("PE150", n, barcode(dice, "ACGT", 8), barcode(dice, "ACGT", 8), dice.randint(1, 20 * GB)) for n in range(6000)]
+    demands = [
+        ("PE150", n, barcode(dice, "ACGT", 8), barcode(dice, "ACGT", 8), dice.randint(1, 20 * GB)) for n in range(6000)
+    ]
     plan = top_up.pack_lanes(frame(spark, DEMAND_COLUMNS, demands), pool_size=300)
     fewest = math.ceil(sum(demand[4] for demand in demands) / (top_up.LANE_GB * GB))
     assert len(checked_lanes(plan, demands, top_up.LANE_GB)) <= 1.02 * fewest
@@ -81,7 +91,9 @@ def test_the_plan_covers_every_shortfall(spark, lab_folder):
     largest = Counter()
     for _, library, _, _, bases in demands:
         largest[library] = max(largest[library], Decimal(bases) / GB)
-    shortfalls = connect(lab_folder).sql(f"SELECT library_idx, max(missing_gb) FROM ({sql.statement('yield_shortfall')}) GROUP BY 1")
+    shortfalls = connect(lab_folder).sql(
+        f"SELECT library_idx, max(missing_gb) FROM ({sql.statement('yield_shortfall')}) GROUP BY 1"
+    )
     assert largest == dict(shortfalls.fetchall())
 
 

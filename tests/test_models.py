@@ -32,14 +32,18 @@ def test_every_judged_library_gets_a_risk(spark, lab_folder):
 def test_held_out_verdicts_do_not_reach_the_saved_model(spark, tmp_path):
     lab = Lab()
     for number in range(30):
-        lab.result(lab.run(1, lab.library(1, "never due", kit=f"kit{number % 2}")), counts=(90, 90, 95, 95 * (number % 2)))
+        lab.result(
+            lab.run(1, lab.library(1, "never due", kit=f"kit{number % 2}")), counts=(90, 90, 95, 95 * (number % 2))
+        )
     lab.job(1)
     folder = lab.write(tmp_path / "tables")
     assert {row.risk for row in predictions.qc_failure_model(spark, folder, f"{tmp_path}/model").collect()} == {0.5}
 
     examples = qc_failure.examples(Catalog.read(spark, folder))
     assert qc_failure.score(load_model(spark, f"{tmp_path}/model"), examples).count() == 30
-    assert all((row.risk > 0.5) == row.has_failed for row in qc_failure.score(qc_failure.train(examples), examples).collect())
+    assert all(
+        (row.risk > 0.5) == row.has_failed for row in qc_failure.score(qc_failure.train(examples), examples).collect()
+    )
 
 
 def test_predicted_yields_beat_the_plan(spark, data_dir):
@@ -76,7 +80,13 @@ def test_lane_clusters_are_tight_and_settled(spark, data_dir):
 
 
 def test_equal_lanes_share_a_cluster_and_impossible_ones_have_none(spark):
-    lanes = [(1, 1, 0.9, 0.8, 0.0), (1, 2, 0.9, 0.8, 0.0), (2, 1, 0.5, 0.8, 0.0), (3, 1, 1.1, 0.8, 0.0), (4, 1, 0.9, None, 0.0)]
+    lanes = [
+        (1, 1, 0.9, 0.8, 0.0),
+        (1, 2, 0.9, 0.8, 0.0),
+        (2, 1, 0.5, 0.8, 0.0),
+        (3, 1, 1.1, 0.8, 0.0),
+        (4, 1, 0.9, None, 0.0),
+    ]
     first, twin, other = (row[2] for row in rows_of(cluster_lanes(frame(spark, LANE_COLUMNS, lanes))))
     assert first == twin != other
     assert rows_of(cluster_lanes(frame(spark, LANE_COLUMNS, lanes[:1]))) == [(1, 1, 1)]

@@ -52,14 +52,24 @@ def catalog(spark) -> Catalog:
     lab.sequenced(job, "two starters", started_by=["t", None])
     lab.result(lab.run(job, lab.library(job, "two flow cells"), lab.flow_cell(), lab.flow_cell()))
     places = [directory("/c", 1, "192.0.2.9"), directory("/b", 10, "192.0.2.10"), directory("/z", 2, "192.0.2.10")]
-    lab.result(lab.run(job, lab.library(job, "three places")), rawdata=[*places, places[0], directory("/t", 3, is_final=0)])
+    lab.result(
+        lab.run(job, lab.library(job, "three places")), rawdata=[*places, places[0], directory("/t", 3, is_final=0)]
+    )
     lab.add("samples", sample_idx=5, delivery_name="own")
     lab.sequenced(job, "ready-made", is_pure=1, sample_idx=5)
 
-    listed, early, late = lab.library(job, "listed", alias_kit="z"), lab.flow_cell(name="FC9"), lab.flow_cell(name="FC1")
-    for flow_cell, lane, index, r2 in [(late, 1, (10, "a"), "x"), (early, 10, (11, "b"), " "), (early, 2, (2, "b"), "x")]:
+    listed, early, late = lab.library(
+        job, "listed", alias_kit="z"
+    ), lab.flow_cell(name="FC9"), lab.flow_cell(name="FC1")
+    for flow_cell, lane, index, r2 in [
+        (late, 1, (10, "a"), "x"),
+        (early, 10, (11, "b"), " "),
+        (early, 2, (2, "b"), "x"),
+    ]:
         kit = {"library_index_idx": index[0], "kit": index[1]}
-        lab.result(lab.run(job, listed, flow_cell, lane=lane, library_index=kit, r2_report_path=r2), readlength=f"{9 - lane}")
+        lab.result(
+            lab.run(job, listed, flow_cell, lane=lane, library_index=kit, r2_report_path=r2), readlength=f"{9 - lane}"
+        )
     lab.result(lab.run(job, listed, lane=None))
 
     gaps = lab.job(2)
@@ -134,7 +144,10 @@ def test_service_attributes_are_shown_unchanged(line):
 
 
 def test_a_line_without_facts_keeps_only_its_own_columns(report):
-    filled = [{k: v for k, v in row.asDict().items() if v is not None} for row in report.where("analysis_group_idx = 2").collect()]
+    filled = [
+        {k: v for k, v in row.asDict().items() if v is not None}
+        for row in report.where("analysis_group_idx = 2").collect()
+    ]
     assert filled == [{"analysis_group_idx": 2, "name_rank": 1, "request_read": "PE150", "status": "대기"}] * 7
 
 
@@ -144,7 +157,11 @@ def test_names_rank_nulls_first_then_by_code_point_without_ascii_case(report):
 
 
 def test_jobs_do_not_affect_each_other(report):
-    assert rows_of(report.where("analysis_group_idx > 3"), "analysis_group_idx", "totalreads") == [(4, 100), (5, 7), (7, None)]
+    assert rows_of(report.where("analysis_group_idx > 3"), "analysis_group_idx", "totalreads") == [
+        (4, 100),
+        (5, 7),
+        (7, None),
+    ]
 
 
 def test_the_summary_adds_customer_class_and_analysis_only_samples(catalog):
@@ -167,4 +184,7 @@ def test_facts_can_be_subtracted_from_one_another(catalog):
 
 def test_the_marks_can_be_changed(catalog):
     lenient = delivery_report(catalog, [1], PassMarks(q30=Decimal("79.9"))).where("library_name like 'one Q%'")
-    assert rows_of(lenient, "library_name", "qc_result") == [("one Q20 base short", FAILED), ("one Q30 base short", PASSED)]
+    assert rows_of(lenient, "library_name", "qc_result") == [
+        ("one Q20 base short", FAILED),
+        ("one Q30 base short", PASSED),
+    ]

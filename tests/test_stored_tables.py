@@ -26,7 +26,15 @@ def pairs(spark, **values):
 def test_upserts_and_deletions_outlast_a_rewrite(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "MAX_CHANGE_SETS", 2)
     stored, expected = StoredTable(spark, f"{tmp_path}/odd [name]*", ["k"]), {}
-    for changes in [{"a": 1, "b": 1, "z": None}, {"a": 2, "c": 2}, {"a": None}, {"b": None, "d": 4}, {"a": 5}, {}, {"c": 7}]:
+    for changes in [
+        {"a": 1, "b": 1, "z": None},
+        {"a": 2, "c": 2},
+        {"a": None},
+        {"b": None, "d": 4},
+        {"a": 5},
+        {},
+        {"c": 7},
+    ]:
         stored.upsert(pairs(spark, **changes), delete_where=F.isnull("v"))
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         assert rows_of(stored.read()) == sorted(expected.items())
@@ -63,7 +71,9 @@ def test_a_snapshot_holds_the_sources_rows_and_counts_only_when_complete(spark,
     source = Catalog.read(spark, f"{data_dir}/sf0.001", verify=True)
     write_snapshot(source, str(tmp_path))
     with pytest.raises(Exception, match=STOP):
-        write_snapshot(source.replace(runs=source.runs.withColumn("lane", F.raise_error(STOP).cast("int"))), str(tmp_path))
+        write_snapshot(
+            source.replace(runs=source.runs.withColumn("lane", F.raise_error(STOP).cast("int"))), str(tmp_path)
+        )
     snapshot = open_catalog(spark, str(tmp_path))
     for name in CATALOG_SCHEMAS:
         assert sorted(map(repr, snapshot.table(name).collect())) == sorted(map(repr, source.table(name).collect()))

@@ -1,5 +1,6 @@
 """Streaming jobs end with the batch answer, however their input is cut up and wherever they are stopped."""
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -61,10 +62,28 @@ def test_a_job_that_is_stopped_and_given_a_batch_again_ends_right(spark, tmp_pat
         assert rows_of(read_reports(spark, f"{output}/reports").groupBy("analysis_group_idx").count()) == written
 
 
+def test_a_file_with_an_old_modification_time_still_counts(spark, tmp_path):
+    job = MatePairs(spark, f"{tmp_path}/out")
+    add_file(tmp_path, "storage_files", [("/d", "S_1.fq.gz", 1, minute(0))])
+    assert rows_of(job.catch_up(stream_table(spark, str(tmp_path), "storage_files")), "pairing") == [("r1_only",)]
+    add_file(tmp_path, "storage_files", [("/d", "S_2.fq.gz", 1, minute(60))])
+    os.utime(tmp_path / "storage_files.parquet" / "1.parquet", (1, 1))
+    assert rows_of(job.catch_up(stream_table(spark, str(tmp_path), "storage_files")), "pairing") == [("paired",)]
+
+
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, tmp_path):
+    before = spark.conf.getAll
+    add_file(tmp_path, "storage_files", [("/d", "S_1.fq.gz", 1, minute(0))])
+    streams.stream_mate_pairs(spark, str(tmp_path), f"{tmp_path}/out")
+    assert list(tmp_path.glob("out/progress/state/**/*.changelog")) and spark.conf.getAll == before
+
+
 def test_a_late_write_joins_two_sessions(spark, tmp_path):
     def sessions_after(*writes: tuple[str, float]) -> list[tuple]:
         add_file(tmp_path, "storage_files", [("/d", name, 1, minute(at)) for name, at in writes])
-        return rows_of(UploadSessions(spark, f"{tmp_path}/out").catch_up(stream_table(spark, str(tmp_path), "storage_files")))
+        return rows_of(
+            UploadSessions(spark, f"{tmp_path}/out").catch_up(stream_table(spark, str(tmp_path), "storage_files"))
+        )
 
     apart = ("/d", minute(120.01), minute(120.01), 1, 1)
     assert sessions_after(("a", 0), ("b", 30), ("c", 90), ("z", 120.01)) == [
@@ -80,7 +99,9 @@ def test_late_results_move_and_withdraw_a_signal(spark, tmp_path):
     run = lab.run(lab.job(1), lab.library(1, "ordered one Gb"))
 
     def signals_after(*results: tuple[float, int]) -> list[tuple]:
-        add_file(tmp_path, "seq_results", [lab.result(run, tenths * 10**8, measured_at=minute(at)) for at, tenths in results])
+        add_file(
+            tmp_path, "seq_results", [lab.result(run, tenths * 10**8, measured_at=minute(at)) for at, tenths in results]
+        )
         job = TargetReached(lab.catalog(spark), f"{tmp_path}/out")
         return rows_of(job.catch_up(stream_table(spark, str(tmp_path), "seq_results")), "reached_at", "bases_then")
 

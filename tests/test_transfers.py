@@ -44,7 +44,10 @@ def plan(spark, tmp_path):
         (HEAD + "1,007,h:/a", [(1, "007", "h:/a")]),
         ('\N{ZERO WIDTH NO-BREAK SPACE}"데이터",대상정보\r\n"a\r\nb",c\r\n"h:/a\r\nh:/b", S \r\n', [(1, " S ", "h:/a\nh:/b")]),
         ("대상정보,데이터\n\nS1,x\n\n\nS2,y\n\n", [(1, "S1", "x"), (2, "S2", "y")]),
-        (HEAD + '1\n""\n2,"",\n3,"a ""b"", c\\",x,surplus', [(1, None, None), (2, None, None), (3, None, None), (4, 'a "b", c\\', "x")]),
+        (
+            HEAD + '1\n""\n2,"",\n3,"a ""b"", c\\",x,surplus',
+            [(1, None, None), (2, None, None), (3, None, None), (4, 'a "b", c\\', "x")],
+        ),
         ("대상정보,데이터,대상정보\n-\nfirst,x,second", [(1, "first", "x")]),
         ("대상정보,데이터", []),
         (" 대상정보,데이터\n-\nS1,x", []),
@@ -60,7 +63,9 @@ def test_a_manifest_without_sub_header_can_be_read_whole(spark):
 
 
 def test_a_plan_keeps_the_order_of_records_and_entries(plan):
-    steps = plan({"LIMS_1 (1).csv": HEAD + '1,S2,"a:/v2/r7\nb:/v1/r3:x"\n2,S1,a:/v1/r3\n', "old_LIMS.csv": HEAD + "1,X,h:/x"})
+    steps = plan(
+        {"LIMS_1 (1).csv": HEAD + '1,S2,"a:/v2/r7\nb:/v1/r3:x"\n2,S1,a:/v1/r3\n', "old_LIMS.csv": HEAD + "1,X,h:/x"}
+    )
     assert rows_of(steps) == [
         ("LIMS_1 (1).csv", 1, 1, "S2", "directory", None, "./S2"),
         ("LIMS_1 (1).csv", 1, 2, "S2", "copy", "u@store.example:/v2/r7/S2*.gz", "./S2"),
@@ -74,21 +79,32 @@ def test_a_sample_sequenced_eleven_times_over_three_volumes(plan):
     paths = [f"/vol{volume}/run{11 - run}" for run, volume in enumerate([1] * 6 + [2] * 3 + [3] * 2)]
     cell = "\n".join(f"h:{path}" for path in paths)
     steps = plan({"LIMS.csv": f'{HEAD}1,S,"{cell}"'}, Remote("u", "store.example", suffix=""))
-    assert rows_of(steps, "step_no", "source") == list(enumerate([None, *(f"u@store.example:{p}/S*" for p in paths)], 1))
+    assert rows_of(steps, "step_no", "source") == list(
+        enumerate([None, *(f"u@store.example:{p}/S*" for p in paths)], 1)
+    )
 
 
 def test_a_repeated_id_repeats_its_block_unless_planned_distinctly(plan):
     files = {"LIMS.csv": HEAD + '1,S,h:/b\n2,T,\n3,S,"h:/a\ng:/b"'}
 
     def outline(steps) -> str:
-        return " ".join(f"{block}{source[17] if source else '.'}" for block, _, source in rows_of(steps, "block_no", "step_no", "source"))
+        return " ".join(
+            f"{block}{source[17] if source else '.'}"
+            for block, _, source in rows_of(steps, "block_no", "step_no", "source")
+        )
 
     assert outline(plan(files)) == "1. 1b 1a 1b 2. 3. 3b 3a 3b"
     assert outline(plan(files, distinct=True)) == "1. 1b 1a 2."
 
 
 def test_faults_are_quarantined(spark, plan, tmp_path):
-    plan({"LIMS_a": HEAD + '1,,h:/a\n2,..,h:/a\n3,a/b,\n4,S,\n5,S,"/a\nh:/b\n"', "LIMS_b": "", "LIMS_c": "대상정보,경로\n-\nS,h:/a"})
+    plan(
+        {
+            "LIMS_a": HEAD + '1,,h:/a\n2,..,h:/a\n3,a/b,\n4,S,\n5,S,"/a\nh:/b\n"',
+            "LIMS_b": "",
+            "LIMS_c": "대상정보,경로\n-\nS,h:/a",
+        }
+    )
     assert rows_of(TransferFolder(spark, f"{tmp_path}/out").quarantine.read()) == [
         ("LIMS_a", 1, 0, "missing_id", None, None),
         ("LIMS_a", 2, 0, "unsafe_id", "..", None),
@@ -110,11 +126,17 @@ def test_manifests_are_found_by_prefix(plan):
 
 
 def test_files_are_selected_by_literal_prefix_and_suffix(spark):
-    locations = manifests.manifest_locations(parsed(spark, HEAD + "1,S1,h:/a\n2,S*,h:/a\n3,T.gz,h:/a\n4,S1,h:/gone\n5,S1,h:/a"))
+    locations = manifests.manifest_locations(
+        parsed(spark, HEAD + "1,S1,h:/a\n2,S*,h:/a\n3,T.gz,h:/a\n4,S1,h:/gone\n5,S1,h:/a")
+    )
     names = ["S1_1.fq.gz", "S1.md5", "S10_1.fq.gz", "X_S1.gz", "s1.gz", "S1.gz", "T.gz"]
     files = listing(spark, *(("/a", name) for name in names), ("/a/sub", "S1.gz"))
 
-    assert rows_of(file_selection.select_files(locations, files), "file_name") == [("S1.gz",), ("S10_1.fq.gz",), ("S1_1.fq.gz",)]
+    assert rows_of(file_selection.select_files(locations, files), "file_name") == [
+        ("S1.gz",),
+        ("S10_1.fq.gz",),
+        ("S1_1.fq.gz",),
+    ]
     assert file_selection.select_files(locations, files, suffix="").count() == 5
     assert rows_of(file_selection.missing_files(locations, files), "sample_id", "reason") == [
         ("S*", "no_sample_file"),
@@ -138,17 +160,25 @@ def assert_balanced(assigned, workers: int) -> None:
 @pytest.mark.parametrize("workers", [1, 3, 8])
 def test_workers_get_nearly_equal_bytes_whatever_the_row_order(spark, many_partitions, workers):
     dice = random.Random(0)
-    copies = [("big", "S", f"/d{n % 7}", f"S{n}", dice.choice([None, -4, 0, dice.randrange(10**6)])) for n in range(2000)]
-    copies += [("void", "S", "/d", f"S{n}", None) for n in range(3)] + [("vast", "S", "/d", f"S{n}", 2**62) for n in range(24)]
+    copies = [
+        ("big", "S", f"/d{n % 7}", f"S{n}", dice.choice([None, -4, 0, dice.randrange(10**6)])) for n in range(2000)
+    ]
+    copies += [("void", "S", "/d", f"S{n}", None) for n in range(3)] + [
+        ("vast", "S", "/d", f"S{n}", 2**62) for n in range(24)
+    ]
     assigned = file_selection.assign_workers(frame(spark, COPY_COLUMNS, copies), workers).collect()
     assert Counter(row[:5] for row in assigned) == Counter(copies)
     assert_balanced(assigned, workers)
-    assert set(file_selection.assign_workers(frame(spark, COPY_COLUMNS, copies[::-1]), workers).collect()) == set(assigned)
+    assert set(
+        file_selection.assign_workers(frame(spark, COPY_COLUMNS, copies[::-1]), workers).collect()
+    ) == set(assigned)
 
 
 def test_every_selected_sample_file_gets_a_worker(spark, data_dir):
     assigned = transfers.transfer_batches(spark, f"{data_dir}/sf0.01")
-    assert rows_of(assigned.drop("worker_no")) == rows_of(transfers.select_files(spark, f"{data_dir}/sf0.01").drop("destination"))
+    assert rows_of(assigned.drop("worker_no")) == rows_of(
+        transfers.select_files(spark, f"{data_dir}/sf0.01").drop("destination")
+    )
     assert_balanced(assigned.collect(), 8)
 
 
@@ -162,4 +192,8 @@ def test_nothing_remains_once_the_remaining_copies_are_recorded(spark, tmp_path)
     remaining = list_remaining(now, output)
     record_copies(remaining, output)
     assert list_remaining(now, output).isEmpty()
-    assert rows_of(remaining, "file_name", "reason", "ledger_bytes") == [("added", "new", None), ("grown", "resized", 1), ("sized", "resized", None)]
+    assert rows_of(remaining, "file_name", "reason", "ledger_bytes") == [
+        ("added", "new", None),
+        ("grown", "resized", 1),
+        ("sized", "resized", None),
+    ]

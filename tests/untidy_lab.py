@@ -8,7 +8,24 @@ from decimal import Decimal
 
 from tests.building import Lab
 
-TEXTS = ["", " ", "a", "A", "b", "a,b", 'say "x"', "back\\slash", "two\nlines", " padded ", "시료", "é", "ß", "😀", "￦", "007"]
+TEXTS = [
+    "",
+    " ",
+    "a",
+    "A",
+    "b",
+    "a,b",
+    'say "x"',
+    "back\\slash",
+    "two\nlines",
+    " padded ",
+    "시료",
+    "é",
+    "ß",
+    "😀",
+    "￦",
+    "007",
+]
 NAMES = ["S1", "S10", "S1_1", "s1", "S2", "007", "검체", "a*", "[x]", "S1.gz", "..", "a/b", " S1", "", "_"]
 PATHS = ["/v1/a", "/v1/a/", "/v1/a/b", "/v2//c", "v3", "/", "", "/v1/a:b", "/V1/a", "/v1/../a"]
 ENDINGS = ["_1.fq.gz", "_2.fq.gz", ".gz", "_1.fq.gz.md5", ""]
@@ -41,7 +58,9 @@ class _Dice(random.Random):
 
     def typed_id(self, n: int) -> str:
         number = self.randint(1, n + 1)
-        return self.choice([*[str(number)] * 6, f" {number} ", f"00{number}", f"{number}x", f"{number}\n", "", "-1", "９", "1" * 19])
+        return self.choice(
+            [*[str(number)] * 6, f" {number} ", f"00{number}", f"{number}x", f"{number}\n", "", "-1", "９", "1" * 19]
+        )
 
 
 def untidy_lab(seed: int, jobs: int = 25, libraries: int = 60, runs: int = 120, flow_cells: int = 8) -> Lab:
@@ -77,7 +96,11 @@ def untidy_lab(seed: int, jobs: int = 25, libraries: int = 60, runs: int = 120,
         links = {"library_idx": library, "sample_idx": dice.link(2 * libraries), "run_idx": dice.link(runs)}
         lab.add("analyses", analysis_idx=idx // 2, analysis_group_idx=job, is_pure=dice.flag(0), **links)
         if idx % 2:
-            texts = {column: dice.pick(TEXTS) for column in ("request_trimming", "request_read", "status")}
+            texts = {
+                "request_trimming": dice.pick(TEXTS),
+                "request_read": dice.pick(["PE150", "pe100", "SE75 ", " "]),
+                "status": dice.pick(["완료", "전송중", "대기", ""]),
+            }
             lab.add("delivery_details", auto_delivery_group_idx=job, library_idx=library, **texts)
     for idx in range(2 * jobs):
         lab.add("export_requests", request_id=idx, id_text=dice.maybe(dice.typed_id(jobs)), requested_at=dice.time())
@@ -87,7 +110,13 @@ def untidy_lab(seed: int, jobs: int = 25, libraries: int = 60, runs: int = 120,
     for _ in range(6 * runs):
         times = {"modified_at": dice.time(), "listed_at": dice.time()}
         name, size = dice.choice(NAMES) + dice.choice(ENDINGS), dice.pick([0, -5, 1, 70, 2**40])
-        lab.add("storage_files", dir_path=dice.choice([*PATHS[1:], "/spare", "/trial"]), file_name=name, size_bytes=size, **times)
+        lab.add(
+            "storage_files",
+            dir_path=dice.choice([*PATHS[1:], "/spare", "/trial"]),
+            file_name=name,
+            size_bytes=size,
+            **times,
+        )
     for name in ("analyses", "samples", "run_run_group", "seq_results", "delivery_details", "storage_files"):
         lab.rows[name] += dice.choices(lab.rows[name], k=len(lab.rows[name]) // 5)
         dice.shuffle(lab.rows[name])
@@ -96,7 +125,9 @@ def untidy_lab(seed: int, jobs: int = 25, libraries: int = 60, runs: int = 120,
 
 def _descriptor(dice: _Dice) -> dict | None:
     values = ["Human", " human", "", "1.5 gb", "3M", " 2 Gb ", "30", "1G\n", "0.0000001G", "ÉCOLI"]
-    return dice.maybe({"domain_name": dice.pick(["Species", "Service_output", "species"]), "value_text": dice.pick(values)})
+    return dice.maybe(
+        {"domain_name": dice.pick(["Species", "Service_output", "species"]), "value_text": dice.pick(values)}
+    )
 
 
 def _contact(dice: _Dice) -> dict | None:
@@ -133,7 +164,9 @@ def _run(dice: _Dice, lab: Lab, idx: int) -> None:
         is_use=dice.flag(1),
         planned_output=dice.amount(),
         r2_report_path=dice.pick(["r2.html", "", " ", "\t"]),
-        library_index=dice.maybe({"library_index_idx": dice.pick([-1, 2, 10]), "kit": dice.pick(TEXTS), **barcodes}, 0.3),
+        library_index=dice.maybe(
+            {"library_index_idx": dice.pick([-1, 2, 10]), "kit": dice.pick(TEXTS), **barcodes}, 0.3
+        ),
         **{f"used_{end}": dice.choice([code, dice.pick(BARCODES)]) for end, code in barcodes.items()},
     )
 
@@ -162,7 +195,9 @@ def _result(dice: _Dice, lab: Lab, run: int | None) -> None:
 def _manifest(dice: _Dice) -> str:
     def cell(column: str) -> str:
         if column == "데이터":
-            return "\n".join(dice.choice(["h:", "h:", "g:", ""]) + dice.choice(PATHS) for _ in range(dice.randint(0, 4)))
+            return "\n".join(
+                dice.choice(["h:", "h:", "g:", ""]) + dice.choice(PATHS) for _ in range(dice.randint(0, 4))
+            )
         return dice.choice(NAMES if column == "대상정보" else TEXTS)
 
     header = dice.sample(["대상정보", "데이터", "데이터", "no", "비고"], dice.choice([4, 5, 5]))
