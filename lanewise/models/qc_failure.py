@@ -40,7 +40,8 @@ def examples(catalog: Catalog) -> DataFrame:
 
 def train(history: DataFrame) -> PipelineModel:
     """A regularised logistic regression of ``has_failed`` on the ``FEATURES`` of earlier :func:`examples`."""
-    learner = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4)
+    # Standardising would lift the penalty from rare categories, which need it most.
+    learner = LogisticRegression(regParam=0.01, standardization=False, maxIter=30, tol=1e-4)
     return fit(history.withColumn("label", F.col("has_failed").cast("double")), FEATURES, learner, prior=[0.0, 1.0])
 
 

@@ -4,7 +4,8 @@ WITH per_result AS (
            count(DISTINCT (rawdata_path_idx, server_ip, rawdata_path)) AS n_paths
     FROM sequenced_facts GROUP BY ALL
 )
-SELECT analysis_group_idx, library_idx, n_facts, n_results, reported_bases, true_bases, by_starter, by_run_group, by_path
+SELECT analysis_group_idx, library_idx, n_facts, n_results, reported_bases, true_bases, by_starter, by_run_group,
+       by_path
 FROM (
     SELECT analysis_group_idx, library_idx, count(*) AS n_facts, sum(totalbases)::BIGINT AS reported_bases,
            count(DISTINCT [started_by]) > 1 AS by_starter

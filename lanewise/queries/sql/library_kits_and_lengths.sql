@@ -1,6 +1,7 @@
 -- uses: sequenced_facts
 WITH kits AS (
-    SELECT analysis_group_idx, library_idx, kit, first(library_index_idx ORDER BY library_index_idx NULLS FIRST) AS place
+    SELECT analysis_group_idx, library_idx, kit,
+           first(library_index_idx ORDER BY library_index_idx NULLS FIRST) AS place
     FROM sequenced_facts GROUP BY ALL
 ), lengths AS (
     SELECT analysis_group_idx, library_idx, readlength, min(seq_idx) AS place FROM sequenced_facts GROUP BY ALL

@@ -4,5 +4,6 @@ WITH merged AS (
     FROM merge_members JOIN sequenced_facts ON analysis_group_idx = member_idx
 )
 SELECT merged_idx, library_idx, count(DISTINCT member_idx) AS n_members, count(DISTINCT seq_idx) AS n_results,
-       (sum(totalbases) FILTER (is_first))::BIGINT AS totalbases, (sum(totalreads) FILTER (is_first))::BIGINT AS totalreads
+       (sum(totalbases) FILTER (is_first))::BIGINT AS totalbases,
+       (sum(totalreads) FILTER (is_first))::BIGINT AS totalreads
 FROM merged GROUP BY merged_idx, library_idx

@@ -1,7 +1,8 @@
 -- uses: sequenced_facts, graded_libraries
 SELECT *
 FROM (
-    SELECT analysis_group_idx, library_idx, count(*) FILTER (paired) AS n_paired, count(*) FILTER (NOT paired) AS n_single
+    SELECT analysis_group_idx, library_idx, count(*) FILTER (paired) AS n_paired,
+           count(*) FILTER (NOT paired) AS n_single
     FROM sequenced_facts GROUP BY ALL
 ) JOIN (
     SELECT analysis_group_idx, library_idx, max(qc_result) FILTER (as_paired) AS result_if_paired,

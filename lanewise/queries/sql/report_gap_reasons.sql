@@ -1,6 +1,7 @@
 -- uses: report_lines, library_summary, library_sample_names
 WITH reached AS (
-    SELECT analysis_group_idx, library_idx, count(r.run_idx) AS n_runs, count(*) FILTER (g.status != '실패') AS n_flow_cells
+    SELECT analysis_group_idx, library_idx, count(r.run_idx) AS n_runs,
+           count(*) FILTER (g.status != '실패') AS n_flow_cells
     FROM analyses a
     LEFT JOIN runs r ON r.run_idx = a.run_idx AND r.is_use = 1
     LEFT JOIN run_run_group k ON k.run_idx = r.run_idx

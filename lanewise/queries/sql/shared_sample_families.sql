@@ -1,6 +1,7 @@
 -- uses: library_samples
 WITH RECURSIVE neighbours AS MATERIALIZED (
-    SELECT DISTINCT a.library_idx, b.library_idx AS other_idx FROM library_samples a JOIN library_samples b USING (sample_idx)
+    SELECT DISTINCT a.library_idx, b.library_idx AS other_idx
+    FROM library_samples a JOIN library_samples b USING (sample_idx)
 ), relatives AS (
     FROM neighbours
     UNION

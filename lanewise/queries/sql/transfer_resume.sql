@@ -10,6 +10,7 @@ WITH files_then AS (
     FROM select_files JOIN manifest_files USING (manifest_name) JOIN files_then USING (dir_path, file_name)
     WHERE saved_at < TIMESTAMP '2025-07-01'
 )
-SELECT manifest_name, sample_id, dir_path, file_name, if(is_recorded, 'resized', 'new') AS reason, size_bytes, ledger_bytes
+SELECT manifest_name, sample_id, dir_path, file_name, if(is_recorded, 'resized', 'new') AS reason, size_bytes,
+       ledger_bytes
 FROM select_files LEFT JOIN ledger USING (manifest_name, sample_id, dir_path, file_name)
 WHERE is_recorded IS NULL OR size_bytes IS DISTINCT FROM ledger_bytes

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from lanewise.sources.folders import create_marker, find_files, literal
+from lanewise.sources.folders import create_marker, find_paths, last_piece, literal
 
 MARKER = "_COMMITTED"
 
@@ -28,9 +28,9 @@ class Commit(NamedTuple):
 def finished_commits(spark: SparkSession, folder: str) -> list[Commit]:
     """The finished commits in a folder, oldest first."""
     commits = []
-    for marker in find_files(spark, f"{literal(folder)}/[0-9]*.*.*/{MARKER}"):
-        path = marker.path.removesuffix(f"/{MARKER}")
-        number, label, _ = path.rpartition("/")[2].split(".")
+    for marker in find_paths(spark, f"{literal(folder)}/[0-9]*.*.*/{MARKER}"):
+        path = marker.removesuffix(f"/{MARKER}")
+        number, label, _ = last_piece(path).split(".")
         commits.append(Commit(int(number), label, path))
     return sorted(commits)
 

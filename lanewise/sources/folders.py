@@ -3,24 +3,20 @@
 import re
 import tempfile
 import uuid
-from contextlib import AbstractContextManager
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.session import settings_unless_set
 
+# Writer options that keep Hadoop from putting a hidden checksum file beside every file on a mounted disk.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
-class FileEntry(NamedTuple):
-    """A file and its length in bytes."""
-
-    path: str
-    size: int
-
-    @property
-    def name(self) -> str:
-        """The last piece of the path."""
-        return self.path.rpartition("/")[2]
+# Renaming waits on the file system and not on the processor, most of all on an object store.
+_RENAMES_AT_ONCE = 16
 
 
 def literal(path: str) -> str:
@@ -28,11 +24,20 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
-def find_files(spark: SparkSession, pattern: str) -> list[FileEntry]:
-    """The files that match a glob pattern, in name order, hidden and empty ones included."""
+def last_piece(path: str) -> str:
+    """The name of the file or folder that a path ends in."""
+    return path.rpartition("/")[2]
+
+
+def find_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, hidden ones included."""
     file_system, path = _locate(spark, pattern)
-    matches = file_system.globStatus(path) or []
-    return sorted(FileEntry(match.getPath().toString(), match.getLen()) for match in matches if match.isFile())
+    return _texts(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path)))
+
+
+def input_names(rows: DataFrame) -> list[str]:
+    """The names of the files that Spark listed for a reader, with the empty ones and those that a filter excludes."""
+    return [unquote(last_piece(uri)) for uri in _texts(rows.sparkSession, rows._jdf.inputFiles())]
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
@@ -41,6 +46,47 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(target, False).close()
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder in ``parent`` that readers overlook, for the length of a block."""
+    folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
+def can_concatenate(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder's file system can join files, as HDFS does without copying them. Object stores cannot."""
+    file_system, path = _locate(spark, folder)
+    return file_system.hasPathCapability(path, "fs.capability.paths.concat")
+
+
+def publish(spark: SparkSession, folder: str, parts_by_name: Mapping[str, Sequence[str]]) -> None:
+    """Give a folder the named files, each joined from its staged parts and appearing or changing in one step."""
+    file_system, _ = _locate(spark, folder)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    as_path = hadoop.Path
+    overwrite = _java_array(spark, hadoop.Options.Rename, [hadoop.Options.Rename.OVERWRITE])
+
+    def put(name: str, parts: Sequence[str]) -> None:
+        whole, target = as_path(parts[0]), as_path(f"{folder}/{name}")
+        if len(parts) > 1:
+            whole = whole.suffix(".joined")
+            file_system.createNewFile(whole)
+            file_system.concat(whole, _java_array(spark, as_path, [as_path(part) for part in parts]))
+        if file_system.exists(target):
+            context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+            context.rename(whole, target, overwrite)
+        elif not file_system.rename(whole, target):
+            raise OSError(f"could not put {name} into {folder}")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(put, parts_by_name, parts_by_name.values()))
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """Have readers list many folders with two tasks per core, where Spark would start one per folder."""
     tasks = 2 * spark.sparkContext.defaultParallelism
@@ -73,5 +119,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for a path. PySpark has no wrapper for them."""
+    configuration = spark._jsparkSession.sessionState().newHadoopConf()
+    for setting in NO_CHECKSUM_FILES.items():
+        configuration.set(*setting)
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
+    return located.getFileSystem(configuration), located
+
+
+def _texts(spark: SparkSession, array) -> list[str]:
+    """A Java array's elements as text, fetched in one call to the JVM and not in one call each."""
+    if not array:
+        return []
+    java = spark._jvm
+    objects = spark.sparkContext._gateway.new_array(java.Object, len(array))
+    java.System.arraycopy(array, 0, objects, 0, len(array))
+    return java.org.apache.hadoop.util.StringUtils.join("\0", java.java.util.Arrays.asList(objects)).split("\0")
+
+
+def _java_array(spark: SparkSession, kind, items: Sequence):
+    array = spark.sparkContext._gateway.new_array(kind, len(items))
+    array[:] = items
+    return array

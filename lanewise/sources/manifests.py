@@ -1,9 +1,10 @@
 """Manifest files in a download folder, read whole as ``manifest_name`` and ``csv_text``."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.sources.folders import find_files, literal
+from lanewise.sources.folders import input_names, literal
 from lanewise.sources.tables import BATCH_BYTES, file_stream
 
 MANIFEST_PREFIX = "LIMS"
@@ -15,17 +16,18 @@ def read_manifest_folder(
     spark: SparkSession, folder: str, prefix: str = MANIFEST_PREFIX, *, first_only: bool = False
 ) -> DataFrame:
     """The files whose name starts with ``prefix``, or only the first by name. It is an error if there is none."""
-    found = find_files(spark, f"{literal(folder)}/{literal(prefix)}*")
-    if not found:
+    reader = spark.read.format("binaryFile")
+    everything = reader.load(literal(folder), pathGlobFilter=f"{literal(prefix)}*")
+    names = sorted(name for name in input_names(everything) if name.startswith(prefix))
+    if not names:
         raise FileNotFoundError(f"no file in {folder} has a name that starts with {prefix!r}")
     if first_only:
-        found = found[:1]
-    pattern = literal(found[0].name) if first_only else f"{literal(prefix)}*"
-    files = _as_text(spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(literal(folder)))
+        names = names[:1]
+    files = _as_text(reader.load(literal(folder), pathGlobFilter=literal(names[0])) if first_only else everything)
 
     # Spark's readers pass over files of no length, but an empty manifest has to be reported.
-    empty = [(entry.name, "") for entry in found if entry.size == 0]
-    return files.unionByName(spark.createDataFrame(empty, files.schema)) if empty else files
+    listed = spark.createDataFrame(pa.table({"manifest_name": names}))
+    return files.unionByName(listed.join(files, "manifest_name", "left_anti").withColumn("csv_text", F.lit("")))
 
 
 def stream_manifest_folder(

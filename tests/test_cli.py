@@ -19,7 +19,7 @@ def test_a_merged_job_is_exported_from_a_snapshot(tables, tmp_path, capsys):
     main(["snapshot", "--catalog", tables, "--output", f"{tmp_path}/snapshots"])
     main(["export", "--catalog", f"{tmp_path}/snapshots", "--id", "2", "--output", f"{tmp_path}/out"])
     assert "written" in capsys.readouterr().out
-    assert len(list(tmp_path.glob("out/reports/analysis_group_idx=1/*.csv"))) == 1
+    assert [path.name for path in tmp_path.glob("out/reports/*")] == ["result_1.csv"]
 
 
 @pytest.mark.parametrize("command", ["plan", "watch-manifests"])
