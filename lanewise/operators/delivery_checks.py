@@ -9,7 +9,7 @@ from lanewise.functions.text import is_blank
 from lanewise.operators.distributed.joins import candidate_prefixes, skew_join
 from lanewise.operators.distributed.materialize import checkpoint
 from lanewise.operators.distributed.rollup import OrderedList, roll_up
-from lanewise.operators.groups import is_conflict, resolve_groups
+from lanewise.operators.groups import is_conflict, requested_groups
 from lanewise.operators.libraries import library_quality
 from lanewise.operators.lineage import LIBRARY_KEY, sequenced_facts
 from lanewise.operators.report import delivery_lines, libraries_due, reportable_groups
@@ -20,11 +20,6 @@ from lanewise.sources.catalog import Catalog
 SENT_STATUSES = ("완료", "전송중")
 
 
-def _requested_groups(requests: DataFrame, catalog: Catalog) -> DataFrame:
-    served = resolve_groups(requests, catalog.analysis_groups).where("outcome = 'ok'")
-    return served.groupBy("analysis_group_idx").agg(F.max("requested_at").alias("last_requested_at"))
-
-
 def _delivered_facts(catalog: Catalog) -> DataFrame:
     due = libraries_due(reportable_groups(catalog), catalog.delivery_details)
     return skew_join(sequenced_facts(catalog), due, LIBRARY_KEY, "left_semi")
@@ -37,7 +32,7 @@ def empty_groups(requests: DataFrame, catalog: Catalog) -> DataFrame:
     """
     jobs = catalog.analysis_groups.withColumn("is_conflict", is_conflict())
     deliveries = catalog.delivery_details.selectExpr("auto_delivery_group_idx", "true as has_lines").distinct()
-    requested = _requested_groups(requests, catalog).join(jobs, "analysis_group_idx", "left")
+    requested = requested_groups(requests, catalog.analysis_groups).join(jobs, "analysis_group_idx", "left")
     reason = """case when is_conflict is null then 'unknown_group'
                      when is_conflict then 'conflict'
                      when auto_delivery_group_idx is null then 'no_delivery'
@@ -48,8 +43,9 @@ def empty_groups(requests: DataFrame, catalog: Catalog) -> DataFrame:
 
 def stale_reports(requests: DataFrame, catalog: Catalog) -> DataFrame:
     """The jobs whose report has gained results since it was last requested, so that the customer's copy is old."""
+    requested = requested_groups(requests, catalog.analysis_groups)
     return (
-        skew_join(_delivered_facts(catalog), _requested_groups(requests, catalog), "analysis_group_idx")
+        skew_join(_delivered_facts(catalog), requested, "analysis_group_idx")
         .where("loaded_at > last_requested_at")
         .groupBy("analysis_group_idx", "last_requested_at")
         .agg(

@@ -41,7 +41,7 @@ def missing_files(locations: DataFrame, sightings: DataFrame, suffix: str = COMP
     """The locations that would yield nothing: ``no_directory``, ``other_suffix`` or ``no_sample_file``."""
     wanted = checkpoint(locations.select(*SAMPLE_KEY, "dir_path").distinct())
     offered = (
-        candidate_prefixes(sightings, wanted, "dir_path", "file_name", "sample_id")
+        candidate_prefixes(sightings.select(*FILE_KEY), wanted, "dir_path", "file_name", "sample_id")
         .groupBy(*_PATTERN_KEY)
         .agg(F.bool_or(_ends_after_id(suffix)).alias("has_suffix"))
     )

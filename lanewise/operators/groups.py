@@ -27,9 +27,9 @@ def _descriptor_values(domain: str) -> Column:
 
 
 def is_conflict() -> Column:
-    """Whether a job states one of the reported attributes more than once, so that it cannot be reported."""
+    """Whether a job has a service that states a reported attribute more than once, so that it cannot be reported."""
     counts = (F.size(_descriptor_values(domain)) for domain in DESCRIPTOR_DOMAINS.values())
-    return F.greatest(*counts, F.lit(0)) > 1
+    return F.isnotnull("service_idx") & (F.greatest(*counts, F.lit(0)) > 1)
 
 
 def _descriptor_columns() -> list[Column]:
@@ -93,11 +93,20 @@ def resolve_groups(requests: DataFrame, analysis_groups: DataFrame) -> DataFrame
     )
 
 
+def requested_groups(requests: DataFrame, analysis_groups: DataFrame) -> DataFrame:
+    """Each job that any request stands for, with the number of such requests and the time of the latest."""
+    latest = F.max("last_requested_at").alias("last_requested_at")
+    asked = requests.withColumnRenamed("requested_at", "last_requested_at")
+    ids = asked.groupBy("id_text").agg(F.count("*").alias("n_requests"), latest)
+    members = resolve_groups(ids, analysis_groups).where("outcome = 'ok'").drop("pos").distinct()
+    return members.groupBy("analysis_group_idx").agg(F.sum("n_requests").alias("n_requests"), latest)
+
+
 def only_groups(catalog: Catalog, groups: DataFrame | Iterable[int]) -> Catalog:
     """The catalog cut down to some jobs, given as ids or as a table with ``analysis_group_idx``.
 
     Reports on these jobs are the same as from the whole catalog. If the jobs have few analyses, the tables of
-    libraries, runs and results are filtered as they are read, so that other jobs' rows are never shuffled.
+    libraries, samples, runs and results are filtered as they are read, so that other jobs' rows are never shuffled.
     """
     if isinstance(groups, DataFrame):
         ids = groups.select(F.col("analysis_group_idx").cast("bigint")).distinct()
@@ -111,10 +120,14 @@ def only_groups(catalog: Catalog, groups: DataFrame | Iterable[int]) -> Catalog:
     if analyses.count() > MAX_BROADCAST_ANALYSES:
         return narrowed
 
-    links = {"libraries": "library_idx", "runs": "run_idx", "run_run_group": "run_idx", "seq_results": "run_idx"}
-    return narrowed.replace(
-        **{
-            name: catalog.table(name).join(F.broadcast(analyses.select(key)), key, "left_semi")
-            for name, key in links.items()
-        }
-    )
+    def named_by(names: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+        return rows.join(F.broadcast(names.select(key)), key, "left_semi")
+
+    libraries = named_by(analyses, catalog.libraries, "library_idx")
+    sample_ids = analyses.select("sample_idx").union(libraries.select("sample_idx"))
+    # A sample that is named both ways comes twice, and repeated samples change no result.
+    prepared = named_by(analyses, catalog.samples, "library_idx")
+    samples = prepared.unionByName(named_by(sample_ids, catalog.samples, "sample_idx"))
+    run_tables = ("runs", "run_run_group", "seq_results")
+    of_runs = {name: named_by(analyses, catalog.table(name), "run_idx") for name in run_tables}
+    return narrowed.replace(libraries=libraries, samples=samples, **of_runs)

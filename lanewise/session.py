@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One report generates more classes than the default cache holds, so every micro-batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lanewise.functions.paths import Remote
 from lanewise.functions.quality import STANDARD_MARKS, PassMarks
 from lanewise.operators.distributed.materialize import checkpoint
-from lanewise.operators.groups import resolve_groups
+from lanewise.operators.groups import requested_groups
 from lanewise.operators.manifests import manifest_rejects, parse_manifests
 from lanewise.operators.transfer_steps import transfer_steps
 from lanewise.plans.export import ExportFolder, export_reports
@@ -49,14 +49,13 @@ class ExportRequests(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         export_reports(self.catalog, batch, self.output, marks=self.marks)
-        served = resolve_groups(batch, self.catalog.analysis_groups).where("outcome = 'ok'")
-        self._demand.append(served.select("analysis_group_idx", "request_id", "requested_at").distinct(), batch_id)
+        self._demand.append(requested_groups(batch, self.catalog.analysis_groups), batch_id)
 
     def result(self) -> DataFrame:
         demand = (
             self._demand.read()
             .groupBy("analysis_group_idx")
-            .agg(F.count_distinct("request_id").alias("n_requests"), F.max("requested_at").alias("last_requested_at"))
+            .agg(F.sum("n_requests").alias("n_requests"), F.max("last_requested_at").alias("last_requested_at"))
         )
         status = self.folder.status.read().select("analysis_group_idx", "outcome", "n_rows")
         return status.join(demand, "analysis_group_idx")

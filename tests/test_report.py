@@ -90,6 +90,7 @@ def catalog(spark) -> Catalog:
     lab.result(lab.run(lab.job(5, auto_delivery_group_idx=4), shared), totalreads=7)
     lab.sequenced(lab.job(6, descriptors=[("Species", "x"), ("Species", "x")]), "in conflict")
     lab.sequenced(lab.job(7, project_idx=None), "no project")
+    lab.sequenced(lab.job(8, service_idx=None, descriptors=[("Species", "x"), ("Species", "y")]), "no service")
     for name in ("analyses", "samples", "run_run_group", "seq_results"):
         lab.rows[name] *= 2
     return lab.catalog(spark)
@@ -161,6 +162,7 @@ def test_jobs_do_not_affect_each_other(report):
         (4, 100),
         (5, 7),
         (7, None),
+        (8, None),
     ]
 
 
