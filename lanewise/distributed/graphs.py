@@ -11,9 +11,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.distributed import subgraphs
-from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.materialize import write_out
+from lanewise.distributed import subgraphs
+from lanewise.distributed.joins import skew_join
+from lanewise.distributed.materialize import write_out
 from lanewise.session import send_with_tasks
 
 send_with_tasks(subgraphs)

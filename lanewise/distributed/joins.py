@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.distributed.materialize import checkpoint
+from lanewise.distributed.materialize import checkpoint
 from lanewise.session import task_count
 
 # Every key outside this many of the heaviest has less than this fraction of the whole weight.

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.sources.folders import literal, scratch_folder, shared_folder
+from lanewise.folders import literal, scratch_folder, shared_folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import skew_join
+from lanewise.distributed.materialize import checkpoint
 from lanewise.functions import ColumnOrName, as_column
-from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.materialize import checkpoint
 
 
 def running_total(

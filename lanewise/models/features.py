@@ -7,7 +7,7 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.distributed.materialize import checkpoint
+from lanewise.distributed.materialize import checkpoint
 
 LIBRARY_FEATURES = ("library_kit", "alias_kit", "origin", "technician", "fragment_size", "size_gap")
 

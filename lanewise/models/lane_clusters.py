@@ -5,7 +5,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 
-from lanewise.operators.distributed.materialize import checkpoint
+from lanewise.distributed.materialize import checkpoint
 from lanewise.operators.lanes import LANE_KEY
 
 PROFILE = ("q30_r1", "q30_r2", "n_share")

@@ -6,11 +6,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import skew_join
+from lanewise.distributed.rollup import Measure, roll_up
 from lanewise.functions.quality import FAILED, canonical_read_mode
 from lanewise.functions.text import category
 from lanewise.models.features import LIBRARY_FEATURES, fit, library_features
-from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.rollup import Measure, roll_up
 from lanewise.operators.groups import service_descriptors
 from lanewise.operators.libraries import grade, quality_measures
 from lanewise.operators.lineage import LIBRARY_KEY, sequenced_facts

@@ -5,11 +5,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import skew_join
 from lanewise.functions.numbers import BASES_PER_GB
 from lanewise.functions.quality import canonical_read_mode
 from lanewise.models.features import LIBRARY_FEATURES, fit, library_features
 from lanewise.operators import lineage
-from lanewise.operators.distributed.joins import skew_join
 from lanewise.sources.catalog import Catalog
 
 FEATURES = (*LIBRARY_FEATURES, "index_kit", "read_mode")

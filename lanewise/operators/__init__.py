@@ -1,5 +1 @@
-"""Transformations from DataFrames to DataFrames.
-
-``distributed`` holds the general building blocks that keep hot keys out of single tasks. The other modules
-state the lab's rules in terms of them.
-"""
+"""The lab's rules, as transformations from DataFrames to DataFrames."""

@@ -7,13 +7,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import skew_join
+from lanewise.distributed.materialize import checkpoint, with_costly_columns
+from lanewise.distributed.rollup import Measure, distinct_of_each, drop_copies, roll_up
 from lanewise.functions import quality
 from lanewise.functions.numbers import sum_or_zero
 from lanewise.functions.quality import QUALITY_COUNTS, SCORES_AND_MATES, STANDARD_MARKS, PassMarks, count_name
 from lanewise.operators import lineage
-from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.materialize import checkpoint, with_costly_columns
-from lanewise.operators.distributed.rollup import Measure, distinct_of_each, drop_copies, roll_up
 from lanewise.operators.libraries import grade, quality_measures
 from lanewise.operators.lineage import LIBRARY_KEY
 from lanewise.operators.manifests import SAMPLE_KEY, manifest_locations, named_records

@@ -5,9 +5,9 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import salted_join, skew_join
+from lanewise.distributed.materialize import checkpoint
 from lanewise.functions.barcodes import COLLISION_DISTANCE, clean_barcode, mismatches, reverse_complement
-from lanewise.operators.distributed.joins import salted_join, skew_join
-from lanewise.operators.distributed.materialize import checkpoint
 from lanewise.operators.lanes import LANE_KEY
 from lanewise.operators.lineage import flow_cell_links
 from lanewise.sources.catalog import Catalog

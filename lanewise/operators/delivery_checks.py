@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import candidate_prefixes, skew_join
+from lanewise.distributed.materialize import checkpoint
+from lanewise.distributed.rollup import OrderedList, roll_up
 from lanewise.functions.paths import R1_ENDING, R2_ENDING
 from lanewise.functions.quality import PASSED, STANDARD_MARKS, PassMarks, canonical_read_mode, is_paired_end
 from lanewise.functions.text import is_blank
-from lanewise.operators.distributed.joins import candidate_prefixes, skew_join
-from lanewise.operators.distributed.materialize import checkpoint
-from lanewise.operators.distributed.rollup import OrderedList, roll_up
 from lanewise.operators.groups import is_conflict, requested_groups
 from lanewise.operators.libraries import library_quality
 from lanewise.operators.lineage import LIBRARY_KEY, sequenced_facts

@@ -7,11 +7,11 @@ literal, and the match is by prefix, so ``S1`` also takes the files of ``S10``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import candidate_prefixes, skew_join
+from lanewise.distributed.materialize import checkpoint
+from lanewise.distributed.ordering import running_total
 from lanewise.functions.numbers import sum_or_zero
 from lanewise.functions.paths import COMPRESSED_SUFFIX, sample_folder, volume_name
-from lanewise.operators.distributed.joins import candidate_prefixes, skew_join
-from lanewise.operators.distributed.materialize import checkpoint
-from lanewise.operators.distributed.ordering import running_total
 from lanewise.operators.manifests import SAMPLE_KEY, distinct_locations
 from lanewise.operators.storage import FILE_KEY, current_files
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import skew_join
+from lanewise.distributed.ordering import rank_rows
+from lanewise.distributed.rollup import Measure, OrderedList, roll_up
 from lanewise.functions.numbers import gigabases
 from lanewise.functions.quality import STANDARD_MARKS, PassMarks, verdict_counts
 from lanewise.functions.text import parse_bases
-from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.ordering import rank_rows
-from lanewise.operators.distributed.rollup import Measure, OrderedList, roll_up
 from lanewise.operators.groups import group_attributes
 from lanewise.operators.libraries import library_quality
 from lanewise.operators.lineage import LIBRARY_KEY, sequenced_facts

@@ -5,9 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import skew_join
+from lanewise.distributed.materialize import write_out
 from lanewise.functions.text import ascii_upper, comma_list, or_unknown, parse_id, parse_id_list
-from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.materialize import write_out
 from lanewise.operators.lineage import groups_with_project
 from lanewise.sources.catalog import Catalog
 

@@ -8,12 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import skew_join
+from lanewise.distributed.materialize import checkpoint
+from lanewise.distributed.ordering import exact_median
 from lanewise.functions import quality
 from lanewise.functions.numbers import fraction, sum_or_zero, whole
 from lanewise.functions.text import or_unknown
-from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.materialize import checkpoint
-from lanewise.operators.distributed.ordering import exact_median
 
 LANE_KEY = ["run_group_idx", "lane"]
 

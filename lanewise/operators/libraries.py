@@ -6,12 +6,12 @@ Rates are ratios of sums, never means of per-run rates. Every sum skips nulls on
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import skew_join
+from lanewise.distributed.rollup import Measure, OrderedList, roll_up
 from lanewise.functions import ColumnOrName, quality
 from lanewise.functions.numbers import format_amount, gigabases, percentage
 from lanewise.functions.quality import QUALITY_COUNTS, QUALITY_RATES, STANDARD_MARKS, PassMarks
 from lanewise.functions.text import is_blank
-from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.rollup import Measure, OrderedList, roll_up
 from lanewise.operators.groups import group_attributes
 from lanewise.operators.lineage import LIBRARY_KEY, analysis_only_facts, named_libraries, sequenced_facts
 from lanewise.sources.catalog import Catalog

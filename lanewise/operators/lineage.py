@@ -10,8 +10,8 @@ Every input is rid of its repeats before it is joined, so repeated rows never mu
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.rollup import OrderedList, drop_copies, roll_up
+from lanewise.distributed.joins import skew_join
+from lanewise.distributed.rollup import OrderedList, drop_copies, roll_up
 from lanewise.sources.catalog import Catalog
 
 PREPARED = "prepared"

@@ -7,10 +7,10 @@ file to file. Nothing in it is trimmed or converted, so an id such as ``007`` st
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import skew_join
+from lanewise.distributed.materialize import checkpoint, with_costly_columns
 from lanewise.functions.csv_text import cell_text, csv_cells, csv_records
 from lanewise.functions.paths import is_safe_folder_name, location_path
-from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.materialize import checkpoint, with_costly_columns
 from lanewise.sources.manifests import MANIFEST_PREFIX
 
 # The headers of the two required columns: the sample id and its locations.

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.distributed import graphs
+from lanewise.distributed.joins import skew_join
+from lanewise.distributed.materialize import write_out
+from lanewise.distributed.rollup import distinct_of_each
 from lanewise.functions.text import parse_id_list
-from lanewise.operators.distributed import graphs
-from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.materialize import write_out
-from lanewise.operators.distributed.rollup import distinct_of_each
 from lanewise.operators.lineage import library_samples, sequenced_facts
 from lanewise.sources.catalog import Catalog
 

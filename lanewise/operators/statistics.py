@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import skew_join
+from lanewise.distributed.ordering import exact_median, running_total
 from lanewise.functions.quality import STANDARD_MARKS, PassMarks, verdict_counts
 from lanewise.functions.text import category, or_unknown
-from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.ordering import exact_median, running_total
 from lanewise.operators.groups import group_attributes
 from lanewise.operators.libraries import library_quality
 from lanewise.operators.lineage import LIBRARY_KEY, sequenced_facts

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import skew_join
+from lanewise.distributed.materialize import checkpoint
+from lanewise.distributed.ordering import rank_rows
 from lanewise.functions.numbers import sum_or_zero
 from lanewise.functions.paths import path_pieces
-from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.materialize import checkpoint
-from lanewise.operators.distributed.ordering import rank_rows
 from lanewise.operators.lineage import sequenced_facts, usable_results
 from lanewise.sources.catalog import Catalog
 

@@ -11,13 +11,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import skew_join
+from lanewise.distributed.materialize import checkpoint
+from lanewise.distributed.ordering import number_rows
 from lanewise.functions.barcodes import COLLISION_DISTANCE, clean_barcode
 from lanewise.functions.numbers import BASES_PER_GB, gigabases
 from lanewise.functions.quality import canonical_read_mode
 from lanewise.operators import lane_packing
-from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.materialize import checkpoint
-from lanewise.operators.distributed.ordering import number_rows
 from lanewise.operators.fulfilment import missing_output
 from lanewise.operators.lineage import LIBRARY_KEY, bookings
 from lanewise.operators.report import delivery_lines

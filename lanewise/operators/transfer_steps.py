@@ -6,12 +6,12 @@ Plans are rows, never shell text, so nothing in a manifest can become a command.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import skew_join
+from lanewise.distributed.materialize import checkpoint
+from lanewise.distributed.ordering import number_rows
+from lanewise.distributed.rollup import combine_again, roll_up
 from lanewise.functions.paths import Remote, is_safe_folder_name, sample_folder
 from lanewise.functions.quality import PASSED, STANDARD_MARKS, PassMarks
-from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.materialize import checkpoint
-from lanewise.operators.distributed.ordering import number_rows
-from lanewise.operators.distributed.rollup import combine_again, roll_up
 from lanewise.operators.libraries import grade, quality_measures
 from lanewise.operators.lineage import LIBRARY_KEY, sequenced_facts
 from lanewise.operators.manifests import SAMPLE_KEY, distinct_locations, entry_order, manifest_locations, named_records

@@ -5,11 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.folders import literal
 from lanewise.operators.audits import column_profile
 from lanewise.sources.catalog import Catalog
 from lanewise.sources.commits import finished_commits, new_commit
 from lanewise.sources.database import Database, read_catalog
-from lanewise.sources.folders import literal
 from lanewise.sources.schemas import CATALOG_SCHEMAS
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.distributed.materialize import checkpoint
 from lanewise.functions.paths import Remote
 from lanewise.functions.quality import STANDARD_MARKS, PassMarks
-from lanewise.operators.distributed.materialize import checkpoint
 from lanewise.operators.file_selection import COPY_KEY, outstanding_copies
 from lanewise.operators.manifests import manifest_rejects, parse_manifests
 from lanewise.operators.transfer_steps import catalog_transfer_steps, transfer_steps

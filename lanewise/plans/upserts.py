@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import skew_join
+from lanewise.distributed.materialize import write_out
+from lanewise.distributed.rollup import combine_again, roll_up
 from lanewise.functions.quality import STANDARD_MARKS, PassMarks
 from lanewise.operators.audits import faulty_results
-from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.materialize import write_out
-from lanewise.operators.distributed.rollup import combine_again, roll_up
 from lanewise.operators.libraries import grade, quality_measures
 from lanewise.operators.lineage import LIBRARY_KEY, place_results, placements
 from lanewise.operators.storage import FILE_KEY, current_files

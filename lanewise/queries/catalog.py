@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.folders import scratch_folder
 from lanewise.operators import audits, relations
 from lanewise.operators.lineage import sequenced_facts
 from lanewise.plans.snapshot import write_snapshot
 from lanewise.plans.upserts import quarantine_results
 from lanewise.sources.catalog import Catalog
-from lanewise.sources.folders import scratch_folder
 from lanewise.sources.tables import read_table
 
 

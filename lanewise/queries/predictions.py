@@ -3,15 +3,15 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.distributed.materialize import checkpoint
+from lanewise.folders import scratch_folder
 from lanewise.functions.times import is_before
 from lanewise.models import qc_failure, run_yield
 from lanewise.models.lane_clusters import cluster_lanes
 from lanewise.models.store import load_model, save_model
-from lanewise.operators.distributed.materialize import checkpoint
 from lanewise.operators.lanes import lane_summary
 from lanewise.operators.lineage import LIBRARY_KEY, flow_cell_results
 from lanewise.sources.catalog import Catalog
-from lanewise.sources.folders import scratch_folder
 
 
 def _saved_copy(spark: SparkSession, model: PipelineModel, output: str | None) -> PipelineModel:

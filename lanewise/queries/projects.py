@@ -4,12 +4,12 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.folders import scratch_folder
 from lanewise.functions.times import is_before
 from lanewise.operators import fulfilment, relations, statistics, top_up
 from lanewise.operators.lineage import sequenced_facts
 from lanewise.plans.upserts import LibraryQcTable
 from lanewise.sources.catalog import Catalog
-from lanewise.sources.folders import scratch_folder
 from lanewise.sources.tables import read_table
 
 

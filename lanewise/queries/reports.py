@@ -4,14 +4,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.distributed.rollup import drop_copies
+from lanewise.folders import scratch_folder
 from lanewise.functions.quality import QUALITY_RATES, mate_bases
 from lanewise.functions.times import is_before
 from lanewise.operators import groups, libraries, lineage, report
-from lanewise.operators.distributed.rollup import drop_copies
 from lanewise.operators.lineage import LIBRARY_KEY, sequenced_facts
 from lanewise.plans import export
 from lanewise.sources.catalog import Catalog
-from lanewise.sources.folders import scratch_folder
 from lanewise.sources.report_files import read_reports, write_reports
 from lanewise.sources.tables import read_table
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.folders import scratch_folder
 from lanewise.functions.paths import Remote
 from lanewise.queries.transfers import PLACEHOLDER_REMOTE
 from lanewise.sources.catalog import Catalog
-from lanewise.sources.folders import scratch_folder
 from lanewise.sources.tables import stream_table
 from lanewise.streaming.deliveries import ExportRequests, ManifestPlans
 from lanewise.streaming.results import DailyThroughput, KitQualityTrend, LibraryQc, TargetReached

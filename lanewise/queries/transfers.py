@@ -4,13 +4,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.distributed.materialize import checkpoint
+from lanewise.folders import scratch_folder
 from lanewise.functions.paths import Remote
 from lanewise.functions.times import is_before
 from lanewise.operators import audits, file_selection, manifests
-from lanewise.operators.distributed.materialize import checkpoint
 from lanewise.plans import transfers
 from lanewise.sources.catalog import Catalog
-from lanewise.sources.folders import scratch_folder
 from lanewise.sources.tables import read_table
 
 # Stands in the plans of callers that name no account and host of their own.

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from lanewise.sources.folders import create_marker, find_paths, last_piece, literal
+from lanewise.folders import create_marker, find_paths, last_piece, literal
 
 MARKER = "_COMMITTED"
 

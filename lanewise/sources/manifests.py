@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.sources.folders import input_names, literal
+from lanewise.folders import input_names, literal
 from lanewise.sources.tables import BATCH_BYTES, file_stream
 
 MANIFEST_PREFIX = "LIMS"

@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lanewise.folders import batched_listing, literal
 from lanewise.sources.commits import Commit, finished_commits, new_commit
-from lanewise.sources.folders import batched_listing, literal
 
 # A table with a key is written anew in full once this many sets of changes lie on top of it.
 MAX_CHANGE_SETS = 24
 
+# Appended parts cost a reader only their listing, so many more may gather before they are written as one.
+MAX_APPENDS = 1000
+
 _FULL = "full"
 _CHANGES = "changes"
 
@@ -44,9 +47,7 @@ class StoredTable:
             rows = self._scan(commits)
         else:
             changes = self._scan(commits[1:])
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-            latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-            rows = latest.unionByName(self._scan(commits[:1]).join(changes, self.key, "left_anti"))
+            rows = self._latest(changes).unionByName(self._scan(commits[:1]).join(changes, self.key, "left_anti"))
         return rows.where("not _deleted").drop("_version", "_deleted")
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
@@ -60,8 +61,11 @@ class StoredTable:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to a table without a key. A ``batch_id`` that has been added before is skipped."""
         label = _CHANGES if batch_id is None else f"batch{batch_id}"
-        if batch_id is None or all(commit.label != label for commit in finished_commits(self.spark, self.folder)):
-            self._write(rows.withColumn("_deleted", F.lit(False)), label)
+        if batch_id is not None and any(commit.label == label for commit in finished_commits(self.spark, self.folder)):
+            return
+        if len(self._current_commits()) > MAX_APPENDS:
+            self.replace(self.read())
+        self._write(rows.withColumn("_deleted", F.lit(False)), label)
 
     def upsert(self, rows: DataFrame, *, delete_where: Column | None = None) -> None:
         """Insert or update one row per key, or remove the key if its row meets ``delete_where``. No key may be null."""
@@ -69,15 +73,17 @@ class StoredTable:
             raise ValueError(f"{self.folder} has no key to upsert by")
         rows = rows.withColumn("_deleted", F.lit(False) if delete_where is None else delete_where.eqNullSafe(True))
         n_commits = len(self._current_commits())
-        if 0 < n_commits <= MAX_CHANGE_SETS:
-            self._write(rows, _CHANGES)
-        elif n_commits == 0:
-            self._write(rows, _FULL)
+        if n_commits > MAX_CHANGE_SETS:
+            stored = self.read().withColumns({"_deleted": F.lit(False), "_version": F.lit(0)})
+            merged = self._latest(rows.withColumn("_version", F.lit(1)).unionByName(stored))
+            self._write(merged.where("not _deleted"), _FULL)
         else:
-            stored = self.read().withColumns({"_deleted": F.lit(False), "_is_new": F.lit(False)})
-            both = rows.withColumn("_is_new", F.lit(True)).unionByName(stored)
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_is_new")))
-            self._write(both.withColumn("_age", age).where("_age = 1 and not _deleted").drop("_age", "_is_new"), _FULL)
+            self._write(rows, _CHANGES if n_commits else _FULL)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """Each key's row of the highest version. A key has one row per version at most."""
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _current_commits(self) -> list[Commit]:
         commits = finished_commits(self.spark, self.folder)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from lanewise.sources.folders import literal
+from lanewise.folders import literal
 from lanewise.sources.schemas import TABLE_SCHEMAS, conform, ddl
 
 BATCH_BYTES = 8 * 2**30

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanewise.distributed.materialize import checkpoint
 from lanewise.functions.paths import Remote
 from lanewise.functions.quality import STANDARD_MARKS, PassMarks
-from lanewise.operators.distributed.materialize import checkpoint
 from lanewise.operators.groups import requested_groups
 from lanewise.operators.manifests import manifest_rejects, parse_manifests
 from lanewise.operators.transfer_steps import transfer_steps

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import skew_join
+from lanewise.distributed.materialize import write_out
+from lanewise.distributed.ordering import running_total
 from lanewise.functions import quality
 from lanewise.functions.numbers import BASES_PER_GB, fraction, sum_or_zero, whole
 from lanewise.functions.quality import QUALITY_RATES, STANDARD_MARKS, PassMarks
 from lanewise.functions.text import or_unknown
-from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.materialize import write_out
-from lanewise.operators.distributed.ordering import running_total
 from lanewise.operators.libraries import library_quality
 from lanewise.operators.lineage import LIBRARY_KEY, place_results, placements, runs_in_use
 from lanewise.sources.catalog import Catalog

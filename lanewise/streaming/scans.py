@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import skew_join
+from lanewise.distributed.materialize import write_out
 from lanewise.functions.paths import R1_ENDING, R2_ENDING
-from lanewise.operators.distributed.joins import skew_join
-from lanewise.operators.distributed.materialize import write_out
 from lanewise.streaming.job import AggregateJob, StreamJob
 
 
@@ -67,8 +67,11 @@ class UploadSessions(StreamJob):
         slots = spans.select(
             "dir_path", "session", F.explode(F.sequence(self._slot("started_at"), self._slot("ended_at"))).alias("slot")
         )
+        # The range lets the scan skip the parts of the log that lie before or after all touched sessions.
+        first, last = slots.agg(F.min("slot"), F.max("slot")).first()
+        logged = self._writes.read().where(F.col("slot").between(first, last))
         sessions = (
-            skew_join(self._writes.read(), slots.distinct(), ["dir_path", "slot"])
+            skew_join(logged, slots.distinct(), ["dir_path", "slot"])
             .groupBy("dir_path", F.col("session").alias("started_at"))
             .agg(
                 F.max("modified_at").alias("ended_at"),

@@ -1,12 +1,14 @@
 """Every query that SQL can state gives the same rows as its statement."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
 from lanewise.queries import all_queries, sql
 from tests.building import Lab
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_same_rows, connect
 
 QUERIES = all_queries()
 
@@ -28,25 +30,41 @@ STATED = [query for query in QUERIES if files(sql).joinpath(f"{statement_name(qu
 
 
 @pytest.fixture(scope="module")
-def empty_folder(spark, tmp_path_factory) -> str:
-    return Lab().write(tmp_path_factory.mktemp("empty"))
+def folders(data_dir, untidy_folder, tmp_path_factory) -> dict[str, str]:
+    empty = Lab().write(tmp_path_factory.mktemp("empty"))
+    return {"sample": f"{data_dir}/sf0.01", "untidy": untidy_folder, "empty": empty}
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_on_the_sample_tables(spark, data_dir, query):
-    folder = f"{data_dir}/sf0.01"
-    assert assert_matches_sql(QUERIES[query](spark, folder), sql.statement(statement_name(query)), folder) > 0
+@pytest.fixture(scope="module")
+def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """The columns and rows of every selected case. Small queries leave most cores idle, so several run at a time."""
+
+    def run(tables: str, query: str) -> tuple[list[str], list]:
+        session = spark.newSession()
+        # The untidy tables stay spread over all partitions, as large ones would be.
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", tables != "untidy")
+        result = QUERIES[query](session, folders[tables])
+        return result.columns, result.collect()
+
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["query"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "untidy"])
 @pytest.mark.parametrize("query", STATED)
-def test_on_untidy_tables(spark, many_partitions, untidy_folder, query):
-    result = QUERIES[query](spark, untidy_folder)
-    assert assert_matches_sql(result, sql.statement(statement_name(query)), untidy_folder) > 0
+def test_rows_equal_those_of_the_statement(results, folders, tables, query):
+    columns, rows = results[tables, query].result()
+    expected = connect(folders[tables]).sql(sql.statement(statement_name(query)))
+    assert rows and columns == expected.columns
+    assert_same_rows(rows, expected.fetchall())
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("query", QUERIES)
-def test_on_empty_tables(spark, empty_folder, query):
-    rows = QUERIES[query](spark, empty_folder).collect()
+def test_no_input_gives_no_findings(results, tables, query):
+    _, rows = results[tables, query].result()
     assert len(rows) == {"catalog_broken_links": 11, "catalog_snapshot": 69}.get(query, 0)
     assert all(row.n_rows == 0 for row in rows)
 

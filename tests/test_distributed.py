@@ -8,10 +8,10 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from lanewise.operators.distributed import graphs
-from lanewise.operators.distributed.joins import candidate_prefixes, skew_join
-from lanewise.operators.distributed.ordering import exact_median, rank_rows, running_total
-from lanewise.operators.distributed.rollup import Measure, OrderedList, roll_up
+from lanewise.distributed import graphs
+from lanewise.distributed.joins import candidate_prefixes, salted_join, skew_join
+from lanewise.distributed.ordering import exact_median, rank_rows, running_total
+from lanewise.distributed.rollup import Measure, OrderedList, roll_up
 from tests.building import frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -51,6 +51,14 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, settings)
     assert not splits(rows.join(counts, "key"))
 
 
+def test_a_heavy_key_is_dealt_out_however_few_bytes_it_has(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(8000).selectExpr("if(id % 2 = 0, id, 1) as key", "id")
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], "count")
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 8000 and max(per_task) < 2500
+
+
 def test_prefix_candidates_grow_with_the_lengths_and_not_with_the_pairs(spark):
     names = spark.range(5000).selectExpr("'d' as dir", "'S' || id || '.gz' as name")
     prefixes = spark.range(5000).selectExpr("'d' as dir", "'S' || id as prefix")

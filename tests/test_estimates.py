@@ -5,8 +5,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from lanewise.distributed.materialize import checkpoint
 from lanewise.operators import lanes, statistics
-from lanewise.operators.distributed.materialize import checkpoint
 from lanewise.operators.lineage import sequenced_facts
 from lanewise.queries import projects, sequencing, sql, storage
 from tests.building import Lab, rows_of

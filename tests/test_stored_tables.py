@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise import Catalog
+from lanewise.folders import shared_folder
 from lanewise.functions.quality import FAILED, PASSED
 from lanewise.plans.snapshot import open_catalog, write_snapshot
 from lanewise.plans.upserts import LibraryQcTable, StorageInventory, quarantine_results
 from lanewise.sources import stored_table
-from lanewise.sources.folders import shared_folder
 from lanewise.sources.schemas import CATALOG_SCHEMAS, SchemaMismatch, conform
 from lanewise.sources.stored_table import StoredTable
 from tests.building import Lab, frame, rows_of, table
@@ -41,9 +41,11 @@ def test_upserts_and_deletions_outlast_a_rewrite(spark, tmp_path, monkeypatch):
     assert len({path.rpartition("/")[0] for path in stored.read().inputFiles()}) == 1
 
 
-def test_a_batch_is_appended_once(spark, tmp_path):
+@pytest.mark.parametrize("max_appends", [1, stored_table.MAX_APPENDS])
+def test_a_batch_is_appended_once(spark, tmp_path, monkeypatch, max_appends):
+    monkeypatch.setattr(stored_table, "MAX_APPENDS", max_appends)
     stored = StoredTable(spark, str(tmp_path))
-    for batch_id in (0, 1, 1, 10):
+    for batch_id in (0, 1, 1, 10, 0):
         stored.append(pairs(spark, a=batch_id), batch_id)
     assert rows_of(stored.read(), "v") == [(0,), (1,), (10,)]
 
