@@ -3,20 +3,16 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
-from urllib.parse import unquote
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, closing, contextmanager
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.session import settings_unless_set
 
-# Writer options that keep Hadoop from putting a hidden checksum file beside every file on a mounted disk.
-NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
-# Renaming waits on the file system and not on the processor, most of all on an object store.
-_RENAMES_AT_ONCE = 16
+# On a mounted disk, Hadoop would otherwise put a hidden checksum file beside every file that it creates.
+_NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def literal(path: str) -> str:
@@ -40,10 +36,11 @@ def input_names(rows: DataFrame) -> list[str]:
     return [unquote(last_piece(uri)) for uri in _texts(rows.sparkSession, rows._jdf.inputFiles())]
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fails if it exists."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file; fails if it exists."""
     file_system, target = _locate(spark, path)
-    file_system.create(target, False).close()
+    with closing(file_system.create(target, False)) as file:
+        file.write(content)
 
 
 @contextmanager
@@ -64,27 +61,23 @@ def can_concatenate(spark: SparkSession, folder: str) -> bool:
     return file_system.hasPathCapability(path, "fs.capability.paths.concat")
 
 
-def publish(spark: SparkSession, folder: str, parts_by_name: Mapping[str, Sequence[str]]) -> None:
-    """Give a folder the named files, each joined from its staged parts and appearing or changing in one step."""
-    file_system, _ = _locate(spark, folder)
+def join_files(spark: SparkSession, start: bytes, parts: Sequence[str], target: str) -> None:
+    """Make ``target``, in one step, the given bytes followed by staged files that lie in one folder."""
     hadoop = spark._jvm.org.apache.hadoop.fs
-    as_path = hadoop.Path
+    file_system, joined = _locate(spark, f"{parts[0]}.joined")
+    pieces = [f"{parts[0]}.start", *parts]
+    create_file(spark, pieces[0], start)
+    file_system.createNewFile(joined)
+    file_system.concat(joined, _java_array(spark, hadoop.Path, [hadoop.Path(piece) for piece in pieces]))
     overwrite = _java_array(spark, hadoop.Options.Rename, [hadoop.Options.Rename.OVERWRITE])
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(joined, hadoop.Path(target), overwrite)
 
-    def put(name: str, parts: Sequence[str]) -> None:
-        whole, target = as_path(parts[0]), as_path(f"{folder}/{name}")
-        if len(parts) > 1:
-            whole = whole.suffix(".joined")
-            file_system.createNewFile(whole)
-            file_system.concat(whole, _java_array(spark, as_path, [as_path(part) for part in parts]))
-        if file_system.exists(target):
-            context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-            context.rename(whole, target, overwrite)
-        elif not file_system.rename(whole, target):
-            raise OSError(f"could not put {name} into {folder}")
 
-    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
-        list(pool.map(put, parts_by_name, parts_by_name.values()))
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path as the full URI by which Arrow's file systems reach it from inside a task."""
+    file_system, located = _locate(spark, path)
+    return re.sub("^s3a:", "s3:", quote(file_system.makeQualified(located).toString(), safe="/:@"))
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
@@ -120,7 +113,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for a path. PySpark has no wrapper for them."""
     configuration = spark._jsparkSession.sessionState().newHadoopConf()
-    for setting in NO_CHECKSUM_FILES.items():
+    for setting in _NO_CHECKSUM_FILES.items():
         configuration.set(*setting)
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(configuration), located

@@ -24,12 +24,15 @@ def gigabases(bases: ColumnOrName) -> Column:
     return whole(bases) * F.lit(Decimal(1) / BASES_PER_GB)
 
 
-def percentage(count: ColumnOrName, total: ColumnOrName, places: int) -> Column:
-    """``100 * count / total``, cut toward zero at ``places``; null if the total, of up to four decimals, is 0."""
-    scaled = whole(count) * 10 ** (places + 2)
-    divisor = as_column(total).cast("decimal(30,4)")
-    steps = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor)
-    return steps.cast("decimal(30,0)") * F.lit(Decimal(1).scaleb(-places))
+def percentage(count: str, total: str, places: int) -> Column:
+    """``100 * count / total`` of two columns, cut toward zero at ``places``; null if the total is 0.
+
+    The count is a whole number, and the total has up to four decimals.
+    """
+    scaled = f"cast({count} as decimal(19,0)) * {10 ** (places + 2)}"
+    divisor = f"cast({total} as decimal(30,4))"
+    steps = f"try_divide({scaled} - try_mod({scaled}, {divisor}), {divisor})"
+    return F.expr(f"cast({steps} as decimal(30,0)) * {Decimal(1).scaleb(-places):f}")
 
 
 def fraction(count: ColumnOrName, total: ColumnOrName) -> Column:

@@ -73,13 +73,14 @@ def mate_bases(mate: int) -> Column:
     return F.expr(f"try_cast({units} + round({five_places}, 4) as decimal(24,4))")
 
 
-def missed_marks(is_paired: ColumnOrName, marks: PassMarks = STANDARD_MARKS) -> Column:
+def missed_marks(is_paired: str, marks: PassMarks = STANDARD_MARKS) -> Column:
     """The required marks that the rate columns miss, like ``q30_r1,q20_r2``; a null rate misses."""
     labels = []
     for score, mate in SCORES_AND_MATES:
-        missed = F.coalesce(F.col(rate_name(score, mate)) < marks.of(score), F.lit(True))
-        labels.append(F.when(missed if mate == 1 else missed & as_column(is_paired), f"q{score}_r{mate}"))
-    return F.concat_ws(",", *labels)
+        is_reached = f"{rate_name(score, mate)} >= {marks.of(score):f}"
+        is_excused = f"not {is_paired}" if mate == 2 else "false"
+        labels.append(f"if({is_reached} or {is_excused}, null, 'q{score}_r{mate}')")
+    return F.expr(f"concat_ws(',', {', '.join(labels)})")
 
 
 def verdict(totalbases: ColumnOrName, missed: ColumnOrName) -> Column:

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lanewise.distributed.materialize import checkpoint
 from lanewise.distributed.rollup import drop_copies
 from lanewise.folders import scratch_folder
 from lanewise.functions.quality import QUALITY_RATES, mate_bases
@@ -111,7 +112,7 @@ def export_reports(spark: SparkSession, folder: str, output: str | None = None)
 def exported_report_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write every job's report as a CSV file and read them all back, to see them as their recipients will."""
     reports = export.ExportFolder(spark, output or scratch_folder(spark, "export")).reports
-    write_reports(delivery_report(spark, folder), reports)
+    write_reports(checkpoint(report.report_rows(Catalog.read(spark, folder))), reports)
     return read_reports(spark, reports)
 
 

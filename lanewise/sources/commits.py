@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from lanewise.folders import create_marker, find_paths, last_piece, literal
+from lanewise.folders import create_file, find_paths, last_piece, literal
 
 MARKER = "_COMMITTED"
 
@@ -49,4 +49,4 @@ def new_commit(spark: SparkSession, folder: str, label: str) -> Iterator[str]:
     number = max((commit.number for commit in finished_commits(spark, folder)), default=0) + 1
     path = f"{folder}/{number:08d}.{label}.{uuid.uuid4().hex[:12]}"
     yield path
-    create_marker(spark, f"{path}/{MARKER}")
+    create_file(spark, f"{path}/{MARKER}")

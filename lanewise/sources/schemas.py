@@ -150,6 +150,8 @@ def ddl(schema: Schema) -> str:
 def conform(rows: DataFrame, table_name: str) -> DataFrame:
     """Return a table's declared columns with their declared types, or raise :class:`SchemaMismatch`."""
     declared = T.StructType.fromDDL(ddl(TABLE_SCHEMAS[table_name]))
+    if rows.schema.simpleString() == declared.simpleString():
+        return rows
     return rows.select(_conform_fields(rows, rows.schema, declared, table_name))
 
 
