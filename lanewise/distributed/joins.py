@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanewise.distributed.materialize import checkpoint
 from lanewise.session import task_count
 
-# Every key outside this many of the heaviest has less than this fraction of the whole weight.
+# The number of keys that are salted. Any other key has less than one part in this many of the whole weight.
 SALTED_KEYS = 64
 
 

@@ -6,7 +6,7 @@ Each slice is sorted on its own, and only the slices' subtotals ever meet.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.distributed.joins import skew_join
@@ -15,25 +15,16 @@ from lanewise.functions import ColumnOrName, as_column
 
 
 def running_total(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[ColumnOrName],
-    weight: ColumnOrName,
-    *,
-    slice_by: Column | None = None,
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], weight: ColumnOrName
 ) -> DataFrame:
     """Add ``running_total``, the sum of ``weight`` up to and including each row, and ``group_total``.
 
-    ``order`` must tell all rows of a group apart; group keys and weights must not be null. ``slice_by`` is a
-    value that never falls along the order and that few rows of a group share; ``rows`` is then read twice.
-    Without it, Spark's range partitioning cuts slices of even size, which are fixed by a checkpoint.
+    ``order`` must tell all rows of a group apart; group keys and weights must not be null.
     """
     if not group:
-        return running_total(rows.withColumn("_all", F.lit(0)), ["_all"], order, weight, slice_by=slice_by).drop("_all")
-    if slice_by is None:
-        sliced = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
-    else:
-        sliced = rows.withColumn("_slice", slice_by)
+        return running_total(rows.withColumn("_all", F.lit(0)), ["_all"], order, weight).drop("_all")
+    # Spark cuts the ranges by sampling, so the slices are fixed before two branches of the plan rely on them.
+    sliced = checkpoint(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
 
     slice_key = [*group, "_slice"]
     slices = Window.partitionBy(*group)
@@ -54,16 +45,9 @@ def running_total(
     )
 
 
-def number_rows(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[ColumnOrName],
-    name: str,
-    *,
-    slice_by: Column | None = None,
-) -> DataFrame:
+def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number the rows of each group from 1. The arguments are those of :func:`running_total`."""
-    counted = running_total(rows, group, order, F.lit(1), slice_by=slice_by)
+    counted = running_total(rows, group, order, F.lit(1))
     return counted.withColumnRenamed("running_total", name).drop("group_total")
 
 

@@ -130,7 +130,7 @@ def library_yield(facts: DataFrame) -> DataFrame:
 
 
 def library_quality(facts: DataFrame, *carried: str, marks: PassMarks = STANDARD_MARKS) -> DataFrame:
-    """Each library's bases, reads, rates and verdict, from a table or a stream of facts.
+    """Each library's bases, reads, rates and verdict.
 
     ``carried`` names further columns to keep, which must be the same on all facts of a job and library.
     """

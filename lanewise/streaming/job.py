@@ -1,10 +1,12 @@
 """What all streaming jobs share: saved progress, triggers and the state store."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lanewise.folders import literal, scratch_folder
 from lanewise.session import settings_unless_set
 from lanewise.sources.stored_table import StoredTable
 
@@ -37,7 +39,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The job's result over everything stored so far."""
+        """The job's result over everything stored so far. There is none before the first file has arrived."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start following a stream, at an interval such as ``"5 minutes"`` or else only until it is caught up."""
@@ -51,7 +53,17 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def table(self, name: str, key: tuple[str, ...] | list[str] = ()) -> StoredTable:
+    def land(self, batch: DataFrame) -> DataFrame:
+        """A micro-batch as a written table of the job's session.
+
+        A stateful stream runs without adaptive execution and knows no sizes. Joins with the landed rows split their hot
+        keys, and broadcast a small batch instead of shuffling a large table for it.
+        """
+        path = scratch_folder(self.spark, "batch")
+        batch.write.parquet(path)
+        return self.spark.read.schema(batch.schema).parquet(literal(path))
+
+    def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
         """One of the job's tables."""
         return StoredTable(self.spark, f"{self.output}/{name}", key)
 

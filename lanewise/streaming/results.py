@@ -1,35 +1,63 @@
 """Jobs that follow the stream of sequencing results. A result that arrives again adds nothing."""
 
+from collections.abc import Sequence
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.distributed.joins import skew_join
 from lanewise.distributed.materialize import write_out
 from lanewise.distributed.ordering import running_total
+from lanewise.distributed.rollup import combine_again, roll_up
 from lanewise.functions import quality
 from lanewise.functions.numbers import BASES_PER_GB, fraction, sum_or_zero, whole
-from lanewise.functions.quality import QUALITY_RATES, STANDARD_MARKS, PassMarks
+from lanewise.functions.quality import QUALITY_COUNTS, QUALITY_RATES, STANDARD_MARKS, PassMarks
 from lanewise.functions.text import or_unknown
-from lanewise.operators.libraries import library_quality
-from lanewise.operators.lineage import LIBRARY_KEY, place_results, placements, runs_in_use
+from lanewise.operators.libraries import grade, quality_measures
+from lanewise.operators.lineage import LIBRARY_KEY, final_deposits, placements, runs_in_use
 from lanewise.sources.catalog import Catalog
 from lanewise.streaming.job import AggregateJob, StreamJob
 
 
-class LibraryQc(AggregateJob):
-    """Each library's bases, reads, rates and verdict. The catalog is taken as it is when the job starts."""
+def _new_deposits(results: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The run and some columns of each result that has not come before, once per directory of final data."""
+    return final_deposits(results.select("seq_idx", "run_idx", "rawdata", *columns)).select("run_idx", *columns)
+
 
-    key = tuple(LIBRARY_KEY)
+class LibraryQc(StreamJob):
+    """Each library's bases, reads, rates and verdict. The catalog is taken as it is at the first micro-batch.
+
+    The stored table keeps the sums behind the rates, and each micro-batch adds to those of the libraries it touches.
+    """
 
     def __init__(self, catalog: Catalog, output: str, marks: PassMarks = STANDARD_MARKS):
         super().__init__(catalog.runs.sparkSession, output)
         self.catalog = catalog
         self.marks = marks
+        self._libraries = self.table("libraries", LIBRARY_KEY)
+
+    @cached_property
+    def _placements(self) -> DataFrame:
+        return write_out(placements(self.catalog).select(*LIBRARY_KEY, "run_idx", "run_group_idx", "read_mode"))
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        places = write_out(placements(self.catalog).select(*LIBRARY_KEY, "run_idx", "run_group_idx", "read_mode"))
-        graded = library_quality(place_results(stream, places), marks=self.marks)
-        return graded.select(*LIBRARY_KEY, "totalbases", "totalreads", *QUALITY_RATES, "qc_result")
+        counters = ["totalbases", "totalreads", "readlength_1", "readlength_2", *QUALITY_COUNTS]
+        return _new_deposits(stream, counters)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        deposits = self.land(batch)
+        # Every micro-batch makes exactly one version, so the version tells whether this one has been added.
+        if self._libraries.version() > batch_id:
+            return
+        measures = quality_measures()
+        added = write_out(roll_up(skew_join(deposits, self._placements, "run_idx"), LIBRARY_KEY, measures))
+        known = self._libraries.read_or_empty(added).join(added, LIBRARY_KEY, "left_semi").select(added.columns)
+        totals = roll_up(added.unionByName(known), LIBRARY_KEY, combine_again(measures))
+        self._libraries.upsert(grade(totals, self.marks).select(*totals.columns, *QUALITY_RATES, "qc_result"))
+
+    def result(self) -> DataFrame:
+        return self._libraries.read().select(*LIBRARY_KEY, "totalbases", "totalreads", *QUALITY_RATES, "qc_result")
 
 
 class DailyThroughput(AggregateJob):
@@ -99,13 +127,17 @@ class TargetReached(StreamJob):
         self._arrivals = self.table("arrivals")
         self._signals = self.table("signals", LIBRARY_KEY)
 
+    @cached_property
+    def _placements(self) -> DataFrame:
+        ordered = placements(self.catalog).where("library_output > 0")
+        return write_out(ordered.select(*LIBRARY_KEY, "run_idx", "library_output"))
+
     def changes(self, stream: DataFrame) -> DataFrame:
-        ordered = placements(self.catalog).where("library_output > 0").select(*LIBRARY_KEY, "run_idx", "library_output")
-        results = stream.select("seq_idx", "run_idx", "measured_at", "totalbases", "rawdata")
-        return place_results(results.dropna(subset=["measured_at", "totalbases"]), write_out(ordered))
+        needed = ["measured_at", "totalbases"]
+        return _new_deposits(stream.dropna(subset=needed), needed)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = write_out(self._bases_per_moment(batch))
+        arrived = write_out(self._bases_per_moment(skew_join(self.land(batch), self._placements, "run_idx")))
         self._arrivals.append(arrived, batch_id)
 
         touched = arrived.select(*LIBRARY_KEY).distinct()

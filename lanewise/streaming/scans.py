@@ -50,7 +50,7 @@ class UploadSessions(StreamJob):
         return stream.where("modified_at is not null").select("dir_path", "file_name", "modified_at").distinct()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        writes = write_out(batch.withColumn("slot", self._slot("modified_at")))
+        writes = self.land(batch.withColumn("slot", self._slot("modified_at")))
         self._writes.append(writes, batch_id)
 
         key = self._sessions.key

@@ -149,9 +149,8 @@ def test_shortest_paths(spark):
 @pytest.mark.parametrize("task_edges", [2, graphs.TASK_EDGES])
 def test_connected_components(spark, task_edges):
     expected = set(map(frozenset, distances(tangle() + [edge[::-1] for edge in tangle()]).values()))
-    assert classes(
-        graphs.connected_components(frame(spark, "src bigint, dst bigint", tangle()), task_edges=task_edges)
-    ) == expected
+    found = graphs.connected_components(frame(spark, "src bigint, dst bigint", tangle()), task_edges=task_edges)
+    assert classes(found) == expected
 
 
 @pytest.mark.parametrize("task_edges", [20, graphs.TASK_EDGES])

@@ -14,15 +14,7 @@ from tests.comparing import connect
 
 
 def test_percentiles_lie_within_half_a_percent_in_rank(spark, lab_folder):
-    shares = dict(
-        connect(lab_folder)
-        .sql(
-            f"""SELECT coalesce(readlength, 'unknown'),
-                       list_sort(list((q30_more_bases_r1 + coalesce(q30_more_bases_r2, 0)) / totalbases))
-                FROM ({sql.statement("results")}) WHERE q30_more_bases_r1 IS NOT NULL AND totalbases > 0 GROUP BY 1"""
-        )
-        .fetchall()
-    )
+    shares = dict(connect(lab_folder).sql(sql.statement("q30_shares")).fetchall())
     estimates = defaultdict(dict)
     for readlength, pct, n, share in rows_of(sequencing.approx_quality_quantiles(spark, lab_folder)):
         exact = shares[readlength]
@@ -34,14 +26,8 @@ def test_percentiles_lie_within_half_a_percent_in_rank(spark, lab_folder):
 
 
 def test_distinct_libraries_are_estimated_for_every_subtotal(spark, lab_folder):
-    exact = connect(lab_folder).sql(
-        f"""SELECT server_ip, date_trunc('month', measured_at)::DATE AS month, count(*), count(DISTINCT library_idx)
-            FROM ({sql.statement("sequenced_facts")}) WHERE server_ip IS NOT NULL AND measured_at IS NOT NULL
-            GROUP BY CUBE (server_ip, month) ORDER BY ALL NULLS FIRST"""
-    )
-    for found, true in zip(
-        rows_of(storage.approx_distinct_libraries(spark, lab_folder)), exact.fetchall(), strict=True
-    ):
+    exact = connect(lab_folder).sql(sql.statement("server_intake") + " ORDER BY ALL NULLS FIRST").fetchall()
+    for found, true in zip(rows_of(storage.approx_distinct_libraries(spark, lab_folder)), exact, strict=True):
         assert found[:3] == true[:3] and abs(found[3] - true[3]) <= max(2, 0.05 * true[3])
 
 
@@ -53,11 +39,7 @@ def test_a_library_on_many_servers_counts_once_in_the_total(spark):
 
 
 def test_the_review_sample_has_exactly_its_share_of_every_stratum(spark, lab_folder):
-    judged = connect(lab_folder).sql(
-        f"""SELECT analysis_group_idx, library_idx, route, qc_result, count(*) OVER (PARTITION BY route, qc_result)
-            FROM ({sql.statement("qc_verdict")}) JOIN ({sql.statement("library_sample_names")}) USING (library_idx)
-            WHERE qc_result IS NOT NULL"""
-    ).fetchall()
+    judged = connect(lab_folder).sql(sql.statement("verdict_strata")).fetchall()
     sample = rows_of(projects.qc_review_sample(spark, lab_folder))
     assert len(set(sample)) == len(sample) and set(sample) <= set(judged)
     assert Counter(row[2:] for row in sample) == {row[2:]: math.ceil(row[4] / 20) for row in judged}

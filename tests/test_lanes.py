@@ -88,13 +88,10 @@ def test_packing_in_many_pools_stays_close_to_the_fewest_lanes(spark):
 def test_the_plan_covers_every_shortfall(spark, lab_folder):
     demands = rows_of(top_up.top_up_demands(Catalog.read(spark, lab_folder)))
     checked_lanes(projects.top_up_lane_plan(spark, lab_folder), demands, top_up.LANE_GB)
-    largest = Counter()
-    for _, library, _, _, bases in demands:
-        largest[library] = max(largest[library], Decimal(bases) / GB)
-    shortfalls = connect(lab_folder).sql(
-        f"SELECT library_idx, max(missing_gb) FROM ({sql.statement('yield_shortfall')}) GROUP BY 1"
-    )
-    assert largest == dict(shortfalls.fetchall())
+    shortfalls = connect(lab_folder).sql(sql.statement("yield_shortfall")).fetchall()
+    # Of the sorted amounts, each library keeps its largest.
+    planned = dict(sorted((library, Decimal(bases) / GB) for _, library, _, _, bases in demands))
+    assert planned == dict(sorted((library, missing_gb) for _, library, missing_gb, _ in shortfalls))
 
 
 def test_a_top_up_takes_the_barcodes_of_the_latest_run_that_has_any(spark):

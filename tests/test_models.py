@@ -1,7 +1,6 @@
 """The models on data that they have not seen."""
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from lanewise import Catalog
 from lanewise.models import qc_failure, run_yield
@@ -23,11 +22,7 @@ def test_failed_libraries_get_higher_risks(spark, data_dir):
 
 def test_every_judged_library_gets_a_risk(spark, lab_folder):
     scored = predictions.qc_failure_model(spark, lab_folder)
-    expected = f"""
-        SELECT analysis_group_idx, library_idx, (expected_completion_at < '2025-10-01') IS NOT TRUE AS is_test,
-               qc_result = '불합격' AS has_failed, true AS risk
-        FROM ({sql.statement("qc_verdict")}) JOIN libraries USING (library_idx) WHERE qc_result IS NOT NULL"""
-    assert_matches_sql(scored.withColumn("risk", F.col("risk").between(0, 1)), expected, lab_folder)
+    assert_matches_sql(scored.where("risk between 0 and 1").drop("risk"), sql.statement("qc_outcomes"), lab_folder)
 
 
 def test_held_out_verdicts_do_not_reach_the_saved_model(spark, tmp_path):
@@ -58,12 +53,8 @@ def test_predicted_yields_beat_the_plan(spark, data_dir):
 
 def test_every_usable_result_gets_a_yield(spark, lab_folder):
     scored = predictions.run_yield_model(spark, lab_folder)
-    expected = f"""
-        SELECT DISTINCT seq_idx, (measured_at < '2025-10-01') IS NOT TRUE AS is_test, totalbases / 1e9 AS real_gb,
-               true AS predicted_gb
-        FROM seq_results SEMI JOIN ({sql.statement("usable_results")}) USING (seq_idx) JOIN runs USING (run_idx)
-        WHERE totalbases > 0 AND planned_output > 0"""
-    assert_matches_sql(scored.withColumn("predicted_gb", F.col("predicted_gb").between(0, 1e300)), expected, lab_folder)
+    predicted = scored.where("predicted_gb between 0 and 1e300").drop("predicted_gb")
+    assert_matches_sql(predicted, sql.statement("real_yields"), lab_folder)
 
 
 def test_lane_clusters_are_tight_and_settled(spark, data_dir):

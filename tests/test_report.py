@@ -61,15 +61,11 @@ def catalog(spark) -> Catalog:
     listed, early, late = lab.library(
         job, "listed", alias_kit="z"
     ), lab.flow_cell(name="FC9"), lab.flow_cell(name="FC1")
-    for flow_cell, lane, index, r2 in [
-        (late, 1, (10, "a"), "x"),
-        (early, 10, (11, "b"), " "),
-        (early, 2, (2, "b"), "x"),
-    ]:
-        kit = {"library_index_idx": index[0], "kit": index[1]}
-        lab.result(
-            lab.run(job, listed, flow_cell, lane=lane, library_index=kit, r2_report_path=r2), readlength=f"{9 - lane}"
-        )
+    runs = [(late, 1, (10, "a"), "x"), (early, 10, (11, "b"), " "), (early, 2, (2, "b"), "x")]
+    for flow_cell, lane, (index_idx, kit), r2 in runs:
+        index = {"library_index_idx": index_idx, "kit": kit}
+        run = lab.run(job, listed, flow_cell, lane=lane, library_index=index, r2_report_path=r2)
+        lab.result(run, readlength=f"{9 - lane}")
     lab.result(lab.run(job, listed, lane=None))
 
     gaps = lab.job(2)

@@ -169,9 +169,8 @@ def test_workers_get_nearly_equal_bytes_whatever_the_row_order(spark, many_parti
     assigned = file_selection.assign_workers(frame(spark, COPY_COLUMNS, copies), workers).collect()
     assert Counter(row[:5] for row in assigned) == Counter(copies)
     assert_balanced(assigned, workers)
-    assert set(
-        file_selection.assign_workers(frame(spark, COPY_COLUMNS, copies[::-1]), workers).collect()
-    ) == set(assigned)
+    backwards = file_selection.assign_workers(frame(spark, COPY_COLUMNS, copies[::-1]), workers)
+    assert set(backwards.collect()) == set(assigned)
 
 
 def test_every_selected_sample_file_gets_a_worker(spark, data_dir):
