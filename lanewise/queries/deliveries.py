@@ -2,31 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.operators import delivery_checks
+from lanewise.operators import delivery_audits
 from lanewise.sources.catalog import Catalog
 from lanewise.sources.tables import read_table
 
 
 def empty_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The requested jobs that would get no report file, and why."""
-    return delivery_checks.empty_groups(read_table(spark, folder, "export_requests"), Catalog.read(spark, folder))
+    return delivery_audits.empty_groups(read_table(spark, folder, "export_requests"), Catalog.read(spark, folder))
 
 
 def stale_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The jobs whose report should be sent again, because results were loaded after it was last requested."""
-    return delivery_checks.stale_reports(read_table(spark, folder, "export_requests"), Catalog.read(spark, folder))
+    return delivery_audits.stale_reports(read_table(spark, folder, "export_requests"), Catalog.read(spark, folder))
 
 
 def premature_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The delivery lines that went out without having passed QC."""
-    return delivery_checks.premature_deliveries(Catalog.read(spark, folder))
+    return delivery_audits.premature_deliveries(Catalog.read(spark, folder))
 
 
 def read_mode_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """The libraries that were sequenced in another read mode than the customer ordered."""
-    return delivery_checks.read_mode_mismatches(Catalog.read(spark, folder))
+    return delivery_audits.read_mode_mismatches(Catalog.read(spark, folder))
 
 
 def missing_read_files(spark: SparkSession, folder: str) -> DataFrame:
     """The read files that the reports point customers to, but that are absent from storage or empty."""
-    return delivery_checks.missing_read_files(Catalog.read(spark, folder), read_table(spark, folder, "storage_files"))
+    return delivery_audits.missing_read_files(Catalog.read(spark, folder), read_table(spark, folder, "storage_files"))

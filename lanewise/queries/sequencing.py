@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanewise.operators import audits, barcode_checks, lanes
+from lanewise.operators import audits, barcode_audits, lanes
 from lanewise.operators.lineage import flow_cell_results
 from lanewise.sources.catalog import Catalog
 from lanewise.sources.tables import read_table
@@ -30,12 +30,12 @@ def approx_quality_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """The runs whose entered barcodes differ from the registered index, with the likely slip."""
-    return barcode_checks.index_mismatches(read_table(spark, folder, "runs"))
+    return barcode_audits.index_mismatches(read_table(spark, folder, "runs"))
 
 
 def index_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of runs on one lane whose reads cannot be told apart by their barcodes."""
-    return barcode_checks.index_collisions(Catalog.read(spark, folder))
+    return barcode_audits.index_collisions(Catalog.read(spark, folder))
 
 
 def failed_flow_cell_impact(spark: SparkSession, folder: str) -> DataFrame:

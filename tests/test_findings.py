@@ -4,7 +4,7 @@ from datetime import datetime
 from decimal import Decimal
 
 from lanewise.functions.quality import FAILED, PASSED
-from lanewise.operators import audits, barcode_checks, delivery_checks, fulfilment, lanes, manifests, relations, storage
+from lanewise.operators import audits, barcode_audits, delivery_audits, fulfilment, lanes, manifests, relations, storage
 from lanewise.operators.lineage import flow_cell_results, sequenced_facts
 from tests.building import Lab, directory, rows_of, table
 
@@ -46,7 +46,7 @@ def test_barcode_slips(spark):
         {"run_idx": idx, "used_i7_sequence": i7, "used_i5_sequence": i5, "library_index": index}
         for idx, (i7, i5) in enumerate(entered)
     ]
-    findings = barcode_checks.index_mismatches(table(spark, "runs", runs))
+    findings = barcode_audits.index_mismatches(table(spark, "runs", runs))
     assert rows_of(findings) == [(1, "not_entered"), (2, "i5_reverse_complement"), (3, "swapped"), (4, "different")]
 
 
@@ -110,11 +110,11 @@ def test_checks_on_a_delivery_that_went_wrong_in_every_way(spark):
     requests = table(spark, "export_requests", [(1, "1", MAY), (2, "2", JUNE)])
     sightings = table(spark, "storage_files", [("/v/r", "S1_1.fq.gz", 0), ("/v/r", "S10_2.fq.gz", 5)])
 
-    assert rows_of(delivery_checks.empty_groups(requests, catalog)) == [(3, "unknown_group")]
-    assert rows_of(delivery_checks.stale_reports(requests, catalog)) == [(1, JUNE, JULY, 1, 1)]
-    assert rows_of(delivery_checks.premature_deliveries(catalog)) == [(1, library, "전송중", "failed_qc", 1)]
-    assert rows_of(delivery_checks.read_mode_mismatches(catalog)) == [(1, library, "SE75", "PE100", 1, 200)]
-    missing = delivery_checks.missing_read_files(catalog, sightings)
+    assert rows_of(delivery_audits.empty_groups(requests, catalog)) == [(3, "unknown_group")]
+    assert rows_of(delivery_audits.stale_reports(requests, catalog)) == [(1, JUNE, JULY, 1, 1)]
+    assert rows_of(delivery_audits.premature_deliveries(catalog)) == [(1, library, "전송중", "failed_qc", 1)]
+    assert rows_of(delivery_audits.read_mode_mismatches(catalog)) == [(1, library, "SE75", "PE100", 1, 200)]
+    missing = delivery_audits.missing_read_files(catalog, sightings)
     assert rows_of(missing, "mate", "finding") == [(1, "empty"), (2, "absent")]
 
 

@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from lanewise import Catalog
-from lanewise.operators import barcode_checks, top_up
+from lanewise.operators import barcode_audits, top_up
 from lanewise.queries import projects, sql
 from tests.building import Lab, frame, rows_of
 from tests.comparing import connect
@@ -28,14 +28,14 @@ def barcode(dice: random.Random, letters: str, *lengths: int) -> str:
 
 @pytest.mark.parametrize(("limit", "kept_blocks"), [(0, 1), (2, 1), (2, 3), (2, 6), (3, 3)])
 def test_collisions_on_a_crowded_lane_of_mixed_lengths(spark, monkeypatch, limit, kept_blocks):
-    monkeypatch.setattr(barcode_checks, "KEPT_BLOCKS", {0: 1, 100: kept_blocks})
+    monkeypatch.setattr(barcode_audits, "KEPT_BLOCKS", {0: 1, 100: kept_blocks})
     dice, lab = random.Random(0), Lab()
     codes = {run: (barcode(dice, "AC", 1, 6, 8, 8, 10), barcode(dice, "AN", 0, 3, 8, 10)) for run in range(400)}
     for run, (i7, i5) in codes.items():
         lab.add("runs", run_idx=run, lane=1, used_i7_sequence=f" {i7.lower()}", used_i5_sequence=i5 or None)
         lab.rows["run_run_group"] += [(run, 1)] * 2
     pairs = [(a, b, distance(codes[a], codes[b])) for a, b in combinations(codes, 2)]
-    found = barcode_checks.index_collisions(lab.catalog(spark), limit)
+    found = barcode_audits.index_collisions(lab.catalog(spark), limit)
     assert rows_of(found, "run_a", "run_b", "distance") == [pair for pair in pairs if pair[2] <= limit]
 
 
