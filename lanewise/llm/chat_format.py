@@ -126,7 +126,8 @@ def _run_machine(roles: Column, template: ChatTemplate) -> Column:
 
     moves = template.transitions.items()
     table = as_map({state: as_map({role: F.lit(to) for role, to in allowed.items()}) for state, allowed in moves})
-    start = F.struct(F.lit(next(iter(template.transitions))).alias("state"), F.lit(0).alias("taken"))
+    # The cast lets the state be null.
+    start = F.struct(F.lit(next(iter(template.transitions))), F.lit(0)).cast("struct<state string, taken int>")
     return F.aggregate(roles, start, step)
 
 
