@@ -104,10 +104,11 @@ def restorer(character_costs: np.ndarray) -> Callable[[pa.Array], Ragged]:
 
 def readings(span: bytes) -> Iterator[list[tuple[bytes, float]]]:
     """The lattice: for each byte, what the writer may have meant by it, with the channel's cost."""
+    punctuation_from = len(span.rstrip(b"!?.,\"')"))
     for position, byte in enumerate(span):
         character = chr(byte)
         options = [(span[position : position + 1], 0.0)]
-        if character in LOOK_ALIKES:
+        if character in LOOK_ALIKES and position < punctuation_from:
             options += [(letter.encode(), LOOK_ALIKE_COST) for letter in LOOK_ALIKES[character]]
         if character in SEPARATORS and 0 < position < len(span) - 1:
             options.append((b"", SEPARATOR_COST))
