@@ -46,7 +46,7 @@ def list_pages(spark: SparkSession, folder: str) -> DataFrame:
     refers to the ``page_id`` of its response.
     """
     columns = ["record_type", "payload_digest", "http_head", "payload", "page_id", "refers_to_page_id"]
-    records = read_warc(spark, folder, columns).where(F.col("record_type").isin("response", "revisit"))
+    records = read_warc(spark, folder, columns, where=F.col("record_type").isin("response", "revisit"))
     is_stored = F.col("record_type") == "response"
     stated_bytes = F.regexp_extract("http_head", r"(?im)^content-length: *(\d+)", 1).try_cast("bigint")
     stated_digest = F.substring_index("payload_digest", ":", -1)

@@ -3,7 +3,7 @@
 Files are packed into partitions by size; a file is never split, as nothing marks a record's start beyond doubt. Filters on
 the columns that come from headers are pushed into the reader, which then passes over the blocks of other records. It does
 the same for all records if the schema has neither ``http_head`` nor ``payload``. Tasks open files through Arrow's file
-systems.
+systems. Read through :func:`read_warc`, whose result is safe to use more than once.
 """
 
 import io
@@ -15,7 +15,7 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,18 +59,26 @@ _COMPARISONS = {
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(RECORD_SCHEMA), *, ignore_damage: bool = False
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(RECORD_SCHEMA),
+    where: Column | str = "true",
+    *,
+    ignore_damage: bool = False,
 ) -> DataFrame:
-    """The records of a file, or of all ``.warc`` and ``.warc.gz`` files under a folder.
+    """The records that meet ``where``, of a file or of all ``.warc`` and ``.warc.gz`` files under a folder.
 
     A column that ``RECORD_SCHEMA`` lacks is the header of that name, with ``_`` for ``-``, and null where a record has
-    none; filters on it are pushed down too. A damaged file fails the read, or with ``ignore_damage`` ends at the damage.
+    none. A damaged file fails the read, or with ``ignore_damage`` ends at the damage.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
     schema = ", ".join(f"`{name}` {RECORD_SCHEMA.get(name, 'string')}" for name in columns)
     options = {"minPartitions": task_count(spark), "ignoreDamage": ignore_damage}
-    return spark.read.format("warc").schema(schema).options(**options).load(arrow_uri(spark, path))
+    records = spark.read.format("warc").schema(schema).options(**options).load(arrow_uri(spark, path))
+    # Spark 4.1 keeps one reader for all uses of a loaded source, so a filter pushed by one use would cut the rows of the
+    # others. No later filter can pass this nondeterministic one, which is always true.
+    return records.where(where).where("spark_partition_id() >= 0")
 
 
 def write_warc(records: DataFrame, folder: str, *, compress: bool = True, file_bytes: int = FILE_BYTES) -> None:
