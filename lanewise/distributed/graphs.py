@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.distributed import subgraphs
-from lanewise.distributed.joins import skew_join
+from lanewise.distributed.joins import fanout_join, skew_join
 from lanewise.distributed.materialize import write_out
 from lanewise.session import send_with_tasks
 
@@ -32,7 +32,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while not (longest := newest.where(F.col("depth") == reach)).isEmpty():
         onward = paths.withColumnRenamed("src", "via")
         newest = write_out(
-            skew_join(longest.selectExpr("src", "dst as via"), onward, "via")
+            fanout_join(longest.selectExpr("src", "dst as via"), onward, "via")
             .where("src != dst")
             .groupBy("src", "dst")
             .agg((F.min("depth") + reach).alias("depth"))
@@ -47,16 +47,18 @@ def connected_components(edges: DataFrame, *, task_edges: int = TASK_EDGES) -> D
 
     In each pass, tasks find the components of the edges that they hold and name each after a random member.
     A node that two tasks name differently links these names, which makes a smaller graph for the next pass.
+    The last pass is the first whose graph has no more than ``task_edges`` edges.
     """
-    passes = []
-    while not passes or not edges.isEmpty():
-        names = write_out(_name_locally(edges, task_edges, seed=len(passes)))
+    passes, edges = [], write_out(edges.select("src", "dst"))
+    while edges.count() > task_edges:
+        names = write_out(_name_locally(edges.hint("rebalance", "src"), task_edges, seed=len(passes)))
         luckiest = F.min_by("component", F.xxhash64(F.lit(len(passes)), "component"))
         chosen = names.groupBy("node").agg(luckiest.alias("chosen"))
         passes.append(chosen.withColumnRenamed("chosen", "component"))
         links = names.join(chosen, "node").selectExpr("chosen as src", "component as node").distinct()
         links = skew_join(links, chosen, "node").selectExpr("src", "chosen as dst")
         edges = write_out(links.where("src != dst").distinct())
+    passes.append(write_out(_name_locally(edges.coalesce(1), task_edges, seed=len(passes))))
     return reduce(_rename_components, reversed(passes))
 
 
@@ -65,8 +67,7 @@ def _name_locally(edges: DataFrame, task_edges: int, seed: int) -> DataFrame:
         return map(subgraphs.name_components, subgraphs.in_chunks(batches, task_edges))
 
     lots = {f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
-    spread = edges.select("src", "dst").hint("rebalance", "src").withColumns(lots)
-    return spread.mapInPandas(name_components, "node bigint, component bigint")
+    return edges.withColumns(lots).mapInPandas(name_components, "node bigint, component bigint")
 
 
 def _rename_components(later: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Joins that hold up when one key carries a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.distributed.materialize import checkpoint
@@ -11,14 +12,21 @@ from lanewise.session import task_count
 # The number of keys that are salted. Any other key has less than one part in this many of the whole weight.
 SALTED_KEYS = 64
 
+# A key that multiplies is cut into cells of at least this many pairs, and the heaviest keys together into so many per task.
+PAIRS_PER_CELL = 4_096
+CELLS_PER_TASK = 32
+
+# A key is left whole if it gives no more pairs than this, or no more than so many times its own rows.
+MAX_WHOLE_PAIRS, MAX_WHOLE_GROWTH = 100_000, 4
+
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join whose hot keys adaptive execution is always able to split over many tasks.
+    """An equi-join in which adaptive execution can split any key that has many bytes on either side.
 
     Spark splits a skewed partition only if both inputs come straight from a shuffle and no later step relies
     on the join's partitioning. A neighbouring join or aggregate on the same key breaks that condition without
     notice. Joining on a hash of the key as well gives this join a partitioning that nothing else shares. A side
-    that Spark measures to be small is still broadcast.
+    that Spark measures to be small is still broadcast. Where both sides may repeat a key, use :func:`fanout_join`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_hash = F.xxhash64(*keys)
@@ -26,6 +34,47 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def fanout_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], sized_by: Sequence[DataFrame] | None = None
+) -> DataFrame:
+    """An inner join that spreads over all tasks the keys whose few rows on both sides make very many pairs.
+
+    Adaptive execution judges a key by its input, so it overlooks these. Each becomes a grid instead: a left row goes to
+    the cells of one row and a right row to those of one column, so that every pair meets once.
+
+    The keys of both sides are counted first, so these should be scans or checkpoints. Otherwise ``sized_by`` can name two
+    cheap tables that have about as many rows per key. The counts affect only the plan.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    key_hash, tasks = F.xxhash64(*keys), task_count(left.sparkSession)
+    n_left, n_right = (
+        side.dropna(subset=keys).groupBy(key_hash.alias("key")).agg(F.count("*").cast("double").alias(name))
+        for side, name in zip(sized_by or (left, right), ("n_left", "n_right"), strict=True)
+    )
+    multiplies = f"n_left * n_right > greatest({MAX_WHOLE_PAIRS}, {MAX_WHOLE_GROWTH} * (n_left + n_right))"
+    counts = n_left.where(f"n_left > {MAX_WHOLE_GROWTH}").join(n_right.where(f"n_right > {MAX_WHOLE_GROWTH}"), "key")
+    # Any key beyond these has less than half of one task's share of the pairs.
+    heaviest = counts.where(multiplies).orderBy(F.expr("n_left * n_right").desc()).take(2 * tasks)
+    if not heaviest:
+        return skew_join(left, right, keys)
+
+    cell = max(sum(row.n_left * row.n_right for row in heaviest) / (CELLS_PER_TASK * tasks), PAIRS_PER_CELL)
+    heights = {row.key: math.ceil(row.n_left / max(math.sqrt(cell), cell / row.n_right)) for row in heaviest}
+    widths = {row.key: math.ceil(row.n_right / max(math.sqrt(cell), cell / row.n_left)) for row in heaviest}
+    grid, cell_key = {"_row": _by_key(key_hash, heights), "_column": _by_key(key_hash, widths)}, [*keys, "_row", "_column"]
+
+    def dealt(side: DataFrame, one: str, every: str) -> DataFrame:
+        side = side.withColumn(one, F.pmod(F.hash(*side.columns), grid[one]))
+        return side.withColumn(every, F.explode(F.sequence(F.lit(0), grid[every] - 1))).repartition(tasks, *cell_key)
+
+    return dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), cell_key).drop(*grid)
+
+
+def _by_key(key_hash: Column, sizes: Mapping[int, int]) -> Column:
+    listed = F.expr(f"map({', '.join(f'{key}L, {size}' for key, size in sizes.items())})")
+    return F.when(key_hash.isin(list(sizes)), listed[key_hash]).otherwise(1)
+
+
 def salted_join(left: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
     """An inner join with one ``lookup`` row per key, which deals the rows of the heaviest keys out over all tasks.
 
