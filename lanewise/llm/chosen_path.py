@@ -57,13 +57,13 @@ def leaves(sets: DataFrame, threshold: float, recall: float, leaf_size: int) ->
             finished, still_open = _descend(members, threshold, leaf_size)
             found.append(finished)
             level += LEVELS_PER_PASS
-            members = None if still_open.isEmpty() else skew_join(still_open, sets, "set_id")
+            members = None if still_open is None else skew_join(still_open, sets, "set_id")
         grown, depth = needed, max(depth, level)
     return reduce(DataFrame.union, found).distinct()
 
 
-def _descend(members: DataFrame, threshold: float, leaf_size: int) -> tuple[DataFrame, DataFrame]:
-    """Go down one pass, and return the members of leaves and those of the nodes that must branch again."""
+def _descend(members: DataFrame, threshold: float, leaf_size: int) -> tuple[DataFrame, DataFrame | None]:
+    """Go down one pass, and return the members of leaves and those of the nodes that must branch again, if any."""
     for _ in range(LEVELS_PER_PASS):
         members = _branch(members, threshold)
     nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("set_id").alias("leaf"))
@@ -74,8 +74,10 @@ def _descend(members: DataFrame, threshold: float, leaf_size: int) -> tuple[Data
     # Members that are alike to this degree are each at about the threshold from their common core.
     large = placed.where(F.col("size") > leaf_size).groupBy("node").agg(_mean_similarity().alias("similarity"))
     loose = write_out(large.where(F.col("similarity") < threshold**2))
+    if loose.isEmpty():
+        return placed.select("leaf", "set_id"), None
     finished, still_open = (skew_join(placed, loose, "node", how) for how in ("left_anti", "left_semi"))
-    return finished.select("leaf", "set_id"), still_open.select("node", "set_id")
+    return finished.select("leaf", "set_id"), write_out(still_open.select("node", "set_id"))
 
 
 def _branch(members: DataFrame, threshold: float) -> DataFrame:

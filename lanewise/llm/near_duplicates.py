@@ -59,10 +59,10 @@ def mark_near_duplicates(docs: DataFrame, join: SimilarityJoin = SimilarityJoin(
     sets = signed.where("n_shingles > 0").groupBy("set_digest").agg(example.alias("example"))
     sets = write_out(sets.select("set_digest", "example.*"))
 
-    groups = sets.join(_components(docs, sets, join), "set_id", "left").select("set_digest", "set_id", "node")
-    grouped = skew_join(signed, groups, "set_digest", "left").select(
-        "doc_id", "text_hash", "n_shingles", "row_id", F.coalesce("node", "set_id", "row_id").alias("group")
-    )
+    # A set that shares no leaf is a group by its digest, and an empty one by its row.
+    group = "struct(if(n_shingles = 0, row_id, node), if(node is null, set_digest, null)) as group"
+    grouped = skew_join(signed, _components(docs, sets, join), "set_digest", "left")
+    grouped = grouped.selectExpr("doc_id", "text_hash", "n_shingles", "row_id", group)
     return with_first_of_group(write_out(grouped), "group", "doc_id").selectExpr(
         "doc_id", "n_shingles", "first.doc_id as component_id", "row_id = first.row_id as kept", "group_size", "text_hash"
     )
@@ -80,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, join: SimilarityJoin = SimilarityJoin(
 
 
 def _components(docs: DataFrame, sets: DataFrame, join: SimilarityJoin) -> DataFrame:
-    """For each ``set_id`` that shares a leaf with another, one set of its component as ``node``."""
+    """For each ``set_digest`` that shares a leaf with another, one set of its component as ``node``."""
     leaves = chosen_path.leaves(sets, join.threshold, join.recall, join.leaf_size)
     members = skew_join(leaves, sets.drop("signature", "sketch"), "set_id").withColumn("node", F.col("set_id"))
     members = write_out(members)
@@ -93,7 +93,7 @@ def _components(docs: DataFrame, sets: DataFrame, join: SimilarityJoin) -> DataF
     crowds = _crowds_with_strays(members.where("blocks > 1"), join)
     if not crowds.isEmpty():
         members = _merge(members, _links(docs, crowds, _stray_tiles(crowds), join))
-    return members.select("set_id", "node").distinct()
+    return members.select("set_digest", "node").distinct()
 
 
 def _blocks(join: SimilarityJoin) -> Column:

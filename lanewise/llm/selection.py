@@ -30,9 +30,9 @@ def may_be_among(rows: DataFrame, key: Column, *, max_words: int = MAX_FILTER_WO
     bits = reduce(
         lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, _six_bits(hashed, at)) for at in (0, 6, 12))
     )
-    blank = rows.sparkSession.range(n_words).selectExpr("int(id) as word", "0L as bits")
+    blank = rows.sparkSession.range(0, n_words, numPartitions=1).selectExpr("int(id) as word", "0L as bits")
     filled = blank.union(rows.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    words = filled.agg(F.expr("sort_array(collect_list(struct(word, bits))).bits")).scalar()
+    words = filled.coalesce(1).agg(F.expr("sort_array(collect_list(struct(word, bits))).bits")).scalar()
     return F.get(words, word).bitwiseAND(bits).eqNullSafe(bits)
 
 
