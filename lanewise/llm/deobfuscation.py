@@ -184,7 +184,9 @@ def _disguised_spans(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     follower = words.starts + 1
     ends_there = (symbols[follower] == 0) | (data[follower] == ord("!"))
     lone = (symbols[words.starts] > 0) & (words.lengths <= 2) & ends_there
-    triples = np.flatnonzero(lone[first] & lone[second] & lone[third] & (words.starts[third] - words.starts[first] == 4))
+    follows = lone & (np.diff(words.starts, prepend=0) == 2)
+    follows[words.bounds[words.bounds < len(follows)]] = False
+    triples = np.flatnonzero(lone[first] & follows[second] & follows[third])
     continues = np.zeros(len(suspect) + 1, bool)
     suspect[triples] = suspect[triples + 2] = continues[triples + 1] = continues[triples + 2] = True
     return words.starts[suspect & ~continues[:-1]], (words.starts + words.lengths)[suspect & ~continues[1:]]
