@@ -4,7 +4,7 @@ Each byte of a text can be read as itself, as a letter that it resembles, or as
 and the Viterbi algorithm finds its cheapest path under the channel's costs and a character 4-gram model of the corpus.
 
 The lattice branches only within words that show a sign of disguise: a look-alike beside a letter, a separator between
-letters, a letter three times running, or three lone characters in a row. All other text has a single path.
+letters, a letter three times running, or a letter among three lone characters. All other text has a single path.
 """
 
 import math
@@ -187,6 +187,7 @@ def _disguised_spans(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     follows = lone & (np.diff(words.starts, prepend=0) == 2)
     follows[words.bounds[words.bounds < len(follows)]] = False
     triples = np.flatnonzero(lone[first] & follows[second] & follows[third])
+    triples = triples[letter[words.starts[triples, None] + [0, 2, 4]].any(axis=1)]
     continues = np.zeros(len(suspect) + 1, bool)
     suspect[triples] = suspect[triples + 2] = continues[triples + 1] = continues[triples + 2] = True
     return words.starts[suspect & ~continues[:-1]], (words.starts + words.lengths)[suspect & ~continues[1:]]
