@@ -1,6 +1,7 @@
 """Grouping that yields totals and ordered lists of distinct values in one pass."""
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -38,29 +39,38 @@ def roll_up(
 ) -> DataFrame:
     """One row per key, with each measure, each list (null without values) and its length as ``<list>_size``.
 
-    A key's rows are reduced to one per combination of listed values before anything is collected. What a task holds
-    for a key therefore depends on the length of its finished lists, and not on its number of rows.
+    Each list is reduced to one entry per value and sorting parts before anything is collected. What a task holds for a
+    key therefore depends on the length of its finished lists, and not on its number of rows.
     """
     measures = measures or {}
     if not lists:
         return rows.groupBy(*keys).agg(*_aggregates(measures))
 
-    values = {name: as_column(listed.value) for name, listed in lists.items()}
-    parts = [part for listed in lists.values() for part in (*listed.before, *listed.after)]
-    positions = (_smallest(listed.position).alias(f"{name}_at") for name, listed in lists.items())
-    combinations = rows.withColumns(values).groupBy(*keys, *parts, *lists).agg(*positions, *_aggregates(measures))
+    def only_for(name: str, column: ColumnOrName) -> Column:
+        return F.when(F.col("_list") == list(lists).index(name), as_column(column))
 
+    # Every row comes once per list, with nulls for the other lists. The measures go with the first.
+    values = {name: only_for(name, listed.value) for name, listed in lists.items()}
+    parts = {f"_{part}": only_for(name, part) for name, own in lists.items() for part in (*own.before, *own.after)}
+    once = {name: Measure(combine, only_for(next(iter(lists)), value)) for name, (combine, value) in measures.items()}
+    positions = (_smallest(listed.position).alias(f"{name}_at") for name, listed in lists.items())
     entries = (
-        F.struct(*listed.before, f"{name}_at", *listed.after, name).alias(name) for name, listed in lists.items()
-    )
-    collected = combinations.groupBy(*keys).agg(
-        F.collect_list(F.struct(*entries)).alias("_entries"), *_aggregates(combine_again(measures))
+        rows.withColumn("_list", F.explode(F.lit(list(range(len(lists))))))
+        .withColumns(values | parts)
+        .groupBy(*keys, *parts, *lists)
+        .agg(*positions, *_aggregates(once))
     )
+
+    def gathered(name: str, listed: OrderedList) -> Column:
+        order = [*(f"_{part}" for part in listed.before), f"{name}_at", *(f"_{part}" for part in listed.after), name]
+        return F.collect_list(F.when(F.isnotnull(name), F.struct(*order))).alias(name)
+
+    collected = entries.groupBy(*keys).agg(*starmap(gathered, lists.items()), *_aggregates(combine_again(measures)))
     # Besides the nulls, array_except drops every repeat of a value, and it keeps the order.
-    ordered = {name: F.expr(f"array_except(sort_array(_entries.{name}).{name}, array(null))") for name in lists}
+    ordered = {name: F.expr(f"array_except(sort_array({name}).{name}, array(null))") for name in lists}
     sizes = {f"{name}_size": F.size(name).cast("bigint") for name in lists}
     texts = {name: comma_list(F.col(name).cast("array<string>")) for name in lists}
-    return collected.withColumns(ordered).withColumns(texts | sizes).drop("_entries")
+    return collected.withColumns(ordered).withColumns(texts | sizes).select(*keys, *measures, *texts, *sizes)
 
 
 def _aggregates(measures: Mapping[str, Measure]) -> list[Column]:

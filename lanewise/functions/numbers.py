@@ -21,18 +21,18 @@ def whole(count: ColumnOrName) -> Column:
 
 def gigabases(bases: ColumnOrName) -> Column:
     """A number of bases in Gb, with all nine decimals."""
-    return whole(bases) * F.lit(Decimal(1) / BASES_PER_GB)
+    return as_column(bases).cast("decimal(26,0)") * F.lit(Decimal(1) / BASES_PER_GB)
 
 
 def percentage(count: str, total: str, places: int) -> Column:
     """``100 * count / total`` of two columns, cut toward zero at ``places``; null if the total is 0.
 
-    The count is a whole number, and the total has up to four decimals.
+    The count is a whole number of up to 27 digits, and the total has up to four decimals.
     """
-    scaled = f"cast({count} as decimal(19,0)) * {10 ** (places + 2)}"
-    divisor = f"cast({total} as decimal(30,4))"
+    scaled = f"try_cast({count} as decimal(27,0)) * {10 ** (places + 2)}"
+    divisor = f"try_cast({total} as decimal(30,4))"
     steps = f"try_divide({scaled} - try_mod({scaled}, {divisor}), {divisor})"
-    return F.expr(f"cast({steps} as decimal(30,0)) * {Decimal(1).scaleb(-places):f}")
+    return F.expr(f"try_cast({steps} as decimal(30,0)) * {Decimal(1).scaleb(-places):f}")
 
 
 def fraction(count: ColumnOrName, total: ColumnOrName) -> Column:

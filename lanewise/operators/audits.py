@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.distributed.joins import skew_join
+from lanewise.distributed.joins import fanout_join, skew_join
 from lanewise.distributed.materialize import checkpoint, with_costly_columns
 from lanewise.distributed.rollup import Measure, distinct_of_each, drop_copies, roll_up
 from lanewise.functions import quality
@@ -219,7 +219,8 @@ def manifest_differences(parsed: DataFrame, catalog: Catalog) -> DataFrame:
     parsed = checkpoint(parsed)
     location_key = [*SAMPLE_KEY, "dir_path"]
     paths = lineage.sequenced_facts(catalog).selectExpr("library_name as sample_id", "rawdata_path as dir_path")
-    catalogued = skew_join(named_records(parsed).select(*SAMPLE_KEY).distinct(), paths.dropna().distinct(), "sample_id")
+    samples = named_records(parsed).select(*SAMPLE_KEY).distinct()
+    catalogued = fanout_join(samples, checkpoint(paths.dropna().distinct()), "sample_id")
     one_sided = (
         manifest_locations(parsed)
         .selectExpr(*location_key, "true as is_listed")

@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.distributed.joins import salted_join, skew_join
+from lanewise.distributed.joins import fanout_join, salted_join, skew_join
 from lanewise.distributed.materialize import checkpoint
 from lanewise.functions.barcodes import COLLISION_DISTANCE, clean_barcode, mismatches, reverse_complement
 from lanewise.operators.lanes import LANE_KEY
@@ -50,7 +50,7 @@ def index_collisions(catalog: Catalog, max_distance: int = COLLISION_DISTANCE) -
     pairs = reused.unionByName(_close_barcodes(barcodes.drop("count"), max_distance))
     for side in "ab":
         owners = runs.withColumnsRenamed({name: f"{name}_{side}" for name in ("run_idx", "i7", "i5")})
-        pairs = skew_join(pairs, owners, [*LANE_KEY, f"i7_{side}", f"i5_{side}"])
+        pairs = fanout_join(checkpoint(pairs), owners, [*LANE_KEY, f"i7_{side}", f"i5_{side}"])
     return pairs.where("i7_a != i7_b or i5_a != i5_b or run_idx_a < run_idx_b").selectExpr(
         "run_group_idx",
         "least(run_idx_a, run_idx_b) as run_a",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lanewise.distributed.joins import skew_join
 from lanewise.distributed.rollup import Measure, OrderedList, roll_up
 from lanewise.functions import ColumnOrName, quality
-from lanewise.functions.numbers import format_amount, gigabases, percentage
+from lanewise.functions.numbers import format_amount, gigabases, percentage, whole
 from lanewise.functions.quality import QUALITY_COUNTS, QUALITY_RATES, STANDARD_MARKS, PassMarks
 from lanewise.functions.text import is_blank
 from lanewise.operators.groups import group_attributes
@@ -43,11 +43,18 @@ SUMMARY_COLUMNS = [
 
 
 def _sums(*columns: str) -> dict[str, Measure]:
-    return {name: Measure(F.sum, name) for name in columns}
+    """Counters are summed as decimals, so that one library's impossible counts cannot stop the others."""
+    return {name: Measure(F.sum, whole(name)) for name in columns}
+
+
+def with_plain_counts(totals: DataFrame) -> DataFrame:
+    """The totals with their bases and reads as 64-bit counts; null where a sum is too large for one."""
+    return totals.withColumns({name: F.col(name).try_cast("bigint") for name in ("totalbases", "totalreads")})
 
 
 def _yield_measures() -> dict[str, Measure]:
-    return {"n_facts": Measure(F.sum, F.lit(1)), **_sums("totalbases", "totalreads", "n_count", "planned_output")}
+    counted = {"n_facts": Measure(F.sum, F.lit(1)), "planned_output": Measure(F.sum, "planned_output")}
+    return counted | _sums("totalbases", "totalreads", "n_count")
 
 
 def quality_measures() -> dict[str, Measure]:
@@ -80,7 +87,7 @@ def _location_list() -> dict[str, OrderedList]:
 
 
 def _with_printed_amounts(totals: DataFrame) -> DataFrame:
-    return totals.withColumns(
+    printed = totals.withColumns(
         {
             "library_output": format_amount("library_output"),
             "planned_output": format_amount("planned_output"),
@@ -89,6 +96,7 @@ def _with_printed_amounts(totals: DataFrame) -> DataFrame:
             "n_rate": format_amount(percentage("n_count", "totalbases", places=3)),
         }
     )
+    return with_plain_counts(printed)
 
 
 def grade(totals: DataFrame, marks: PassMarks = STANDARD_MARKS, is_paired: ColumnOrName | None = None) -> DataFrame:
@@ -135,7 +143,7 @@ def library_quality(facts: DataFrame, *carried: str, marks: PassMarks = STANDARD
     ``carried`` names further columns to keep, which must be the same on all facts of a job and library.
     """
     keys = [*LIBRARY_KEY, *carried]
-    return grade(roll_up(facts, keys, quality_measures()), marks).select(
+    return with_plain_counts(grade(roll_up(facts, keys, quality_measures()), marks)).select(
         *keys, "totalbases", "totalreads", "is_paired", *QUALITY_RATES, "qc_result", "missed_marks"
     )
 

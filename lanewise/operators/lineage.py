@@ -10,7 +10,7 @@ Every input is rid of its repeats before it is joined, so repeated rows never mu
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.distributed.joins import skew_join
+from lanewise.distributed.joins import fanout_join, skew_join
 from lanewise.distributed.rollup import OrderedList, drop_copies, roll_up
 from lanewise.sources.catalog import Catalog
 
@@ -151,14 +151,15 @@ def bookings(catalog: Catalog) -> DataFrame:
     return sequenced.select(*LIBRARY_KEY, "run_idx").distinct()
 
 
-def placements(catalog: Catalog) -> DataFrame:
+def placements(catalog: Catalog, libraries: DataFrame | None = None) -> DataFrame:
     """Where the results of each run count: one row per job, library, run, run group and starter.
 
-    This is the part of the facts that is known before any result arrives.
+    This is the part of the facts that is known before any result arrives. ``libraries`` can take the place of
+    :func:`libraries_with_samples`, to bring further columns along.
     """
     groups = groups_with_project(catalog.analysis_groups).select("analysis_group_idx", "project_idx")
     booked = skew_join(bookings(catalog), groups, "analysis_group_idx")
-    booked = skew_join(booked, libraries_with_samples(catalog), "library_idx")
+    booked = skew_join(booked, libraries_with_samples(catalog) if libraries is None else libraries, "library_idx")
     return (
         skew_join(booked, _usable_runs(catalog), "run_idx")
         .withColumn("kit", F.coalesce("library_index.kit", "kit", "alias_kit"))
@@ -166,17 +167,13 @@ def placements(catalog: Catalog) -> DataFrame:
     )
 
 
-def place_results(results: DataFrame, run_placements: DataFrame) -> DataFrame:
-    """The facts that a table or stream of results makes with :func:`placements`."""
-    return skew_join(final_deposits(results), run_placements, "run_idx")
-
-
-def sequenced_facts(catalog: Catalog) -> DataFrame:
+def sequenced_facts(catalog: Catalog, libraries: DataFrame | None = None) -> DataFrame:
     """One row per job, library, result, run group, directory and starter, with the columns of them all.
 
     A result counts again for a second starter, run group or directory, but not for a second sample or analysis.
     """
-    return place_results(catalog.seq_results, placements(catalog))
+    sides = final_deposits(catalog.seq_results), placements(catalog, libraries)
+    return fanout_join(*sides, "run_idx", sized_by=(catalog.seq_results, catalog.analyses))
 
 
 def analysis_only_facts(catalog: Catalog) -> DataFrame:
@@ -190,9 +187,8 @@ def analysis_only_facts(catalog: Catalog) -> DataFrame:
 
 def run_facts(catalog: Catalog) -> DataFrame:
     """The facts of all three routes in one table; columns that a route lacks are null."""
-    names = named_libraries(catalog).select("library_idx", "delivery_name_array")
     return (
-        skew_join(sequenced_facts(catalog), names, "library_idx")
+        sequenced_facts(catalog, named_libraries(catalog))
         .unionByName(analysis_only_facts(catalog), allowMissingColumns=True)
         .select(
             "analysis_group_idx",

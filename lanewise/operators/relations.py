@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.distributed import graphs
-from lanewise.distributed.joins import skew_join
-from lanewise.distributed.materialize import write_out
+from lanewise.distributed.joins import fanout_join, skew_join
+from lanewise.distributed.materialize import checkpoint, write_out
 from lanewise.distributed.rollup import distinct_of_each
 from lanewise.functions.text import parse_id_list
 from lanewise.operators.lineage import library_samples, sequenced_facts
@@ -27,7 +27,7 @@ def merged_yield(catalog: Catalog) -> DataFrame:
     """Each library's yield over the direct members of a merged job, every result counting once."""
     keys, result = ["merged_idx", "library_idx"], ["seq_idx", "totalbases", "totalreads"]
     facts = sequenced_facts(catalog).selectExpr("analysis_group_idx as member_idx", "library_idx", *result)
-    merged = skew_join(facts, merge_members(catalog.analysis_groups), "member_idx")
+    merged = fanout_join(checkpoint(facts.distinct()), merge_members(catalog.analysis_groups), "member_idx")
     return distinct_of_each(merged, keys, ["member_idx"], result).groupBy(*keys).agg(
         F.count("member_idx").alias("n_members"),
         F.count("seq_idx").alias("n_results"),

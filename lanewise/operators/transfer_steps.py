@@ -6,7 +6,7 @@ Plans are rows, never shell text, so nothing in a manifest can become a command.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.distributed.joins import skew_join
+from lanewise.distributed.joins import fanout_join, skew_join
 from lanewise.distributed.materialize import checkpoint
 from lanewise.distributed.ordering import number_rows
 from lanewise.distributed.rollup import combine_again, roll_up
@@ -32,11 +32,11 @@ def transfer_steps(parsed: DataFrame, remote: Remote, *, distinct: bool = False)
         copies = distinct_locations(locations).select(*SAMPLE_KEY, "dir_path", "first_entry")
     else:
         copies = locations.select(*SAMPLE_KEY, "dir_path", entry_order().alias("first_entry"))
-    blocks = number_rows(blocks, ["manifest_name"], ["row_no"], "block_no")
-    copies = number_rows(copies, SAMPLE_KEY, ["first_entry"], "copy_no")
+    blocks = checkpoint(number_rows(blocks, ["manifest_name"], ["row_no"], "block_no"))
+    copies = checkpoint(number_rows(copies, SAMPLE_KEY, ["first_entry"], "copy_no"))
 
     directory_steps = blocks.withColumn("copy_no", F.lit(0))
-    return directory_steps.unionByName(skew_join(blocks, copies, SAMPLE_KEY), allowMissingColumns=True).select(
+    return directory_steps.unionByName(fanout_join(blocks, copies, SAMPLE_KEY), allowMissingColumns=True).select(
         "manifest_name",
         F.col("block_no").cast("int"),
         F.expr("int(copy_no + 1) as step_no"),

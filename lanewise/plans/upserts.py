@@ -8,8 +8,8 @@ from lanewise.distributed.materialize import write_out
 from lanewise.distributed.rollup import combine_again, roll_up
 from lanewise.functions.quality import STANDARD_MARKS, PassMarks
 from lanewise.operators.audits import faulty_results
-from lanewise.operators.libraries import grade, quality_measures
-from lanewise.operators.lineage import LIBRARY_KEY, place_results, placements
+from lanewise.operators.libraries import grade, quality_measures, with_plain_counts
+from lanewise.operators.lineage import LIBRARY_KEY, sequenced_facts
 from lanewise.operators.storage import FILE_KEY, current_files
 from lanewise.sources.catalog import Catalog
 from lanewise.sources.stored_table import StoredTable
@@ -34,11 +34,11 @@ class LibraryQcTable:
         """Merge in rows of ``seq_results``. The catalog says which libraries their runs belong to."""
         measures = quality_measures()
         result_key = [*LIBRARY_KEY, "seq_idx"]
-        batch = write_out(roll_up(place_results(results, placements(catalog)), result_key, measures))
+        batch = write_out(roll_up(sequenced_facts(catalog.replace(seq_results=results)), result_key, measures))
         self._contributions.append(batch.join(self._contributions.read_or_empty(batch), result_key, "left_anti"))
 
         touched = skew_join(self._contributions.read(), batch.select(*LIBRARY_KEY).distinct(), LIBRARY_KEY, "left_semi")
-        totals = grade(roll_up(touched, LIBRARY_KEY, combine_again(measures)), self._marks)
+        totals = with_plain_counts(grade(roll_up(touched, LIBRARY_KEY, combine_again(measures)), self._marks))
         stored = self._libraries.read_or_empty(totals).select(*LIBRARY_KEY, F.struct(*_QC_VALUES).alias("stored"))
         self._libraries.upsert(
             totals.join(stored, LIBRARY_KEY, "left")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise.distributed import graphs
-from lanewise.distributed.joins import candidate_prefixes, salted_join, skew_join
+from lanewise.distributed.joins import candidate_prefixes, fanout_join, salted_join, skew_join
 from lanewise.distributed.ordering import exact_median, rank_rows, running_total
 from lanewise.distributed.rollup import Measure, OrderedList, roll_up
 from tests.building import frame, rows_of
@@ -59,6 +59,20 @@ def test_a_heavy_key_is_dealt_out_however_few_bytes_it_has(spark, settings):
     assert sum(per_task) == 8000 and max(per_task) < 2500
 
 
+@pytest.mark.parametrize(("n_left", "n_right"), [(4000, 4000), (1500, 1500), (30, 40_000)])
+@pytest.mark.parametrize("broadcast_bytes", [-1, 2**20])
+def test_the_pairs_of_a_key_that_multiplies_are_made_by_all_tasks(spark, settings, n_left, n_right, broadcast_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes, "spark.sql.shuffle.partitions": 16})
+    left, right = (
+        spark.range(-hot, 500).selectExpr("nullif(greatest(id, -1), 0) as key", f"abs(id) as {name}")
+        for hot, name in ((n_left, "a"), (n_right, "b"))
+    )
+    tasks = fanout_join(left, right, "key").groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("sum(a * b)"))
+    _, counts, products = zip(*tasks.collect(), strict=True)
+    assert sum(counts) == n_left * n_right + 499 and max(counts) < 2 * sum(counts) / 16
+    assert sum(products) == sum(range(n_left + 1)) * sum(range(n_right + 1)) + sum(n * n for n in range(500))
+
+
 def test_prefix_candidates_grow_with_the_lengths_and_not_with_the_pairs(spark):
     names = spark.range(5000).selectExpr("'d' as dir", "'S' || id || '.gz' as name")
     prefixes = spark.range(5000).selectExpr("'d' as dir", "'S' || id as prefix")
