@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.functions.paths import COMPRESSED_SUFFIX, Remote
-from lanewise.plans.export import export_reports
+from lanewise.plans.export import export_from_database, export_reports
 from lanewise.plans.snapshot import extract_snapshot, open_catalog, write_snapshot
 from lanewise.plans.transfers import plan_from_catalog, plan_transfers
 from lanewise.queries import all_queries
@@ -36,6 +36,8 @@ _TABLE_STREAMS = {
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write one CSV delivery report per requested job."""
     requests = args.id if args.requests is None else read_table(spark, args.requests, "export_requests", verify=True)
+    if args.connection:
+        return export_from_database(spark, _database(args), requests, args.output, resume=args.resume)
     return export_reports(open_catalog(spark, args.catalog), requests, args.output, resume=args.resume)
 
 
@@ -57,7 +59,7 @@ def _snapshot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take a snapshot of the catalog from the lab's database."""
-    return extract_snapshot(spark, Database(**json.loads(args.connection.read_text(encoding="utf-8"))), args.output)
+    return extract_snapshot(spark, _database(args), args.output)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -69,7 +71,8 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _watch_manifests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Plan each manifest that appears in a folder, exactly once."""
-    job = ManifestPlans(spark, args.output, _remote(args), prefix=args.prefix, distinct=args.distinct)
+    options = {"prefix": args.prefix, "distinct": args.distinct, "downloads": args.manifests}
+    job = ManifestPlans(spark, args.output, _remote(args), **options)
     return _follow(job, stream_manifest_folder(spark, args.manifests, args.prefix), args.every)
 
 
@@ -82,6 +85,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.parquet(args.save)
 
 
+def _database(args: argparse.Namespace) -> Database:
+    return Database(**json.loads(args.connection.read_text(encoding="utf-8")))
+
+
 def _remote(args: argparse.Namespace) -> Remote:
     return Remote(args.user, args.host, args.suffix)
 
@@ -113,7 +120,10 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    export = command(_export, catalog, output)
+    export = command(_export, output)
+    source = export.add_mutually_exclusive_group(required=True)
+    source.add_argument("--catalog", help="folder of the nine catalog tables, or of snapshots")
+    source.add_argument("--connection", type=Path, help="JSON file with the url and options of the lab's database")
     wanted = export.add_mutually_exclusive_group(required=True)
     wanted.add_argument("--id", help="one job, merged or not")
     wanted.add_argument("--requests", help="folder that holds the export_requests table")

@@ -5,11 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.folders import literal, scratch_folder, shared_folder
+from lanewise.folders import literal, scratch_folder, scratch_is_passing, shared_folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows that several later steps read. This is the cheaper of the two ways."""
+    if scratch_is_passing():
+        # Spark chooses where its own checkpoints go, so they could not be removed with the rest.
+        return write_out(rows)
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

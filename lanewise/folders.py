@@ -5,15 +5,18 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, closing, contextmanager
-from urllib.parse import quote, unquote
+from contextvars import ContextVar
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from lanewise.session import settings_unless_set
 
 # On a mounted disk, Hadoop would otherwise put a hidden checksum file beside every file that it creates.
 _NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+_passing_scratch: ContextVar[str | None] = ContextVar("passing_scratch", default=None)
+
 
 def literal(path: str) -> str:
     """Escape a path or name so that a glob pattern takes every character of it literally."""
@@ -31,11 +34,6 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     return _texts(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(path)))
 
 
-def input_names(rows: DataFrame) -> list[str]:
-    """The names of the files that Spark listed for a reader, with the empty ones and those that a filter excludes."""
-    return [unquote(last_piece(uri)) for uri in _texts(rows.sparkSession, rows._jdf.inputFiles())]
-
-
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Create a small file; fails if it exists."""
     file_system, target = _locate(spark, path)
@@ -107,7 +105,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_passing_scratch.get() or shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch folders that this thread takes during a block, and remove them when it ends."""
+    with staging_folder(spark, shared_folder(spark)) as folder:
+        token = _passing_scratch.set(folder)
+        try:
+            yield
+        finally:
+            _passing_scratch.reset(token)
+
+
+def scratch_is_passing() -> bool:
+    """Whether this thread is inside :func:`passing_scratch`."""
+    return _passing_scratch.get() is not None
 
 
 def _locate(spark: SparkSession, path: str):

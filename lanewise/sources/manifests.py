@@ -1,10 +1,11 @@
 """Manifest files in a download folder, read whole as ``manifest_name`` and ``csv_text``."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.folders import input_names, literal
+from lanewise.distributed.materialize import checkpoint
+from lanewise.folders import literal
+from lanewise.sources.named_files import list_files
 from lanewise.sources.tables import BATCH_BYTES, file_stream
 
 MANIFEST_PREFIX = "LIMS"
@@ -16,28 +17,35 @@ def read_manifest_folder(
     spark: SparkSession, folder: str, prefix: str = MANIFEST_PREFIX, *, first_only: bool = False
 ) -> DataFrame:
     """The files whose name starts with ``prefix``, or only the first by name. It is an error if there is none."""
-    reader = spark.read.format("binaryFile")
-    everything = reader.load(literal(folder), pathGlobFilter=f"{literal(prefix)}*")
-    names = sorted(name for name in input_names(everything) if name.startswith(prefix))
-    if not names:
+    listed = checkpoint(list_files(spark, folder, prefix))
+    first = listed.agg(F.min("file_name")).first()[0]
+    if first is None:
         raise FileNotFoundError(f"no file in {folder} has a name that starts with {prefix!r}")
-    if first_only:
-        names = names[:1]
-    files = _as_text(reader.load(literal(folder), pathGlobFilter=literal(names[0])) if first_only else everything)
+    pattern = literal(first) if first_only else f"{literal(prefix)}*"
+    files = _as_text(spark.read.format("binaryFile").load(literal(folder), pathGlobFilter=pattern))
+    return files.unionByName(_empty(listed.where(F.col("file_name") == first) if first_only else listed))
 
-    # Spark's readers pass over files of no length, but an empty manifest has to be reported.
-    listed = spark.createDataFrame(pa.table({"manifest_name": names}))
-    return files.unionByName(listed.join(files, "manifest_name", "left_anti").withColumn("csv_text", F.lit("")))
+
+def empty_manifests(spark: SparkSession, folder: str, prefix: str = MANIFEST_PREFIX) -> DataFrame:
+    """The files of no length, which Spark's readers pass over although they have to be reported."""
+    return _empty(list_files(spark, folder, prefix))
 
 
 def stream_manifest_folder(
     spark: SparkSession, folder: str, prefix: str = MANIFEST_PREFIX, *, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The non-empty files with ``prefix`` as they appear. Each must be moved into the folder complete."""
+    """The files with ``prefix`` as they appear. Each must be moved into the folder complete.
+
+    An empty file starts a micro-batch but gives no row in it; :func:`empty_manifests` finds those.
+    """
     reader = file_stream(spark, batch_bytes).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return _as_text(reader.option("pathGlobFilter", f"{literal(prefix)}*").load(literal(folder)))
 
 
+def _empty(listed: DataFrame) -> DataFrame:
+    return listed.where("n_bytes = 0").selectExpr("file_name as manifest_name", "'' as csv_text")
+
+
 def _as_text(files: DataFrame) -> DataFrame:
     return files.select(
         F.substring_index("path", "/", -1).alias("manifest_name"),

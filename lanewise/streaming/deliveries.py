@@ -12,25 +12,41 @@ from lanewise.operators.transfer_steps import transfer_steps
 from lanewise.plans.export import ExportFolder, export_reports
 from lanewise.plans.transfers import TransferFolder
 from lanewise.sources.catalog import Catalog
-from lanewise.sources.manifests import MANIFEST_PREFIX
+from lanewise.sources.manifests import MANIFEST_PREFIX, empty_manifests
 from lanewise.streaming.job import StreamJob
 
 
 class ManifestPlans(StreamJob):
-    """Adds each new manifest's transfer plan and rejects to the tables of a :class:`TransferFolder`, exactly once."""
+    """Adds each new manifest's transfer plan and rejects to the tables of a :class:`TransferFolder`, exactly once.
+
+    If the stream follows a folder, name it as ``downloads``, so that its empty files are quarantined too.
+    """
 
     def __init__(
-        self, spark: SparkSession, output: str, remote: Remote, *, prefix: str = MANIFEST_PREFIX, distinct: bool = False
+        self,
+        spark: SparkSession,
+        output: str,
+        remote: Remote,
+        *,
+        prefix: str = MANIFEST_PREFIX,
+        distinct: bool = False,
+        downloads: str | None = None,
     ):
         super().__init__(spark, output)
         self.folder = TransferFolder(spark, output)
         self.remote = remote
         self.prefix = prefix
         self.distinct = distinct
+        self.downloads = downloads
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = checkpoint(parse_manifests(batch, self.prefix))
-        self.folder.quarantine.append(manifest_rejects(parsed), batch_id)
+        parsed = self.land(parse_manifests(batch, self.prefix))
+        rejects = manifest_rejects(parsed)
+        if self.downloads:
+            empty = parse_manifests(empty_manifests(self.spark, self.downloads, self.prefix), self.prefix)
+            unreported = empty.join(self.folder.quarantine.read_or_empty(rejects), "manifest_name", "left_anti")
+            rejects = rejects.unionByName(manifest_rejects(checkpoint(unreported)))
+        self.folder.quarantine.append(rejects, batch_id)
         self.folder.plan.append(transfer_steps(parsed, self.remote, distinct=self.distinct), batch_id)
 
     def result(self) -> DataFrame:

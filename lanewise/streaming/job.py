@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewise.folders import literal, scratch_folder
+from lanewise.folders import literal, passing_scratch, scratch_folder
 from lanewise.session import settings_unless_set
 from lanewise.sources.stored_table import StoredTable
 
@@ -22,13 +22,17 @@ class StreamJob(ABC):
     """A job that keeps its tables and its progress in one output folder.
 
     Started again on the same folder, it goes on where it stopped. The last micro-batch may then come a second
-    time, so :meth:`store` must leave the same tables behind however often it is given a batch.
+    time, so :meth:`store` must leave the same tables behind however often it is given a batch. The scratch tables
+    that it makes are removed when it returns.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
 
+    def prepare(self) -> None:
+        """Compute, at each start, what all micro-batches share."""
+
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming query over the input, whose new and changed rows go to :meth:`store`."""
         return stream
@@ -43,7 +47,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start following a stream, at an interval such as ``"5 minutes"`` or else only until it is caught up."""
-        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.store)
+
+        def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with passing_scratch(self.spark):
+                self.store(batch, batch_id)
+
+        self.prepare()
+        writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(store_and_tidy)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with settings_unless_set(self.spark, _STATE_SETTINGS):
             return writer.option("checkpointLocation", f"{self.output}/progress").start()

@@ -1,9 +1,8 @@
 """Jobs that follow the stream of sequencing results. A result that arrives again adds nothing."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.distributed.joins import skew_join
@@ -14,11 +13,14 @@ from lanewise.functions import quality
 from lanewise.functions.numbers import BASES_PER_GB, fraction, sum_or_zero, whole
 from lanewise.functions.quality import QUALITY_COUNTS, QUALITY_RATES, STANDARD_MARKS, PassMarks
 from lanewise.functions.text import or_unknown
-from lanewise.operators.libraries import grade, quality_measures
+from lanewise.operators.libraries import grade, quality_measures, with_plain_counts
 from lanewise.operators.lineage import LIBRARY_KEY, final_deposits, placements, runs_in_use
 from lanewise.sources.catalog import Catalog
 from lanewise.streaming.job import AggregateJob, StreamJob
 
+# The log of arrivals is sorted into this many buckets of libraries, so that a scan can pass over those it does not need.
+LOG_BUCKETS = 1_024
+
 
 def _new_deposits(results: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The run and some columns of each result that has not come before, once per directory of final data."""
@@ -26,7 +28,7 @@ def _new_deposits(results: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 class LibraryQc(StreamJob):
-    """Each library's bases, reads, rates and verdict. The catalog is taken as it is at the first micro-batch.
+    """Each library's bases, reads, rates and verdict. The catalog is taken as it is when the job starts.
 
     The stored table keeps the sums behind the rates, and each micro-batch adds to those of the libraries it touches.
     """
@@ -37,9 +39,9 @@ class LibraryQc(StreamJob):
         self.marks = marks
         self._libraries = self.table("libraries", LIBRARY_KEY)
 
-    @cached_property
-    def _placements(self) -> DataFrame:
-        return write_out(placements(self.catalog).select(*LIBRARY_KEY, "run_idx", "run_group_idx", "read_mode"))
+    def prepare(self) -> None:
+        columns = [*LIBRARY_KEY, "run_idx", "run_group_idx", "read_mode"]
+        self._placements = write_out(placements(self.catalog).select(columns))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         counters = ["totalbases", "totalreads", "readlength_1", "readlength_2", *QUALITY_COUNTS]
@@ -57,7 +59,8 @@ class LibraryQc(StreamJob):
         self._libraries.upsert(grade(totals, self.marks).select(*totals.columns, *QUALITY_RATES, "qc_result"))
 
     def result(self) -> DataFrame:
-        return self._libraries.read().select(*LIBRARY_KEY, "totalbases", "totalreads", *QUALITY_RATES, "qc_result")
+        libraries = with_plain_counts(self._libraries.read())
+        return libraries.select(*LIBRARY_KEY, "totalbases", "totalreads", *QUALITY_RATES, "qc_result")
 
 
 class DailyThroughput(AggregateJob):
@@ -86,73 +89,113 @@ class DailyThroughput(AggregateJob):
         )
 
 
-class KitQualityTrend(AggregateJob):
-    """Each index kit's share of Q30 bases over windows of some days, one of which starts on every date."""
+class KitQualityTrend(StreamJob):
+    """Each index kit's share of Q30 bases over windows of some days, one of which starts on every date.
 
-    key = ("window_start", "kit")
+    A micro-batch is reduced per run and day before it meets the runs, and then added to the sums of its windows.
+    """
 
     def __init__(self, catalog: Catalog, output: str, days: int = 7):
         super().__init__(catalog.runs.sparkSession, output)
         self.catalog = catalog
         self.days = days
+        self._windows = self.table("windows", ["window_start", "kit"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
+        counted = stream.where(F.isnotnull("measured_at") & quality.has_q30_share())
+        sums = {"n_results": F.lit(1), "q30_bases": quality.q30_bases(), "totalbases": whole("totalbases")}
+        results = counted.withColumns(sums).selectExpr("seq_idx", "run_idx", "date(measured_at) as day", *sums)
+        return results.dropDuplicates(["seq_idx"])
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        results, key = self.land(batch), self._windows.key
+        if self._windows.version() > batch_id:
+            return
         kits = runs_in_use(self.catalog).select("run_idx", or_unknown("library_index.kit").alias("kit"))
-        results = (
-            stream.where(F.isnotnull("measured_at") & quality.has_q30_share())
-            .select("seq_idx", "run_idx", "measured_at", "totalbases", quality.q30_bases().alias("q30_bases"))
-            .dropDuplicates(["seq_idx"])
-        )
-        return (
-            results.join(kits, "run_idx")
-            .groupBy(F.window("measured_at", f"{self.days} days", "1 day"), "kit")
-            .agg(
-                F.count("*").alias("n_results"),
-                fraction(F.sum("q30_bases"), F.sum(whole("totalbases"))).alias("q30_share"),
-            )
-            .selectExpr("date(window.start) as window_start", "kit", "n_results", "q30_share")
-        )
+        days = skew_join(self._summed(results, ["run_idx", "day"]), kits, "run_idx")
+        starts = F.explode(F.sequence(F.date_sub("day", self.days - 1), "day"))
+        added = write_out(self._summed(days.withColumn("window_start", starts), key))
+        known = self._windows.read_or_empty(added).join(added, key, "left_semi")
+        self._windows.upsert(self._summed(added.unionByName(known), key))
+
+    def result(self) -> DataFrame:
+        share = fraction("q30_bases", "totalbases").alias("q30_share")
+        return self._windows.read().select(*self._windows.key, "n_results", share)
+
+    @staticmethod
+    def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_results", "q30_bases", "totalbases")))
 
 
 class TargetReached(StreamJob):
     """The time of measurement at which each library's bases first add up to its ordered output.
 
-    The bases per library and time are logged. Each micro-batch goes through the log of the libraries that it
-    touches, so a late result moves a signal, or withdraws it if its count is negative.
+    Each library's total and latest time are kept, and results that come in order just go on from there. The bases per
+    library and time are logged as well. That log is read only for libraries with a late result, which can move a signal,
+    or withdraw it if its count is negative.
     """
 
     def __init__(self, catalog: Catalog, output: str):
         super().__init__(catalog.runs.sparkSession, output)
         self.catalog = catalog
         self._arrivals = self.table("arrivals")
-        self._signals = self.table("signals", LIBRARY_KEY)
+        self._libraries = self.table("libraries", LIBRARY_KEY)
 
-    @cached_property
-    def _placements(self) -> DataFrame:
+    def prepare(self) -> None:
         ordered = placements(self.catalog).where("library_output > 0")
-        return write_out(ordered.select(*LIBRARY_KEY, "run_idx", "library_output"))
+        self._placements = write_out(ordered.select(*LIBRARY_KEY, "run_idx", "library_output"))
 
     def changes(self, stream: DataFrame) -> DataFrame:
         needed = ["measured_at", "totalbases"]
         return _new_deposits(stream.dropna(subset=needed), needed)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = write_out(self._bases_per_moment(skew_join(self.land(batch), self._placements, "run_idx")))
-        self._arrivals.append(arrived, batch_id)
-
-        touched = arrived.select(*LIBRARY_KEY).distinct()
-        history = self._bases_per_moment(skew_join(self._arrivals.read(), touched, LIBRARY_KEY, "left_semi"))
-        signals = (
-            running_total(history, LIBRARY_KEY, ["measured_at"], "totalbases")
-            .where(F.col("running_total") >= F.col("library_output") * BASES_PER_GB)
-            .groupBy(*LIBRARY_KEY)
-            .agg(F.min("measured_at").alias("reached_at"), F.min_by("running_total", "measured_at").alias("bases_then"))
-        )
-        self._signals.upsert(signals.join(touched, LIBRARY_KEY, "right"), delete_where=F.isnull("reached_at"))
+        deposits = self.land(batch)
+        if self._libraries.version() > batch_id:
+            return
+        arrived = write_out(self._bases_per_moment(skew_join(deposits, self._placements, "run_idx")))
+        self._arrivals.append(arrived.withColumn("bucket", self._bucket()).orderBy("bucket"), batch_id)
+        if not self._libraries.exists():
+            self._libraries.upsert(self._progress(arrived))
+            return
+
+        touched = arrived.groupBy(*LIBRARY_KEY).agg(F.min("measured_at").alias("earliest_new"))
+        known = write_out(self._libraries.read().join(touched, LIBRARY_KEY))
+        late, in_order = known.where("earliest_new <= measured_at"), known.where("earliest_new > measured_at")
+        # For a library whose results are in order, its total so far stands in for its whole history.
+        history = skew_join(arrived, late, LIBRARY_KEY, "left_anti").unionByName(in_order.select(arrived.columns))
+        if buckets := [row[0] for row in late.select(self._bucket()).distinct().collect()]:
+            logged = skew_join(self._arrivals.read().where(F.col("bucket").isin(buckets)), late, LIBRARY_KEY, "left_semi")
+            history = history.unionByName(self._bases_per_moment(logged))
+        earlier = in_order.select(*LIBRARY_KEY, F.col("signal").alias("earlier"))
+        progress = self._progress(history).join(earlier, LIBRARY_KEY, "left")
+        self._libraries.upsert(progress.withColumn("signal", F.coalesce("earlier", "signal")).drop("earlier"))
 
     def result(self) -> DataFrame:
-        return self._signals.read()
+        return self._libraries.read().where("signal is not null").select(*LIBRARY_KEY, "signal.*")
+
+    @staticmethod
+    def _bucket() -> Column:
+        return F.pmod(F.hash(*LIBRARY_KEY), LOG_BUCKETS)
 
     @staticmethod
     def _bases_per_moment(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*LIBRARY_KEY, "library_output", "measured_at").agg(F.sum("totalbases").alias("totalbases"))
+        return rows.groupBy(*LIBRARY_KEY, "measured_at").agg(
+            F.max("library_output").alias("library_output"), F.sum("totalbases").alias("totalbases")
+        )
+
+    @staticmethod
+    def _progress(moments: DataFrame) -> DataFrame:
+        """Each library's total, its latest time and, if it has got there, its ``signal``."""
+        is_reached = F.col("running_total") >= F.col("library_output") * BASES_PER_GB
+        signal = F.when(is_reached, F.expr("struct(measured_at as reached_at, running_total as bases_then)"))
+        return (
+            running_total(moments, LIBRARY_KEY, ["measured_at"], "totalbases")
+            .groupBy(*LIBRARY_KEY)
+            .agg(
+                F.max("measured_at").alias("measured_at"),
+                F.max("library_output").alias("library_output"),
+                F.sum("totalbases").alias("totalbases"),
+                F.min(signal).alias("signal"),
+            )
+        )

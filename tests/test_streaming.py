@@ -2,10 +2,14 @@
 
 import os
 from datetime import datetime, timedelta
+from pathlib import Path
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lanewise.folders import shared_folder
 from lanewise.functions.paths import Remote
 from lanewise.queries import sql, streams
 from lanewise.sources.manifests import stream_manifest_folder
@@ -110,10 +114,26 @@ def test_late_results_move_and_withdraw_a_signal(spark, tmp_path):
     assert signals_after((0, -6)) == []
 
 
+def test_results_in_order_need_neither_the_log_nor_more_scratch_space(spark, tmp_path, monkeypatch):
+    lab = Lab()
+    run = lab.run(lab.job(1), lab.library(1, "ordered one Gb"))
+    for number, tenths in enumerate((6, 5, -9)):
+        add_file(tmp_path, "seq_results", [lab.result(run, tenths * 10**8, measured_at=minute(number))])
+        os.utime(tmp_path / "seq_results.parquet" / f"{number}.parquet", (number + 1, number + 1))
+    job, scratch = TargetReached(lab.catalog(spark), f"{tmp_path}/out"), Path(urlparse(shared_folder(spark)).path)
+    monkeypatch.setattr(job._arrivals, "read", Mock(side_effect=AssertionError("the log was read")))
+
+    query = job.start(stream_table(spark, str(tmp_path), "seq_results", batch_bytes=1))
+    before = {path for path in scratch.iterdir() if not path.name.startswith("_")}
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 2 and set(scratch.iterdir()) <= before
+    assert rows_of(job.result(), "reached_at", "bases_then") == [(minute(1), 11 * 10**8)]
+
+
 def test_manifest_files_are_planned_as_they_appear(spark, tmp_path):
     downloads = tmp_path / "downloads"
     downloads.mkdir()
-    job = ManifestPlans(spark, f"{tmp_path}/out", Remote("u", "store.example"))
+    job = ManifestPlans(spark, f"{tmp_path}/out", Remote("u", "store.example"), downloads=str(downloads))
     (downloads / "LIMS_1.csv").write_text("대상정보,데이터\n-\nS1,h:/a\n", encoding="utf-8")
     (downloads / "notes.csv").write_text("대상정보,데이터\n-\nX,h:/a\n", encoding="utf-8")
     assert job.catch_up(stream_manifest_folder(spark, str(downloads))).count() == 2
@@ -124,3 +144,9 @@ def test_manifest_files_are_planned_as_they_appear(spark, tmp_path):
     plan = job.catch_up(stream_manifest_folder(spark, str(downloads)))
     assert rows_of(plan, "sample_id", "action") == [("S1", "copy"), ("S1", "directory"), ("S3", "directory")]
     assert rows_of(job.folder.quarantine.read(), "reason") == [("missing_column",), ("no_locations",)]
+
+    for name in ("LIMS_4.csv", "LIMS_5.csv"):
+        (downloads / name).touch()
+        job.catch_up(stream_manifest_folder(spark, str(downloads)))
+    unreadable = job.folder.quarantine.read().where("reason = 'missing_column'")
+    assert rows_of(unreadable, "manifest_name") == [("LIMS_2.csv",), ("LIMS_4.csv",), ("LIMS_5.csv",)]
