@@ -1,26 +1,34 @@
 """What a task does in memory with one bounded pool of libraries to be topped up."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 
 
-def best_fit(pool: pd.DataFrame, capacity: int, collision_distance: int) -> pd.DataFrame:
+def best_fit(
+    pool: pd.DataFrame, capacity: int, collision_distance: int, spare_indexes: Sequence[tuple[str, str]]
+) -> pd.DataFrame:
     """Put each piece, largest first, into the fullest lane that has room for it and holds no colliding barcode.
 
-    Adds the ``opener``, the library that the piece's lane was opened for, and ``lane_bases``, that lane's load.
+    A piece marked ``is_proposed`` takes the first of the spare indexes that is free on its lane. Adds the ``opener``, the
+    library that the piece's lane was opened for, and ``lane_bases``, that lane's load.
     """
     pool = pool.sort_values(["bases", "library_idx"], ascending=[False, True])
-    letters = np.hstack([pool[end].to_numpy(dtype=str)[:, None].view(np.uint32) for end in ("i7", "i5")])
+    barcodes = np.array([*spare_indexes, *zip(pool["i7"], pool["i5"], strict=True)], dtype=str)
+    letters, spares = barcodes.view(np.uint32), np.arange(len(spare_indexes))
     is_letter = letters != 0
-    lane_of = np.arange(len(pool))
+
+    lane_of, barcode_of = np.arange(len(pool)), np.arange(len(pool)) + len(spares)
     room = np.zeros(len(pool), dtype=np.int64)
-    for piece, bases in enumerate(pool["bases"]):
-        distance = ((letters[:piece] != letters[piece]) & is_letter[:piece] & is_letter[piece]).sum(axis=1)
-        fits = room >= bases
-        fits[lane_of[:piece][distance <= collision_distance]] = False
-        if fits.any():
-            lane_of[piece] = np.where(fits, room, capacity).argmin()
-        else:
-            room[piece] = capacity
-        room[lane_of[piece]] -= bases
-    return pool.assign(opener=pool["library_idx"].to_numpy()[lane_of], lane_bases=capacity - room[lane_of])
+    is_free = np.ones((len(pool), len(barcodes)), dtype=bool)
+    for piece, (bases, is_proposed) in enumerate(zip(pool["bases"], pool["is_proposed"], strict=True)):
+        choices = spares if is_proposed else barcode_of[[piece]]
+        roomy = np.flatnonzero(room >= bases)
+        fitting = roomy[is_free[np.ix_(roomy, choices)].any(axis=1)]
+        lane = lane_of[piece] = fitting[room[fitting].argmin()] if len(fitting) else piece
+        room[lane] = (capacity if lane == piece else room[lane]) - bases
+        taken = barcode_of[piece] = choices[is_free[lane, choices].argmax()]
+        is_free[lane] &= ((letters != letters[taken]) & is_letter & is_letter[taken]).sum(axis=1) > collision_distance
+    i7, i5 = barcodes[barcode_of].T
+    return pool.assign(i7=i7, i5=i5, opener=pool["library_idx"].to_numpy()[lane_of], lane_bases=capacity - room[lane_of])

@@ -2,9 +2,10 @@
 
 A lane holds one read mode, no more than its capacity, and no two barcodes that collide. Finding the fewest such lanes
 is bin packing with conflicts, so it is approximated: libraries are dealt into pools of bounded size, each pool is
-packed best-fit in order of decreasing size, and the lanes left less than half full are pooled and packed once more.
+packed best-fit in order of decreasing size, and the lanes with room to spare are pooled anew until that saves no lane.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 import pandas as pd
@@ -12,42 +13,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.distributed.joins import skew_join
-from lanewise.distributed.materialize import checkpoint
+from lanewise.distributed.materialize import checkpoint, write_out
 from lanewise.distributed.ordering import number_rows
 from lanewise.functions.barcodes import COLLISION_DISTANCE, clean_barcode
 from lanewise.functions.numbers import BASES_PER_GB, gigabases
 from lanewise.functions.quality import canonical_read_mode
+from lanewise.functions.text import UNKNOWN, is_blank
 from lanewise.operators import lane_packing
 from lanewise.operators.fulfilment import missing_output
-from lanewise.operators.lineage import LIBRARY_KEY, bookings
+from lanewise.operators.lineage import LIBRARY_KEY, bookings, flow_cell_links
 from lanewise.operators.report import delivery_lines
 from lanewise.session import send_with_tasks
 from lanewise.sources.catalog import Catalog
 
 send_with_tasks(lane_packing)
 
+# What a lane holds in a read mode for which no lot of flow cells is on offer.
 LANE_GB = Decimal(120)
+
 POOL_SIZE = 2_000
+SPARE_INDEXES = 384
 
 _DEMAND = ["read_mode", "library_idx", "i7", "i5", "bases"]
-_PACKED = "read_mode string, library_idx bigint, i7 string, i5 string, bases bigint, opener bigint, lane_bases bigint"
+_PIECE = [*_DEMAND, "capacity", "is_proposed"]
+_PACKED = (
+    "read_mode string, library_idx bigint, i7 string, i5 string, bases bigint, capacity bigint, is_proposed boolean,"
+    " opener bigint, lane_bases bigint"
+)
 
 
 def top_up_demands(catalog: Catalog) -> DataFrame:
-    """The ``bases`` that each library lacks in each ordered read mode, with the barcodes of its latest run.
+    """The ``bases`` that each library lacks in each read mode, with the barcodes of its latest run.
 
-    One new run can be booked on every job that awaits the library, so the largest shortfall counts. The registered
-    index is trusted over what was typed in; a library with neither has empty barcodes.
+    One new run can be booked on every job that awaits the library, so the largest shortfall counts. A job's mode is the
+    one that most of its lines order; the library's latest flow cell settles a tie, or stands in if no line names a mode.
+    The registered index is trusted over what was typed in; a library with neither has empty barcodes.
     """
-    ordered = (
-        delivery_lines(catalog.analysis_groups, catalog.delivery_details)
-        .groupBy(*LIBRARY_KEY)
-        .agg(F.min(canonical_read_mode("request_read")).alias("read_mode"))
-    )
     demands = (
         missing_output(catalog)
-        .join(ordered, LIBRARY_KEY)
-        .groupBy("read_mode", "library_idx")
+        .join(_read_modes(catalog), LIBRARY_KEY, "left")
+        .groupBy(F.coalesce("read_mode", F.lit(UNKNOWN)).alias("read_mode"), "library_idx")
         .agg((F.max("missing_gb") * BASES_PER_GB).cast("bigint").alias("bases"))
     )
     registered, typed = (
@@ -64,40 +69,84 @@ def top_up_demands(catalog: Catalog) -> DataFrame:
     return demands.join(latest, "library_idx", "left").fillna("", ["i7", "i5"]).select(_DEMAND)
 
 
-def pack_lanes(demands: DataFrame, lane_gb: Decimal = LANE_GB, *, pool_size: int = POOL_SIZE) -> DataFrame:
+def _read_modes(catalog: Catalog) -> DataFrame:
+    lines = delivery_lines(catalog.analysis_groups, catalog.delivery_details.where(~is_blank("request_read")))
+    ordered = lines.select(*LIBRARY_KEY, canonical_read_mode("request_read").alias("read_mode"), F.lit(2).alias("votes"))
+    flow_cells = skew_join(flow_cell_links(catalog), catalog.run_groups.where(~is_blank("read_mode")), "run_group_idx")
+    sequenced = skew_join(bookings(catalog), flow_cells, "run_idx").groupBy(*LIBRARY_KEY)
+    latest = sequenced.agg(F.max_by(canonical_read_mode("read_mode"), "run_group_idx"), F.lit(1))
+    tally = ordered.union(latest).groupBy(*LIBRARY_KEY, "read_mode").agg(F.sum("votes").alias("votes"))
+    return tally.groupBy(*LIBRARY_KEY).agg(F.expr("min_by(read_mode, struct(-votes, read_mode)) as read_mode"))
+
+
+def lane_sizes(lots: DataFrame) -> DataFrame:
+    """For each ``read_mode``, the ``lane_gb`` of the largest lot of flow cells on offer."""
+    usable = lots.where(~is_blank("read_mode") & (F.col("lane_gb") > 0))
+    return usable.groupBy(canonical_read_mode("read_mode").alias("read_mode")).agg(F.max("lane_gb").alias("lane_gb"))
+
+
+def spare_indexes(catalog: Catalog, count: int = SPARE_INDEXES) -> list[tuple[str, str]]:
+    """Registered barcode pairs to propose for libraries without any: the longest, and of those the least used."""
+    registered = catalog.runs.select(*(clean_barcode(f"library_index.{end}_sequence").alias(end) for end in ("i7", "i5")))
+    uses = registered.where("i7 != ''").groupBy("i7", "i5").count()
+    return [(i7, i5) for i7, i5, _ in uses.orderBy(F.expr("-length(i7 || i5)"), "count", "i7", "i5").take(count)]
+
+
+def pack_lanes(
+    demands: DataFrame,
+    lane_gb: Decimal = LANE_GB,
+    *,
+    sizes: DataFrame | None = None,
+    spares: Sequence[tuple[str, str]] = (),
+    pool_size: int = POOL_SIZE,
+) -> DataFrame:
     """One row per library and lane for :func:`top_up_demands`, with ``lane_no`` counting from 1 per read mode.
 
-    A library that needs more than a lane gets whole lanes of its own, and shares one for the rest. One without
-    barcodes shares none.
+    A lane holds what :func:`lane_sizes` gives for its mode, or else ``lane_gb``. A library that needs more than a lane
+    gets whole lanes of its own, and shares one for the rest. To share, a library without barcodes gets one of the
+    ``spares``, flagged ``is_proposed``. Without spares it shares no lane, and neither does a library of unknown mode.
     """
-    capacity = int(lane_gb * BASES_PER_GB)
-    if capacity < 1:
+    if lane_gb * BASES_PER_GB < 1:
         raise ValueError("a lane must hold at least one base")
-    demands = checkpoint(demands)
+    demands = demands.withColumn("lane_gb", F.lit(None)) if sizes is None else skew_join(demands, sizes, "read_mode", "left")
+    capacity = (F.coalesce("lane_gb", F.lit(lane_gb)) * BASES_PER_GB).cast("bigint")
+    demands = checkpoint(demands.select(*_DEMAND, capacity.alias("capacity")))
     # A lane is known by the library that opened it and by which of that library's pieces it holds.
-    pieces = demands.withColumn("piece", F.expr(f"explode(sequence(0L, bases div {capacity}))")).withColumns(
-        {"bases": F.expr(f"if(piece = 0, bases % {capacity}, {capacity})"), "opener": F.col("library_idx")}
+    pieces = demands.withColumn("piece", F.expr("explode(sequence(0L, bases div capacity))")).withColumns(
+        {"bases": F.expr("if(piece = 0, bases % capacity, capacity)"), "opener": F.col("library_idx")}
     )
-    pieces = pieces.where("bases > 0")
-    can_share = F.expr("piece = 0 and i7 != ''")
+    can_share = F.expr(f"piece = 0 and read_mode != '{UNKNOWN}' and (i7 != '' or {bool(spares)})")
+    pieces = pieces.where("bases > 0").withColumn("is_proposed", can_share & (F.col("i7") == ""))
 
-    packed = checkpoint(_pack_pools(pieces.where(can_share), capacity, pool_size))
-    is_slack = F.col("lane_bases") * 2 < capacity
-    shared = packed.where(~is_slack).unionByName(_pack_pools(packed.where(is_slack), capacity, pool_size))
+    shared = _pack_tightly(pieces.where(can_share), list(spares), pool_size)
     lane_key = ["read_mode", "opener", "piece"]
     placed = checkpoint(shared.drop("lane_bases").withColumn("piece", F.lit(0)).unionByName(pieces.where(~can_share)))
     lanes = number_rows(placed.select(*lane_key).distinct(), ["read_mode"], ["opener", "piece"], "lane_no")
-    return placed.join(lanes, lane_key).select(
-        "read_mode", "lane_no", "library_idx", "i7", "i5", gigabases("bases").cast("decimal(28,9)").alias("planned_gb")
-    )
+    planned_gb = gigabases("bases").cast("decimal(28,9)").alias("planned_gb")
+    return placed.join(lanes, lane_key).select("read_mode", "lane_no", "library_idx", "i7", "i5", planned_gb, "is_proposed")
+
+
+def _pack_tightly(pieces: DataFrame, spares: list[tuple[str, str]], pool_size: int) -> DataFrame:
+    """Pack all pieces, then those of the lanes that are a hundredth or more empty, for as long as that saves a lane."""
+    is_slack, opens_lane = F.expr("lane_bases <= 0.99d * capacity"), F.expr("library_idx = opener")
+    packed, deal = _pack_pools(pieces, spares, pool_size, 0), 0
+    tight = packed.limit(0)
+    while n_slack := packed.where(is_slack & opens_lane).count():
+        deal += 1
+        repacked = _pack_pools(packed.where(is_slack), spares, pool_size, deal)
+        if repacked.where(opens_lane).count() >= n_slack:
+            break
+        tight, packed = tight.union(packed.where(~is_slack)), repacked
+    return tight.union(packed)
 
 
-def _pack_pools(pieces: DataFrame, capacity: int, pool_size: int) -> DataFrame:
+def _pack_pools(pieces: DataFrame, spares: list[tuple[str, str]], pool_size: int, deal: int) -> DataFrame:
     """Deal the pieces into pools of about ``pool_size``, keeping each lane's together, and pack every pool."""
 
     def pack(pool: pd.DataFrame) -> pd.DataFrame:
-        return lane_packing.best_fit(pool[_DEMAND], capacity, COLLISION_DISTANCE)
+        return lane_packing.best_fit(pool[_PIECE], pool["capacity"].iloc[0], COLLISION_DISTANCE, spares)
 
     pool_counts = pieces.groupBy("read_mode").agg(F.ceil(F.count("*") / pool_size).alias("n_pools"))
-    pooled = skew_join(pieces, pool_counts, "read_mode").withColumn("pool", F.expr("pmod(xxhash64(opener), n_pools)"))
-    return pooled.groupBy("read_mode", "pool").applyInPandas(pack, _PACKED)
+    pooled = skew_join(pieces, pool_counts, "read_mode")
+    pooled = pooled.withColumn("pool", F.expr(f"pmod(xxhash64(opener, {deal}), n_pools)"))
+    return write_out(pooled.groupBy("read_mode", "pool").applyInPandas(pack, _PACKED))

@@ -41,7 +41,8 @@ def yield_shortfall(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_up_lane_plan(spark: SparkSession, folder: str, lane_gb: Decimal = top_up.LANE_GB) -> DataFrame:
     """The libraries that are short of output, packed into few new lanes by read mode and without barcode collisions."""
-    return top_up.pack_lanes(top_up.top_up_demands(Catalog.read(spark, folder)), lane_gb)
+    catalog, sizes = Catalog.read(spark, folder), top_up.lane_sizes(read_table(spark, folder, "lane_capacities"))
+    return top_up.pack_lanes(top_up.top_up_demands(catalog), lane_gb, sizes=sizes, spares=top_up.spare_indexes(catalog))
 
 
 def service_output_fulfilment(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,6 +107,7 @@ TABLE_SCHEMAS: dict[str, Schema] = {
         "modified_at": "timestamp_ntz",
         "listed_at": "timestamp_ntz",
     },
+    "lane_capacities": {"lot_idx": "bigint", "read_mode": "string", "lane_gb": "decimal(18,4)"},
 }
 
 # The columns of a delivery report, in the order in which customers receive them.

@@ -102,9 +102,12 @@ class Lab:
         return idx
 
     def result(
-        self, run: int, bases: int | None = 200, counts: Sequence = (90, 90, 95, 95), lengths: Sequence = (
-            150, 150
-        ), **columns
+        self,
+        run: int | None,
+        bases: int | None = 200,
+        counts: Sequence = (90, 90, 95, 95),
+        lengths: Sequence = (150, 150),
+        **columns,
     ) -> dict:
         """A result of a run. ``counts`` are the Q30 bases of R1 and R2 and then the Q20 bases."""
         defaults = {"seq_idx": next(self._ids), "totalreads": 100, "n_count": 0, "rawdata": [directory()]}
@@ -123,7 +126,7 @@ class Lab:
         return Catalog(lambda name: table(spark, name, rows.get(name, [])))
 
     def write(self, folder: Path) -> str:
-        """Write all twelve tables, empty ones included, into a folder."""
+        """Write all tables, empty ones included, into a folder."""
         for name in TABLE_SCHEMAS:
             add_file(folder, name, self.rows[name])
         return str(folder)

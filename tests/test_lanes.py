@@ -39,17 +39,18 @@ def test_collisions_on_a_crowded_lane_of_mixed_lengths(spark, monkeypatch, limit
     assert rows_of(found, "run_a", "run_b", "distance") == [pair for pair in pairs if pair[2] <= limit]
 
 
-def checked_lanes(plan, demands: list[tuple], lane_gb: Decimal) -> dict[tuple, list]:
+def checked_lanes(plan, demands: list[tuple], lane_gb: Decimal, **sizes: Decimal) -> dict[tuple, list]:
     """The plan's rows by lane, once it is known to meet every demand within capacity and without collisions."""
     lanes, planned = defaultdict(list), Counter()
     for row in plan.collect():
         assert row.planned_gb > 0
         lanes[row.read_mode, row.lane_no].append(row)
-        planned[row.read_mode, row.library_idx, row.i7, row.i5] += row.planned_gb * GB
+        own_barcodes = ("", "") if row.is_proposed else (row.i7, row.i5)
+        planned[row.read_mode, row.library_idx, *own_barcodes] += row.planned_gb * GB
     assert planned == {demand[:4]: demand[4] for demand in demands}
     for (mode, number), rows in lanes.items():
         assert number == 1 or (mode, number - 1) in lanes
-        assert sum(row.planned_gb for row in rows) <= lane_gb
+        assert sum(row.planned_gb for row in rows) <= sizes.get(mode, lane_gb)
         assert all(distance((a.i7, a.i5), (b.i7, b.i5)) > 2 for a, b in combinations(rows, 2))
     return lanes
 
@@ -75,6 +76,32 @@ def test_lanes_are_shared_only_where_that_is_safe(spark):
     ]
 
 
+def test_libraries_without_barcodes_share_under_proposed_ones_but_not_in_an_unknown_mode(spark):
+    demands = [("PE150", 1, "AAAAAA", "", 9), *(("PE150", idx, "", "", 1) for idx in (2, 3, 4))]
+    demands += [("unknown", 5, "AAAAAA", "", 1), ("unknown", 6, "CCCCCC", "", 1)]
+    spares = [("AAAAAT", "GG"), ("CCCCCC", "GG"), ("GGGGGG", "GG")]
+    plan = top_up.pack_lanes(frame(spark, DEMAND_COLUMNS, demands), spares=spares)
+    assert rows_of(plan, "library_idx", "lane_no", "i7", "is_proposed") == [
+        (1, 1, "AAAAAA", False),
+        (2, 1, "CCCCCC", True),
+        (3, 1, "GGGGGG", True),
+        (4, 2, "AAAAAT", True),
+        (5, 1, "AAAAAA", False),
+        (6, 2, "CCCCCC", False),
+    ]
+
+
+def test_the_latest_flow_cell_settles_a_mode_that_the_order_leaves_open(spark):
+    lab = Lab()
+    tied, outvoted, blank = (lab.library(lab.job(job), "L") for job in (1, 2, 3))
+    lab.rows["delivery_details"][-1]["request_read"] = " "
+    lab.add("delivery_details", auto_delivery_group_idx=1, library_idx=tied, request_read="se75")
+    for job, library in enumerate((tied, outvoted, blank), start=1):
+        lab.run(job, library, lab.flow_cell("PE100"), lab.flow_cell("75 SE"))
+    modes = rows_of(top_up.top_up_demands(lab.catalog(spark)), "library_idx", "read_mode")
+    assert modes == [(tied, "SE75"), (outvoted, "PE150"), (blank, "SE75")]
+
+
 def test_packing_in_many_pools_stays_close_to_the_fewest_lanes(spark):
     dice = random.Random(0)
     demands = [
@@ -85,9 +112,14 @@ def test_packing_in_many_pools_stays_close_to_the_fewest_lanes(spark):
     assert len(checked_lanes(plan, demands, top_up.LANE_GB)) <= 1.02 * fewest
 
 
-def test_the_plan_covers_every_shortfall(spark, lab_folder):
+def test_the_plan_covers_every_shortfall_with_nearly_the_fewest_lanes(spark, lab_folder):
     demands = rows_of(top_up.top_up_demands(Catalog.read(spark, lab_folder)))
-    checked_lanes(projects.top_up_lane_plan(spark, lab_folder), demands, top_up.LANE_GB)
+    lots = "SELECT read_mode, max(lane_gb) FROM lane_capacities WHERE lane_gb > 0 AND read_mode != '' GROUP BY ALL"
+    sizes = dict(connect(lab_folder).sql(lots).fetchall())
+    lanes = checked_lanes(projects.top_up_lane_plan(spark, lab_folder), demands, top_up.LANE_GB, **sizes)
+    for mode, lane_gb in sizes.items():
+        fewest = math.ceil(sum(demand[4] for demand in demands if demand[0] == mode) / (lane_gb * GB))
+        assert sum(lane_mode == mode for lane_mode, _ in lanes) <= 1.05 * fewest + 1
     shortfalls = connect(lab_folder).sql(sql.statement("yield_shortfall")).fetchall()
     # Of the sorted amounts, each library keeps its largest.
     planned = dict(sorted((library, Decimal(bases) / GB) for _, library, _, _, bases in demands))
