@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.distributed.joins import candidate_prefixes, skew_join
+from lanewise.distributed.joins import skew_join
 from lanewise.distributed.materialize import checkpoint
 from lanewise.distributed.rollup import OrderedList, roll_up
 from lanewise.functions.paths import R1_ENDING, R2_ENDING
 from lanewise.functions.quality import PASSED, STANDARD_MARKS, PassMarks, canonical_read_mode, is_paired_end
 from lanewise.functions.text import is_blank
+from lanewise.operators.file_lineage import claimed_files, file_claims
 from lanewise.operators.groups import is_conflict, requested_groups
 from lanewise.operators.libraries import library_quality
 from lanewise.operators.lineage import LIBRARY_KEY, sequenced_facts
@@ -94,25 +95,22 @@ def read_mode_mismatches(catalog: Catalog) -> DataFrame:
 def missing_read_files(catalog: Catalog, sightings: DataFrame) -> DataFrame:
     """The mates for which a directory named in a report holds no read file of the library, or only empty ones.
 
-    A library's files start with its name and an underscore. R2 is expected where any of the results is paired-end.
+    A library's files start with its name and an underscore, and with no longer name of a library in that directory.
+    R2 is expected where any of the results is paired-end. A library without a name is not judged.
     """
     expected = checkpoint(
         _delivered_facts(catalog)
+        .where("library_name != '' and rawdata_path is not null")
         .selectExpr(*LIBRARY_KEY, "rawdata_path as dir_path", "library_name || '_' as start", "read_mode")
-        .dropna(subset=["dir_path", "start"])
         .withColumn("mate", F.explode(F.sequence(F.lit(1), F.when(is_paired_end("read_mode"), 2).otherwise(1))))
         .drop("read_mode")
         .distinct()
     )
     name = F.col("file_name")
     mate = F.when(name.endswith(R1_ENDING), 1).when(name.endswith(R2_ENDING), 2)
-    files = current_files(sightings.where(mate.isNotNull())).withColumn("mate", mate)
+    files = claimed_files(current_files(sightings.where(mate.isNotNull())), file_claims(catalog))
     match = ["dir_path", "start", "mate"]
-    found = (
-        candidate_prefixes(files, expected, "dir_path", "file_name", "start")
-        .groupBy(*match)
-        .agg(F.expr("bool_and(size_bytes <=> 0) as is_empty"))
-    )
+    found = files.withColumn("mate", mate).groupBy(*match).agg(F.expr("bool_and(size_bytes <=> 0) as is_empty"))
     return (
         skew_join(expected, found, match, "left")
         .where("is_empty is not false")

@@ -1,13 +1,17 @@
 """What lies in storage, who uses it and what could be freed."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.folders import scratch_folder
 from lanewise.functions.times import is_before
-from lanewise.operators import statistics, storage
+from lanewise.operators import file_lineage, statistics, storage
 from lanewise.operators.lineage import sequenced_facts
 from lanewise.plans.upserts import StorageInventory
+from lanewise.queries.transfers import select_files
 from lanewise.sources.catalog import Catalog
+from lanewise.sources.stored_table import StoredTable
 from lanewise.sources.tables import read_table
 
 
@@ -37,6 +41,16 @@ def project_storage_usage(spark: SparkSession, folder: str) -> DataFrame:
     return storage.project_usage(read_table(spark, folder, "storage_files"), Catalog.read(spark, folder))
 
 
+def sample_file_lineage(
+    spark: SparkSession, folder: str, output: str | None = None, samples: DataFrame | Iterable[int] | None = None
+) -> DataFrame:
+    """Trace the given samples, or all, to every stored file made from them, for a recall or a withdrawal."""
+    sightings, selected = read_table(spark, folder, "storage_files"), select_files(spark, folder)
+    lineage = StoredTable(spark, output or scratch_folder(spark, "lineage"))
+    lineage.replace(file_lineage.sample_files(Catalog.read(spark, folder), sightings, selected, samples))
+    return lineage.read()
+
+
 def approx_distinct_libraries(spark: SparkSession, folder: str) -> DataFrame:
     """About how many different libraries each storage server took in per month, with subtotals."""
     return statistics.server_intake(sequenced_facts(Catalog.read(spark, folder)))
