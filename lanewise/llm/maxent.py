@@ -101,7 +101,8 @@ def learn(model: Parameters, text: Tokens, rate: float) -> None:
         gradient /= total[:, None]
         gradient[np.arange(len(gradient)), outcome] -= 1
         earlier = model.visits[rows]
-        np.add.at(model.visits, rows.ravel(), 1)
+        # The view restores NumPy's own type object. With an unpickled one, ``at`` is ten times slower.
+        np.add.at(model.visits.view(np.int64), rows.ravel(), 1)
         visits = model.visits[rows]
         strides = (-1 / (visits - earlier + np.sqrt(visits) / rate)).astype(np.float32)
         changes = (strides[:, :, None] * gradient).view(np.complex64)
