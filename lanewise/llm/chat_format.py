@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from lanewise.functions import ColumnOrName, as_column
 from lanewise.llm.text import or_empty
 
-# For each state, the roles that may speak and the state that follows: an optional system prompt, then user and assistant
-# in turn, with the results of tools between two turns of the assistant.
+# For each state, the roles that may speak and the state that follows: an optional system prompt, then user and
+# assistant in turn, with the results of tools between two turns of the assistant.
 ALTERNATING = {
     "start": {"system": "prompted", "user": "asked"},
     "prompted": {"user": "asked"},
@@ -24,7 +24,8 @@ ALTERNATING = {
     "informed": {"tool": "informed", "assistant": "answered"},
 }
 
-# In a text, a control string is written as the escape sign and one of these marks. The first stands for the sign itself.
+# In a text, a control string is written as the escape sign and one of these marks. The first stands for the sign
+# itself.
 _ESCAPE, _MARKS = "␛", "①②③④⑤⑥⑦⑧⑨⑩⑪⑫⑬⑭⑮⑯⑰⑱⑲⑳"
 
 
@@ -32,9 +33,10 @@ _ESCAPE, _MARKS = "␛", "①②③④⑤⑥⑦⑧⑨⑩⑪⑫⑬⑭⑮⑯⑰⑱
 class ChatTemplate:
     """A turn is written as ``turn_start``, the role, ``role_end``, the text, ``turn_end`` and ``after_turn``.
 
-    The loss falls on the texts of the ``learned_roles``, and with ``learn_turn_end`` on their end marks too. The two turn
-    marks and the ``reserved`` strings are control strings, which are escaped wherever a text or a role holds them. The
-    machine begins in the first state of ``transitions``, and a conversation is complete in one of the ``final_states``.
+    The loss falls on the texts of the ``learned_roles``, and with ``learn_turn_end`` on their end marks too. The two
+    turn marks and the ``reserved`` strings are control strings, which are escaped wherever a text or a role holds them.
+    The machine begins in the first state of ``transitions``, and a conversation is complete in one of the
+    ``final_states``.
     """
 
     turn_start: str = "<|im_start|>"
@@ -72,13 +74,13 @@ class ChatTemplate:
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """One row per ``conv_id``, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    ``segments`` are structs of ``text`` and ``loss``, and ``formatted`` is their texts joined. ``valid`` tells whether the
-    machine took every turn, ``first_invalid_turn`` counts from 0 to the one that it refused, and ``complete`` tells
+    ``segments`` are structs of ``text`` and ``loss``, and ``formatted`` is their texts joined. ``valid`` tells whether
+    the machine took every turn, ``first_invalid_turn`` counts from 0 to the one that it refused, and ``complete`` tells
     whether it ended in a final state. An invalid conversation is formatted all the same.
 
-    A null text or role is empty. Rows without a turn number come last, and rows with the same one go by role and text; a
-    repeated row is another turn. Rows without a ``conv_id`` are one conversation. A conversation is one training example,
-    and so has to fit in one row.
+    A null text or role is empty. Rows without a turn number come last, and rows with the same one go by role and text;
+    a repeated row is another turn. Rows without a ``conv_id`` are one conversation. A conversation is one training
+    example, and so has to fit in one row.
     """
     turn = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))

@@ -1,8 +1,9 @@
 """Chosen-path trees, which bring similar sets together in leaves (Christiani, Pagh and Sivertsen, ICDE 2018).
 
-A node picks on average ``1 / threshold`` positions of the minwise signature, and for each sends its members to the child
-named by their token there. Two sets at the threshold therefore share one node per level on average, while less similar
-ones soon part. A node is a leaf once it is small, or so dense that branching would copy it rather than divide it.
+A node picks on average ``1 / threshold`` positions of the minwise signature, and for each sends its members to the
+child named by their token there. Two sets at the threshold therefore share one node per level on average, while less
+similar ones soon part. A node is a leaf once it is small, or so dense that branching would copy it rather than divide
+it.
 """
 
 import math

@@ -38,22 +38,23 @@ class Mix:
 def sharpening_schedule(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Deal the weights to the sources in turn, by code point and null last, as averages over the whole of training.
 
-    Each source starts half-way between its own weight and the smallest one, and ends as far on the other side. The mix is
-    thus broad at first, and leans on the favoured sources toward the end.
+    Each source starts half-way between its own weight and the smallest one, and ends as far on the other side. The mix
+    is thus broad at first, and leans on the favoured sources toward the end.
     """
     sources = write_out(docs.select("source").distinct())
     numbered = running_total(sources, [], [F.asc_nulls_last("source")], F.lit(1))
-    weight = F.get(F.lit([float(weight) for weight in weights]), ((F.col("running_total") - 1) % len(weights)).cast("int"))
+    turn = ((F.col("running_total") - 1) % len(weights)).cast("int")
+    weight = F.get(F.lit(list(map(float, weights))), turn)
     swing = (weight - min(weights)) / 2
     return numbered.select("source", F.array(weight - swing, weight + swing).alias("weights"))
 
 
 def plan_mix(docs: DataFrame, schedule: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """One row per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source`` and ``positions``.
+    """For each row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source`` and ``positions``.
 
-    Sizes are in words. ``positions`` has the moment, from 0 to 1, of each use. A target stops at ``max_epochs`` times its
-    source's size, and the excess is shared among the other sources by weight. Documents are taken whole, so a source
-    misses its target by half a document at most. One without words is never taken, and a repeated row is another
+    Sizes are in words. ``positions`` has the moment, from 0 to 1, of each use. A target stops at ``max_epochs`` times
+    its source's size, and the excess is shared among the other sources by weight. Documents are taken whole, so a
+    source misses its target by half a document at most. One without words is never taken, and a repeated row is another
     document. Null is a source like any other. A source without a schedule weighs nothing, as does a null or negative
     weight; of several schedules the greatest counts.
     """

@@ -30,8 +30,9 @@ LEAK_SCHEMA = "doc_id bigint, text_hash bigint, item_id bigint, first_word bigin
 class LeakSearch:
     """What counts as a leak, and how it is searched for.
 
-    A passage as long as an item leaks it if it holds at least ``threshold`` of the weight of the item's distinct shingles
-    of ``shingle_words`` words. A shingle weighs less the more items have it, so their common wording leaks none of them.
+    A passage as long as an item leaks it if it holds at least ``threshold`` of the weight of the item's distinct
+    shingles of ``shingle_words`` words. A shingle weighs less the more items have it, so their common wording leaks
+    none of them.
 
     Every passage that has a window within ``radius`` bits of one of the item's is checked. That takes in each unbroken
     copy of ``threshold`` of an item, and nearly all copies with words changed. A shard has about ``shard_words`` words,
@@ -65,7 +66,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """One row per input row: ``doc_id``, ``contaminated``, ``n_items`` that it leaks, and the closest of those leaks."""
+    """One row per input row: ``doc_id``, ``contaminated``, ``n_items`` that it leaks, and the closest leak."""
     closest = F.min(F.struct(-F.col("similarity"), "item_id", "first_word", "n_words", "similarity"))
     leaks = find_leaks(docs, benchmark, search).groupBy(document_key())
     leaks = leaks.agg(F.count("*").alias("n_items"), closest.alias("closest"))
@@ -101,8 +102,8 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
 
 def _scan(batches: Iterable[pa.RecordBatch], shared: Broadcast, search: LeakSearch) -> Iterator[pa.RecordBatch]:
     items = shared.value
-    weights = pc.list_flatten(items["weights"]).to_numpy()
-    finder = ItemFinder(tokens.word_hashes(items["text"]), weights, search.shingle_words, search.threshold, search.radius)
+    words, weights = tokens.word_hashes(items["text"]), pc.list_flatten(items["weights"]).to_numpy()
+    finder = ItemFinder(words, weights, search.shingle_words, search.threshold, search.radius)
     for piece in tokens.in_pieces(batches):
         text, item, *passage = finder.find(tokens.word_hashes(piece["text"]))
         if len(text):

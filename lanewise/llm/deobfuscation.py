@@ -46,8 +46,8 @@ SEPARATORS = " *-._~"
 # The channel's costs in nats: a look-alike for a letter, an inserted separator and a repeated character.
 LOOK_ALIKE_COST, SEPARATOR_COST, REPEAT_COST = -math.log(0.1), -math.log(0.3), -math.log(0.15)
 
-# The character model sees 32 symbols: a word boundary, the letters, a digit, another look-alike, and three kinds of byte
-# beyond ASCII.
+# The character model sees 32 symbols: a word boundary, the letters, a digit, another look-alike, and three kinds of
+# byte beyond ASCII.
 ORDER, SYMBOLS = 4, 32
 
 _CACHED_SPANS = 2**16

@@ -69,7 +69,8 @@ class LanguageModel:
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from every token of every row; a repeated row counts again. Without rows, every token is unknown."""
     counted = docs.select("text").mapInArrow(_count_words, "word bigint, spelling bigint, count bigint")
-    vocabulary = write_out(counted.groupBy("word").agg(F.min("spelling").alias("spelling"), F.sum("count").alias("count")))
+    totals = F.min("spelling").alias("spelling"), F.sum("count").alias("count")
+    vocabulary = write_out(counted.groupBy("word").agg(*totals))
     n_tokens, n_words = vocabulary.agg(F.expr("coalesce(sum(count), 0)"), F.count("*")).first()
     is_common = F.col("count") > n_tokens // training.max_common_words
     words, spellings, counts = (column.to_numpy() for column in vocabulary.where(is_common).toArrow().columns)

@@ -1,8 +1,8 @@
 """What a task does with a hashed maximum-entropy model: predicting a batch of tokens and learning from it.
 
 A token is predicted in two softmax steps: its class, and its slot within that class. A frequent word has a slot to
-itself. Rarer words that are neighbours in spelling share one, within which only their unigram feature counts. The logits
-of a step are its unigram log probabilities plus one row of the weight table for each feature of the context.
+itself. Rarer words that are neighbours in spelling share one, within which only their unigram feature counts. The
+logits of a step are its unigram log probabilities plus one row of the weight table for each feature of the context.
 """
 
 from collections.abc import Iterator
@@ -38,8 +38,8 @@ class Tokens(NamedTuple):
 class Parameters(NamedTuple):
     """A model's arrays, whose sizes do not depend on the corpus.
 
-    ``cuts`` are the spellings at which a new slot begins. ``log_priors`` has a row for the step that picks the class and
-    one for the step within each class. ``visits`` counts the updates of each row of ``weights``.
+    ``cuts`` are the spellings at which a new slot begins. ``log_priors`` has a row for the step that picks the class
+    and one for the step within each class. ``visits`` counts the updates of each row of ``weights``.
     """
 
     cuts: np.ndarray

@@ -4,8 +4,8 @@ Documents with the same set are joined as one. The trees of :mod:`lanewise.llm.c
 in leaves, and every pair of a leaf is then either compared on its full sets or known to be connected already. Pairs are
 never listed: a task compares a *tile* of bounded size and returns only the links that connect it.
 
-A leaf too large for one tile is a crowd of near copies. It is dealt into blocks twice, in different ways, which connects
-its bulk in linear time. Only the strays outside that bulk are then compared with every block.
+A leaf too large for one tile is a crowd of near copies. It is dealt into blocks twice, in different ways, which
+connects its bulk in linear time. Only the strays outside that bulk are then compared with every block.
 """
 
 from dataclasses import dataclass
@@ -64,7 +64,12 @@ def mark_near_duplicates(docs: DataFrame, join: SimilarityJoin = SimilarityJoin(
     grouped = skew_join(signed, _components(docs, sets, join), "set_digest", "left")
     grouped = grouped.selectExpr("doc_id", "text_hash", "n_shingles", "row_id", group)
     return with_first_of_group(write_out(grouped), "group", "doc_id").selectExpr(
-        "doc_id", "n_shingles", "first.doc_id as component_id", "row_id = first.row_id as kept", "group_size", "text_hash"
+        "doc_id",
+        "n_shingles",
+        "first.doc_id as component_id",
+        "row_id = first.row_id as kept",
+        "group_size",
+        "text_hash",
     )
 
 

@@ -29,7 +29,7 @@ URL_RULES = (
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of equal texts, whether it is the one that stays, and the digest of its single-spaced text."""
+    """Each document's group of equal texts, whether it stays, and the digest of its single-spaced text."""
     digest = F.sha2(single_spaced("text"), 256).alias("text_sha256")
     return mark_exact_duplicates(read_corpus_table(spark, folder, "documents"), carry=[digest])
 
@@ -83,7 +83,7 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def url_verdicts(pages: DataFrame, crawl: DataFrame) -> DataFrame:
-    """Each page's verdict by ``URL_RULES`` and by the links in a crawl's ``url`` and ``html``, which may be the pages."""
+    """Each page's verdict by ``URL_RULES`` and by the links in the ``html`` of a crawl, such as the same pages."""
     return judge_urls(pages, URL_RULES, host_reputation(host_links(crawl), seeds_by_name(pages, URL_RULES)))
 
 

@@ -1,9 +1,10 @@
 """Finding credentials in texts, in Spark's own functions.
 
-Broad patterns pick *candidates*: long tokens, and short ones in the place of a password. Most are harmless, such as long
-words, checksums and placeholders. A random forest that was trained on labelled findings tells them apart by their length,
-their changes between kinds of character, how much of them a dictionary covers, the document's path and the words around
-them. Spark ML grows the forest. It is then kept as one SQL expression, so a scan needs nothing but the text of the model.
+Broad patterns pick *candidates*: long tokens, and short ones in the place of a password. Most are harmless, such as
+long words, checksums and placeholders. A random forest that was trained on labelled findings tells them apart by their
+length, their changes between kinds of character, how much of them a dictionary covers, the document's path and the
+words around them. Spark ML grows the forest. It is then kept as one SQL expression, so a scan needs nothing but the
+text of the model.
 """
 
 import re
@@ -29,21 +30,35 @@ DICTIONARY_WORDS = 2_000
 
 # Words near a candidate, or in a path, that speak for a secret and against one.
 SECRET_WORDS = ("auth", "bearer", "credential", "key", "passw", "private", "pwd", "secret", "token")
-HARMLESS_WORDS = ("checksum", "commit", "digest", "etag", "example", "hash", "md5", "revision", "sha1", "sha256", "uuid")
+HARMLESS_WORDS = (
+    "checksum",
+    "commit",
+    "digest",
+    "etag",
+    "example",
+    "hash",
+    "md5",
+    "revision",
+    "sha1",
+    "sha256",
+    "uuid",
+)
 SENSITIVE_PATHS = ("config", "credential", "deploy", "env", "prod", "secret", "settings")
 SAMPLE_PATHS = ("doc", "example", "fixture", "lock", "mock", "readme", "sample", "test")
 
 CONTEXT_CHARS = 24
 
 _LONG_TOKEN = r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w+/-]{16,}+)*+={0,2}"
-_PASSWORD = r"""(?<=[=:"' ])(?<=[=:].{0,2})(?<=(?i:passw(?:or)?d|pwd|secret|token|key)["']? ?[=:] ?["']?)[^\s"',;]{6,}+"""
+_ASSIGNMENT = r"""(?i:passw(?:or)?d|pwd|secret|token|key)["']? ?[=:] ?["']?"""
+# The first two look-behinds only spare nearly all positions the costly third.
+_PASSWORD = rf"""(?<=[=:"' ])(?<=[=:].{{0,2}})(?<={_ASSIGNMENT})[^\s"',;]{{6,}}+"""
 _URL_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{3,256}+(?=@)"
 CANDIDATE = f"{_PASSWORD}|{_URL_PASSWORD}|{_LONG_TOKEN}"
 
 
 @dataclass(frozen=True)
 class SecretModel:
-    """The forest as an SQL expression over a struct ``features``, and the dictionary that its features were made with."""
+    """The forest as an SQL expression over a struct ``features``, and the dictionary behind its features."""
 
     forest: str
     dictionary: tuple[str, ...]
@@ -61,11 +76,10 @@ def find_candidates(docs: DataFrame, path: ColumnOrName) -> DataFrame:
 
     These are the findings to label. A null text has none, a null path is empty, and a repeated row counts once.
     """
-    texts = docs.select(
-        doc_id().alias("doc_id"), text_hash().alias("text_hash"), or_empty(path).alias("path"), _pieces().alias("pieces")
-    )
-    found = texts.select("doc_id", "text_hash", "path", F.posexplode(_candidates(F.col("pieces"))).alias("number", "found"))
-    in_order = Window.partitionBy("doc_id", "text_hash", "path").orderBy("number")
+    key = ["doc_id", "text_hash", "path"]
+    texts = docs.select(doc_id(), text_hash(), or_empty(path), _pieces()).toDF(*key, "pieces")
+    found = texts.select(*key, F.posexplode(_candidates(F.col("pieces"))).alias("number", "found"))
+    in_order = Window.partitionBy(*key).orderBy("number")
     start = F.sum(F.col("found.gap") + F.length("found.value")).over(in_order) - F.length("found.value")
     return found.distinct().select("doc_id", start.alias("start"), "found.value", "found.before", "found.after", "path")
 
@@ -75,8 +89,8 @@ def train_secret_model(
 ) -> SecretModel:
     """Grow a forest on rows of ``value``, ``before``, ``after``, ``path`` and ``is_secret``.
 
-    Findings without a value or a label are ignored, and repeats count once. A model without any findings has learnt of no
-    false positive, and so takes every candidate for a secret.
+    Findings without a value or a label are ignored, and repeats count once. A model without any findings has learnt of
+    no false positive, and so takes every candidate for a secret.
     """
     context = [or_empty(name).alias(name) for name in ("before", "after", "path")]
     findings = findings.where("value != ''").select("value", *context, F.col("is_secret").cast("int")).distinct()
@@ -90,7 +104,8 @@ def train_secret_model(
         return SecretModel("1d", tuple(dictionary))
 
     names = examples.columns[:-1]
-    # On labels of 0 and 1, a regression tree makes the splits of the Gini index and has the chance of a 1 in its leaves.
+    # On labels of 0 and 1, a regression tree makes the splits of the Gini index and has the chance of a 1 in its
+    # leaves.
     grower = RandomForestRegressor(labelCol="is_secret", numTrees=trees, maxDepth=depth, minInstancesPerNode=2, seed=0)
     forest = grower.fit(VectorAssembler(inputCols=names, outputCol="features").transform(examples.coalesce(1)))
     votes = (_tree_sql(iter(tree.toDebugString.splitlines()[1:]), names) for tree in forest.trees)
@@ -105,7 +120,9 @@ def score_findings(findings: DataFrame, model: SecretModel) -> DataFrame:
     return packed.selectExpr("finding.*", f"transform(array(features), features -> {model.forest})[0] as score")
 
 
-def scan_secrets(docs: DataFrame, model: SecretModel, path: ColumnOrName, secret_from: float = SECRET_FROM) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, model: SecretModel, path: ColumnOrName, secret_from: float = SECRET_FROM
+) -> DataFrame:
     """Each candidate's ``doc_id``, ``start``, ``length``, ``score`` and ``is_secret``. The values are left out."""
     scored = score_findings(find_candidates(docs, path), model)
     is_secret = F.col("score") >= secret_from
@@ -130,8 +147,8 @@ def redact_secrets(
 
 def _pieces() -> Column:
     """The text as structs of a ``gap`` and the candidate ``value`` after it, which is null in the last."""
-    values = F.regexp_extract_all("text", F.lit(CANDIDATE), 0)
-    return F.zip_with(F.split("text", CANDIDATE), values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+    gaps, values = F.split("text", CANDIDATE), F.regexp_extract_all("text", F.lit(CANDIDATE), 0)
+    return F.zip_with(gaps, values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
 
 
 def _candidates(pieces: Column) -> Column:

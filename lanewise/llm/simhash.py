@@ -56,7 +56,8 @@ def window_fingerprints(words: np.ndarray, sizes: Sequence[int]) -> Iterator[np.
 def window_sizes(item_words: np.ndarray, threshold: float) -> np.ndarray:
     """For each item, about the length of the shortest passage that can reach the threshold.
 
-    Lengths are rounded down to odd numbers about a quarter apart, so a few passes over a text serve items of any length.
+    Lengths are rounded down to odd numbers about a quarter apart, so a few passes over a text serve items of any
+    length.
     """
     ladder = np.unique(np.floor(1.25 ** np.arange(100)).astype(np.int64) | 1)
     return ladder[np.searchsorted(ladder, np.ceil(threshold * item_words), "right") - 1]

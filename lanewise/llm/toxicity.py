@@ -1,8 +1,8 @@
 """Scoring texts for toxicity after :mod:`lanewise.llm.deobfuscation` has restored them.
 
-No word list is built in. The *cues* are the words and word beginnings that labelled toxic texts hold far more often than
-clean ones. The score is a logistic regression on how densely a text holds each cue. Its weights cannot be negative, so no
-word makes up for an insult.
+No word list is built in. The *cues* are the words and word beginnings that labelled toxic texts hold far more often
+than clean ones. The score is a logistic regression on how densely a text holds each cue. Its weights cannot be
+negative, so no word makes up for an insult.
 """
 
 from collections.abc import Iterable, Iterator
@@ -102,7 +102,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     classes = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label == 1).alias("toxic"))
     classes = write_out(classes.join(docs.select("doc_id").distinct(), "doc_id"))
     toxic, clean = (
-        classes.where(F.col("toxic") == side).orderBy(F.xxhash64("doc_id")).limit(max_examples) for side in (True, False)
+        classes.where(side).orderBy(F.xxhash64("doc_id")).limit(max_examples) for side in ("toxic", "not toxic")
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
     examples = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
@@ -110,7 +110,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _terms(texts: Ragged) -> tuple[Ragged, np.ndarray]:
-    """For each text the hashes of its words and their beginnings, and its number of words. Words are runs of letters."""
+    """Each text's hashed words and word beginnings, and its number of words. Here a word is a run of letters."""
     words = tokens.split_words(texts, ((texts.values >= ord("a")) & (texts.values <= ord("z"))) | (texts.values >= 128))
     stem_bytes = np.array([0, *STEM_BYTES], np.uint64)
     per_word = np.searchsorted(STEM_BYTES, np.arange(9), "right")[np.minimum(words.lengths, 8)] + 1

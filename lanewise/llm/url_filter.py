@@ -37,8 +37,8 @@ class Rule(NamedTuple):
 class Propagation:
     """How far reputation travels, and when a host that is no seed is blocked.
 
-    At each of ``steps`` links, ``damping`` of the reputation passes on. Seeds hold a total of 1 of either kind. A host is
-    blocked if distrust makes up at least ``block_from`` of the reputation that it has gathered.
+    At each of ``steps`` links, ``damping`` of the reputation passes on. Seeds hold a total of 1 of either kind. A host
+    is blocked if distrust makes up at least ``block_from`` of the reputation that it has gathered.
     """
 
     damping: float = 0.85
@@ -57,7 +57,7 @@ def url_path(url: ColumnOrName) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """For each ``src`` host, the other hosts ``dst`` that its pages link to, with the number of such pages as ``weight``."""
+    """Each host ``src`` with each other host ``dst`` that it links to, and the number of such pages as ``weight``."""
     linked = F.array_distinct(F.transform(F.regexp_extract_all("html", F.lit(_LINKED_HOST), 1), ascii_lower))
     links = pages.select(url_host("url").alias("src"), F.explode(linked).alias("dst"))
     return links.where("src != '' and src != dst").groupBy("src", "dst").agg(F.count("*").alias("weight"))

@@ -23,8 +23,8 @@ def archive_pages(
     """Write one record per row of ``page_id``, ``url`` and ``html``, whose UTF-8 is the payload; null is empty.
 
     Of equal payloads of at least ``min_revisit_bytes``, exactly one is stored in a ``response``: that of the smallest
-    ``page_id``, null coming last. The others, repeated rows too, are ``revisit`` records that refer to it. A record lacks
-    the header for an id or a URL that is null. Only pages whose payload is repeated are shuffled.
+    ``page_id``, null coming last. The others, repeated rows too, are ``revisit`` records that refer to it. A record
+    lacks the header for an id or a URL that is null. Only pages whose payload is repeated are shuffled.
     """
     payload = or_empty("html").cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"))

@@ -1,8 +1,8 @@
 """The bytes of WARC records: writing one, and walking a file header by header.
 
-A compressed archive has one gzip member per record. The writer notes each member's length in the gzip extra field ``sl``,
-as some crawlers do. With it a reader passes an unwanted record without inflating it, and without it by inflating and
-discarding it piece by piece. In a plain archive it seeks.
+A compressed archive has one gzip member per record. The writer notes each member's length in the gzip extra field
+``sl``, as some crawlers do. With it a reader passes an unwanted record without inflating it, and without it by
+inflating and discarding it piece by piece. In a plain archive it seeks.
 """
 
 import io

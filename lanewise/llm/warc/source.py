@@ -1,9 +1,9 @@
 """The ``warc`` data source, which reads and writes rows of ``RECORD_SCHEMA``.
 
-Files are packed into partitions by size; a file is never split, as nothing marks a record's start beyond doubt. Filters on
-the columns that come from headers are pushed into the reader, which then passes over the blocks of other records. It does
-the same for all records if the schema has neither ``http_head`` nor ``payload``. Tasks open files through Arrow's file
-systems. Read through :func:`read_warc`, whose result is safe to use more than once.
+Files are packed into partitions by size; a file is never split, as nothing marks a record's start beyond doubt. Filters
+on the columns that come from headers are pushed into the reader, which then passes over the blocks of other records. It
+does the same for all records if the schema has neither ``http_head`` nor ``payload``. Tasks open files through Arrow's
+file systems. Read through :func:`read_warc`, whose result is safe to use more than once.
 """
 
 import io
@@ -76,8 +76,8 @@ def read_warc(
     schema = ", ".join(f"`{name}` {RECORD_SCHEMA.get(name, 'string')}" for name in columns)
     options = {"minPartitions": task_count(spark), "ignoreDamage": ignore_damage}
     records = spark.read.format("warc").schema(schema).options(**options).load(arrow_uri(spark, path))
-    # Spark 4.1 keeps one reader for all uses of a loaded source, so a filter pushed by one use would cut the rows of the
-    # others. No later filter can pass this nondeterministic one, which is always true.
+    # Spark 4.1 keeps one reader for all uses of a loaded source, so a filter pushed by one use would cut the rows of
+    # the others. No later filter can pass this nondeterministic one, which is always true.
     return records.where(where).where("spark_partition_id() >= 0")
 
 

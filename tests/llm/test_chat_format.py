@@ -19,7 +19,7 @@ def turns(spark, rows):
 
 def test_only_the_assistants_text_is_under_the_loss(spark):
     rows = turns(spark, [(1, 10, "assistant", "Hello"), (1, 2, "user", "Hi")])
-    (plain,), (ended,) = (format_conversations(rows, ChatTemplate(learn_turn_end=end)).collect() for end in (False, True))
+    plain, ended = (format_conversations(rows, ChatTemplate(learn_turn_end=end)).first() for end in (False, True))
     assert plain.formatted == "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"
     assert [text for text, loss in plain.segments if loss] == ["Hello"]
     assert [text for text, loss in ended.segments if loss] == ["Hello", "<|im_end|>"]
@@ -43,7 +43,8 @@ def test_the_machine_names_the_first_turn_out_of_order(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[INST] ", ": ", "</s>", "", reserved=())])
 def test_no_text_or_role_can_forge_a_turn(spark, template):
     dice = random.Random(0)
-    parts = [template.turn_start, template.turn_end, template.role_end, "<|", "im_end|>", "</", "␛", "②", "\\", "$1", "😀"]
+    parts = [template.turn_start, template.turn_end, template.role_end]
+    parts += ["<|", "im_end|>", "</", "␛", "②", "\\", "$1", "😀"]
 
     def hostile() -> str:
         return "".join(dice.choices(parts, k=dice.randrange(6)))

@@ -47,7 +47,8 @@ def test_the_query_meets_every_target_however_it_is_partitioned(spark, data_dir,
 
 def test_the_excess_of_small_sources_is_reshared_among_nulls_and_repeats(spark):
     rows = [(number, "w " * (number % 9), "big") for number in range(300)]
-    rows += [(1, "a b", "Z"), (1, "a b", "Z"), (None, "w " * 150, None), (2, None, "é"), (3, "w " * 90, "😀"), (4, "", "")]
+    rows += [(1, "a b", "Z"), (1, "a b", "Z"), (None, "w " * 150, None), (2, None, "é")]
+    rows += [(3, "w " * 90, "😀"), (4, "", "")]
     docs = documents(spark, rows, clashing=True)
     plan = plan_mix(docs, sharpening_schedule(docs, (1, 2, 3))).collect()
     assert Counter(row.doc_id for row in plan) == Counter(row[0] for row in rows)

@@ -49,8 +49,8 @@ def test_changed_and_cut_copies_are_found_with_their_exact_similarity(spark):
     items = [f"{question * (n % 2)} {prose(n, 12 + n)}" for n in range(100)]
     copies = [edited(item, n, n % 3) for n, item in enumerate(items)]
     copies += [" ".join(item.split()[len(item.split()) * (n % 4) // 10 :]) for n, item in enumerate(items)]
-    texts = [f"{prose(-n, n % 5 * 6)} {copy.upper() if n % 7 else copy} {prose(n / 2, n % 3 * 6)}" for n, copy in enumerate(copies)]
-    texts = [text.replace("É", "é") for text in texts]
+    copies = [copy.replace("a", "A").replace(" k", "\n k") for copy in copies]
+    texts = [f"{prose(-n, n % 5 * 6)} {copy} {prose(n / 2, n % 3 * 6)}" for n, copy in enumerate(copies)]
 
     counts = Counter(shingle for item in items for shingle in shingles_of(words_of(item), 5))
     weights = {shingle: math.log1p(len(items) / count) for shingle, count in counts.items()}
@@ -61,7 +61,8 @@ def test_changed_and_cut_copies_are_found_with_their_exact_similarity(spark):
     leaks = find_leaks(docs, benchmark(spark, enumerate(items)), LeakSearch(shard_words=4_000))
     found = {(doc, item): similarity for doc, item, similarity in rows_of(leaks, "doc_id", "item_id", "similarity")}
     assert 100 < len(expected) < 200 and found == {pair: pytest.approx(best[pair]) for pair in found}
-    assert {pair for pair in expected if pair[0] >= 100} <= set(found) <= expected and len(found) >= 0.97 * len(expected)
+    assert {pair for pair in expected if pair[0] >= 100} <= set(found) <= expected
+    assert len(found) >= 0.97 * len(expected)
 
 
 def test_the_query_finds_the_documents_that_hold_an_item(spark, data_dir):

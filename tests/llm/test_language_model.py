@@ -4,10 +4,11 @@ import math
 import random
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from lanewise.llm import language_model, queries, statements
+from lanewise.llm import language_model, maxent, queries, statements
 from lanewise.llm.language_model import Training, score_texts, train_language_model
 from tests.building import rows_of
 from tests.comparing import assert_same_rows
@@ -38,7 +39,6 @@ def test_many_tasks_learn_a_dependency_that_skips_a_word(spark, monkeypatch):
 
 def test_the_probabilities_of_all_next_tokens_add_up_to_one():
     counts = {word: 1 + number % 7 for number, word in enumerate(dict.fromkeys(prose("vocabulary", 900).split()))}
-    maxent, np = language_model.maxent, language_model.np
     vocabulary = maxent.tokenize(pa.array([" ".join(counts)]))
     masses = np.array([*counts.values(), 5.0])
     cuts = maxent.slot_cuts(vocabulary.spellings, masses)

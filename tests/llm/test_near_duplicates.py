@@ -54,7 +54,8 @@ def test_pairs_at_the_threshold_are_found_and_those_just_below_are_not(spark):
         return [" ".join(words), " ".join(words[: shared + 4])]
 
     texts = [text for number in range(1000) for text in pair(f"p{number}", 80 if number < 800 else 79)]
-    dropped = rows_of(mark_near_duplicates(documents(spark, enumerate(texts))).where("not kept"), "doc_id", "component_id")
+    marked = mark_near_duplicates(documents(spark, enumerate(texts)))
+    dropped = rows_of(marked.where("not kept"), "doc_id", "component_id")
     assert set(dropped) <= {(second, second - 1) for second in range(1, 1600, 2)}
     assert len(dropped) >= 800 * SimilarityJoin().recall
 

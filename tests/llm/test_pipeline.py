@@ -30,7 +30,7 @@ def test_each_stage_removes_its_own_case_and_no_other(spark, data_dir):
         before, docs = set(docs.collect()), write_out(stage(spark, docs, folder))
         after = docs.collect()
         assert len(after) == len(set(after)) > 0.85 * len(before) and set(after) < before
-        assert {row[:2] for row in before - set(after) if (row.doc_id or -1) < 0 != row.doc_id} == {removed_by[name]}
+        assert {row[:2] for row in before - set(after) if row.source is None} == {removed_by[name]}
 
     mixed = mixing(spark, docs, folder).collect()
     assert {row[:-2] for row in mixed} < set(after) and max(row.epoch for row in mixed) > 0

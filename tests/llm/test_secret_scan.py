@@ -40,7 +40,7 @@ def findings(seed: int, count: int) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    odd = [(None, "", "", "", True), ("", "", "", "", True), (KEY, None, None, None, None), (KEY, None, None, None, True)]
+    odd = [(None, "", "", "", True), ("", "", "", "", True), (KEY,), (KEY, None, None, None, True)]
     return train_secret_model(frame(spark, FINDING_COLUMNS, findings(0, 600) + odd), WORDS)
 
 
@@ -62,7 +62,8 @@ def test_candidates_have_exact_places_and_their_neighbours(spark):
 def test_secrets_are_reported_and_redacted_and_look_alikes_stay(spark, model, capsys):
     text = f'we use {KEY} here and we use defaultcacheuserfactory here; token = "{HASH}" {"." * 30} checksum = "{HASH}"'
     long = "word " * 200_000 + "user" * 50_000
-    rows = [(1, text, "src/app.py"), (2, f"we use {KEY} here", "tests/app.py"), (3, None), (4, ""), (5, long, "src/a.py")]
+    rows = [(1, text, "src/app.py"), (2, f"we use {KEY} here", "tests/app.py"), (3, None), (4, "")]
+    rows.append((5, long, "src/a.py"))
     docs = documents(spark, rows, clashing=True)
     scanned, redacted = scan_secrets(docs, model, "source"), redact_secrets(docs, model, "source")
     assert rows_of(scanned.where("is_secret"), "doc_id", "start", "length") == [(1, 7, 24), (1, text.index(HASH), 40)]

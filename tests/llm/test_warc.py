@@ -17,8 +17,8 @@ from lanewise.llm.warc.records import DamagedArchive, RecordReader, encode_recor
 from lanewise.llm.warc.source import WarcReader, read_warc, write_warc
 from tests.building import frame, rows_of
 
-# The blocks include one that looks like a record itself.
-BLOCKS = [b"", b"\r\n\r\n", random.Random(0).randbytes(300_000), b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc", b"x" * 900]
+LIKE_A_RECORD = b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc"
+BLOCKS = [b"", b"\r\n\r\n", random.Random(0).randbytes(300_000), LIKE_A_RECORD, b"x" * 900]
 PLAIN = [encode_record({"WARC-Type": "resource", "N": str(n)}, block, compress=False) for n, block in enumerate(BLOCKS)]
 ARCHIVES = {
     "plain": b"".join(PLAIN),
@@ -73,7 +73,8 @@ def test_folded_and_repeated_headers():
 
 
 def test_files_are_packed_by_size_and_unfinished_ones_are_left_out(tmp_path):
-    for name, size in {"a.warc": 90, "b.warc.gz": 50, "c.warc": 40, "d.warc": 300, "_e.warc": 1, "notes.txt": 1}.items():
+    sizes = {"a.warc": 90, "b.warc.gz": 50, "c.warc": 40, "d.warc": 300, "_e.warc": 1, "notes.txt": 1}
+    for name, size in sizes.items():
         (tmp_path / name).write_bytes(PLAIN[0] + bytes(size * 100))
     reader = WarcReader(tmp_path.as_uri(), pa.schema({"n": pa.string()}), partition_bytes=10_000, ignore_damage=True)
     packs = reader.partitions()
@@ -85,7 +86,8 @@ def test_files_are_packed_by_size_and_unfinished_ones_are_left_out(tmp_path):
 
 
 def test_pushed_filters_give_what_spark_would(spark, tmp_path, capsys):
-    rows = [(kind, uri, b"x" * n) for n, kind in enumerate(["request", "response", None]) for uri in ("a://x", "b://y", None)]
+    kinds, uris = ["request", "response", None], ["a://x", "b://y", None]
+    rows = [(kind, uri, b"x" * n) for n, kind in enumerate(kinds) for uri in uris]
     records = frame(spark, "record_type string, target_uri string, payload binary", rows).coalesce(1)
     write_warc(records, f"{tmp_path}/a [1]", compress=False, file_bytes=300)
     assert len(list((tmp_path / "a [1]").iterdir())) > 1
@@ -119,13 +121,15 @@ def test_each_payload_is_stored_once_among_nulls_and_repeats(spark, tmp_path):
     records = read_warc(spark, str(tmp_path)).collect()
     by_id = {record.record_id: record for record in records}
     assert len(by_id) == 7 and sorted(record.payload.decode() for record in records if record.payload) == [long, page]
-    assert all(by_id[record.refers_to].payload_digest == record.payload_digest for record in records if record.refers_to)
+    revisits = [record for record in records if record.record_type == "revisit"]
+    assert all(by_id[revisit.refers_to].payload_digest == revisit.payload_digest for revisit in revisits)
     assert "http://a/%0D%0AX: 1" in {record.target_uri for record in records}
 
 
 def test_small_payloads_can_be_stored_every_time(spark, tmp_path):
     archive_pages(pages(spark, [(n, "u", "abc"[: 2 + n // 2]) for n in range(4)]), str(tmp_path), min_revisit_bytes=3)
-    assert rows_of(list_pages(spark, str(tmp_path)), "page_id", "refers_to") == [(0, None), (1, None), (2, None), (3, 2)]
+    listed = list_pages(spark, str(tmp_path))
+    assert rows_of(listed, "page_id", "refers_to") == [(0, None), (1, None), (2, None), (3, 2)]
 
 
 def test_no_pages(spark, tmp_path):
