@@ -1,7 +1,8 @@
 """From raw documents to a training mix: four filters and a curriculum.
 
-Each stage is a function of the session, the documents that the stage before it kept, and the folder of the corpus tables.
-The filters return their input's columns. How each treats nulls and repeats is stated with its operator in ``lanewise.llm``.
+Each stage is a function of the session, the documents that the stage before it kept, and the folder of the corpus
+tables. The filters return their input's columns. How each treats nulls and repeats is stated with its operator in
+``lanewise.llm``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
