@@ -12,7 +12,8 @@ from lanewise.session import task_count
 # The number of keys that are salted. Any other key has less than one part in this many of the whole weight.
 SALTED_KEYS = 64
 
-# A key that multiplies is cut into cells of at least this many pairs, and the heaviest keys together into so many per task.
+# A key that multiplies is cut into cells of at least this many pairs, and the heaviest keys together into so many per
+# task.
 PAIRS_PER_CELL = 4_096
 CELLS_PER_TASK = 32
 
@@ -42,8 +43,8 @@ def fanout_join(
     Adaptive execution judges a key by its input, so it overlooks these. Each becomes a grid instead: a left row goes to
     the cells of one row and a right row to those of one column, so that every pair meets once.
 
-    The keys of both sides are counted first, so these should be scans or checkpoints. Otherwise ``sized_by`` can name two
-    cheap tables that have about as many rows per key. The counts affect only the plan.
+    The keys of both sides are counted first, so these should be scans or checkpoints. Otherwise ``sized_by`` can name
+    two cheap tables that have about as many rows per key. The counts affect only the plan.
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_hash, tasks = F.xxhash64(*keys), task_count(left.sparkSession)
@@ -61,7 +62,8 @@ def fanout_join(
     cell = max(sum(row.n_left * row.n_right for row in heaviest) / (CELLS_PER_TASK * tasks), PAIRS_PER_CELL)
     heights = {row.key: math.ceil(row.n_left / max(math.sqrt(cell), cell / row.n_right)) for row in heaviest}
     widths = {row.key: math.ceil(row.n_right / max(math.sqrt(cell), cell / row.n_left)) for row in heaviest}
-    grid, cell_key = {"_row": _by_key(key_hash, heights), "_column": _by_key(key_hash, widths)}, [*keys, "_row", "_column"]
+    grid = {"_row": _by_key(key_hash, heights), "_column": _by_key(key_hash, widths)}
+    cell_key = [*keys, *grid]
 
     def dealt(side: DataFrame, one: str, every: str) -> DataFrame:
         side = side.withColumn(one, F.pmod(F.hash(*side.columns), grid[one]))

@@ -11,8 +11,8 @@ def best_fit(
 ) -> pd.DataFrame:
     """Put each piece, largest first, into the fullest lane that has room for it and holds no colliding barcode.
 
-    A piece marked ``is_proposed`` takes the first of the spare indexes that is free on its lane. Adds the ``opener``, the
-    library that the piece's lane was opened for, and ``lane_bases``, that lane's load.
+    A piece marked ``is_proposed`` takes the first of the spare indexes that is free on its lane. Adds the ``opener``,
+    the library that the piece's lane was opened for, and ``lane_bases``, that lane's load.
     """
     pool = pool.sort_values(["bases", "library_idx"], ascending=[False, True])
     barcodes = np.array([*spare_indexes, *zip(pool["i7"], pool["i5"], strict=True)], dtype=str)
@@ -31,4 +31,5 @@ def best_fit(
         taken = barcode_of[piece] = choices[is_free[lane, choices].argmax()]
         is_free[lane] &= ((letters != letters[taken]) & is_letter & is_letter[taken]).sum(axis=1) > collision_distance
     i7, i5 = barcodes[barcode_of].T
-    return pool.assign(i7=i7, i5=i5, opener=pool["library_idx"].to_numpy()[lane_of], lane_bases=capacity - room[lane_of])
+    openers = pool["library_idx"].to_numpy()[lane_of]
+    return pool.assign(i7=i7, i5=i5, opener=openers, lane_bases=capacity - room[lane_of])

@@ -46,8 +46,8 @@ def top_up_demands(catalog: Catalog) -> DataFrame:
     """The ``bases`` that each library lacks in each read mode, with the barcodes of its latest run.
 
     One new run can be booked on every job that awaits the library, so the largest shortfall counts. A job's mode is the
-    one that most of its lines order; the library's latest flow cell settles a tie, or stands in if no line names a mode.
-    The registered index is trusted over what was typed in; a library with neither has empty barcodes.
+    one that most of its lines order; the library's latest flow cell settles a tie, or stands in if no line names a
+    mode. The registered index is trusted over what was typed in; a library with neither has empty barcodes.
     """
     demands = (
         missing_output(catalog)
@@ -71,7 +71,7 @@ def top_up_demands(catalog: Catalog) -> DataFrame:
 
 def _read_modes(catalog: Catalog) -> DataFrame:
     lines = delivery_lines(catalog.analysis_groups, catalog.delivery_details.where(~is_blank("request_read")))
-    ordered = lines.select(*LIBRARY_KEY, canonical_read_mode("request_read").alias("read_mode"), F.lit(2).alias("votes"))
+    ordered = lines.select(*LIBRARY_KEY, canonical_read_mode("request_read").alias("read_mode"), F.expr("2 as votes"))
     flow_cells = skew_join(flow_cell_links(catalog), catalog.run_groups.where(~is_blank("read_mode")), "run_group_idx")
     sequenced = skew_join(bookings(catalog), flow_cells, "run_idx").groupBy(*LIBRARY_KEY)
     latest = sequenced.agg(F.max_by(canonical_read_mode("read_mode"), "run_group_idx"), F.lit(1))
@@ -87,8 +87,8 @@ def lane_sizes(lots: DataFrame) -> DataFrame:
 
 def spare_indexes(catalog: Catalog, count: int = SPARE_INDEXES) -> list[tuple[str, str]]:
     """Registered barcode pairs to propose for libraries without any: the longest, and of those the least used."""
-    registered = catalog.runs.select(*(clean_barcode(f"library_index.{end}_sequence").alias(end) for end in ("i7", "i5")))
-    uses = registered.where("i7 != ''").groupBy("i7", "i5").count()
+    registered = [clean_barcode(f"library_index.{end}_sequence").alias(end) for end in ("i7", "i5")]
+    uses = catalog.runs.select(registered).where("i7 != ''").groupBy("i7", "i5").count()
     return [(i7, i5) for i7, i5, _ in uses.orderBy(F.expr("-length(i7 || i5)"), "count", "i7", "i5").take(count)]
 
 
@@ -108,9 +108,10 @@ def pack_lanes(
     """
     if lane_gb * BASES_PER_GB < 1:
         raise ValueError("a lane must hold at least one base")
-    demands = demands.withColumn("lane_gb", F.lit(None)) if sizes is None else skew_join(demands, sizes, "read_mode", "left")
-    capacity = (F.coalesce("lane_gb", F.lit(lane_gb)) * BASES_PER_GB).cast("bigint")
-    demands = checkpoint(demands.select(*_DEMAND, capacity.alias("capacity")))
+    size = F.lit(lane_gb)
+    if sizes is not None:
+        demands, size = skew_join(demands, sizes, "read_mode", "left"), F.coalesce("lane_gb", size)
+    demands = checkpoint(demands.select(*_DEMAND, (size * BASES_PER_GB).cast("bigint").alias("capacity")))
     # A lane is known by the library that opened it and by which of that library's pieces it holds.
     pieces = demands.withColumn("piece", F.expr("explode(sequence(0L, bases div capacity))")).withColumns(
         {"bases": F.expr("if(piece = 0, bases % capacity, capacity)"), "opener": F.col("library_idx")}
@@ -123,7 +124,9 @@ def pack_lanes(
     placed = checkpoint(shared.drop("lane_bases").withColumn("piece", F.lit(0)).unionByName(pieces.where(~can_share)))
     lanes = number_rows(placed.select(*lane_key).distinct(), ["read_mode"], ["opener", "piece"], "lane_no")
     planned_gb = gigabases("bases").cast("decimal(28,9)").alias("planned_gb")
-    return placed.join(lanes, lane_key).select("read_mode", "lane_no", "library_idx", "i7", "i5", planned_gb, "is_proposed")
+    return placed.join(lanes, lane_key).select(
+        "read_mode", "lane_no", "library_idx", "i7", "i5", planned_gb, "is_proposed"
+    )
 
 
 def _pack_tightly(pieces: DataFrame, spares: list[tuple[str, str]], pool_size: int) -> DataFrame:

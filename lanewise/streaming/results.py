@@ -18,7 +18,8 @@ from lanewise.operators.lineage import LIBRARY_KEY, final_deposits, placements,
 from lanewise.sources.catalog import Catalog
 from lanewise.streaming.job import AggregateJob, StreamJob
 
-# The log of arrivals is sorted into this many buckets of libraries, so that a scan can pass over those it does not need.
+# The log of arrivals is sorted into this many buckets of libraries, so that a scan can pass over those it does not
+# need.
 LOG_BUCKETS = 1_024
 
 
@@ -131,8 +132,8 @@ class TargetReached(StreamJob):
     """The time of measurement at which each library's bases first add up to its ordered output.
 
     Each library's total and latest time are kept, and results that come in order just go on from there. The bases per
-    library and time are logged as well. That log is read only for libraries with a late result, which can move a signal,
-    or withdraw it if its count is negative.
+    library and time are logged as well. That log is read only for libraries with a late result, which can move a
+    signal, or withdraw it if its count is negative.
     """
 
     def __init__(self, catalog: Catalog, output: str):
@@ -165,8 +166,8 @@ class TargetReached(StreamJob):
         # For a library whose results are in order, its total so far stands in for its whole history.
         history = skew_join(arrived, late, LIBRARY_KEY, "left_anti").unionByName(in_order.select(arrived.columns))
         if buckets := [row[0] for row in late.select(self._bucket()).distinct().collect()]:
-            logged = skew_join(self._arrivals.read().where(F.col("bucket").isin(buckets)), late, LIBRARY_KEY, "left_semi")
-            history = history.unionByName(self._bases_per_moment(logged))
+            logged = self._arrivals.read().where(F.col("bucket").isin(buckets))
+            history = history.unionByName(self._bases_per_moment(skew_join(logged, late, LIBRARY_KEY, "left_semi")))
         earlier = in_order.select(*LIBRARY_KEY, F.col("signal").alias("earlier"))
         progress = self._progress(history).join(earlier, LIBRARY_KEY, "left")
         self._libraries.upsert(progress.withColumn("signal", F.coalesce("earlier", "signal")).drop("earlier"))

@@ -112,7 +112,11 @@ def test_yield_shortfall(lab, query):
     lab.add("delivery_details", auto_delivery_group_idx=1, library_idx=unsequenced)
     for library, bases in ((uncounted, None), (one_short, GB - 1), (exact, GB)):
         lab.result(lab.run(1, library), bases)
-    assert query("yield_shortfall") == [(1, unsequenced, 1, 1), (1, uncounted, 1, 1), (1, one_short, Decimal("1e-9"), 3)]
+    assert query("yield_shortfall") == [
+        (1, unsequenced, 1, 1),
+        (1, uncounted, 1, 1),
+        (1, one_short, Decimal("1e-9"), 3),
+    ]
 
 
 def test_service_output_fulfilment(lab, query):
@@ -152,7 +156,8 @@ def test_library_size_accuracy(lab, query):
 
 
 def test_reclaimable_storage(lab, query):
-    lab.result(lab.run(lab.job(1), lab.library(1, "L")), rawdata=[directory("/v/r"), directory("/trial", 2, is_final=0)])
+    paths = [directory("/v/r"), directory("/trial", 2, is_final=0)]
+    lab.result(lab.run(lab.job(1), lab.library(1, "L")), rawdata=paths)
     lab.rows["storage_files"] += [
         ("/v/r", "in use", 99, NOON),
         *[("/v/r/below", "f", 50, None), ("/v/r/below", "f", 4, NOON), ("/v/r/below", "f", 5, NOON)],
@@ -173,12 +178,16 @@ def test_lane_qc_summary(lab, query):
     lab.result(run, 100, (None, 25, 0, 0), n_count=None)
     lab.result(lab.run(1, library, flow_cell, lane=2), 100, (80, 0, 0, 0), (75, 0))
     lab.result(lab.run(1, library, flow_cell, lane=None))
-    assert query("lane_qc_summary") == [(flow_cell, 1, 1, 2, 400, 0.4, 0.5, 0.01), (flow_cell, 2, 1, 1, 100, 0.8, None, 0)]
+    assert query("lane_qc_summary") == [
+        (flow_cell, 1, 1, 2, 400, 0.4, 0.5, 0.01),
+        (flow_cell, 2, 1, 1, 100, 0.8, None, 0),
+    ]
 
 
 def test_transfer_volume(lab, query):
     add_manifest(lab, "LIMS", ("S1", "//v1/a", "//v1/a", "/"), ("S10", "//v1/a"))
-    lab.rows["storage_files"] += [("//v1/a", "S10.gz", 7), ("//v1/a", "S1.gz", None), ("/", "S1.gz", 1), ("/", "S1.md5", 1)]
+    lab.rows["storage_files"] += [("//v1/a", "S10.gz", 7), ("//v1/a", "S1.gz", None)]
+    lab.rows["storage_files"] += [("/", "S1.gz", 1), ("/", "S1.md5", 1)]
     assert query("transfer_volume") == [("LIMS", "", 1, 1, 1, 1, 0), ("LIMS", "v1", 2, 2, 3, 14, 1)]
 
 
