@@ -48,12 +48,12 @@ def fanout_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     key_hash, tasks = F.xxhash64(*keys), task_count(left.sparkSession)
-    n_left, n_right = (
-        side.dropna(subset=keys).groupBy(key_hash.alias("key")).agg(F.count("*").cast("double").alias(name))
-        for side, name in zip(sized_by or (left, right), ("n_left", "n_right"), strict=True)
+    lefts, rights = (
+        side.dropna(subset=keys).select(key_hash.alias("key"), F.lit(is_left).alias("is_left"))
+        for side, is_left in zip(sized_by or (left, right), (1.0, 0.0), strict=True)
     )
+    counts = lefts.union(rights).groupBy("key").agg(F.expr("sum(is_left) n_left"), F.expr("sum(1 - is_left) n_right"))
     multiplies = f"n_left * n_right > greatest({MAX_WHOLE_PAIRS}, {MAX_WHOLE_GROWTH} * (n_left + n_right))"
-    counts = n_left.where(f"n_left > {MAX_WHOLE_GROWTH}").join(n_right.where(f"n_right > {MAX_WHOLE_GROWTH}"), "key")
     # Any key beyond these has less than half of one task's share of the pairs.
     heaviest = counts.where(multiplies).orderBy(F.expr("n_left * n_right").desc()).take(2 * tasks)
     if not heaviest:
