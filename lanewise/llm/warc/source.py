@@ -72,7 +72,7 @@ def read_warc(
     none. A damaged file fails the read, or with ``ignore_damage`` ends at the damage.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcDataSource)
+    _register(spark)
     schema = ", ".join(f"`{name}` {RECORD_SCHEMA.get(name, 'string')}" for name in columns)
     options = {"minPartitions": task_count(spark), "ignoreDamage": ignore_damage}
     records = spark.read.format("warc").schema(schema).options(**options).load(arrow_uri(spark, path))
@@ -87,11 +87,17 @@ def write_warc(records: DataFrame, folder: str, *, compress: bool = True, file_b
     The files appear only once every task has succeeded, and those of a failed attempt never do.
     """
     spark = records.sparkSession
-    spark.dataSource.register(WarcDataSource)
+    _register(spark)
     options = {"compress": compress, "maxFileBytes": file_bytes}
     records.write.format("warc").mode("append").options(**options).save(arrow_uri(spark, folder))
 
 
+def _register(spark: SparkSession) -> None:
+    spark.dataSource.register(WarcDataSource)
+    # Spark looks a Python source up in the thread's active session, which a new thread or session does not set.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+
+
 class WarcDataSource(datasource.DataSource):
     """Options: ``minPartitions``, ``maxPartitionBytes`` and ``ignoreDamage``; ``compress`` and ``maxFileBytes``."""
 

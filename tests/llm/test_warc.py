@@ -6,6 +6,7 @@ import hashlib
 import io
 import random
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pytest
@@ -132,6 +133,10 @@ def test_small_payloads_can_be_stored_every_time(spark, tmp_path):
     assert rows_of(listed, "page_id", "refers_to") == [(0, None), (1, None), (2, None), (3, 2)]
 
 
-def test_no_pages(spark, tmp_path):
-    archive_pages(pages(spark, []), f"{tmp_path}/new")
-    assert list_pages(spark, f"{tmp_path}/new").isEmpty()
+def test_no_pages_in_a_session_and_thread_of_their_own(spark, tmp_path):
+    def round_trip(session) -> int:
+        archive_pages(pages(session, []), f"{tmp_path}/new")
+        return list_pages(session, f"{tmp_path}/new").count()
+
+    with ThreadPoolExecutor(1) as pool:
+        assert pool.submit(round_trip, spark.newSession()).result() == 0
