@@ -21,6 +21,7 @@ from lanewise.distributed.materialize import write_out
 from lanewise.llm import tokens
 from lanewise.llm.selection import document_key, keyed, may_be_among, with_row_ids
 from lanewise.llm.simhash import ItemFinder
+from lanewise.llm.tasks import map_batches
 from lanewise.llm.text import WORD, ascii_lower, doc_id, text_hash, word_count
 
 LEAK_SCHEMA = "doc_id bigint, text_hash bigint, item_id bigint, first_word bigint, n_words bigint, similarity double"
@@ -60,7 +61,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
         shard = items.where(F.pmod(F.xxhash64("row_id"), n_shards) == number).toArrow().combine_chunks()
         if len(shard):
             shared = spark.sparkContext.broadcast(shard.to_batches()[0])
-            leaks = leaks.union(write_out(texts.mapInArrow(partial(_scan, shared=shared, search=search), LEAK_SCHEMA)))
+            scan = partial(_scan, shared=shared, search=search)
+            leaks = leaks.union(write_out(map_batches(texts, scan, LEAK_SCHEMA)))
             shared.destroy()
     return leaks.distinct()
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm import tokens
+from lanewise.llm.tasks import map_batches, release_memory, use_small_batches
 from lanewise.llm.tokens import Ragged
 
 # The letters that each character may stand for.
@@ -68,7 +69,7 @@ _IS_INNER_SEPARATOR = bytes(chr(byte) in SEPARATORS.strip() for byte in range(25
 
 def train_character_model(docs: DataFrame) -> np.ndarray:
     """The cost in nats of each symbol after each three, from all texts, with Witten-Bell smoothing."""
-    counted = docs.select(F.lower("text").alias("text")).mapInArrow(_count_grams, "gram bigint, count bigint")
+    counted = map_batches(docs.select(F.lower("text").alias("text")), _count_grams, "gram bigint, count bigint")
     grams, totals = counted.groupBy("gram").sum("count").toArrow().columns
     counts = np.zeros(SYMBOLS**ORDER)
     counts[grams.to_numpy()] = totals.to_numpy()
@@ -93,7 +94,9 @@ def restore_texts(docs: DataFrame, character_costs: np.ndarray) -> DataFrame:
             pieces = (restore(texts[piece]) for piece in tokens.text_pieces(texts))
             plain = (data[start : stop - 1].tobytes() for data, bounds in pieces for start, stop in pairwise(bounds))
             yield pa.array(plain, pa.string())
+        release_memory()
 
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("restored", restored(F.lower("text")))
 
 

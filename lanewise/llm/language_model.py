@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from lanewise.distributed.materialize import write_out
 from lanewise.llm import maxent, tokens
 from lanewise.llm.maxent import FAN_OUT, Parameters
+from lanewise.llm.tasks import map_batches
 from lanewise.llm.text import doc_id, text_hash
 from lanewise.session import task_count
 
@@ -68,7 +69,7 @@ class LanguageModel:
 
 def train_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from every token of every row; a repeated row counts again. Without rows, every token is unknown."""
-    counted = docs.select("text").mapInArrow(_count_words, "word bigint, spelling bigint, count bigint")
+    counted = map_batches(docs.select("text"), _count_words, "word bigint, spelling bigint, count bigint")
     totals = F.min("spelling").alias("spelling"), F.sum("count").alias("count")
     vocabulary = write_out(counted.groupBy("word").agg(*totals))
     n_tokens, n_words = vocabulary.agg(F.expr("coalesce(sum(count), 0)"), F.count("*")).first()
@@ -92,7 +93,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     unigram model. An empty text is one token, its end. Rows that agree in id and text, null or not, give one row.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.common_words, model.common_counts, *model.parameters))
-    parts = docs.select(doc_id().alias("doc_id"), text_hash().alias("text_hash"), "text").mapInArrow(
+    parts = map_batches(
+        docs.select(doc_id().alias("doc_id"), text_hash().alias("text_hash"), "text"),
         partial(_score_parts, shared=shared),
         "doc_id bigint, text_hash bigint, word bigint, gain float,"
         " whole struct<n_tokens bigint, n_common bigint, log_counts double, gain double>",
@@ -140,8 +142,8 @@ def _train_on(texts: DataFrame, parameters: Parameters, rate: float) -> None:
     """Move the parameters, in place, by the mean of the changes that the tasks arrive at."""
     shared = texts.sparkSession.sparkContext.broadcast(tuple(parameters))
     schema = "first_row bigint, visits binary, changes binary"
-    changes = texts.mapInArrow(partial(_descend, shared=shared, rate=rate), schema)
-    for first_row, visits, change in changes.repartition("first_row").mapInArrow(_average, schema).collect():
+    changes = map_batches(texts, partial(_descend, shared=shared, rate=rate), schema)
+    for first_row, visits, change in map_batches(changes.repartition("first_row"), _average, schema).collect():
         visits, change = _unpack(visits, change)
         parameters.visits[first_row : first_row + len(visits)] += visits
         parameters.weights[first_row : first_row + len(visits)] += change

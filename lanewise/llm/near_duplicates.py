@@ -20,6 +20,7 @@ from lanewise.distributed.joins import skew_join
 from lanewise.distributed.materialize import write_out
 from lanewise.llm import chosen_path, shingle_sets
 from lanewise.llm.selection import document_key, keyed, may_be_among, with_first_of_group, with_row_ids
+from lanewise.llm.tasks import map_batches
 from lanewise.llm.text import doc_id, text_hash
 
 
@@ -54,7 +55,7 @@ def mark_near_duplicates(docs: DataFrame, join: SimilarityJoin = SimilarityJoin(
     """
     texts = docs.select(doc_id().alias("doc_id"), text_hash().alias("text_hash"), "text")
     sign = partial(shingle_sets.sign, shingle_words=join.shingle_words)
-    signed = with_row_ids(texts.mapInArrow(sign, shingle_sets.SIGNED_SCHEMA))
+    signed = with_row_ids(map_batches(texts, sign, shingle_sets.SIGNED_SCHEMA))
     example = F.min(F.struct(F.col("row_id").alias("set_id"), "doc_id", "n_shingles", "sketch", "signature"))
     sets = signed.where("n_shingles > 0").groupBy("set_digest").agg(example.alias("example"))
     sets = write_out(sets.select("set_digest", "example.*"))
@@ -134,12 +135,12 @@ def _links(docs: DataFrame, members: DataFrame, tiles: DataFrame, join: Similari
     """Read the members' texts again, and compare their full sets within each tile."""
     spell_out = partial(shingle_sets.spell_out, shingle_words=join.shingle_words)
     texts = docs.where(may_be_among(members, doc_id())).select("text")
-    full_sets = texts.mapInArrow(spell_out, "set_digest binary, shingles binary").dropDuplicates(["set_digest"])
+    full_sets = map_batches(texts, spell_out, "set_digest binary, shingles binary").dropDuplicates(["set_digest"])
     # The hint keeps the full sets from being broadcast on the strength of a size that was estimated from packed text.
     filled = tiles.select("tile", "node", "set_digest").join(full_sets.hint("merge"), "set_digest").drop("set_digest")
     link_tiles = partial(shingle_sets.link_tiles, threshold=Fraction(join.threshold).limit_denominator(10**6))
     in_order = filled.repartition("tile").sortWithinPartitions("tile")
-    return write_out(in_order.mapInArrow(link_tiles, "src bigint, dst bigint"))
+    return write_out(map_batches(in_order, link_tiles, "src bigint, dst bigint"))
 
 
 def _merge(members: DataFrame, links: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
         part = slice(*np.searchsorted(columns, [first, first + width]))
         incidence = np.zeros((len(sets), min(width, n_columns - first)), np.float32)
         incidence[rows[part], columns[part] - first] = 1
-        shared += (incidence @ incidence.T).astype(np.int64)
+        np.add(shared, incidence @ incidence.T, out=shared, casting="unsafe")
     return shared
 
 
@@ -96,7 +96,9 @@ def _tile_rows(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
 def _spanning_links(tile: list[tuple[int, int, np.ndarray]], threshold: Fraction) -> set[tuple[int, int]]:
     _, nodes, sets = zip(*sorted(tile, key=itemgetter(1)), strict=True)
     sizes, shared = np.array([len(one) for one in sets]), overlaps(list(sets))
-    similar = threshold.denominator * shared >= threshold.numerator * (sizes[:, None] + sizes - shared)
+    # The union is both sizes less the intersection, so the test can be made without a matrix of unions.
+    shared *= threshold.denominator + threshold.numerator
+    similar = shared >= np.add.outer(threshold.numerator * sizes, threshold.numerator * sizes)
     links, unseen = set(), similar.any(axis=0)
     for root in np.flatnonzero(unseen):
         reached = [root] if unseen[root] else []

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lanewise.distributed.materialize import write_out
 from lanewise.llm import tokens
 from lanewise.llm.deobfuscation import restore_texts, restorer, train_character_model
+from lanewise.llm.tasks import map_batches, release_memory, use_small_batches
 from lanewise.llm.tokens import Ragged
 from lanewise.session import task_count
 
@@ -38,7 +39,7 @@ MIN_CUE_TEXTS, MIN_CUE_RATIO = 3, 5
 DENSITY_WORDS = 100
 
 _LASSO, _RIDGE, _FIT_STEPS = 0.05, 0.01, 1_500
-_PIECES_PER_COUNT = 32
+_PIECES_PER_COUNT = 8
 
 
 class ToxicityModel(NamedTuple):
@@ -63,9 +64,8 @@ def train_toxicity_model(
     examples = write_out(examples.selectExpr("doc_id", "toxic", "restored as text"))
     n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     cues = _choose_cues(examples, n_toxic, n_clean, max_cues)
-    described = examples.mapInArrow(
-        partial(_describe, cues=cues), "doc_id bigint, toxic boolean, cues array<int>, densities array<float>"
-    )
+    schema = "doc_id bigint, toxic boolean, cues array<int>, densities array<float>"
+    described = map_batches(examples, partial(_describe, cues=cues), schema)
     weights, intercept = _fit(described.toArrow().sort_by("doc_id"), len(cues))
     return ToxicityModel(character_costs, cues[weights > 0], weights[weights > 0], intercept)
 
@@ -93,7 +93,9 @@ def _score(spark: SparkSession, model: ToxicityModel) -> Column:
                 text, cue, density = _densities(restore(texts[piece]), index)
                 np.add.at(logits[piece], text, weights[cue] * density)
             yield pa.array(_logistic(logits))
+        release_memory()
 
+    use_small_batches(spark)
     return toxicity(F.lower("text"))
 
 
@@ -134,7 +136,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _choose_cues(examples: DataFrame, n_toxic: int, n_clean: int, max_cues: int) -> np.ndarray:
-    counted = examples.mapInArrow(_count_terms, "term bigint, toxic bigint, clean bigint")
+    counted = map_batches(examples, _count_terms, "term bigint, toxic bigint, clean bigint")
     terms = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     ratio = (F.col("toxic") / (n_toxic + 1)) / ((F.col("clean") + 0.5) / (n_clean + 1))
     telling = terms.where((F.col("toxic") >= MIN_CUE_TEXTS) & (ratio >= MIN_CUE_RATIO))
