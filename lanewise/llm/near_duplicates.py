@@ -5,12 +5,14 @@ in leaves, and every pair of a leaf is then either compared on its full sets or
 never listed: a task compares a *tile* of bounded size and returns only the links that connect it.
 
 A leaf too large for one tile is a crowd of near copies. It is dealt into blocks twice, in different ways, which
-connects its bulk in linear time. Only the strays outside that bulk are then compared with every block.
+connects its bulk in linear time. Only the strays outside that bulk are then compared with every block. Where they are
+too many for that, :mod:`lanewise.llm.prefix_filter` first sorts the crowd into the groups that can still hold a link.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +20,9 @@ from pyspark.sql import functions as F
 from lanewise.distributed.graphs import connected_components
 from lanewise.distributed.joins import skew_join
 from lanewise.distributed.materialize import write_out
-from lanewise.llm import chosen_path, shingle_sets
+from lanewise.llm import chosen_path, prefix_filter, shingle_sets
 from lanewise.llm.selection import document_key, keyed, may_be_among, with_first_of_group, with_row_ids
-from lanewise.llm.tasks import map_batches
+from lanewise.llm.tasks import Batches, map_batches
 from lanewise.llm.text import doc_id, text_hash
 
 
@@ -31,7 +33,8 @@ class SimilarityJoin:
     Two documents are linked if the Jaccard similarity of their sets of ``shingle_words`` consecutive words is at least
     ``threshold``. ``recall`` is the chance to find the hardest link: one exactly at the threshold, in the deepest leaf.
     A node of up to ``leaf_size`` sets stops branching. A block holds about ``block_sets`` sets or ``block_shingles``
-    shingles at most, which bounds a task's memory and does not affect the result.
+    shingles at most, which bounds a task's memory and does not affect the result. A crowd with more than
+    ``max_stray_blocks`` blocks of strays is sorted by its rare shingles, which saves comparisons and loses no link.
     """
 
     shingle_words: int = 5
@@ -40,11 +43,16 @@ class SimilarityJoin:
     leaf_size: int = 256
     block_sets: int = 1024
     block_shingles: int = 2**20
+    max_stray_blocks: int = 8
 
     def __post_init__(self) -> None:
         if not (self.shingle_words >= 1 and 0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError(f"impossible settings: {self}")
 
+    def exact_threshold(self) -> Fraction:
+        """The threshold as a ratio of whole numbers, so that a pair exactly on it is not lost to rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
 
 def mark_near_duplicates(docs: DataFrame, join: SimilarityJoin = SimilarityJoin()) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``, ``group_size``, ``text_hash``.
@@ -89,19 +97,32 @@ def _components(docs: DataFrame, sets: DataFrame, join: SimilarityJoin) -> DataF
     """For each ``set_digest`` that shares a leaf with another, one set of its component as ``node``."""
     leaves = chosen_path.leaves(sets, join.threshold, join.recall, join.leaf_size)
     members = skew_join(leaves, sets.drop("signature", "sketch"), "set_id").withColumn("node", F.col("set_id"))
-    members = write_out(members)
-    members = write_out(skew_join(members, members.groupBy("leaf").agg(_blocks(join).alias("blocks")), "leaf"))
+    members = _with_blocks(members, join)
 
     deals = members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("blocks", F.lit(2)))))
     tiles = deals.withColumn("tile", F.xxhash64("leaf", "deal", _block("blocks", "deal")))
     members = _merge(members, _links(docs, members, tiles, join))
 
     crowds = _crowds_with_strays(members.where("blocks > 1"), join)
+    is_loose = F.col("stray_blocks") > join.max_stray_blocks
+    if not crowds.where(is_loose).isEmpty():
+        stars = _stars(docs, crowds.where(is_loose), join)
+        # The stars take the place of the loose crowds. A leaf of one block is one that needs no further comparison.
+        unsettled = (some.select(members.columns) for some in (crowds.where(~is_loose), stars))
+        members = reduce(DataFrame.union, unsettled, members.withColumn("blocks", F.lit(1)))
+        members = _merge(members, _links(docs, stars, _hub_tiles(stars), join))
+        crowds = _crowds_with_strays(members.where("blocks > 1"), join)
     if not crowds.isEmpty():
         members = _merge(members, _links(docs, crowds, _stray_tiles(crowds), join))
     return members.select("set_digest", "node").distinct()
 
 
+def _with_blocks(members: DataFrame, join: SimilarityJoin) -> DataFrame:
+    """Add the number of ``blocks`` of each member's leaf."""
+    members = write_out(members)
+    return write_out(skew_join(members, members.groupBy("leaf").agg(_blocks(join).alias("blocks")), "leaf"))
+
+
 def _blocks(join: SimilarityJoin) -> Column:
     """The number of blocks that a group of sets fills."""
     filled = F.greatest(F.count("*") / join.block_sets, F.sum("n_shingles") / join.block_shingles)
@@ -131,14 +152,35 @@ def _stray_tiles(crowds: DataFrame) -> DataFrame:
     return strays.union(partners).withColumn("tile", F.xxhash64("leaf", "row", "column"))
 
 
-def _links(docs: DataFrame, members: DataFrame, tiles: DataFrame, join: SimilarityJoin) -> DataFrame:
-    """Read the members' texts again, and compare their full sets within each tile."""
-    spell_out = partial(shingle_sets.spell_out, shingle_words=join.shingle_words)
-    texts = docs.where(may_be_among(members, doc_id())).select("text")
-    full_sets = map_batches(texts, spell_out, "set_digest binary, shingles binary").dropDuplicates(["set_digest"])
+def _stars(docs: DataFrame, crowds: DataFrame, join: SimilarityJoin) -> DataFrame:
+    """New leaves, each around a ``hub``, that hold every link which the crowds still lack."""
+    sets = write_out(crowds.select("set_id", "set_digest", "doc_id", "n_shingles", "node").distinct())
+    listed = sets.join(_full_sets(docs, sets, shingle_sets.list_shingles, "array<bigint>", join), "set_digest")
+    stars = skew_join(prefix_filter.stars(write_out(listed), join.exact_threshold()), sets, "set_id")
+    # The trees name their leaves after sets too, and no set's id is negative.
+    return _with_blocks(stars.withColumn("leaf", -1 - F.col("hub")), join)
+
+
+def _hub_tiles(stars: DataFrame) -> DataFrame:
+    """One tile for each block of a star with its hub."""
+    return _stray_tiles(stars.withColumns({"is_stray": F.expr("set_id = hub"), "stray_blocks": F.lit(1)}))
+
+
+def _full_sets(
+    docs: DataFrame, members: DataFrame, spell: Callable[..., Batches], shingles_type: str, join: SimilarityJoin
+) -> DataFrame:
+    """Read the members' texts again, for the ``shingles`` of each ``set_digest``."""
+    texts, schema = docs.where(may_be_among(members, doc_id())), f"set_digest binary, shingles {shingles_type}"
+    full_sets = map_batches(texts.select("text"), partial(spell, shingle_words=join.shingle_words), schema)
     # The hint keeps the full sets from being broadcast on the strength of a size that was estimated from packed text.
-    filled = tiles.select("tile", "node", "set_digest").join(full_sets.hint("merge"), "set_digest").drop("set_digest")
-    link_tiles = partial(shingle_sets.link_tiles, threshold=Fraction(join.threshold).limit_denominator(10**6))
+    return full_sets.dropDuplicates(["set_digest"]).hint("merge")
+
+
+def _links(docs: DataFrame, members: DataFrame, tiles: DataFrame, join: SimilarityJoin) -> DataFrame:
+    """Compare the members' full sets within each tile."""
+    full_sets = _full_sets(docs, members, shingle_sets.spell_out, "binary", join)
+    filled = tiles.select("tile", "node", "set_digest").join(full_sets, "set_digest").drop("set_digest")
+    link_tiles = partial(shingle_sets.link_tiles, threshold=join.exact_threshold())
     in_order = filled.repartition("tile").sortWithinPartitions("tile")
     return write_out(map_batches(in_order, link_tiles, "src bigint, dst bigint"))
 

@@ -58,6 +58,14 @@ def spell_out(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator
         yield pa.record_batch({"set_digest": _digests(sets), "shingles": shingles})
 
 
+def list_shingles(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    """As :func:`spell_out`, but with the ``shingles`` in an array that Spark can take apart."""
+    for piece in tokens.in_pieces(batches):
+        sets = shingle_sets(piece["text"], shingle_words)
+        shingles = pa.ListArray.from_arrays(sets.bounds.astype(np.int32), sets.values.view(np.int64))
+        yield pa.record_batch({"set_digest": _digests(sets), "shingles": shingles})
+
+
 def link_tiles(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
     """Compare all sets of each ``tile``, and return just enough links ``src``, ``dst`` to connect the similar ones.
 

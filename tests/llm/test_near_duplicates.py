@@ -1,14 +1,16 @@
 """The chosen-path join, against comparing every pair."""
 
+import random
+from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 from unittest.mock import Mock
 
 import pytest
 
-from lanewise.llm import chosen_path, near_duplicates, queries, statements
+from lanewise.llm import chosen_path, near_duplicates, prefix_filter, queries, statements
 from lanewise.llm.near_duplicates import SimilarityJoin, drop_near_duplicates, mark_near_duplicates
-from tests.building import rows_of
+from tests.building import frame, rows_of
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import corpus_views, documents, edited, prose, shingles_of, words_of
 
@@ -24,6 +26,16 @@ def components_by_all_pairs(texts: list[str], join: SimilarityJoin) -> list[tupl
     return list(enumerate(component))
 
 
+def stars_of(spark, sets: list[set[int]], threshold: Fraction) -> list[set[int]]:
+    rows = [(number, number, len(one), list(one)) for number, one in enumerate(sets)]
+    table = frame(spark, "set_id bigint, node bigint, n_shingles bigint, shingles array<bigint>", rows)
+    members = defaultdict(set)
+    for hub, set_id in prefix_filter.stars(table, threshold).collect():
+        members[hub].add(set_id)
+    assert all(hub in star for hub, star in members.items())
+    return list(members.values())
+
+
 def test_the_query_equals_its_statement(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     result, expected = queries.near_duplicates(spark, folder), corpus_views(folder).sql(statements.NEAR_DUPLICATES)
@@ -48,6 +60,40 @@ def test_a_crowd_with_strays_a_shared_passage_and_a_chain(spark, monkeypatch):
     assert stray_tiles.called and descend.call_count > 1
 
 
+def test_a_loose_crowd_keeps_every_link_without_a_grid_of_all_its_blocks(spark, monkeypatch):
+    template, original = prose("template", 120), prose("original", 120)
+    pages = [f"{template} {' '.join(f'p{page}w{place}' for place in range(12))}" for page in range(300)]
+    twins = [f"{page} twin" for page in pages[:20]]
+    spokes = [edited(original, copy, 3) for copy in range(300)]
+    texts = [*pages, *twins, *spokes, original]
+
+    join = SimilarityJoin(shingle_words=3, threshold=0.85, leaf_size=64, block_sets=16, max_stray_blocks=2)
+    stray_tiles = Mock(wraps=near_duplicates._stray_tiles)
+    monkeypatch.setattr(near_duplicates, "_stray_tiles", stray_tiles)
+    marked = mark_near_duplicates(documents(spark, enumerate(texts)), join)
+    expected = components_by_all_pairs(texts, join)
+    assert rows_of(marked, "doc_id", "component_id") == expected and len(set(dict(expected).values())) == 301
+    assert stray_tiles.called
+    assert all(call.args[0].where("stray_blocks > 2").isEmpty() for call in stray_tiles.call_args_list)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(4, 5)])
+def test_the_stars_hold_every_pair_that_reaches_the_threshold(spark, threshold):
+    dice = random.Random(0)
+    cores = (dice.sample(range(20), dice.randint(12, 20)) for _ in range(300))
+    sets = [{*core, *dice.sample(range(20, 400), dice.randrange(6))} for core in cores]
+    sets += [set(range(1000, 1000 + size)) for size in threshold.as_integer_ratio()]
+    stars = stars_of(spark, sets, threshold)
+    pairs = combinations(enumerate(sets), 2)
+    linked = [{a, b} for (a, one), (b, other) in pairs if len(one & other) >= threshold * len(one | other)]
+    assert {300, 301} in linked and all(any(pair <= star for star in stars) for pair in linked)
+
+
+def test_sets_that_share_only_a_template_are_in_no_star(spark):
+    sets = [{*range(100), *range(1000 * page, 1000 * page + 13 + page % 5)} for page in range(1, 500)]
+    assert stars_of(spark, [*sets, sets[0] | {-1}], Fraction(4, 5)) == [{0, 499}]
+
+
 def test_pairs_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     def pair(name: str, shared: int) -> list[str]:
         words = [f"{name}w{place}" for place in range(104)]
