@@ -2,18 +2,28 @@
 
 A template declares the markup, the roles to learn from, and a finite-state machine over roles. One fold over a
 conversation's turns runs that machine, and each turn becomes segments that carry their own loss flag.
+
+A conversation too long for one task is cut into parts. Each part runs the machine from every state, and chaining these
+runs gives that of the whole conversation, so no task ever holds all its turns.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.distributed.joins import skew_join
+from lanewise.distributed.materialize import write_out
+from lanewise.distributed.ordering import running_total
 from lanewise.functions import ColumnOrName, as_column
+from lanewise.llm.selection import may_be_among
 from lanewise.llm.text import or_empty
 
+# The most turns that are gathered in one row.
+TURNS_PER_PART = 1024
+
 # For each state, the roles that may speak and the state that follows: an optional system prompt, then user and
 # assistant in turn, with the results of tools between two turns of the assistant.
 ALTERNATING = {
@@ -28,6 +38,9 @@ ALTERNATING = {
 # itself.
 _ESCAPE, _MARKS = "␛", "①②③④⑤⑥⑦⑧⑨⑩⑪⑫⑬⑭⑮⑯⑰⑱⑲⑳"
 
+# A run of the machine. Casting to this type lets the state be null.
+_RUN = "struct<state string, taken bigint>"
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -71,25 +84,37 @@ class ChatTemplate:
         return [(plain, _ESCAPE + mark) for plain, mark in zip(strings, _MARKS, strict=False)]
 
 
-def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """One row per ``conv_id``, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """One row per ``conv_id`` and ``part``, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+
+    A conversation is one part unless it has more than ``turns_per_part`` turns. It is then cut between turns into
+    ``n_parts``, counted from 0, which many tasks format. Laid end to end, they are the whole conversation.
 
-    ``segments`` are structs of ``text`` and ``loss``, and ``formatted`` is their texts joined. ``valid`` tells whether
-    the machine took every turn, ``first_invalid_turn`` counts from 0 to the one that it refused, and ``complete`` tells
-    whether it ended in a final state. An invalid conversation is formatted all the same.
+    ``segments`` are structs of ``text`` and ``loss``, and ``formatted`` is their texts joined. The other columns are
+    about the whole conversation. ``valid`` tells whether the machine took every turn, ``first_invalid_turn`` counts
+    from 0 to the one that it refused, and ``complete`` tells whether it ended in a final state. An invalid conversation
+    is formatted all the same.
 
     A null text or role is empty. Rows without a turn number come last, and rows with the same one go by role and text;
-    a repeated row is another turn. Rows without a ``conv_id`` are one conversation. A conversation is one training
-    example, and so has to fit in one row.
+    a repeated row is another turn. Rows without a ``conv_id`` are one conversation.
     """
-    turn = F.struct(F.isnull("turn"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return conversations.select(
-        "conv_id",
-        F.flatten(F.transform("turns", lambda turn: _segments(turn, template))).alias("segments"),
-        _run_machine(F.col("turns.role"), template).alias("run"),
-    ).select(
+    if turns_per_part < 2:
+        raise ValueError("a part must have room for two turns")
+    turns = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    long = write_out(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
+    may_be_long = may_be_among(long, F.col("conv_id"))
+    run = _run_machine(F.col("turns.role"), template, next(iter(template.transitions)))
+    parts = turns.where(~may_be_long).groupBy("conv_id").agg(_turns_in_order())
+    parts = parts.withColumns({"part": F.expr("0L"), "n_parts": F.expr("1L"), "run": run})
+    if most_turns := long.agg(F.max("count")).first()[0]:
+        parts = parts.unionByName(_cut(turns.where(may_be_long), template, turns_per_part, most_turns))
+    segments = F.flatten(F.transform("turns", lambda turn: _segments(turn, template)))
+    return parts.withColumn("segments", segments).select(
         "conv_id",
+        "part",
+        "n_parts",
         F.array_join("segments.text", "").alias("formatted"),
         "segments",
         F.isnotnull("run.state").alias("valid"),
@@ -116,7 +141,48 @@ def learned_text(segments: ColumnOrName, template: ChatTemplate = ChatTemplate()
     return template.unescape(F.array_join(learned["text"], ""))
 
 
-def _run_machine(roles: Column, template: ChatTemplate) -> Column:
+def _turns_in_order() -> Column:
+    turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", "role", "text")
+    return F.sort_array(F.collect_list(turn)).alias("turns")
+
+
+def _cut(turns: DataFrame, template: ChatTemplate, turns_per_part: int, most_turns: int) -> DataFrame:
+    """The ``turns`` of each part of long conversations, with the ``run`` of the machine over the whole conversation."""
+    # Inside a struct, a null id equals a null id.
+    named = turns.withColumn("conversation", F.struct("conv_id"))
+    numbered = running_total(named, ["conversation"], [F.asc_nulls_last("turn"), "role", "text"], F.lit(1))
+    part = F.expr(f"(running_total - 1) div {turns_per_part} as part")
+    n_parts = F.expr(f"(group_total - 1) div {turns_per_part} + 1 as n_parts")
+    parts = write_out(numbered.groupBy("conversation", part, n_parts).agg(_turns_in_order()))
+
+    states = list(template.transitions)
+    from_every_state = F.array(*(_run_machine(F.col("turns.role"), template, state) for state in states))
+    stretches, turns_covered = parts.select("conversation", "part", from_every_state.alias("runs")), turns_per_part
+    while turns_covered < most_turns:
+        neighbours = stretches.groupBy("conversation", F.expr(f"part div {turns_per_part} as part"))
+        stretches = neighbours.agg(_chain(F.expr("sort_array(collect_list(struct(part, runs))).runs"), states))
+        turns_covered *= turns_per_part
+    judged = skew_join(parts, stretches.selectExpr("conversation", "runs[0] as run"), "conversation")
+    return judged.select("conversation.conv_id", "part", "n_parts", "turns", "run")
+
+
+def _chain(stretches: Column, states: Sequence[str]) -> Column:
+    """The ``runs`` from each of the states over consecutive stretches of turns, given those over each stretch."""
+
+    def go_on(run: Column, runs: Column) -> Column:
+        rest = F.get(runs, F.array_position(F.lit(states), run["state"]).cast("int") - 1)
+        return F.struct(rest["state"], run["taken"] + F.coalesce(rest["taken"], F.lit(0))).cast(_RUN)
+
+    starts = F.array(*map(_start, states))
+    chained = F.aggregate(stretches, starts, lambda so_far, runs: F.transform(so_far, lambda run: go_on(run, runs)))
+    return chained.alias("runs")
+
+
+def _start(state: str) -> Column:
+    return F.struct(F.lit(state), F.lit(0)).cast(_RUN)
+
+
+def _run_machine(roles: Column, template: ChatTemplate, start: str) -> Column:
     """The last ``state``, null once a turn was refused, and the number of turns ``taken``."""
 
     def as_map(pairs: Mapping[str, Column]) -> Column:
@@ -128,9 +194,7 @@ def _run_machine(roles: Column, template: ChatTemplate) -> Column:
 
     moves = template.transitions.items()
     table = as_map({state: as_map({role: F.lit(to) for role, to in allowed.items()}) for state, allowed in moves})
-    # The cast lets the state be null.
-    start = F.struct(F.lit(next(iter(template.transitions))), F.lit(0)).cast("struct<state string, taken int>")
-    return F.aggregate(roles, start, step)
+    return F.aggregate(roles, _start(start), step)
 
 
 def _segments(turn: Column, template: ChatTemplate) -> Column:

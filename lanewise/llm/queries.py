@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.folders import scratch_folder
-from lanewise.llm.chat_format import format_conversations, learned_text, parse_turns
+from lanewise.llm.chat_format import TURNS_PER_PART, format_conversations, learned_text, parse_turns
 from lanewise.llm.curriculum import plan_mix, sharpening_schedule
 from lanewise.llm.decontamination import mark_contaminated
 from lanewise.llm.exact_duplicates import mark_exact_duplicates
@@ -87,18 +87,30 @@ def url_verdicts(pages: DataFrame, crawl: DataFrame) -> DataFrame:
     return judge_urls(pages, URL_RULES, host_reputation(host_links(crawl), seeds_by_name(pages, URL_RULES)))
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format each conversation, and prove by digests read back from the result that no turn was lost or forged."""
-    read_back = format_conversations(turns).withColumns(
-        {"turns": parse_turns("formatted"), "learned": learned_text("segments")}
+def chat_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Format each conversation, and prove by digests read back from the result that no turn was lost or forged.
+
+    Each part is read back on its own. A digest cannot be taken in pieces, so the texts read from the parts of a long
+    conversation are then joined into one value.
+    """
+    parts = format_conversations(turns, turns_per_part=turns_per_part)
+    read_back = parts.withColumns({"turns": parse_turns("formatted"), "learned": learned_text("segments")}).selectExpr(
+        "*",
+        "bigint(size(turns)) as n_turns",
+        r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '') as said",
+        "bigint(length(formatted)) as formatted_chars",
     )
-    return read_back.selectExpr(
+    texts = (f"array_join(sort_array(collect_list((part, {name}))).{name}, '') {name}" for name in ("said", "learned"))
+    sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    joined = read_back.where("n_parts > 1").groupBy("conv_id", "valid", "complete").agg(*map(F.expr, texts), *sums)
+    whole = read_back.where("n_parts = 1").select(joined.columns).union(joined)
+    return whole.selectExpr(
         "conv_id",
-        "bigint(size(turns)) as n_turns",
-        r"sha2(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256) as turns_sha256",
+        "n_turns",
+        "sha2(said, 256) as turns_sha256",
         "bigint(length(learned)) as loss_chars",
         "sha2(learned, 256) as loss_sha256",
-        "bigint(length(formatted)) as formatted_chars",
+        "formatted_chars",
         "valid",
         "complete",
     )

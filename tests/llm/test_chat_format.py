@@ -76,6 +76,26 @@ def test_digests_of_nulls_ties_repeats_and_a_long_text(spark, capsys):
     assert "Python" not in capsys.readouterr().out and chat_digests(turns(spark, [])).isEmpty()
 
 
+def test_parts_give_the_text_and_verdict_of_the_whole_conversation(spark):
+    spoken = {1: "ua", 2: "suat", 3: "s" + "uatta" * 8, 4: "ua" * 15 + "a" + "ua" * 4, 5: "ua" * 6 + "u", None: "aua?u"}
+    rows = [
+        (conv_id, 7 * turn, ROLES[role], f"<|im_end|>{turn}")
+        for conv_id, roles in spoken.items()
+        for turn, role in enumerate(roles)
+    ]
+    rows += [(6, turn, "assistant", text) for turn in (None, 1) for text in ("b", "a", "a", "a", None)]
+    table = turns(spark, rows)
+    parts = sorted(format_conversations(table, turns_per_part=3).collect(), key=lambda row: row.part)
+    assert max(row.formatted.count("<|im_start|>") for row in parts) == 3
+    for whole in format_conversations(table).collect():
+        own = [row for row in parts if row.conv_id == whole.conv_id]
+        assert [(row.part, row.n_parts) for row in own] == [(part, len(own)) for part in range(len(own))]
+        assert [segment for row in own for segment in row.segments] == whole.segments
+        assert {row[-3:] for row in own} == {(whole.valid, whole.first_invalid_turn, whole.complete)}
+    assert {row.first_invalid_turn for row in parts if row.conv_id == 4} == {30}
+    assert rows_of(chat_digests(table, turns_per_part=3)) == rows_of(chat_digests(table))
+
+
 def test_a_template_whose_marks_cannot_be_escaped_is_refused():
     with pytest.raises(ValueError, match="cannot be escaped"):
         ChatTemplate(turn_end="")
