@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.folders import literal
 from lanewise.operators.audits import column_profile
 from lanewise.sources.catalog import Catalog
-from lanewise.sources.commits import finished_commits, new_commit
+from lanewise.sources.commits import new_commit, recent_commits
 from lanewise.sources.database import Database, read_catalog
 from lanewise.sources.schemas import CATALOG_SCHEMAS
 
@@ -41,5 +41,5 @@ def extract_snapshot(spark: SparkSession, database: Database, output: str) -> Da
 
 def open_catalog(spark: SparkSession, folder: str) -> Catalog:
     """The last complete snapshot in a folder of snapshots, or else the checked tables of the folder itself."""
-    snapshots = finished_commits(spark, folder)
-    return Catalog.read(spark, snapshots[-1].path) if snapshots else Catalog.read(spark, folder, verify=True)
+    snapshot = next(recent_commits(spark, folder), None)
+    return Catalog.read(spark, snapshot.path) if snapshot else Catalog.read(spark, folder, verify=True)

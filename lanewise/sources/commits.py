@@ -3,6 +3,9 @@
 A commit is written into a folder of its own and then given a marker file. Nothing is changed in place or removed,
 so readers are never disturbed and a stopped job leaves only a folder that nobody reads. One job at a time may
 write to a commit folder.
+
+The first commits lie in the folder itself, and later ones in its subfolders ``volume-<number>``. Readers go back only
+as far as they need, so the long history of a stream is not listed again for every write.
 """
 
 import uuid
@@ -16,6 +19,8 @@ from lanewise.folders import create_file, find_paths, last_piece, literal
 
 MARKER = "_COMMITTED"
 
+COMMITS_PER_VOLUME = 256
+
 
 class Commit(NamedTuple):
     """A finished commit: its number from 1, the writer's label for it, and its folder."""
@@ -25,28 +30,38 @@ class Commit(NamedTuple):
     path: str
 
 
-def finished_commits(spark: SparkSession, folder: str) -> list[Commit]:
-    """The finished commits in a folder, oldest first."""
-    commits = []
-    for marker in find_paths(spark, f"{literal(folder)}/[0-9]*.*.*/{MARKER}"):
-        path = marker.removesuffix(f"/{MARKER}")
-        number, label, _ = last_piece(path).split(".")
-        commits.append(Commit(int(number), label, path))
-    return sorted(commits)
+def recent_commits(spark: SparkSession, folder: str) -> Iterator[Commit]:
+    """The finished commits in a folder, newest first. A volume is listed only when its turn comes."""
+    volumes = sorted(find_paths(spark, f"{literal(folder)}/volume-[0-9]*"), reverse=True)
+    for volume in (*volumes, folder):
+        markers = find_paths(spark, f"{literal(volume)}/[0-9]*.*.*/{MARKER}")
+        yield from sorted(map(_marked_by, markers), reverse=True)
 
 
 def last_commit(spark: SparkSession, folder: str) -> Commit:
     """The newest finished commit in a folder. It is an error if there is none."""
-    commits = finished_commits(spark, folder)
-    if not commits:
-        raise FileNotFoundError(f"nothing in {folder} was written to the end")
-    return commits[-1]
+    if commit := next(recent_commits(spark, folder), None):
+        return commit
+    raise FileNotFoundError(f"nothing in {folder} was written to the end")
+
+
+def last_number(spark: SparkSession, folder: str) -> int:
+    """The number of the newest finished commit in a folder, or 0 if there is none."""
+    return next((commit.number for commit in recent_commits(spark, folder)), 0)
 
 
 @contextmanager
 def new_commit(spark: SparkSession, folder: str, label: str) -> Iterator[str]:
     """Yield the path to write the next commit to, and finish the commit unless the block fails."""
-    number = max((commit.number for commit in finished_commits(spark, folder)), default=0) + 1
+    number = last_number(spark, folder) + 1
+    if volume := number // COMMITS_PER_VOLUME:
+        folder = f"{folder}/volume-{volume:08d}"
     path = f"{folder}/{number:08d}.{label}.{uuid.uuid4().hex[:12]}"
     yield path
     create_file(spark, f"{path}/{MARKER}")
+
+
+def _marked_by(marker: str) -> Commit:
+    path = marker.removesuffix(f"/{MARKER}")
+    number, label, _ = last_piece(path).split(".")
+    return Commit(int(number), label, path)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.folders import batched_listing, literal
-from lanewise.sources.commits import Commit, finished_commits, new_commit
+from lanewise.sources.commits import Commit, last_number, new_commit, recent_commits
 
 # A table with a key is written anew in full once this many sets of changes lie on top of it.
 MAX_CHANGE_SETS = 24
@@ -16,6 +16,7 @@ MAX_APPENDS = 1000
 
 _FULL = "full"
 _CHANGES = "changes"
+_BATCH = "batch"
 
 
 class StoredTable:
@@ -32,7 +33,7 @@ class StoredTable:
 
     def version(self) -> int:
         """The number of finished writes; 0 for a table that does not exist yet."""
-        return max((commit.number for commit in finished_commits(self.spark, self.folder)), default=0)
+        return last_number(self.spark, self.folder)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -59,9 +60,9 @@ class StoredTable:
         self._write(rows.withColumn("_deleted", F.lit(False)), _FULL)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows to a table without a key. A ``batch_id`` that has been added before is skipped."""
-        label = _CHANGES if batch_id is None else f"batch{batch_id}"
-        if batch_id is not None and any(commit.label == label for commit in finished_commits(self.spark, self.folder)):
+        """Add rows to a table without a key. Batches come in order, so a ``batch_id`` up to the last is skipped."""
+        label = _CHANGES if batch_id is None else f"{_BATCH}{batch_id}"
+        if batch_id is not None and batch_id <= self._last_batch_id():
             return
         if len(self._current_commits()) > MAX_APPENDS:
             self.replace(self.read())
@@ -86,9 +87,17 @@ class StoredTable:
         return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _current_commits(self) -> list[Commit]:
-        commits = finished_commits(self.spark, self.folder)
-        last_full = max((at for at, commit in enumerate(commits) if commit.label == _FULL), default=0)
-        return commits[last_full:]
+        """The last full copy and the commits after it, oldest first."""
+        commits = []
+        for commit in recent_commits(self.spark, self.folder):
+            commits.append(commit)
+            if commit.label == _FULL:
+                break
+        return commits[::-1]
+
+    def _last_batch_id(self) -> int:
+        labels = (commit.label for commit in recent_commits(self.spark, self.folder))
+        return next((int(label.removeprefix(_BATCH)) for label in labels if label.startswith(_BATCH)), -1)
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         with batched_listing(self.spark):

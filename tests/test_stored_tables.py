@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from lanewise.folders import shared_folder
 from lanewise.functions.quality import FAILED, PASSED
 from lanewise.plans.snapshot import open_catalog, write_snapshot
 from lanewise.plans.upserts import LibraryQcTable, StorageInventory, quarantine_results
-from lanewise.sources import stored_table
+from lanewise.sources import commits, stored_table
 from lanewise.sources.schemas import CATALOG_SCHEMAS, SchemaMismatch, conform
 from lanewise.sources.stored_table import StoredTable
 from tests.building import Lab, frame, rows_of, table
@@ -50,6 +51,27 @@ def test_a_batch_is_appended_once(spark, tmp_path, monkeypatch, max_appends):
     assert rows_of(stored.read(), "v") == [(0,), (1,), (10,)]
 
 
+def test_a_long_history_is_listed_only_back_to_the_last_full_copy(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "COMMITS_PER_VOLUME", 4)
+    stored = StoredTable(spark, f"{tmp_path}/odd [name]* 100%")
+    for _ in range(18):
+        with commits.new_commit(spark, stored.folder, "changes"):
+            pass
+    stored.replace(pairs(spark, a=1))
+    # This leaves a newest volume without any finished commit.
+    with pytest.raises(Exception, match=STOP):
+        stored.append(spark.range(1).select(F.raise_error(STOP).cast("int").alias("v")), 0)
+    stored.append(pairs(spark, b=2), 0)
+
+    listing = Mock(wraps=commits.find_paths)
+    monkeypatch.setattr(commits, "find_paths", listing)
+    for batch_id in (1, 1):
+        stored.append(pairs(spark, c=3), batch_id)
+    assert (stored.version(), rows_of(stored.read())) == (21, [("a", 1), ("b", 2), ("c", 3)])
+    patterns = [call.args[1] for call in listing.call_args_list if call.args[1].endswith(commits.MARKER)]
+    assert {pattern.split("/")[-3] for pattern in patterns} == {"volume-00000004", "volume-00000005"}
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
