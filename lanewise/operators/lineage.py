@@ -125,19 +125,21 @@ def runs_in_use(catalog: Catalog) -> DataFrame:
     return catalog.runs.where("is_use = 1")
 
 
-def _usable_runs(catalog: Catalog) -> DataFrame:
-    return skew_join(runs_in_use(catalog), sound_flow_cell_links(catalog), "run_idx")
+def _on_each_flow_cell(rows: DataFrame, catalog: Catalog, sized_by: DataFrame) -> DataFrame:
+    """The rows of runs in use, once per sound run group. ``sized_by`` is the table that the rows were derived from."""
+    usable_runs = skew_join(runs_in_use(catalog), sound_flow_cell_links(catalog), "run_idx")
+    return fanout_join(rows, usable_runs, "run_idx", sized_by=(sized_by, catalog.run_run_group))
 
 
 def usable_results(catalog: Catalog) -> DataFrame:
     """The results that may be delivered, once per run group and final directory, with their run's columns."""
-    return skew_join(final_deposits(catalog.seq_results), _usable_runs(catalog), "run_idx")
+    return _on_each_flow_cell(final_deposits(catalog.seq_results), catalog, catalog.seq_results)
 
 
 def flow_cell_results(catalog: Catalog) -> DataFrame:
     """The usable results once per run group, however many directories hold them."""
     results = drop_copies(final_entries(catalog.seq_results).drop(*PATH_KEY), ["seq_idx"])
-    return skew_join(results, _usable_runs(catalog), "run_idx")
+    return _on_each_flow_cell(results, catalog, catalog.seq_results)
 
 
 def groups_with_project(analysis_groups: DataFrame) -> DataFrame:
@@ -161,7 +163,7 @@ def placements(catalog: Catalog, libraries: DataFrame | None = None) -> DataFram
     booked = skew_join(bookings(catalog), groups, "analysis_group_idx")
     booked = skew_join(booked, libraries_with_samples(catalog) if libraries is None else libraries, "library_idx")
     return (
-        skew_join(booked, _usable_runs(catalog), "run_idx")
+        _on_each_flow_cell(booked, catalog, catalog.analyses)
         .withColumn("kit", F.coalesce("library_index.kit", "kit", "alias_kit"))
         .withColumn("started_by", F.explode(F.array_distinct("started_by")))
     )
@@ -173,7 +175,8 @@ def sequenced_facts(catalog: Catalog, libraries: DataFrame | None = None) -> Dat
     A result counts again for a second starter, run group or directory, but not for a second sample or analysis.
     """
     sides = final_deposits(catalog.seq_results), placements(catalog, libraries)
-    return fanout_join(*sides, "run_idx", sized_by=(catalog.seq_results, catalog.analyses))
+    places = catalog.analyses.select("run_idx").union(catalog.run_run_group.select("run_idx"))
+    return fanout_join(*sides, "run_idx", sized_by=(catalog.seq_results, places))
 
 
 def analysis_only_facts(catalog: Catalog) -> DataFrame:

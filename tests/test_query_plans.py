@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lanewise import Catalog
+from lanewise.operators import lineage
 from lanewise.operators.groups import only_groups
 from lanewise.operators.report import report_rows
 from lanewise.queries import reports, transfers
+from tests.building import Lab
 
 
 @pytest.fixture
@@ -48,6 +51,21 @@ def test_a_single_jobs_rows_are_picked_out_without_a_shuffle(spark, data_dir, pl
     assert 0 < picked.count() < whole.table(table).count() / 4
 
 
+@pytest.mark.parametrize(
+    ("step", "n_bookings", "n_results"),
+    [(lineage.placements, 600, 1), (lineage.usable_results, 1, 600), (lineage.sequenced_facts, 1, 600)],
+)
+def test_a_run_on_very_many_flow_cells_is_shared_by_all_tasks(spark, step, n_bookings, n_results):
+    lab = Lab()
+    run = lab.run(lab.job(1), lab.library(1, "first"), *(lab.flow_cell() for _ in range(600)))
+    for number in range(1, n_bookings):
+        lab.add("analyses", analysis_group_idx=1, is_pure=0, library_idx=lab.library(1, f"L{number}"), run_idx=run)
+    for _ in range(n_results):
+        lab.result(run)
+    per_task = [row["count"] for row in step(lab.catalog(spark)).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 600 * 600 and max(per_task) < sum(per_task) / 3
+
+
 def test_manifest_cells_are_parsed_once_and_after_the_records_are_spread_out(spark, data_dir, plan_of):
     plan = plan_of(transfers.manifest_locations(spark, f"{data_dir}/sf0.001"))
     before, after = plan.split("REBALANCE_PARTITIONS_BY_NONE")
