@@ -152,7 +152,7 @@ def _train_on(texts: DataFrame, parameters: Parameters, rate: float) -> None:
 
 def _descend(batches: Iterable[pa.RecordBatch], shared: Broadcast, rate: float) -> Iterator[pa.RecordBatch]:
     start = Parameters(*shared.value)
-    own = start._replace(weights=start.weights.copy(), visits=start.visits.copy())
+    own = maxent.working_copy(start)
     for piece in tokens.in_pieces(batches):
         maxent.learn(own, maxent.tokenize(piece["text"]), rate)
     visits, changes = own.visits - start.visits, own.weights - start.weights
@@ -182,10 +182,11 @@ def _unpack(visits: bytes, changes: bytes) -> tuple[np.ndarray, np.ndarray]:
 def _score_parts(batches: Iterable[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """One row per text with the sums over its common words as ``whole``, and one row for each other token."""
     words, counts, *arrays = shared.value
+    context_gains = maxent.scorer(Parameters(*arrays))
     common, log_counts = pd.Index(words), np.append(np.log10(counts + SMOOTHING), 0)
     for piece in tokens.in_pieces(batches):
         text = maxent.tokenize(piece["text"])
-        gains, places = maxent.context_gains(Parameters(*arrays), text), common.get_indexer(text.words)
+        gains, places = context_gains(text), common.get_indexer(text.words)
         is_common = places >= 0
         terms = {"n_common": is_common.astype(np.int64), "log_counts": log_counts[places], "gain": gains * is_common}
         sums = {name: np.add.reduceat(values, text.bounds[:-1]) for name, values in terms.items()}

@@ -5,7 +5,7 @@ itself. Rarer words that are neighbours in spelling share one, within which only
 logits of a step are its unigram log probabilities plus one row of the weight table for each feature of the context.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +26,12 @@ END_OF_TEXT = 1
 
 _BATCH_TOKENS = 2048
 
+# These bounds keep the odds and their logarithms finite in single precision.
+_MAX_WEIGHT, _LEAST_CHANCE = 20, 1e-37
+
+# A row of weights as one value, which NumPy moves in one step.
+_ROW = np.dtype((np.void, 4 * FAN_OUT))
+
 
 class Tokens(NamedTuple):
     """The hash and spelling of each word of some texts and of the end of each text, with the texts' bounds."""
@@ -79,13 +85,32 @@ def untrained(cuts: np.ndarray, slot_masses: np.ndarray, table_rows: int) -> Par
     return Parameters(cuts, log_priors, np.zeros((table_rows, FAN_OUT), np.float32), np.zeros(table_rows, np.int64))
 
 
-def context_gains(model: Parameters, text: Tokens) -> np.ndarray:
-    """For each token, log10 of the factor by which its context makes it likelier than its unigram probability."""
-    gains = np.zeros(len(text.words))
-    for batch, step, outcome, rows in _decisions(model, text):
-        odds, total = _odds(model, step, rows)
-        gains[batch] += np.log(odds[np.arange(len(odds)), outcome] / total) - model.log_priors[step, outcome]
-    return gains / np.log(10)
+def working_copy(model: Parameters) -> Parameters:
+    """A copy for one task, in which each row of weights fills one line of the CPU's cache and not parts of two."""
+    room = np.empty(model.weights.nbytes + _ROW.itemsize, np.uint8)
+    weights = np.ndarray(model.weights.shape, np.float32, room, -room.ctypes.data % _ROW.itemsize)
+    weights[:] = model.weights
+    # The view restores NumPy's own type object. With an unpickled one, ``at`` is ten times slower.
+    return model._replace(weights=weights, visits=model.visits.copy().view(np.int64))
+
+
+def scorer(model: Parameters) -> Callable[[Tokens], np.ndarray]:
+    """A function that gives, for each token, log10 of the factor by which its context makes it likelier."""
+    # The odds are a product of the weights' exponentials, so these are taken once and not for every token.
+    factors, priors = working_copy(model).weights, np.exp(model.log_priors)
+    np.exp(factors.clip(-_MAX_WEIGHT, _MAX_WEIGHT, out=factors), out=factors)
+
+    def context_gains(text: Tokens) -> np.ndarray:
+        gains = np.zeros(len(text.words))
+        for batch, step, outcome, rows in _decisions(model, text):
+            odds = priors.take(step, axis=0)
+            for feature_rows in rows:
+                odds *= factors.take(feature_rows, axis=0)
+            chances = odds.take(np.arange(0, odds.size, FAN_OUT) + outcome) / _totals(odds)
+            gains[batch] += np.log(np.maximum(chances, _LEAST_CHANCE)) - model.log_priors.take(step * FAN_OUT + outcome)
+        return gains / np.log(10)
+
+    return context_gains
 
 
 def learn(model: Parameters, text: Tokens, rate: float) -> None:
@@ -94,48 +119,75 @@ def learn(model: Parameters, text: Tokens, rate: float) -> None:
     A row's steps shrink with the root of its visits, and with their number within the batch, so that a context which
     fills a whole batch cannot overshoot.
     """
-    # Adding two weights at a time, as one complex number, halves the cost of the scattered additions.
-    weight_pairs, pairs = model.weights.view(np.complex64).ravel(), np.arange(FAN_OUT // 2)
     for _, step, outcome, rows in _decisions(model, text):
-        gradient, total = _odds(model, step, rows)
-        gradient /= total[:, None]
-        gradient[np.arange(len(gradient)), outcome] -= 1
-        earlier = model.visits[rows]
-        # The view restores NumPy's own type object. With an unpickled one, ``at`` is ten times slower.
-        np.add.at(model.visits.view(np.int64), rows.ravel(), 1)
-        visits = model.visits[rows]
-        strides = (-1 / (visits - earlier + np.sqrt(visits) / rate)).astype(np.float32)
-        changes = (strides[:, :, None] * gradient).view(np.complex64)
-        np.add.at(weight_pairs, (rows[:, :, None] * len(pairs) + pairs).ravel(), changes.ravel())
+        weights = model.weights.take(rows, axis=0)
+        # This is the gradient times the total, by which the strides are divided.
+        gradient, total = _odds(model, step, weights)
+        gradient.ravel()[np.arange(0, gradient.size, FAN_OUT) + outcome] -= total
+        earlier = model.visits.take(rows)
+        np.add.at(model.visits, rows.ravel(), 1)
+        visits = model.visits.take(rows)
+        in_batch = (visits - earlier).astype(np.float32)
+        strides = -1 / ((in_batch + np.sqrt(visits.astype(np.float32)) / rate) * total)
+        # A row that the batch met once is simply put back. Only the others need a scattered addition, which is slow.
+        for feature_rows, moved, stride in zip(rows, weights, strides * (in_batch == 1), strict=True):
+            moved += np.einsum("t,to->to", stride, gradient)
+            model.weights.view(_ROW).put(feature_rows, moved.view(_ROW))
+        repeated = np.flatnonzero(in_batch > 1)
+        changes = np.einsum("t,to->to", strides.take(repeated), gradient.take(repeated, axis=0, mode="wrap"))
+        _add_rows(model.weights, rows.take(repeated), changes)
+
+
+def _add_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
+    # Adding two weights at a time, as one complex number, halves the cost.
+    pairs, starts = table.view(np.complex64).ravel(), rows * (FAN_OUT // 2)
+    for offset, column in enumerate(changes.view(np.complex64).T):
+        np.add.at(pairs[offset:], starts, column)
 
 
 def _decisions(model: Parameters, text: Tokens) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
     """For both steps of each batch of tokens: the batch, the rows of priors, the outcomes and the rows of weights."""
-    classes, slots = np.divmod(np.searchsorted(model.cuts, text.spellings, "right"), FAN_OUT)
-    features = (_features(text) % (len(model.weights) - FAN_OUT)).view(np.int64)
+    classes, slots = np.divmod(_slots(model.cuts, text.spellings), FAN_OUT)
+    features = _features(text)
     for start in range(0, len(classes), _BATCH_TOKENS):
         batch = slice(start, start + _BATCH_TOKENS)
+        rows = (features[:, batch] % (len(model.weights) - FAN_OUT)).view(np.int64)
         for step, outcome in ((np.zeros_like(classes[batch]), classes[batch]), (classes[batch] + 1, slots[batch])):
-            yield batch, step, outcome, features[:, batch] + step
+            yield batch, step, outcome, rows + step
+
+
+def _slots(cuts: np.ndarray, spellings: np.ndarray) -> np.ndarray:
+    """The number of cuts up to each spelling, by a binary search without branches for the CPU to guess wrong."""
+    padded = np.full(FAN_OUT**2, np.iinfo(np.int64).max)
+    padded[: len(cuts)] = cuts
+    slots, stride = np.zeros(len(spellings), np.int64), len(padded)
+    while stride := stride // 2:
+        slots += (padded[stride - 1 :].take(slots) <= spellings) * stride
+    return slots
 
 
 def _features(text: Tokens) -> np.ndarray:
     """A hash per feature and token. Before its first word, a text has only zeros."""
     reach = max(map(max, CONTEXTS))
     padded = np.insert(text.words.view(np.uint64), np.repeat(text.bounds[:-1], reach), 0)
-    places = np.arange(len(text.words)) + reach * (tokens.Ragged(text.words, text.bounds).owners() + 1)
+    places = np.arange(len(text.words)) + reach * tokens.Ragged(text.words, text.bounds).owners()
     features = np.empty((len(CONTEXTS), len(places)), np.uint64)
     for number, distances in enumerate(CONTEXTS):
-        features[number] = number + 1
+        feature = number + 1
         for distance in distances:
-            features[number] = tokens.scramble(features[number] + padded[places - distance])
+            feature = tokens.scramble(feature + padded[reach - distance : -distance])
+        features[number] = feature.take(places)
     return features
 
 
-def _odds(model: Parameters, step: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The exponentials of the logits, and their sum for each token."""
+def _odds(model: Parameters, step: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of the logits, and their sum for each token, given each feature's rows of weights."""
     logits = model.log_priors.take(step, axis=0)
-    for feature_rows in rows:
-        logits += model.weights.take(feature_rows, axis=0)
+    for of_feature in weights:
+        logits += of_feature
     odds = np.exp(np.clip(logits, -60, 20, out=logits), out=logits)
-    return odds, odds @ np.ones(FAN_OUT, np.float32)
+    return odds, _totals(odds)
+
+
+def _totals(odds: np.ndarray) -> np.ndarray:
+    return odds @ np.ones(FAN_OUT, np.float32)

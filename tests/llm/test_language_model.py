@@ -47,7 +47,7 @@ def test_the_probabilities_of_all_next_tokens_add_up_to_one():
     maxent.learn(model, maxent.tokenize(pa.array([prose("vocabulary", 900)] * 20)), rate=0.5)
 
     continued = maxent.tokenize(pa.array([f"{prose('vocabulary', 3)} {word}" for word in [*counts, ""]]))
-    gains = maxent.context_gains(model, continued)[continued.bounds[:-1] + 3]
+    gains = maxent.scorer(model)(continued)[continued.bounds[:-1] + 3]
     assert gains.max() > 0.3 and masses @ 10**gains / masses.sum() == pytest.approx(1, abs=1e-4)
 
 
