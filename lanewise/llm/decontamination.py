@@ -1,9 +1,9 @@
 """Finding passages of a benchmark in a corpus.
 
-Every window of every text, sized after the items, gets a SimHash of its words. A multi-index search returns all windows
-of items within a Hamming radius of it. Each such hit places a whole item on the text, and the passage under the item is
-then compared with it exactly. :mod:`lanewise.llm.simhash` holds these steps. No text is shuffled for them: the items go
-to the tasks, in shards of bounded size, and the corpus is read once per shard.
+Every window of every text, as long as a shingle, gets a SimHash of its words. A multi-index search returns the indexed
+windows of items within a Hamming radius of it. Every passage around such a hit is then compared with the item exactly.
+:mod:`lanewise.llm.simhash` holds these steps. No text is shuffled for them: the items go to the tasks, in shards of
+bounded size, and the corpus is read once per shard.
 """
 
 from collections.abc import Iterable, Iterator
@@ -35,9 +35,9 @@ class LeakSearch:
     shingles of ``shingle_words`` words. A shingle weighs less the more items have it, so their common wording leaks
     none of them.
 
-    Every passage that has a window within ``radius`` bits of one of the item's is checked. That takes in each unbroken
-    copy of ``threshold`` of an item, and nearly all copies with words changed. A shard has about ``shard_words`` words,
-    which bounds a task's memory and does not affect the result.
+    Every passage that has a window within ``radius`` bits of one of the item's heaviest is checked. A passage at the
+    threshold holds one of those unchanged, so every leak is found at any radius. A shard has about ``shard_words``
+    words, which bounds a task's memory and does not affect the result.
     """
 
     shingle_words: int = 5

@@ -12,8 +12,11 @@ from lanewise.llm.tokens import Ragged
 # A fingerprint's 64 bits are indexed as four blocks of 16.
 BLOCKS, BLOCK_VALUES = 4, 2**16
 
-# A task fingerprints, searches and verifies this many windows at a time.
-_WINDOWS_AT_ONCE = 2**13
+# A task fingerprints and searches this many windows at a time, and verifies about this many passages.
+_WINDOWS_AT_ONCE, _PASSAGES_AT_ONCE = 2**13, 2**17
+
+# An item's whole weight. Its shingles have integer shares of it, so their running sums gather no rounding error.
+_WHOLE = 2**52
 
 
 class HammingIndex:
@@ -53,16 +56,6 @@ def window_fingerprints(words: np.ndarray, sizes: Sequence[int]) -> Iterator[np.
         yield np.packbits((running[size:] - running[:-size]).view(counter) > size // 2).view(np.uint64)
 
 
-def window_sizes(item_words: np.ndarray, threshold: float) -> np.ndarray:
-    """For each item, about the length of the shortest passage that can reach the threshold.
-
-    Lengths are rounded down to odd numbers about a quarter apart, so a few passes over a text serve items of any
-    length.
-    """
-    ladder = np.unique(np.floor(1.25 ** np.arange(100)).astype(np.int64) | 1)
-    return ladder[np.searchsorted(ladder, np.ceil(threshold * item_words), "right") - 1]
-
-
 class Leaks(NamedTuple):
     """The best passage for each text and item that reach the threshold, in the order of the texts."""
 
@@ -74,66 +67,99 @@ class Leaks(NamedTuple):
 
 
 class ItemFinder:
-    """An index of every window of some items, each of which has at least one shingle.
+    """An index of some items, each of which has at least one shingle, that misses no passage at the threshold.
 
-    ``weights`` has one number for each shingle of each item, in order.
+    A window is as long as a shingle, so it fits between any edits that leave a shingle whole. An item's heaviest
+    windows are indexed until the others weigh less than the threshold. A passage that reaches the threshold therefore
+    holds an indexed window unchanged. ``weights`` has one number for each shingle of each item, in order.
     """
 
     def __init__(self, items: Ragged, weights: np.ndarray, shingle_words: int, threshold: float, radius: int):
         self._shingle_words, self._threshold, self._item_words = shingle_words, threshold, items.sizes()
-        item, shingles = self._shingles(items.values, items.bounds[:-1], items.bounds[1:])
+        item, offsets, shingles = self._shingles(items.values, items.bounds[:-1], items.bounds[1:])
         self._keys, first = np.unique(shingles + item.astype(np.uint64), return_index=True)
-        self._weights = weights[first]
-        self._totals = np.bincount(item[first], self._weights)
-
-        windows = {}
-        for item, size in enumerate(window_sizes(items.sizes(), threshold).tolist()):
-            (own,) = window_fingerprints(items.values[items.bounds[item] : items.bounds[item + 1]], [size])
-            windows.setdefault(size, []).append((own, np.full(len(own), item), np.arange(len(own))))
-        self._indexes = {}
-        for size, parts in windows.items():
-            fingerprints, item, offset = map(np.concatenate, zip(*parts, strict=True))
-            self._indexes[size] = HammingIndex(fingerprints, radius), item, offset
+        item, self._offsets = item[first], offsets[first]
+        shares = weights[first] / np.bincount(item, weights[first])[item]
+        self._shares = np.rint(shares * _WHOLE).astype(np.int64)
+
+        windows, heaviest_first = [], np.lexsort((-shares, item))
+        for number, own in enumerate(np.split(heaviest_first, np.cumsum(np.bincount(item))[:-1])):
+            with_lighter = np.cumsum(self._shares[own][::-1])[::-1]
+            words = items.values[items.bounds[number] : items.bounds[number + 1]]
+            (fingerprints,) = window_fingerprints(words, [shingle_words])
+            windows.append(fingerprints[self._offsets[own[_similarity(with_lighter) >= threshold]]])
+        self._index = HammingIndex(np.concatenate(windows), radius)
+        self._window_items = np.repeat(np.arange(len(windows)), list(map(len, windows)))
 
     def find(self, texts: Ragged) -> Leaks:
-        """Search every window of every text."""
-        passages = [self._verify(texts, *candidates) for candidates in self._candidates(texts)]
-        nothing = Leaks(*np.zeros((4, 0), np.int64), np.zeros(0))
-        leaks = Leaks(*map(np.concatenate, zip(nothing, *passages, strict=True)))
-        order = np.lexsort((leaks.first_words, -leaks.similarities, leaks.items, leaks.texts))
-        best = order[tokens.run_starts(leaks.texts[order]) | tokens.run_starts(leaks.items[order])]
-        return Leaks(*(column[best] for column in leaks))
+        """Search every window of every text. Of equally similar passages, the one best lined up with the item wins."""
+        passages = [_best(*self._verify(texts, *candidates)) for candidates in self._candidates(texts)]
+        nothing = (*np.zeros((4, 0), np.int64), np.zeros(0), np.zeros(0, np.int64))
+        return Leaks(*_best(*map(np.concatenate, zip(nothing, *passages, strict=True)))[:-1])
 
     def _candidates(self, texts: Ragged) -> Iterator[np.ndarray]:
-        """Columns of text, item and the word at which the item would start, given the windows that are alike."""
+        """Columns of text, item and the first and last word at which it may start, given the windows that are alike."""
         for first in range(0, len(texts.values), _WINDOWS_AT_ONCE):
-            words = texts.values[first : first + _WINDOWS_AT_ONCE + max(self._indexes) - 1]
-            found = []
-            for fingerprints, (index, items, offsets) in zip(
-                window_fingerprints(words, list(self._indexes)), self._indexes.values(), strict=True
-            ):
-                window, entry = index.search(fingerprints[:_WINDOWS_AT_ONCE])
-                text = np.searchsorted(texts.bounds, first + window, "right") - 1
-                found.append(np.stack([text, items[entry], first + window - offsets[entry]]))
-            distinct = np.unique(np.concatenate(found, axis=1), axis=1)
-            for start, stop in pairwise([*range(0, distinct.shape[1], _WINDOWS_AT_ONCE), distinct.shape[1]]):
-                yield distinct[:, start:stop]
-
-    def _verify(self, texts: Ragged, text: np.ndarray, item: np.ndarray, start: np.ndarray) -> Leaks:
-        stop = np.minimum(start + self._item_words[item], texts.bounds[text + 1])
-        start = np.maximum(start, texts.bounds[text])
-        passage, shingles = self._shingles(texts.values, start, stop)
-        found, key = tokens.look_up(self._keys, shingles + item[passage].astype(np.uint64))
-        passage, key = np.divmod(np.unique(passage[found] * len(self._keys) + key), len(self._keys))
-        similarity = (np.bincount(passage, self._weights[key], len(item)) / self._totals[item]).round(9)
-        columns = (text, item, start - texts.bounds[text], stop - start, similarity)
-        return Leaks(*(column[similarity >= self._threshold] for column in columns))
-
-    def _shingles(self, words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and the hash of each shingle of some passages."""
+            words = texts.values[first : first + _WINDOWS_AT_ONCE + self._shingle_words - 1]
+            window, entry = self._index.search(*window_fingerprints(words, [self._shingle_words]))
+            item, window = np.divmod(np.unique(self._window_items[entry] * _WINDOWS_AT_ONCE + window), _WINDOWS_AT_ONCE)
+            latest = first + window
+            earliest = latest + self._shingle_words - self._item_words[item]
+            text = np.searchsorted(texts.bounds, latest, "right") - 1
+            opens = tokens.run_starts(item) | tokens.run_starts(text) | (earliest > np.roll(latest, 1))
+            ranges = np.stack([text[opens], item[opens], earliest[opens], latest[np.roll(opens, -1)]])
+            batch = tokens.bounds_of(ranges[3] - ranges[2] + 1)[:-1] // _PASSAGES_AT_ONCE
+            for start, stop in pairwise([*np.flatnonzero(tokens.run_starts(batch)), len(batch)]):
+                yield ranges[:, start:stop]
+
+    def _verify(
+        self, texts: Ragged, text: np.ndarray, item: np.ndarray, earliest: np.ndarray, latest: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The passages that reach the threshold: the columns of ``Leaks``, and their shingles in the item's places."""
+        size, n_starts = self._item_words[item], latest - earliest + 1
+        low, high, bounds = texts.bounds[text], texts.bounds[text + 1], tokens.bounds_of(n_starts)
+        owner, place, shingles = self._shingles(texts.values, earliest.clip(low), (latest + size).clip(max=high))
+        found, key = tokens.look_up(self._keys, shingles + item[owner].astype(np.uint64))
+        order = np.lexsort((key, owner[found]))
+        owner, place, key = owner[found[order]], place[found[order]], key[order]
+        place += (low - earliest).clip(0)[owner]
+
+        # A shingle counts in the passages that hold it and no earlier copy of it.
+        is_repeat = ~(tokens.run_starts(owner) | tokens.run_starts(key))
+        enters = np.maximum(place + self._shingle_words - size[owner], is_repeat * (np.roll(place, 1) + 1))
+        changes = np.zeros(bounds[-1] + 1, np.int64)
+        np.add.at(changes, bounds[owner] + np.minimum(enters, n_starts[owner]), self._shares[key])
+        np.subtract.at(changes, bounds[owner] + np.minimum(place + 1, n_starts[owner]), self._shares[key])
+        similarity = _similarity(np.cumsum(changes[:-1]))
+
+        lined_up = place - self._offsets[key]
+        in_range = (lined_up >= 0) & (lined_up < n_starts[owner])
+        in_place = np.bincount((bounds[owner] + lined_up)[in_range], minlength=bounds[-1])
+
+        leaks = np.flatnonzero(similarity >= self._threshold)
+        owner = np.searchsorted(bounds, leaks, "right") - 1
+        start = earliest[owner] + leaks - bounds[owner]
+        start, stop = start.clip(low[owner]), (start + size[owner]).clip(max=high[owner])
+        return text[owner], item[owner], start - low[owner], stop - start, similarity[leaks], in_place[leaks]
+
+    def _shingles(self, words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The passage, the place in it and the hash of each shingle of some passages."""
         passage, place = tokens.spread(stops - starts)
         whole = np.flatnonzero(starts[passage] + place + self._shingle_words <= stops[passage])
-        return passage[whole], tokens.run_hashes(words[starts[passage] + place], self._shingle_words)[whole]
+        hashes = tokens.run_hashes(words[starts[passage] + place], self._shingle_words)
+        return passage[whole], place[whole], hashes[whole]
+
+
+def _similarity(shares: np.ndarray) -> np.ndarray:
+    return (shares / _WHOLE).round(9)
+
+
+def _best(*passages: np.ndarray) -> list[np.ndarray]:
+    """The columns of some verified passages, cut down to one for each text and item."""
+    text, item, first_word, n_words, similarity, in_place = passages
+    order = np.lexsort((n_words, first_word, -in_place, -similarity, item, text))
+    best = order[tokens.run_starts(text[order]) | tokens.run_starts(item[order])]
+    return [column[best] for column in passages]
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:

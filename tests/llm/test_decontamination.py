@@ -5,11 +5,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lanewise.llm import queries
+from lanewise.llm import queries, simhash, tokens
 from lanewise.llm.decontamination import LeakSearch, drop_contaminated, find_leaks, mark_contaminated
-from lanewise.llm.simhash import HammingIndex, window_fingerprints
+from lanewise.llm.simhash import HammingIndex, ItemFinder, window_fingerprints
 from tests.building import frame, rows_of
 from tests.llm.corpus import corpus_views, documents, edited, prose, shingles_of, words_of
 
@@ -25,6 +26,31 @@ def best_similarity(text: str, item: str, weights: dict[tuple, float]) -> float:
     return round(held / sum(map(weights.get, wanted)), 9)
 
 
+def found_and_expected(items: list[str], texts: list[str], threshold: float) -> tuple[dict, dict]:
+    """The similarity of each text that leaks the item with its number, by the search and by trying every passage."""
+    counts = Counter(shingle for item in items for shingle in shingles_of(words_of(item), 5))
+    weights = {shingle: math.log1p(len(items) / count) for shingle, count in counts.items()}
+    in_order = [weights[tuple(words[n : n + 5])] for words in map(words_of, items) for n in range(len(words) - 4)]
+    finder = ItemFinder(tokens.word_hashes(pa.array(items)), np.array(in_order), 5, threshold, LeakSearch().radius)
+    leaks = zip(*finder.find(tokens.word_hashes(pa.array(texts))), strict=True)
+    best = (best_similarity(text, item, weights) for text, item in zip(texts, items, strict=True))
+    return (
+        {text: similarity for text, item, _, _, similarity in leaks if text == item},
+        {text: similarity for text, similarity in enumerate(best) if similarity >= threshold},
+    )
+
+
+def with_replaced_runs(n_words: int, in_the_middle: bool) -> tuple[list[str], list[str]]:
+    """Made-up items, and texts that hold them with the longest replaced run that leaves 80% of their shingles."""
+    dice, run = random.Random(n_words), (n_words - 4) // 5 - 4
+    items, texts = [prose((n_words, n), n_words) for n in range(100)], []
+    for n, words in enumerate(map(str.split, items)):
+        start = (n_words - run) // 2 if in_the_middle else dice.randrange(n_words - run + 1)
+        words[start : start + run] = (f"new{dice.getrandbits(40)}" for _ in range(run))
+        texts.append(" ".join([prose(-n, n % 5 * 3), *words, prose(n / 2, n % 3 * 3)]))
+    return items, texts
+
+
 @pytest.mark.parametrize("radius", [0, 3, 7, 9])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     dice = random.Random(radius)
@@ -65,6 +91,25 @@ def test_changed_and_cut_copies_are_found_with_their_exact_similarity(spark):
     assert len(found) >= 0.97 * len(expected)
 
 
+@pytest.mark.parametrize("in_the_middle", [True, False])
+@pytest.mark.parametrize("n_words", [29, 50, 100])
+def test_every_copy_with_a_replaced_run_is_found_down_to_the_threshold(n_words, in_the_middle):
+    found, expected = found_and_expected(*with_replaced_runs(n_words, in_the_middle), 0.8)
+    assert len(expected) == 100 and found == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.6, 0.8, 1])
+def test_reordered_and_repetitive_copies_are_found_across_batches(monkeypatch, threshold):
+    monkeypatch.setattr(simhash, "_WINDOWS_AT_ONCE", 61)
+    monkeypatch.setattr(simhash, "_PASSAGES_AT_ONCE", 2_000)
+    dice = random.Random(0)
+    items = [dice.choices("abcdefgh"[: 2 + n % 7], k=dice.randint(5, 50)) for n in range(150)]
+    cuts = (dice.randrange(len(item)) for item in items)
+    texts = [(item[cut:] + item[:cut]) * dice.randint(1, 2) for item, cut in zip(items, cuts, strict=True)]
+    found, expected = found_and_expected([*map(" ".join, items)], [" ".join(text[2:]) for text in texts], threshold)
+    assert expected and found == pytest.approx(expected)
+
+
 def test_the_query_finds_the_documents_that_hold_an_item(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     docs, items = (corpus_views(folder).sql(f"SELECT * FROM {name}").fetchall() for name in ("documents", "benchmark"))
