@@ -4,7 +4,10 @@ Each byte of a text can be read as itself, as a letter that it resembles, or as
 and the Viterbi algorithm finds its cheapest path under the channel's costs and a character 4-gram model of the corpus.
 
 The lattice branches only within words that show a sign of disguise: a look-alike beside a letter, a separator between
-letters, a letter three times running, or a letter among three lone characters. All other text has a single path.
+letters, a letter three times running, or a letter among three lone characters with any white space between them.
+
+Doubled letters and words split into fragments look like plain text. A second pass decodes them where the character
+model finds them unlikely, and changes them only for a reading that is clearly likelier.
 """
 
 import math
@@ -42,11 +45,17 @@ LOOK_ALIKES = {
 }
 
 # What is put between the letters of a word to hide it.
-SEPARATORS = " *-._~"
+SEPARATORS = string.whitespace + "*-._~"
 
 # The channel's costs in nats: a look-alike for a letter, an inserted separator and a repeated character.
 LOOK_ALIKE_COST, SEPARATOR_COST, REPEAT_COST = -math.log(0.1), -math.log(0.3), -math.log(0.15)
 
+# The odds in nats against a disguise in text that only has a doubled letter, or could only be a split word.
+DOUBT_COST = math.log(100)
+
+# Neighbouring words of up to this many bytes may be fragments of one, even if no two of them join well on their own.
+FRAGMENT_BYTES = 3
+
 # The character model sees 32 symbols: a word boundary, the letters, a digit, another look-alike, and three kinds of
 # byte beyond ASCII.
 ORDER, SYMBOLS = 4, 32
@@ -102,7 +111,19 @@ def restore_texts(docs: DataFrame, character_costs: np.ndarray) -> DataFrame:
 
 def restorer(character_costs: np.ndarray) -> Callable[[pa.Array], Ragged]:
     """A function from lower-case texts to their restored bytes, each text followed by a space."""
-    return partial(_restore, decode=lru_cache(_CACHED_SPANS)(partial(viterbi, costs=memoryview(character_costs))))
+    decode, decode_in_doubt = (
+        lru_cache(_CACHED_SPANS)(partial(viterbi, costs=memoryview(character_costs), change_cost=change_cost))
+        for change_cost in (0.0, DOUBT_COST)
+    )
+    costs = character_costs.reshape(-1, SYMBOLS)
+    surprises = (costs - (costs * np.exp(-costs)).sum(axis=1, keepdims=True)).ravel()
+
+    def restore(texts: pa.Array) -> Ragged:
+        plain = tokens.text_bytes(texts)
+        plain = _restore(plain, *_disguised_spans(plain), decode)
+        return _restore(plain, *_unlikely_spans(plain, character_costs, surprises), decode_in_doubt)
+
+    return restore
 
 
 def readings(span: bytes) -> Iterator[list[tuple[bytes, float]]]:
@@ -120,23 +141,25 @@ def readings(span: bytes) -> Iterator[list[tuple[bytes, float]]]:
         yield options
 
 
-def viterbi(span: bytes, costs: memoryview) -> bytes:
-    """The cheapest reading of a span that lies between two word boundaries."""
+def viterbi(span: bytes, costs: memoryview, change_cost: float = 0.0) -> bytes:
+    """The cheapest reading of a span between two word boundaries. Each changed word costs ``change_cost`` more."""
     contexts = SYMBOLS ** (ORDER - 1)
-    paths = {0: (0.0, b"")}
+    # A state is a context and what an edit of the current word would still have to pay.
+    paths = {(0, change_cost): (0.0, b"")}
     for options in readings(span):
         extended = {}
-        for context, (so_far, text) in paths.items():
+        for (context, unpaid), (so_far, text) in paths.items():
             for meant, cost in options:
-                following = context
+                total, due = (so_far + cost + unpaid, 0.0) if cost else (so_far, unpaid)
+                following = context, due
                 if meant:
-                    symbol = _SYMBOL_OF[meant[0]]
-                    cost += costs[context * SYMBOLS + symbol]
-                    following = (context * SYMBOLS + symbol) % contexts if symbol else 0
-                if following not in extended or so_far + cost < extended[following][0]:
-                    extended[following] = (so_far + cost, (text, meant))
+                    gram = context * SYMBOLS + (symbol := _SYMBOL_OF[meant[0]])
+                    total += costs[gram]
+                    following = (gram % contexts, due) if symbol else (0, change_cost)
+                if following not in extended or total < extended[following][0]:
+                    extended[following] = (total, (text, meant))
         paths = extended
-    _, chain = paths[min(paths, key=lambda context: paths[context][0] + costs[context * SYMBOLS])]
+    _, chain = paths[min(paths, key=lambda state: paths[state][0] + costs[state[0] * SYMBOLS])]
     backward = []
     while chain:
         chain, meant = chain
@@ -144,21 +167,22 @@ def viterbi(span: bytes, costs: memoryview) -> bytes:
     return b"".join(reversed(backward))
 
 
-def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _grams(symbols: np.ndarray) -> np.ndarray:
     """A context ends at the start of its word, so that a span can be decoded without its surroundings."""
+    grams, carries_on = symbols.astype(np.int32), (symbols[:-1] > 0) * np.int32(SYMBOLS)
+    for _ in range(ORDER - 1):
+        grams[1:] = grams[:-1] * carries_on + symbols[1:]
+    return grams
+
+
+def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(SYMBOLS**ORDER, np.int64)
     for piece in tokens.in_pieces(batches):
-        symbols = _translate(tokens.text_bytes(piece["text"]).values, _SYMBOL_OF).astype(np.int32)
-        grams, carries_on = symbols.copy(), (symbols[:-1] > 0) * np.int32(SYMBOLS)
-        for _ in range(ORDER - 1):
-            grams[1:] = grams[:-1] * carries_on + symbols[1:]
-        np.add.at(counts, grams, 1)
+        np.add.at(counts, _grams(_translate(tokens.text_bytes(piece["text"]).values, _SYMBOL_OF)), 1)
     yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
-def _restore(texts: pa.Array, decode: Callable[[bytes], bytes]) -> Ragged:
-    plain = tokens.text_bytes(texts)
-    starts, stops = _disguised_spans(plain)
+def _restore(plain: Ragged, starts: np.ndarray, stops: np.ndarray, decode: Callable[[bytes], bytes]) -> Ragged:
     data, edges = plain.values.tobytes(), np.column_stack([starts, stops]).ravel().tolist()
     parts = [data[start:stop] for start, stop in pairwise([0, *edges, len(data)])]
     parts[1::2] = map(decode, parts[1::2])
@@ -187,14 +211,65 @@ def _disguised_spans(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     follower = words.starts + 1
     ends_there = (symbols[follower] == 0) | (data[follower] == ord("!"))
     lone = (symbols[words.starts] > 0) & (words.lengths <= 2) & ends_there
-    follows = lone & (np.diff(words.starts, prepend=0) == 2)
+    follows = lone.copy()
     follows[words.bounds[words.bounds < len(follows)]] = False
     triples = np.flatnonzero(lone[first] & follows[second] & follows[third])
-    triples = triples[letter[words.starts[triples, None] + [0, 2, 4]].any(axis=1)]
+    triples = triples[letter[words.starts[triples[:, None] + [0, 1, 2]]].any(axis=1)]
     continues = np.zeros(len(suspect) + 1, bool)
     suspect[triples] = suspect[triples + 2] = continues[triples + 1] = continues[triples + 2] = True
     return words.starts[suspect & ~continues[:-1]], (words.starts + words.lengths)[suspect & ~continues[1:]]
 
 
+def _unlikely_spans(texts: Ragged, costs: np.ndarray, surprises: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the unlikely words with a doubled letter, and the unlikely runs of fragments, start and stop.
+
+    ``surprises`` says by how much each symbol costs more than the model expects in its context.
+    """
+    data, words = texts.values, tokens.split_words(texts)
+    symbols, starts, stops = _translate(data, _SYMBOL_OF), words.starts, words.starts + words.lengths
+    letter, grams = _letters(data, symbols), _grams(symbols)
+    surprise = np.add.reduceat(surprises.take(grams), starts)
+    suspect = np.zeros(len(starts), bool)
+    suspect[np.searchsorted(starts, np.flatnonzero(letter[1:] & (data[1:] == data[:-1])), "right") - 1] = True
+    suspect &= surprise > 0
+
+    may_continue = np.append(letter[starts] & np.roll(letter[stops - 1], 1), False)
+    may_continue[words.bounds] = False
+    right = np.flatnonzero(may_continue)
+    gains = _joining_gains(grams, stops[right - 1], starts[right], costs)
+    lengths = words.lengths - ~letter[stops - 1]
+    joinable = (gains > 0) | (np.maximum(lengths[right - 1], lengths[right]) <= FRAGMENT_BYTES)
+    right, gains = right[joinable], gains[joinable]
+    continues = np.zeros(len(starts) + 1, bool)
+    continues[right] = True
+
+    run = np.cumsum(~continues[:-1]) - 1
+    is_unlikely = (gains > DOUBT_COST) | (np.bincount(run, surprise.clip(0))[run[right]] > DOUBT_COST)
+    # As in the first pass, it takes three lone letters to spell a word.
+    suspect[right] |= is_unlikely & (np.bincount(run, lengths)[run[right]] > 2)
+    chosen = np.unique(run[suspect])
+    return starts[~continues[:-1]][chosen], stops[~continues[1:]][chosen]
+
+
+def _letters(data: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Which bytes belong to letters. Beyond ASCII, punctuation, signs and emoji are known by their first byte."""
+    letter = (symbols > 0) & (symbols != 27) & (symbols != 28)
+    for first_byte, length in ((0xC2, 2), (0xE2, 3), (0xF0, 4)):
+        letter[np.flatnonzero(data == first_byte)[:, None] + np.arange(length)] = False
+    return letter
+
+
+def _joining_gains(grams: np.ndarray, stops: np.ndarray, starts: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """The nats saved by closing each gap from the stop of a word to the start of the next."""
+    gains, joined = costs.take(grams.take(stops)) - SEPARATOR_COST, grams.take(stops - 1)
+    in_word = np.ones(len(starts), bool)
+    for offset in range(ORDER - 1):
+        apart = grams.take(starts + offset, mode="clip")
+        joined = joined % SYMBOLS ** (ORDER - 1) * SYMBOLS + apart % SYMBOLS
+        gains += in_word * (costs.take(apart) - costs.take(joined))
+        in_word &= apart % SYMBOLS > 0
+    return gains
+
+
 def _translate(data: np.ndarray, table: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(table), np.uint8)

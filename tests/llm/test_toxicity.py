@@ -46,6 +46,25 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert [text for _, text in rows_of(restored, "doc_id", "restored")] == expected
 
 
+@pytest.mark.parametrize(
+    ("disguised", "plain"),
+    [
+        # These disguises are made up for the test.
+        ("stuupid", "stupid"),
+        ("iiddiioott", "idiot"),
+        ("st up id", "stupid"),
+        ("you are a st up id person", "you are a stupid person"),
+        ("worth less!", "worthless!"),
+        ("stuu pid", "stupid"),
+        ("m  o  r  o  n", "moron"),
+        ("l \t o\ns     e\r\nr", "loser"),
+    ],
+)
+def test_doubled_letters_fragments_and_wide_spacing_are_undone(model, disguised, plain):
+    data, _ = restorer(model.character_costs)(pa.array([disguised, PLAIN, "stu", "pid"]))
+    assert data.tobytes().decode() == f"{plain} {PLAIN} stu pid "
+
+
 def test_lone_letters_of_neighbouring_texts_are_not_joined(model):
     data, bounds = restorer(model.character_costs)(pa.array(["i d", "i", None, " o t", "m 0 r 0 n", "a"]))
     assert (data.tobytes(), bounds.tolist()) == (b"i d i   o t moron a ", [0, 4, 6, 7, 12, 18, 20])
