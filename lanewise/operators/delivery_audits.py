@@ -14,7 +14,6 @@ from lanewise.operators.groups import is_conflict, requested_groups
 from lanewise.operators.libraries import library_quality
 from lanewise.operators.lineage import LIBRARY_KEY, sequenced_facts
 from lanewise.operators.report import delivery_lines, libraries_due, reportable_groups
-from lanewise.operators.storage import current_files
 from lanewise.sources.catalog import Catalog
 
 # The statuses of a delivery line whose data has left the lab: done and sending.
@@ -108,7 +107,7 @@ def missing_read_files(catalog: Catalog, sightings: DataFrame) -> DataFrame:
     )
     name = F.col("file_name")
     mate = F.when(name.endswith(R1_ENDING), 1).when(name.endswith(R2_ENDING), 2)
-    files = claimed_files(current_files(sightings.where(mate.isNotNull())), file_claims(catalog))
+    files = claimed_files(sightings.where(mate.isNotNull()), file_claims(catalog).drop("library_idx"))
     match = ["dir_path", "start", "mate"]
     found = files.withColumn("mate", mate).groupBy(*match).agg(F.expr("bool_and(size_bytes <=> 0) as is_empty"))
     return (

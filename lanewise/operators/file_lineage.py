@@ -2,17 +2,16 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.distributed.joins import candidate_prefixes, fanout_join, skew_join
-from lanewise.distributed.materialize import checkpoint
+from lanewise.distributed.joins import fanout_join, skew_join
+from lanewise.distributed.materialize import checkpoint, write_out
+from lanewise.distributed.prefixes import PrefixJoin
 from lanewise.operators.lineage import library_samples
 from lanewise.operators.storage import FILE_KEY, current_files
 from lanewise.sources.catalog import Catalog
 
-_CLAIM_KEY = ["dir_path", "start"]
-
 
 def file_claims(catalog: Catalog) -> DataFrame:
     """Each library with each directory of any of its results, and the ``start`` of its files' names there."""
@@ -23,15 +22,27 @@ def file_claims(catalog: Catalog) -> DataFrame:
     return skew_join(directories, names, "library_idx")
 
 
-def claimed_files(files: DataFrame, claims: DataFrame) -> DataFrame:
-    """Each file that a library claims, with its size and the longest ``start`` that does so in its directory."""
-    starts = checkpoint(claims.select(*_CLAIM_KEY).distinct())
-    offered = candidate_prefixes(files.select(*FILE_KEY, "size_bytes"), starts, "dir_path", "file_name", "start")
-    return (
-        skew_join(offered, starts, _CLAIM_KEY)
-        .groupBy(*FILE_KEY, "size_bytes")
-        .agg(F.left("file_name", F.max(F.length("start"))).alias("start"))
-    )
+def claimed_files(sightings: DataFrame, claims: DataFrame, *aggregates: Column, **totals: Column) -> DataFrame:
+    """Each file that a library claims, with its current size and the claims of the longest ``start`` in its directory.
+
+    ``aggregates`` are taken over the file's sightings, and ``totals`` over those claims.
+    """
+
+    def files(seen: DataFrame, part: str) -> DataFrame:
+        return current_files(seen, *aggregates, per=[part]).drop("modified_at")
+
+    return PrefixJoin(*FILE_KEY, "start", longest=True, merge=files, totals=totals)(sightings, write_out(claims))
+
+
+def _held_samples(catalog: Catalog, samples: DataFrame | Iterable[int] | None) -> DataFrame:
+    """Each library with each sample that it holds, or with null if it holds none, and whether that ``is_traced``."""
+    held = library_samples(catalog)
+    if isinstance(samples, DataFrame):
+        traced = samples.selectExpr("bigint(sample_idx) as sample_idx", "true as is_traced").distinct()
+        held = skew_join(held, traced, "sample_idx", "left")
+    else:
+        held = held.withColumn("is_traced", F.lit(True) if samples is None else F.col("sample_idx").isin(list(samples)))
+    return skew_join(catalog.libraries.select("library_idx").distinct(), held, "library_idx", "left")
 
 
 def sample_files(
@@ -42,16 +53,17 @@ def sample_files(
     A file is owned by the libraries with the longest name that claims it. ``n_samples`` counts all samples in the file,
     traced or not, and ``n_manifests`` the manifests whose ``selected`` copies would fetch it.
     """
-    claims = checkpoint(file_claims(catalog))
-    holders = checkpoint(fanout_join(claims, checkpoint(library_samples(catalog)), "library_idx"))
-    sharing = holders.groupBy(*_CLAIM_KEY).agg(F.count_distinct("sample_idx").alias("n_samples"))
-    planned = selected.groupBy(*FILE_KEY).agg(F.count_distinct("manifest_name").alias("n_manifests"))
-    files = skew_join(claimed_files(current_files(sightings), claims), sharing, _CLAIM_KEY)
-    files = checkpoint(files.join(planned, FILE_KEY, "left").fillna({"n_manifests": 0}))
-    if isinstance(samples, DataFrame):
-        holders = skew_join(holders, samples.selectExpr("bigint(sample_idx) as sample_idx"), "sample_idx", "left_semi")
-    elif samples is not None:
-        holders = holders.where(F.col("sample_idx").isin(list(samples)))
-    return fanout_join(files, holders, _CLAIM_KEY).select(
+    holders = fanout_join(checkpoint(file_claims(catalog)), checkpoint(_held_samples(catalog, samples)), "library_idx")
+    # A planned copy passes for a sighting without a version, so that one grouping gives both size and manifests.
+    planned = write_out(selected.select(*FILE_KEY, "manifest_name"))
+    seen = sightings.selectExpr(*FILE_KEY, "modified_at", "size_bytes", "true as is_stored")
+    owned = claimed_files(
+        seen.unionByName(planned, allowMissingColumns=True),
+        holders,
+        F.bool_or("is_stored").alias("is_stored"),
+        F.count_distinct("manifest_name").alias("n_manifests"),
+        n_samples=F.count_distinct("sample_idx"),
+    )
+    return owned.where("is_stored and is_traced").select(
         "sample_idx", "library_idx", *FILE_KEY, "size_bytes", "n_samples", "n_manifests"
     )

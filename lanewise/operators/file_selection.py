@@ -7,9 +7,10 @@ literal, and the match is by prefix, so ``S1`` also takes the files of ``S10``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.distributed.joins import candidate_prefixes, fanout_join, skew_join
+from lanewise.distributed.joins import candidate_prefixes, skew_join
 from lanewise.distributed.materialize import checkpoint
 from lanewise.distributed.ordering import running_total
+from lanewise.distributed.prefixes import PrefixJoin
 from lanewise.functions.numbers import sum_or_zero
 from lanewise.functions.paths import COMPRESSED_SUFFIX, sample_folder, volume_name
 from lanewise.operators.manifests import SAMPLE_KEY, distinct_locations
@@ -26,11 +27,10 @@ def _ends_after_id(suffix: str) -> Column:
 
 def _copies(locations: DataFrame, sightings: DataFrame, suffix: str) -> DataFrame:
     wanted = checkpoint(distinct_locations(locations))
-    files = current_files(sightings.where(F.col("file_name").endswith(suffix)))
-    offered = candidate_prefixes(files, wanted, "dir_path", "file_name", "sample_id").where(_ends_after_id(suffix))
-    matched = checkpoint(skew_join(offered.drop("modified_at"), wanted, _PATTERN_KEY, "left_semi"))
+    join = PrefixJoin(*FILE_KEY, "sample_id", merge=lambda seen, part: current_files(seen, per=[part]))
+    matched = join(sightings.where(F.col("file_name").endswith(suffix)), wanted).where(_ends_after_id(suffix))
     destination = F.concat(sample_folder("sample_id"), F.lit("/"), "file_name")
-    return fanout_join(matched, wanted, _PATTERN_KEY).withColumn("destination", destination)
+    return matched.drop("modified_at").withColumn("destination", destination)
 
 
 def select_files(locations: DataFrame, sightings: DataFrame, suffix: str = COMPRESSED_SUFFIX) -> DataFrame:

@@ -1,5 +1,7 @@
 """What lies in storage according to the daily scans, and whom it belongs to."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +16,13 @@ from lanewise.sources.catalog import Catalog
 FILE_KEY = ["dir_path", "file_name"]
 
 
-def current_files(sightings: DataFrame, *aggregates: Column) -> DataFrame:
-    """Each file once, in its version with the latest ``modified_at``, then the largest size; null is lowest."""
+def current_files(sightings: DataFrame, *aggregates: Column, per: Sequence[str] = ()) -> DataFrame:
+    """Each file once, in its version with the latest ``modified_at``, then the largest size; null is lowest.
+
+    ``per`` names further columns to group by.
+    """
     # The maximum of a struct makes Spark group by sorting. Paths begin alike, so a leading hash speeds up the sort.
-    versions = sightings.groupBy(F.xxhash64(*FILE_KEY).alias("_hash"), *FILE_KEY).agg(
+    versions = sightings.groupBy(F.xxhash64(*FILE_KEY).alias("_hash"), *FILE_KEY, *per).agg(
         F.max(F.struct("modified_at", "size_bytes")).alias("_version"), *aggregates
     )
     return versions.select("*", "_version.size_bytes", "_version.modified_at").drop("_hash", "_version")
