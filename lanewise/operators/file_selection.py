@@ -7,7 +7,7 @@ literal, and the match is by prefix, so ``S1`` also takes the files of ``S10``.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.distributed.joins import candidate_prefixes, skew_join
+from lanewise.distributed.joins import skew_join
 from lanewise.distributed.materialize import checkpoint
 from lanewise.distributed.ordering import running_total
 from lanewise.distributed.prefixes import PrefixJoin
@@ -42,7 +42,7 @@ def missing_files(locations: DataFrame, sightings: DataFrame, suffix: str = COMP
     """The locations that would yield nothing: ``no_directory``, ``other_suffix`` or ``no_sample_file``."""
     wanted = checkpoint(locations.select(*SAMPLE_KEY, "dir_path").distinct())
     offered = (
-        candidate_prefixes(sightings.select(*FILE_KEY), wanted, "dir_path", "file_name", "sample_id")
+        PrefixJoin(*FILE_KEY, "sample_id")(sightings.select(*FILE_KEY), wanted.select(*_PATTERN_KEY))
         .groupBy(*_PATTERN_KEY)
         .agg(F.bool_or(_ends_after_id(suffix)).alias("has_suffix"))
     )

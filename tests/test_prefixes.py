@@ -103,6 +103,17 @@ def test_the_lineage_shuffles_the_listing_once(spark, tmp_path, final_plan):
     assert "/storage_files.parquet" in plan and 2000 <= shuffled_rows(plan) < 2100
 
 
+def test_missing_files_keeps_nothing_of_the_files_that_no_manifest_asks_for(spark, tmp_path, final_plan):
+    lab = Lab()
+    lab.rows["storage_files"] += [("/v/r", f"S{n:04}_lane_1.fq.gz") for n in range(2000)]
+    absent = [f"S{'x' * length}" for length in range(5, 10)]
+    add_manifest(lab, "LIMS", *((sample, "/v/r") for sample in ["S0007", *absent]))
+
+    rows, plan = final_plan(transfers.missing_files(spark, lab.write(tmp_path)))
+    assert rows == [("LIMS", sample, "/v/r", "no_sample_file") for sample in absent]
+    assert 2000 <= shuffled_rows(plan) < 2100
+
+
 def test_a_longer_listing_is_dealt_to_more_tasks(spark):
     names = spark.range(100 * ROWS_PER_TASK - 1).selectExpr("string(id div 1000) as g", "'S1' as name")
     joined = PrefixJoin("g", "name", "prefix")(names, frame(spark, "g string, prefix string", [("0", "S")]))
